@@ -1,6 +1,9 @@
 """Columns derived from a single transaction."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import (
     recipient_change,
@@ -9,14 +12,20 @@ from ledgerflow.functions.values import (
     transaction_day,
     transaction_hour,
 )
+from ledgerflow.schemas import BALANCES, DOUBLE
 
 
 def with_derived_columns(txns: DataFrame) -> DataFrame:
-    """Every row with both balance changes, in cents precision, and its hour and day."""
+    """Every row with both balance changes, rounded to cents, and its hour and day.
+
+    Balances that are decimals or integers give changes of that exact type.
+    """
+    all_doubles = all(txns.schema[name].dataType == DOUBLE for name in BALANCES)
+    to_cents = round_to_cents if all_doubles else partial(F.round, scale=2)
     return txns.withColumns(
         {
-            "balance_change_orig": round_to_cents(sender_change()),
-            "balance_change_dest": round_to_cents(recipient_change()),
+            "balance_change_orig": to_cents(sender_change()),
+            "balance_change_dest": to_cents(recipient_change()),
             "transaction_hour": transaction_hour(),
             "transaction_day": transaction_day(),
         }

@@ -29,6 +29,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     cells = rows.select(F.inline(F.array(*[cell(*column) for column in enumerate(rows.columns)])))
     values = cells.groupBy("position", "number", "text").agg(F.count("*").alias("rows"))
+    # Every column is reported, even of a table without rows.
+    positions = rows.sparkSession.range(len(rows.columns), numPartitions=1).toDF("position")
+    values = values.unionByName(positions, allowMissingColumns=True)
 
     number = F.col("number")
     is_null = number.isNull() & F.col("text").isNull()

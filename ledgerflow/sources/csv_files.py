@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.schemas import TRANSACTION
+from ledgerflow.schemas import FILE_LINE, TRANSACTION
 from ledgerflow.sources.filesystem import source_file_name
 from ledgerflow.workspace import materialize
 
@@ -19,7 +19,7 @@ CSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
-_SPLIT = ["file_name", "file_path", "split_start"]
+_SPLIT = ["_name", "_path", "_split_start"]
 
 
 def read_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
@@ -34,8 +34,8 @@ def read_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> Data
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of the files as ``file_name``, ``line_no`` (from 1) and ``line_text``."""
-    lines = _numbered(spark.read.text(path, recursiveFileLookup=True), restart_by=["file_path"])
-    return lines.select("file_name", "position", "value").toDF("file_name", "line_no", "line_text")
+    lines = _numbered(spark.read.text(path, recursiveFileLookup=True), restart_by=["_path"])
+    return lines.select("_name", "_position", "value").toDF(*FILE_LINE.names)
 
 
 def first_rows(file_rows: DataFrame, row_cap: int) -> DataFrame:
@@ -45,7 +45,7 @@ def first_rows(file_rows: DataFrame, row_cap: int) -> DataFrame:
     are opened and the rows stay spread out, so the cost follows the cap and not the delivery.
     """
     numbered = _numbered(_leading_files(file_rows, row_cap), restart_by=[])
-    return numbered.where(F.col("position") <= row_cap).select(*file_rows.columns)
+    return numbered.where(F.col("_position") <= row_cap).drop("_name", "_position")
 
 
 def _leading_files(file_rows: DataFrame, wanted_rows: int) -> DataFrame:
@@ -61,7 +61,7 @@ def _leading_files(file_rows: DataFrame, wanted_rows: int) -> DataFrame:
 
 
 def _numbered(file_rows: DataFrame, restart_by: list[str]) -> DataFrame:
-    """Add ``file_name`` and ``position``, which counts rows from 1 in file order.
+    """Add the file's ``_name`` and a ``_position`` that counts rows from 1 in file order.
 
     Rows get consecutive ids within each file split as it is read. Only the table of splits is
     sorted, to find how many rows lie before each.
@@ -69,14 +69,20 @@ def _numbered(file_rows: DataFrame, restart_by: list[str]) -> DataFrame:
     located = materialize(
         file_rows.select(
             "*",
-            source_file_name().alias("file_name"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_id"),
+            source_file_name().alias("_name"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_position"),
         )
     )
-    splits = located.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max("read_id").alias("end"))
+    splits = located.groupBy(*_SPLIT).agg(
+        F.count("*").alias("rows"), F.max("_position").alias("last_id")
+    )
     in_file_order = Window.partitionBy(*restart_by).orderBy(*_SPLIT)
-    shift = F.sum("rows").over(in_file_order) - F.col("end")
-    shifts = materialize(splits.select(*_SPLIT, shift.alias("shift")))
-    return located.join(shifts, _SPLIT).withColumn("position", F.col("read_id") + F.col("shift"))
+    shift = F.sum("rows").over(in_file_order) - F.col("last_id")
+    shifts = materialize(splits.select(*_SPLIT, shift.alias("_shift")))
+    return (
+        located.join(shifts, _SPLIT)
+        .withColumn("_position", F.col("_position") + F.col("_shift"))
+        .drop("_path", "_split_start", "_shift")
+    )

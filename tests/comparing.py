@@ -1,9 +1,11 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same data folder."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ledgerflow.sources.dataset import TABLE_SCHEMAS
@@ -53,6 +55,14 @@ def assert_same_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def area_under_roc(scored: Iterable[tuple[float, int]]) -> float:
+    """The chance that a fraud outscores an honest row, ties counting half."""
+    rows = pd.DataFrame(list(scored), columns=["score", "label"])
+    frauds = rows.label.sum()
+    rank_sum = rows.score.rank()[rows.label == 1].sum()
+    return (rank_sum - frauds * (frauds + 1) / 2) / (frauds * (len(rows) - frauds))
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         both_nan = math.isnan(got) and math.isnan(wanted)
