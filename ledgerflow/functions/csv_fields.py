@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Column types from narrowest to widest; each holds every value of those before it.
 WIDENING_ORDER = ("int", "bigint", "double", "string")
@@ -10,6 +11,19 @@ _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^(?:NaN|[+-]?(?:Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?))\z"
 
+# Per type, the everyday values, which fit without any test of their range.
+_PLAIN_VALUE = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]++(?:\.[0-9]*+)?+(?:E[0-9]++)?+",
+    "string": r'[^",]++',
+}
+
+# Whole runs of digits. The size of the first kind cannot widen a type: they are too small for
+# that, or belong to a name, a fraction or an exponent. The second kind surely needs 64 bits.
+_HARMLESS_DIGITS = r"(?<![0-9])1?[0-9]{1,9}+(?![0-9])|(?<=[A-Za-z.])[0-9]++"
+_BIGINT_DIGITS = r"(?<![0-9])(?:[3-9][0-9]{9}|[1-9][0-9]{10,17}+)(?![0-9])"
+
 
 def is_blank(line: str) -> Column:
     """Whether the line is empty or holds only spaces."""
@@ -48,3 +62,19 @@ def narrowest_type(value: Column) -> Column:
         .when(~fits(value, "int"), WIDENING_ORDER.index("bigint"))
         .otherwise(WIDENING_ORDER.index("int"))
     )
+
+
+def plainly_fits(line: str, schema: StructType) -> Column:
+    """A cheap test that nearly all good lines pass and no bad line does."""
+    values = [_PLAIN_VALUE[field.dataType.simpleString()] for field in schema]
+    fields = ",".join(f'(?:{value}|"(?:{value})?+")?+' for value in values)
+    return F.col(line).rlike(rf"^{fields}\z")
+
+
+def shape_of(line: str) -> Column:
+    """The line with its numbers replaced by standard ones of the same type.
+
+    Millions of lines have the same few shapes. A number near the limit of a type is left as it is.
+    """
+    shortened = F.regexp_replace(line, _HARMLESS_DIGITS, "0")
+    return F.regexp_replace(shortened, _BIGINT_DIGITS, str(2**32))

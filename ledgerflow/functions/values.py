@@ -29,6 +29,13 @@ def is_type(name: str) -> Column:
     return F.col("type").eqNullSafe(name)
 
 
+def pass_through_account() -> Column:
+    """The account that a transfer fills or a cash-out drains; null for other types."""
+    return F.when(is_type("TRANSFER"), F.col("nameDest")).when(
+        is_type("CASH_OUT"), F.col("nameOrig")
+    )
+
+
 def round_to_cents(money: Column) -> Column:
     """Round a double to two places, halves away from zero, exactly as ``F.round`` does.
 
@@ -79,6 +86,6 @@ def count_where(condition: Column) -> Column:
 
 
 def sum_where(condition: Column, value: str | Column) -> Column:
-    """Aggregate: the sum of the value over the rows that meet the condition; 0 if there are none."""
+    """Aggregate: the sum of the value over the rows that meet the condition, or 0 without any."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))

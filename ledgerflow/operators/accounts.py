@@ -10,7 +10,7 @@ from ledgerflow.functions.values import (
     sum_where,
     transaction_day,
 )
-from ledgerflow.operators.ordered import IDS_PER_SLICE, time_slice, with_previous
+from ledgerflow.operators.ordered import with_previous, with_time_slice
 from ledgerflow.operators.versions import current_transactions, valid_transactions
 from ledgerflow.schemas import BALANCES
 
@@ -68,18 +68,17 @@ def closing_balances(txns: DataFrame) -> DataFrame:
 
 
 def chain_breaks(
-    txns: DataFrame, tolerance: float = 0.005, ids_per_slice: int = IDS_PER_SLICE
+    txns: DataFrame, tolerance: float = 0.005, id_blocks: int | None = None
 ) -> DataFrame:
     """Entries whose opening balance is not the account's previous closing balance.
 
-    A break points to a lost or damaged row in between, so the quality gate is not applied: it would
-    remove rows and cause breaks of its own.
+    A break points to a lost or damaged row in between, so the quality gate is not applied: it
+    would remove rows and cause breaks of its own. See ``with_time_slice`` for ``id_blocks``.
     """
     dated = current_transactions(txns, *_ENTRY_INPUTS, where=F.col("step").isNotNull())
     entries = _customer_entries(dated).where(is_finite("opening", "closing"))
-    linked = with_previous(
-        entries, "account", _ENTRY_ORDER, time_slice(ids_per_slice), F.struct("txn_id", "closing")
-    )
+    sliced = with_time_slice(entries, txns, id_blocks)
+    linked = with_previous(sliced, "account", _ENTRY_ORDER, F.struct("txn_id", "closing"))
     return linked.where(F.abs(F.col("opening") - F.col("previous.closing")) > tolerance).select(
         "txn_id",
         F.when(F.col("is_recipient"), "recipient").otherwise("sender").alias("side"),

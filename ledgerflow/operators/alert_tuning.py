@@ -40,7 +40,7 @@ def threshold_curve(txns: DataFrame) -> DataFrame:
         .groupBy("amount")
         .agg(F.count("*").alias("rows"), F.sum("isFraud").alias("frauds"))
     )
-    return with_running_totals(by_amount, F.desc("amount"), ["rows", "frauds"]).selectExpr(
+    return with_running_totals(by_amount, [F.desc("amount")], ["rows", "frauds"]).selectExpr(
         "amount AS threshold",
         "running_rows AS alerts",
         "running_frauds AS frauds_caught",

@@ -1,4 +1,4 @@
-"""Checks of delivered CSV files before ingest, over ``file_name``, ``line_no`` and ``line_text``."""
+"""Checks of CSV files before ingest, on rows of ``file_name``, ``line_no`` and ``line_text``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from ledgerflow.functions.csv_fields import (
     fits,
     is_blank,
     narrowest_type,
+    plainly_fits,
+    shape_of,
     split_fields,
     unquote,
 )
@@ -19,32 +21,34 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that holds all the file's values.
 
     Spark's own inference gives one schema for a whole folder; this shows which file would widen
-    it. Header and values meet in one aggregation, which leaves a row per file and column.
+    it. Lines are first reduced to the distinct shapes of each file, and only those are taken apart.
     """
-    fields = lines.where(~is_blank("line_text")).select(
-        "file_name", "line_no", F.posexplode(split_fields("line_text")).alias("position", "field")
+    is_header, value = F.col("is_header"), F.col("value")
+    text = F.when(is_header, F.col("line_text")).otherwise(shape_of("line_text"))
+    cells = (
+        lines.where(~is_blank("line_text"))
+        .withColumn("is_header", F.col("line_no") == 1)
+        .select("file_name", is_header, text.alias("text"))
+        .distinct()
+        .select("file_name", is_header, F.posexplode(split_fields("text")).alias("index", "field"))
+        .withColumn("value", unquote(F.col("field")))
     )
-    values = fields.withColumn("value", unquote(F.col("field")))
-    is_header, value = F.col("line_no") == 1, F.col("value")
-    columns = values.groupBy("file_name", (F.col("position") + 1).alias("column_no")).agg(
-        F.collect_set(F.when(is_header, value)).alias("names"),
+    columns = cells.groupBy("file_name", (F.col("index") + 1).alias("column_no")).agg(
+        F.max(F.when(is_header, value)).alias("column_name"),
         F.max(F.when(~is_header, narrowest_type(value))).alias("widest"),
     )
     inferred_type = F.coalesce(F.get(F.lit(list(WIDENING_ORDER)), "widest"), F.lit("string"))
-    # A column has one name, or none if it lies beyond the end of the header.
-    return columns.select(
-        "file_name",
-        "column_no",
-        F.explode("names").alias("column_name"),
-        inferred_type.alias("inferred_type"),
-    )
+    # A column without a name lies beyond the end of the header.
+    named = columns.dropna(subset="column_name")
+    return named.withColumn("inferred_type", inferred_type).drop("widest")
 
 
 def malformed_lines(lines: DataFrame, schema: StructType = TRANSACTION) -> DataFrame:
     """The data lines that an ingest would pad, cut or fill with nulls, and the first reason why."""
-    data = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
+    is_data = (F.col("line_no") != 1) & ~is_blank("line_text")
+    suspects = lines.where(is_data & ~plainly_fits("line_text", schema))
     # A generator keeps the optimizer from splitting the line again for every field it checks.
-    split = data.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+    split = suspects.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
 
     unparsable = []
     for position, field in enumerate(schema):
@@ -60,4 +64,5 @@ def malformed_lines(lines: DataFrame, schema: StructType = TRANSACTION) -> DataF
         .when(surplus > 0, "too_many_fields")
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
-    return checked.select(*lines.columns, reason.alias("reason"), "bad_column").dropna(subset="reason")
+    judged = checked.select(*lines.columns, reason.alias("reason"), "bad_column")
+    return judged.dropna(subset="reason")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.measures import totals
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import sum_where
+from ledgerflow.operators.salting import SaltedRows
 from ledgerflow.operators.versions import redelivered
 from ledgerflow.workspace import materialize
 
@@ -66,15 +67,15 @@ def reconcile_with_full(txns: DataFrame) -> DataFrame:
 def missed_rows(txns: DataFrame) -> DataFrame:
     """Every row that no incremental run reads, with the mark in its way and the reason."""
     missed = txns.join(materialize(marks_by_load(txns)), "load_no").where(~_is_read())
+    missed = missed.select("txn_id", "load_no", "step", F.col("mark_before").alias("mark"))
+    known = SaltedRows.store(missed, "txn_id").join(redelivered(txns), "txn_id", "left").rows
     reason = (
         F.when(F.col("step").isNull(), "no_step")
         .when(F.col("first_load_no") < F.col("load_no"), "seen_before")
-        .when(F.col("step") == F.col("mark_before"), "same_hour")
+        .when(F.col("step") == F.col("mark"), "same_hour")
         .otherwise("late")
     )
-    return missed.join(redelivered(txns), "txn_id", "left").select(
-        "txn_id", "load_no", "step", F.col("mark_before").alias("mark"), reason.alias("reason")
-    )
+    return known.select(*missed.columns, reason.alias("reason"))
 
 
 def _is_read() -> Column:

@@ -1,77 +1,84 @@
 """Order-dependent computations that never hand a whole key, or a whole table, to one task.
 
-A plain window would sort all rows of a busy account on a single core. These functions cut the order
-into slices, work within each slice and then pass one value from slice to slice.
+A plain window would sort all rows of a busy account on a single core. These functions cut the
+order into slices, work within each slice and then pass one value from slice to slice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.workspace import materialize
+from ledgerflow.workspace import materialize, shuffle_partitions
 
-# Transactions of one hour are cut into slices of this many consecutive ids.
-IDS_PER_SLICE = 2**16
+_MAX_ID_BLOCKS = 2048
 
 # Resolution of the histogram that locates percentiles: a bin spans about 0.4% of its values.
 _BINS_PER_LOG_UNIT = 256
 
 
-def time_slice(ids_per_slice: int = IDS_PER_SLICE) -> Column:
-    """A slice of the order by step and ``txn_id`` that holds a bounded number of transactions."""
-    return F.struct("step", F.expr(f"txn_id div {ids_per_slice}").alias("id_block"))
+def with_time_slice(rows: DataFrame, txns: DataFrame, id_blocks: int | None = None) -> DataFrame:
+    """Add ``slice``, a stretch of the order by ``step`` and ``txn_id``, to rows made from ``txns``.
 
+    Every hour is cut at the same quantiles of the id, by default one per shuffle partition. So
+    however ids are assigned, a key has at most ``id_blocks`` slices an hour and even the busiest
+    hour is shared among that many tasks.
+    """
+    blocks = id_blocks or min(shuffle_partitions(rows.sparkSession), _MAX_ID_BLOCKS)
+    levels = [block / blocks for block in range(blocks)]
+    cuts = sorted(set(txns.approxQuantile("txn_id", levels, relativeError=0.25 / blocks))) or [0]
+    cut = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="txn_id", outputCol="id_block")
+    time_slice = F.col("step").cast("bigint") * (blocks + 1) + F.col("id_block").cast("bigint")
+    return cut.transform(rows).select(*rows.columns, time_slice.alias("slice"))
 
-def with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], slice_of: Column, value: Column
-) -> DataFrame:
+
+def with_previous(sliced: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
     """Add ``previous``: the never-null ``value`` of the key's preceding row, if there is one.
 
-    ``order`` must be unique within a key and ``slice_of`` must never decrease along it. Only the
-    first and the last row of each slice meet those of the key's other slices.
+    ``order`` must be unique within a key and the column ``slice`` must never decrease along it.
+    Only the first and the last row of each slice meet those of the key's other slices.
     """
-    sliced = rows.withColumns({"_slice": slice_of, "_value": value})
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy(key, "slice").orderBy(*order)
     linked = sliced.withColumns(
-        {"previous": F.lag("_value").over(in_slice), "_has_next": F.lead(F.lit(1)).over(in_slice)}
+        {"previous": F.lag(value).over(in_slice), "_has_next": F.lead(F.lit(1)).over(in_slice)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("_has_next").isNotNull()
-    slice_ends = Window.partitionBy(key, F.when(is_inner, F.col("_slice"))).orderBy(*order)
-    previous = F.coalesce("previous", F.lag("_value").over(slice_ends))
-    return linked.select(*rows.columns, previous.alias("previous"))
+    slice_ends = Window.partitionBy(key, F.when(is_inner, F.col("slice"))).orderBy(*order)
+    previous = F.coalesce("previous", F.lag(value).over(slice_ends))
+    return linked.select(*sliced.columns, previous.alias("previous"))
 
 
-def with_latest(
-    rows: DataFrame, key: str, order: Sequence[str], slice_of: Column, value: str
-) -> DataFrame:
+def with_latest(sliced: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Add ``latest``: the last non-null ``value`` among the key's earlier rows (an as-of lookup).
 
-    ``order`` must be unique within a key and ``slice_of`` must never decrease along it. Each slice
-    inherits the closing value of the slices before it.
+    ``order`` must be unique within a key and the column ``slice`` must never decrease along it.
+    Each slice inherits the closing value of the slices before it.
     """
-    sliced = rows.withColumn("_slice", slice_of)
-    position = F.when(F.col(value).isNotNull(), F.struct(*order))
-    closing = sliced.groupBy(key, "_slice").agg(F.max_by(value, position).alias(value))
 
     def last_before(*partition: str, by: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*by)
         return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    inherited = closing.select(key, "_slice", last_before(key, by=["_slice"]).alias("_inherited"))
-    latest = F.coalesce(last_before(key, "_slice", by=order), "_inherited")
-    return sliced.join(inherited.dropna(subset="_inherited"), [key, "_slice"], "left").select(
-        *rows.columns, latest.alias("latest")
-    )
+    position = F.when(F.col(value).isNotNull(), F.struct(*order))
+    closing = sliced.groupBy(key, "slice").agg(F.max_by(value, position).alias(value))
+    inherited = closing.select(key, "slice", last_before(key, by=["slice"]).alias("_inherited"))
+    latest = F.coalesce(last_before(key, "slice", by=order), "_inherited")
+    joined = sliced.join(inherited.dropna(subset="_inherited"), [key, "slice"], "left")
+    return joined.select(*sliced.columns, latest.alias("latest"))
 
 
-def with_running_totals(rows: DataFrame, order: Column, counts: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, order: Sequence[str | Column], counts: Sequence[str]
+) -> DataFrame:
     """Add ``running_<name>`` and ``overall_<name>`` for each of ``counts``, over a unique order.
 
     Range partitioning gives slices of equal size whatever the distribution. They are stored, so
     that both uses below see the same boundaries.
     """
-    sliced = materialize(rows.repartitionByRange(order).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     sizes = sliced.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in counts])
 
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,7 +87,7 @@ def with_running_totals(rows: DataFrame, order: Column, counts: Sequence[str]) -
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in counts],
         *[F.sum(name).over(Window.partitionBy()).alias(f"overall_{name}") for name in counts],
     )
-    so_far = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in counts}
     # There is one offset per shuffle partition.
     return sliced.join(F.broadcast(offsets), "_slice").withColumns(running).drop("_slice")

@@ -114,31 +114,24 @@ def failure_causes(events: DataFrame) -> DataFrame:
 
 
 def overlapping_runs(events: DataFrame) -> DataFrame:
-    """Finished incremental runs that ran alongside others, and so may have started at the same mark.
+    """Finished incremental runs that ran alongside others, and so may have read the same rows.
 
     No pairs are formed. A run overlaps all that started before its end, less those that had ended
     by its start, less itself, and both numbers are running totals along the time axis.
     """
-    runs = materialize(
-        run_states(events)
-        .where((F.col("type") == INCREMENTAL) & F.col("status").isin(COMPLETED, FAILED))
-        .select("task_id", "started_at", F.col("event_time").alias("ended_at"))
-        .where("ended_at > started_at")
-    )
-    moments = (
-        runs.selectExpr("stack(2, started_at, 1, 0, ended_at, 0, 1) AS (moment, starts, ends)")
-        .groupBy("moment")
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    is_finished = (F.col("type") == INCREMENTAL) & F.col("status").isin(COMPLETED, FAILED)
+    runs = run_states(events).where(is_finished).where("event_time > started_at")
+    moments = runs.selectExpr(
+        "task_id", "stack(2, started_at, 1, 0, event_time, 0, 1) AS (moment, starts, ends)"
     )
-    timeline = with_running_totals(moments, F.asc("moment"), ["starts", "ends"])
-    at_start = timeline.selectExpr("moment AS started_at", "running_ends AS over_before")
-    at_end = timeline.selectExpr("moment AS ended_at", "running_starts - starts AS begun_before")
-    return (
-        runs.join(at_start, "started_at")
-        .join(at_end, "ended_at")
-        .selectExpr(*runs.columns, "begun_before - over_before - 1 AS overlapping_runs")
-        .where("overlapping_runs > 0")
+    # Ends come before the starts of the same moment, since runs that only touch do not overlap.
+    timeline = with_running_totals(moments, ["moment", "starts", "task_id"], ["starts", "ends"])
+    overlaps = timeline.groupBy("task_id").agg(
+        F.min("moment").alias("started_at"),
+        F.max("moment").alias("ended_at"),
+        F.expr("sum(ends * running_starts - starts * running_ends) - 1").alias("overlapping_runs"),
     )
+    return overlaps.where("overlapping_runs > 0")
 
 
 def _duration_sec() -> Column:

@@ -1,0 +1,72 @@
+"""Joins that stay balanced when a single key holds much of the data.
+
+A join sends all rows of a key to one task. Here the hot keys are noticed, by a sketch of fixed
+size, while the rows are being stored. A later join deals the rows of those keys out over all tasks
+and gives each task a copy of their match. Without a hot key it is a plain join. Skew below about
+one row in fifty is left to Spark's adaptive execution.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerflow.workspace import materialize_measured, shuffle_partitions
+
+# One column, or several that form a key together.
+type Key = str | Sequence[str]
+
+# A key with fewer rows than this is not worth splitting, whatever its share.
+MIN_HOT_ROWS = 20_000
+
+_MAX_HOT_KEYS = 64
+_SKETCH_SIZE = 3 * _MAX_HOT_KEYS
+_SALTS_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class SaltedRows:
+    """Stored rows that know their number and, as hashes, their hot keys."""
+
+    numbered: DataFrame
+    stored_count: int
+    hot_keys: Sequence[int]
+
+    @classmethod
+    def store(cls, rows: DataFrame, *keys: Key, scratch: str | None = None) -> Self:
+        """Materialize ``rows`` in readiness for joins on any of the ``keys``."""
+        stored, found = materialize_measured(
+            rows, scratch, size=F.count("*"), hot_keys=F.concat(*map(_hot_hashes, keys))
+        )
+        # The position in its file tells even identical rows apart, and is the same in a retry.
+        numbered = stored.withColumn("_row_no", F.col("_metadata.row_index"))
+        return cls(numbered, found.size, found.hot_keys)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as a plain DataFrame."""
+        return self.numbered.drop("_row_no")
+
+    def join(self, facts: DataFrame, on: Key, how: str = "inner") -> Self:
+        """An ``inner`` or ``left`` join with a table that has at most one row per key."""
+        key = _columns_of(on)
+        if not self.hot_keys:
+            return replace(self, numbered=self.numbered.join(facts, key, how))
+        spread = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+        salts = F.when(F.xxhash64(*key).isin(*self.hot_keys), spread).otherwise(1).cast("bigint")
+        rows = self.numbered.withColumn("_salt", F.col("_row_no") % salts)
+        copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return replace(self, numbered=rows.join(copies, [*key, "_salt"], how).drop("_salt"))
+
+
+def _hot_hashes(key: Key) -> Column:
+    """Aggregate: the hashes of the key's most frequent values, if they are frequent enough."""
+    hashed = F.xxhash64(*_columns_of(key))
+    top = F.call_function("approx_top_k", hashed, F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE))
+    return F.filter(top, lambda value: value["count"] >= MIN_HOT_ROWS)["item"]
+
+
+def _columns_of(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -7,8 +7,15 @@ than there are hours on record.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.values import HOURS_PER_DAY, is_finite, is_type, wide_step
-from ledgerflow.operators.ordered import IDS_PER_SLICE, time_slice, with_latest
+from ledgerflow.functions.values import (
+    HOURS_PER_DAY,
+    is_finite,
+    is_type,
+    pass_through_account,
+    wide_step,
+)
+from ledgerflow.operators.ordered import with_latest, with_time_slice
+from ledgerflow.operators.salting import SaltedRows
 from ledgerflow.operators.versions import valid_transactions
 
 
@@ -21,10 +28,10 @@ def recipient_history(txns: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
     """
     usable = F.col("step").isNotNull() & F.col("nameDest").isNotNull() & is_finite("amount")
     payments = valid_transactions(txns, "nameDest", "step", "nameOrig", "amount", where=usable)
-    payments = payments.withColumn("hour", wide_step())
+    payments = SaltedRows.store(payments.withColumn("hour", wide_step()), ["nameDest", "hour"])
     hour = F.col("hour")
 
-    by_sender = payments.groupBy("nameDest", "nameOrig", "hour").agg(
+    by_sender = payments.rows.groupBy("nameDest", "nameOrig", "hour").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
     pays_again = F.lead("hour").over(Window.partitionBy("nameDest", "nameOrig").orderBy("hour"))
@@ -50,7 +57,7 @@ def recipient_history(txns: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
             "prior_senders": F.zeroifnull(F.sum("senders").over(earlier)),
         }
     ).dropna(subset="payments")
-    return payments.join(history, ["nameDest", "hour"]).select(
+    return payments.join(history, ["nameDest", "hour"]).rows.select(
         "txn_id", "nameDest", "step", "prior_count", "prior_amount", "prior_senders"
     )
 
@@ -59,8 +66,11 @@ def unusual_amounts(txns: DataFrame, factor: float = 2, min_history: int = 5) ->
     """Transactions over ``factor`` times the largest that their sender made in earlier steps."""
     usable = F.col("step").isNotNull() & F.col("nameOrig").isNotNull() & is_finite("amount")
     payments = valid_transactions(txns, "nameOrig", "step", "amount", "isFraud", where=usable)
-    hourly = payments.groupBy("nameOrig", "step").agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("total"), F.max("amount").alias("peak")
+    payments = SaltedRows.store(payments, ["nameOrig", "step"])
+    hourly = payments.rows.groupBy("nameOrig", "step").agg(
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("total"),
+        F.max("amount").alias("peak"),
     )
     earlier = Window.partitionBy("nameOrig").orderBy("step")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -73,40 +83,26 @@ def unusual_amounts(txns: DataFrame, factor: float = 2, min_history: int = 5) ->
     )
     limit = F.col("prior_max") * factor
     unusual_hours = history.where((F.col("prior_count") >= min_history) & (F.col("peak") > limit))
-    return (
-        payments.join(unusual_hours, ["nameOrig", "step"])
-        .where(F.col("amount") > limit)
-        .select(*payments.columns, "prior_count", "prior_max", "prior_mean")
-    )
+    unusual = payments.join(unusual_hours, ["nameOrig", "step"]).rows.where(F.col("amount") > limit)
+    return unusual.select(*payments.rows.columns, "prior_count", "prior_max", "prior_mean")
 
 
 def funded_cashouts(
-    txns: DataFrame, max_hours: int = HOURS_PER_DAY, ids_per_slice: int = IDS_PER_SLICE
+    txns: DataFrame, max_hours: int = HOURS_PER_DAY, id_blocks: int | None = None
 ) -> DataFrame:
     """Each cash-out with the latest transfer into its account in the ``max_hours`` before it.
 
     Both kinds of leg are merged into one timeline per account, so the work is linear even where
-    an account has many of each.
+    an account has many of each. See ``with_time_slice`` for ``id_blocks``.
     """
-    is_transfer, is_cashout = is_type("TRANSFER"), is_type("CASH_OUT")
     legs = valid_transactions(
-        txns.withColumns(
-            {
-                "account": F.when(is_transfer, F.col("nameDest")).when(is_cashout, F.col("nameOrig")),
-                "is_transfer": is_transfer,
-            }
-        ),
+        txns.withColumns({"account": pass_through_account(), "is_transfer": is_type("TRANSFER")}),
         *("account", "is_transfer", "step", "amount", "isFraud"),
         where=F.col("account").isNotNull() & F.col("step").isNotNull(),
     )
     funding = F.when(F.col("is_transfer"), F.struct("txn_id", "step", "amount", "isFraud"))
-    timeline = with_latest(
-        legs.withColumn("funding", funding),
-        key="account",
-        order=["step", "txn_id"],
-        slice_of=time_slice(ids_per_slice),
-        value="funding",
-    )
+    sliced = with_time_slice(legs.withColumn("funding", funding), txns, id_blocks)
+    timeline = with_latest(sliced, "account", ["step", "txn_id"], "funding")
     steps_between = wide_step() - F.col("latest.step")
     return timeline.where(~F.col("is_transfer") & (steps_between <= max_hours)).select(
         F.col("txn_id").alias("cashout_id"),

@@ -19,8 +19,8 @@ def current_transactions(txns: DataFrame, *columns: str, where: Column) -> DataF
     The condition is judged before the shuffle. A version that fails it still has to displace older
     ones, but travels as a bare key, and columns that only the condition needs stay behind.
     """
-    version = F.when(where, F.struct(*columns))
-    latest = txns.groupBy("txn_id").agg(F.max_by(version, "load_no").alias("version"))
+    versions = txns.select("txn_id", "load_no", F.when(where, F.struct(*columns)).alias("version"))
+    latest = versions.groupBy("txn_id").agg(F.max_by("version", "load_no").alias("version"))
     return latest.where(F.col("version").isNotNull()).select("txn_id", "version.*")
 
 
@@ -52,13 +52,14 @@ def redelivered(txns: DataFrame) -> DataFrame:
 
 
 def version_changes(txns: DataFrame) -> DataFrame:
-    """Each redelivery compared with the version before it; ``changed_columns`` is empty for replays.
+    """Each redelivery beside the version before it; ``changed_columns`` is empty for a replay.
 
-    A pass over the two key columns finds the few redelivered transactions, and only their rows are
-    deduplicated and sorted. The window holds at most one row per load.
+    A pass over the two key columns finds the few redelivered transactions. Spark filters by them at
+    the scan while they are few enough to broadcast, and otherwise after the copies have been
+    collapsed. The window holds at most one row per load.
     """
     values = [name for name in txns.columns if name not in ("txn_id", "load_no")]
-    versions = txns.join(redelivered(txns), "txn_id", "left_semi").distinct()
+    versions = txns.distinct().join(redelivered(txns), "txn_id", "left_semi")
     by_load = Window.partitionBy("txn_id").orderBy("load_no")
     paired = versions.withColumn("old", F.lag(F.struct("load_no", *values)).over(by_load))
     old = F.col("old")

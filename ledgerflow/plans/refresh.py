@@ -1,7 +1,7 @@
 """Full and incremental refreshes of the fraud summary.
 
 A run scans its source once. One aggregation yields the summary, the row counts and the new mark,
-and everything after it works on a stored table of one row per type.
+and the target is touched only when that result, one row per type, is safely stored.
 """
 
 import logging
@@ -18,7 +18,7 @@ from ledgerflow.operators.increments import load_numbers
 from ledgerflow.operators.summary import as_summary
 from ledgerflow.sources.marks import Mark
 from ledgerflow.sources.tables import SourceTable, TargetTable, WritableTable
-from ledgerflow.workspace import materialize, scratch_folder
+from ledgerflow.workspace import materialize_measured, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -101,13 +101,14 @@ def _run(
     )
     has_valid_rows = F.col("amount_count") > 0
     with scratch_folder(rows.sparkSession) as scratch:
-        per_type = materialize(per_type, scratch)
-        counts = per_type.agg(
-            F.zeroifnull(F.sum("extracted")).alias("rows_extracted"),
-            F.zeroifnull(F.sum("amount_count")).alias("rows_valid"),
-            count_where(has_valid_rows).alias("groups_created"),
-            F.max("newest").cast("string").alias("new_mark"),
-        ).first()
+        per_type, counts = materialize_measured(
+            per_type,
+            scratch,
+            rows_extracted=F.zeroifnull(F.sum("extracted")),
+            rows_valid=F.zeroifnull(F.sum("amount_count")),
+            groups_created=count_where(has_valid_rows),
+            new_mark=F.max("newest").cast("string"),
+        )
         if counts.groups_created:
             publish(per_type.where(has_valid_rows).select("type", *TOTALS.names))
     report = RefreshReport(**counts.asDict(), rows_loaded=counts.groups_created)

@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,14 +26,24 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or []]
 
 
-def write_new_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file; fail rather than replace an existing one."""
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which readers see whole or not at all. An existing one is an error."""
+    store, location = resolve(spark, path)
+    if store.exists(location):
+        raise FileExistsError(path)
+    # Spark's readers pass over names that start with a dot.
+    _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    with closing(store.create(draft, False)) as stream:
+        stream.write(content)
+    if not store.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     store, location = resolve(spark, path)
-    stream = store.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def source_file_name() -> Column:

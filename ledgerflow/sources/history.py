@@ -23,7 +23,7 @@ class HistoryFolder:
     path: str
 
     def files(self) -> DataFrame:
-        """``file_name`` and ``file_text`` of every record file; no rows if the folder is missing."""
+        """``file_name`` and ``file_text`` of every record file; none if the folder is missing."""
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, WHOLE_FILE)
         texts = self.spark.read.text(self.path, wholetext=True, pathGlobFilter=f"*{RECORD_SUFFIX}")
@@ -34,7 +34,7 @@ class HistoryFolder:
     def add(self, record: Mapping[str, object]) -> None:
         """Store the record of one run under its ``task_id``."""
         path = f"{self.path}/{record['task_id']}{RECORD_SUFFIX}"
-        filesystem.write_new_file(self.spark, path, json.dumps(record))
+        filesystem.write_new_file(self.spark, path, json.dumps(record).encode())
 
 
 def export_records(records: DataFrame, path: str) -> DataFrame:

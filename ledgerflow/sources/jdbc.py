@@ -1,16 +1,33 @@
-"""Tables in a relational database, reached through Spark's JDBC source."""
+"""Tables in a relational database, reached through Spark's JDBC source.
 
+Spark's writer commits each task on its own. A job that fails would leave part of its rows behind,
+and a task that is repeated after its executor was lost may commit them twice. Every write is
+therefore checked by its row count, and rows that are to be added go to a staging table first, from
+which a single transaction moves them.
+"""
+
+import logging
 import os
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_finite
+from ledgerflow.sources.literals import no_rows
 from ledgerflow.sources.tables import SNAPSHOT_BATCH, is_beyond
 
+log = logging.getLogger(__name__)
+
+_WRITE_ATTEMPTS = 3
+
+
+class RowCountError(RuntimeError):
+    """A table keeps ending up with more or fewer rows than were written to it."""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,16 +41,32 @@ class Database:
     holds_non_finite: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def connection_options(self) -> dict[str, str]:
-        """The options that every JDBC read and write needs."""
+    def properties(self) -> dict[str, str]:
+        """The login and any further properties of a connection."""
         login = {"user": self.user, "password": os.environ.get(self.password_env)}
-        return {
-            "url": self.url,
-            "fetchsize": str(self.rows_per_request),
-            "batchsize": str(self.rows_per_request),
-            **{name: value for name, value in login.items() if value},
-            **self.options,
-        }
+        return {name: value for name, value in login.items() if value} | dict(self.options)
+
+    def connection_options(self) -> dict[str, str]:
+        """The options that every read and write through Spark needs."""
+        size = str(self.rows_per_request)
+        return {"url": self.url, "fetchsize": size, "batchsize": size} | self.properties()
+
+    def transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run SQL statements so that either all of them take effect or none."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties().items():
+            properties.setProperty(name, str(value))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
 
 @dataclass(frozen=True)
@@ -42,7 +75,7 @@ class JdbcTable:
 
     With an integer ``split_column`` the table is read in ranges over several connections. With a
     ``batch_column`` each row carries its batch number and a retried batch replaces its own rows;
-    without one, a batch that was written but not committed is appended a second time.
+    without one, a batch whose mark was not committed is appended a second time.
     """
 
     spark: SparkSession
@@ -71,22 +104,50 @@ class JdbcTable:
         return rows.where(is_beyond(rows, column, mark) & within_upper)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(self._tagged(rows, SNAPSHOT_BATCH), "overwrite")
+        """Create the table anew with ``rows`` as its whole content."""
+        self._fill(self.name, self._tagged(rows, SNAPSHOT_BATCH))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, repeats included."""
-        self._write(rows, "append")
+        """Add ``rows``, repeats included. If that fails, the table is as it was."""
+        self._insert(rows)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, in place of an earlier attempt if batches are tagged."""
-        tagged = self._tagged(rows, batch_id)
-        if self.batch_column:
-            # Appending nothing creates the table if this is its first batch.
-            self.append(tagged.where(F.lit(False)))
-            tag = self._quoted(self.batch_column)
-            self._execute(f"DELETE FROM {self.name} WHERE {tag} = {int(batch_id)}")
-        self.append(tagged)
+        if not self.batch_column:
+            self._insert(rows)
+            return
+        is_own = f"{self._quoted(self.batch_column)} = {int(batch_id)}"
+        self._insert(self._tagged(rows, batch_id), f"DELETE FROM {self.name} WHERE {is_own}")
+
+    def _insert(self, rows: DataFrame, *first: str) -> None:
+        """Stage ``rows``, then run the ``first`` statements and the insert as one transaction."""
+        schema_name, dot, _ = self.name.rpartition(".")
+        staging = f"{schema_name}{dot}staging_{uuid.uuid4().hex}"
+        # Appending nothing creates a table if it is missing.
+        for table in (self.name, staging):
+            self._writer(no_rows(self.spark, rows.schema), table).mode("append").save()
+        try:
+            self._fill(staging, rows)
+            columns = ", ".join(map(self._quoted, rows.columns))
+            insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            self.database.transact(self.spark, *first, insert)
+        finally:
+            self.database.transact(self.spark, f"DROP TABLE {staging}")
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """Overwrite a table, and do so again if it ends up with another number of rows."""
+        if not self.database.holds_non_finite:
+            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+            rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
+        for _ in range(_WRITE_ATTEMPTS):
+            sent = Observation()
+            counted = rows.observe(sent, F.count("*").alias("rows"))
+            self._writer(counted, table).mode("overwrite").save()
+            stored = self._query(f"SELECT COUNT(*) AS stored FROM {table}").first()[0]
+            if stored == sent.get["rows"]:
+                return
+            log.warning("%s holds %d rows after %d were sent", table, stored, sent.get["rows"])
+        raise RowCountError(f"{table} had a wrong row count after {_WRITE_ATTEMPTS} attempts")
 
     def _read_in_ranges(self, where: str = "") -> DataFrame:
         """Read the table, with the ranges spread over the rows that meet ``where``."""
@@ -105,32 +166,21 @@ class JdbcTable:
         rows = reader.load()
         return rows.drop(self.batch_column) if self.batch_column else rows
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if not self.database.holds_non_finite:
-            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-            rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
-        rows.write.format("jdbc").mode(mode).options(
-            **self.database.connection_options(),
-            dbtable=self.name,
-            numPartitions=self.database.max_connections,
-        ).save()
-
     def _tagged(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if not self.batch_column:
             return rows
         return rows.withColumn(self.batch_column, F.lit(batch_id).cast("bigint"))
 
-    def _execute(self, statement: str) -> None:
-        """Run a statement as the opening step of a read, so that Spark manages the connection."""
-        reader = self._reader().option("sessionInitStatement", statement).option("fetchsize", 0)
-        reader.option("query", f"SELECT 1 AS one FROM {self.name} WHERE 1 = 0").load().collect()
-
     def _query(self, sql: str) -> DataFrame:
         return self._reader().option("query", sql).load()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.database.connection_options())
 
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").options(**self.database.connection_options())
+        return writer.options(dbtable=table, numPartitions=self.database.max_connections)
+
     def _quoted(self, column: str) -> str:
         dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
         return dialects.get(self.database.url).quoteIdentifier(column)

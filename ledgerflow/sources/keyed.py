@@ -1,16 +1,15 @@
 """A Parquet table with one row per key, into which changes can be merged."""
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from ledgerflow.schemas import INT, columns
-from ledgerflow.sources.literals import one_row
-from ledgerflow.sources.tables import BatchTable, ParquetTable
-
-_LIVE_PARTS = columns(parts=ArrayType(INT))
+from ledgerflow.sources import filesystem
+from ledgerflow.sources.tables import ParquetTable
 
 
 class KeyedTable:
@@ -28,7 +27,7 @@ class KeyedTable:
         self._spark = spark
         self._bucket = bucket.cast("int")
         self._rows = ParquetTable(spark, f"{path}/rows", columns(schema, part=INT), ("part",))
-        self._switches = BatchTable(spark, f"{path}/live", _LIVE_PARTS)
+        self._switch_folder = f"{path}/live"
 
     def read(self) -> DataFrame:
         """All rows as of the last finished merge."""
@@ -48,12 +47,17 @@ class KeyedTable:
         merged = combine(self._read(retired).unionByName(changes)).withColumn("part", part)
         self._rows.replace_partitions(merged.hint("rebalance", "part"))
 
-        switch = one_row(self._spark, _LIVE_PARTS, parts=sorted(live - retired | fresh))
-        self._switches.write_batch(switch, max(self._switches.batch_ids(), default=-1) + 1)
+        switch = f"{self._switch_folder}/{len(self._switches()):012}.json"
+        parts = sorted(live - retired | fresh)
+        filesystem.write_new_file(self._spark, switch, json.dumps(parts).encode())
+
+    def _switches(self) -> list[str]:
+        """The files, one per finished merge, that list the live partitions."""
+        return filesystem.matching(self._spark, f"{self._switch_folder}/*.json")
 
     def _live_parts(self) -> set[int]:
-        latest = self._switches.read_latest().first()
-        return set(latest.parts) if latest else set()
+        latest = max(self._switches(), default=None)
+        return set(json.loads(filesystem.read_file(self._spark, latest))) if latest else set()
 
     def _read(self, parts: Iterable[int]) -> DataFrame:
         return self._rows.read_or_empty().where(F.col("part").isin(*parts)).drop("part")

@@ -4,6 +4,7 @@ Marks live in an append-only table of commits. The commit with the greatest ``ba
 is current, so a mark can be set back or reset and its history stays readable.
 """
 
+import hashlib
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import MARK_COMMIT
-from ledgerflow.sources.literals import one_row
 from ledgerflow.sources.tables import ParquetTable
 
 DEFAULT_MARK_NAME = "step_hwm"
 DEFAULT_MARK_COLUMN = "step"
 
 
+class MarkConflictError(RuntimeError):
+    """Two runs have worked from the same position of a mark."""
+
+
 class Position(NamedTuple):
     """Where the next run starts: the number it commits under and the value it reads beyond."""
 
@@ -48,22 +52,24 @@ class Mark:
     def position(self) -> Position:
         """Read the stored state. It stays the same until a run commits, however often runs fail."""
         own = self.commits.read_or_empty().where(F.col("name") == self.name)
-        last = own.orderBy(F.desc("batch_id")).first()
+        last = own.select("batch_id", "value").orderBy(F.desc("batch_id")).first()
         return Position(last.batch_id + 1, last.value) if last else Position(0, None)
 
     def commit(self, batch_id: int, value: str | None, value_type: str | None = None) -> None:
         """Record that batch ``batch_id`` has loaded everything up to ``value``."""
-        self.commits.append(
-            one_row(
-                self.commits.spark,
-                MARK_COMMIT,
+        digest = hashlib.sha256(self.name.encode()).hexdigest()[:16]
+        try:
+            self.commits.add_row(
+                f"commit-{digest}-{batch_id}",
                 name=self.name,
                 batch_id=batch_id,
                 expression=self.column,
                 value_type=value_type,
                 value=value,
             )
-        )
+        except FileExistsError as error:
+            message = f"Another run has committed batch {batch_id} of {self.name!r}"
+            raise MarkConflictError(message) from error
 
     def move_to(self, value: str | None) -> None:
         """Set the mark by hand; ``None`` makes the next run read from the start."""

@@ -4,8 +4,11 @@ import re
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from ledgerflow.sources import filesystem
@@ -97,6 +100,16 @@ class ParquetTable:
         """Add ``rows`` as new files."""
         self._write(rows, "append")
 
+    def add_row(self, file_name: str, /, **values: object) -> None:
+        """Add one row to a log as a file of its own; fails if that name is taken.
+
+        Unlike ``append`` this is safe while other sessions add theirs, and needs no executor.
+        """
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist([values], to_arrow_schema(self.schema)), content)
+        path = f"{self.path}/{file_name}.parquet"
+        filesystem.write_new_file(self.spark, path, content.getvalue().to_pybytes())
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
 
@@ -159,7 +172,7 @@ class BatchTable:
         """Make ``rows`` the whole content."""
         whole = ParquetTable(self.spark, self.path, partition_by=("batch_id", *self.partition_by))
         whole.replace(rows.withColumn("batch_id", F.lit(SNAPSHOT_BATCH)))
-        filesystem.write_new_file(self.spark, f"{self._folder(SNAPSHOT_BATCH)}/_SUCCESS", "")
+        filesystem.write_new_file(self.spark, f"{self._folder(SNAPSHOT_BATCH)}/_SUCCESS", b"")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

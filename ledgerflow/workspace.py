@@ -2,16 +2,15 @@
 
 Intermediate results are written as Parquet below ``spark.checkpoint.dir``. Unlike cached blocks
 they outlive a lost executor, and their size is known, so Spark broadcasts one in a later join
-only if it really is small and otherwise shuffles it with skew handling.
+only if it really is small and shuffles it otherwise.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from ledgerflow.sources import filesystem
 
@@ -24,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
     return context.getCheckpointDir()
@@ -63,6 +62,16 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(
+    rows: DataFrame, scratch: str | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, Row]:
+    """Like ``materialize``, with some aggregates of all rows that are taken during the write."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = materialize(rows.observe(observation, *named), scratch)
+    return stored, Row(**observation.get)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a small result in memory during the block. A lost part is computed again."""
@@ -70,3 +79,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,14 +18,14 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import configured, frame, numbered, txn, values
 
 
-@pytest.mark.parametrize("ids_per_slice", [1, 500_000, 2**40])
+@pytest.mark.parametrize("id_blocks", [1, 30, 2000])
 @pytest.mark.parametrize(
     ("operator", "sql"),
     [(chain_breaks, BALANCE_CHAIN_BREAKS_SQL), (funded_cashouts, TRANSFER_CASHOUT_PAIRS_SQL)],
     ids=["previous", "latest"],
 )
-def test_the_size_of_slices_does_not_matter(spark, awkward_dir, operator, sql, ids_per_slice):
-    result = operator(transactions(spark, awkward_dir), ids_per_slice=ids_per_slice)
+def test_the_size_of_slices_does_not_matter(spark, awkward_dir, operator, sql, id_blocks):
+    result = operator(transactions(spark, awkward_dir), id_blocks=id_blocks)
     assert_matches_sql(result, awkward_dir, sql)
 
 
@@ -34,7 +34,7 @@ def test_running_totals_carry_across_slices(spark):
     rows = [{"position": position, "n": n} for position, n in enumerate(weights)]
     rows = frame(spark, rows, columns(position=BIGINT, n=BIGINT))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        totals = with_running_totals(rows, F.desc("position"), ["n"])
+        totals = with_running_totals(rows, [F.desc("position")], ["n"])
     in_order = totals.orderBy(F.desc("position")).collect()
     assert [row.running_n for row in in_order] == list(accumulate(reversed(weights)))
     assert {row.overall_n for row in in_order} == {sum(weights)}
