@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_finite
@@ -139,14 +139,13 @@ class JdbcTable:
         if not self.database.holds_non_finite:
             floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
             rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
+        sent = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            sent = Observation()
-            counted = rows.observe(sent, F.count("*").alias("rows"))
-            self._writer(counted, table).mode("overwrite").save()
-            stored = self._query(f"SELECT COUNT(*) AS stored FROM {table}").first()[0]
-            if stored == sent.get["rows"]:
+            self._writer(rows, table).mode("overwrite").save()
+            stored = self._query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
+            if stored == sent:
                 return
-            log.warning("%s holds %d rows after %d were sent", table, stored, sent.get["rows"])
+            log.warning("%s holds %d rows after %d were sent", table, stored, sent)
         raise RowCountError(f"{table} had a wrong row count after {_WRITE_ATTEMPTS} attempts")
 
     def _read_in_ranges(self, where: str = "") -> DataFrame:
