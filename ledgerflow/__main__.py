@@ -1,5 +1,6 @@
-"""Run the command line with ``python -m ledgerflow`` or by handing this file to ``spark-submit``."""
+"""The command line, for ``python -m ledgerflow`` or as the file to hand to ``spark-submit``."""
 
 from ledgerflow.cli import main
 
-raise SystemExit(main())
+if __name__ == "__main__":
+    raise SystemExit(main())

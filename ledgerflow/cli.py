@@ -1,17 +1,20 @@
-"""The command line: ingest, refresh, look up runs, follow streams and run queries."""
+"""The command line: ingest, refresh, publish, look up runs, follow streams and run queries."""
 
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.deployment import Deployment
 from ledgerflow.operators.runs import FULL, INCREMENTAL
 from ledgerflow.plans.ingest import APPEND, OVERWRITE
-from ledgerflow.plans.publish import quarantine_malformed
+from ledgerflow.plans.merges import CorrectedSummary, CurrentTransactions, DistinctToDate
+from ledgerflow.plans.publish import publish_enriched, quarantine_malformed, split_by_quality
 from ledgerflow.queries import catalog
 from ledgerflow.settings import Settings, SettingsError
 from ledgerflow.sources.csv_files import read_lines
@@ -22,6 +25,12 @@ from ledgerflow.streaming.run_board import RunBoard
 from ledgerflow.streaming.scoring import FraudScoring
 from ledgerflow.streaming.summaries import LiveSummary, LoadSummaries
 
+PUBLICATIONS = {"enriched": publish_enriched, "quality-split": split_by_quality}
+MAINTAINED_TABLES = {
+    "current-transactions": CurrentTransactions,
+    "corrected-summary": CorrectedSummary,
+    "distinct-to-date": DistinctToDate,
+}
 STREAMS = {
     "csv-intake": CsvIntake,
     "replay-filter": ReplayFilter,
@@ -41,7 +50,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Results are printed as JSON lines."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    spark = SparkSession.builder.appName("ledgerflow").getOrCreate()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("ledgerflow").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("ledgerflow")
+    spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
     try:
         return options.command(spark, options) or 0
     except SettingsError as error:
@@ -50,16 +62,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV deliveries into the source table."""
-    Deployment(spark, options.settings).ingest(options.mode)
+    Deployment(spark, options.settings).ingest(options.mode, options.load_no)
+
+
+def _submit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Log a refresh as pending and print its id, for a scheduler to start it later."""
+    task_id = Deployment(spark, options.settings).tracker.submit(options.run_type)
+    print(json.dumps({"task_id": task_id}))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a full or an incremental refresh and print its record."""
-    print(json.dumps(Deployment(spark, options.settings).tracked_refresh(options.run_type)))
+    deployment = Deployment(spark, options.settings)
+    print(json.dumps(deployment.tracked_refresh(options.run_type, options.task_id)))
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Print the state of all runs, or of one."""
+    """Print the state, counts and times of all runs, or of one."""
     printed = _print_rows(Deployment(spark, options.settings).tracker.status(options.task_id))
     if options.task_id and not printed:
         print(f"No run has the id {options.task_id}", file=sys.stderr)
@@ -80,6 +99,18 @@ def _mark(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps({"name": mark.name, "column": mark.column, "value": mark.position().value}))
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the source's valid rows with their derived columns, or its clean and rejected rows."""
+    PUBLICATIONS[options.table](Deployment(spark, options.settings).source.read(), options.output)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge one load of the source into a table that is kept current."""
+    source = Deployment(spark, options.settings).source.read()
+    table = MAINTAINED_TABLES[options.table](spark, options.output)
+    table.merge(source.where(F.col("load_no") == options.load_no), options.load_no)
+
+
 def _check_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Quarantine the malformed lines of CSV files and print their number per file and reason."""
     quarantine = quarantine_malformed(read_lines(spark, options.input), options.quarantine)
@@ -119,6 +150,7 @@ def _settings_file(path: str) -> Settings:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, needs_settings: bool = True) -> argparse.ArgumentParser:
@@ -131,8 +163,14 @@ def _parser() -> argparse.ArgumentParser:
             )
         return subparser
 
-    add("ingest", _ingest).add_argument("--mode", choices=[OVERWRITE, APPEND])
-    add("refresh", _refresh).add_argument("run_type", choices=[FULL, INCREMENTAL])
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("--mode", choices=[OVERWRITE, APPEND])
+    ingest.add_argument("--load-no", type=int, help="store this number with every row")
+
+    add("submit", _submit).add_argument("run_type", choices=[FULL, INCREMENTAL])
+    refresh = add("refresh", _refresh)
+    refresh.add_argument("run_type", choices=[FULL, INCREMENTAL])
+    refresh.add_argument("--task-id", help="carry out this submitted run")
     add("status", _status).add_argument("task_id", nargs="?")
     add("history", _history)
 
@@ -140,9 +178,18 @@ def _parser() -> argparse.ArgumentParser:
     change.add_argument("--set", metavar="VALUE", help="make the next run read beyond this value")
     change.add_argument("--reset", action="store_true", help="make the next run read everything")
 
+    publish = add("publish", _publish)
+    publish.add_argument("table", choices=PUBLICATIONS)
+    publish.add_argument("--output", required=True, help="Parquet table to write")
+
+    merge = add("merge", _merge)
+    merge.add_argument("table", choices=MAINTAINED_TABLES)
+    merge.add_argument("--load-no", type=int, required=True)
+    merge.add_argument("--output", required=True, help="folder that holds the table")
+
     check = add("check-csv", _check_csv, needs_settings=False)
     check.add_argument("input", help="a CSV file or a folder of them")
-    check.add_argument("--quarantine", required=True, help="Parquet table to replace with bad lines")
+    check.add_argument("--quarantine", required=True, help="Parquet table to write the lines to")
 
     stream = add("stream", _stream, needs_settings=False)
     stream.add_argument("job", choices=STREAMS)

@@ -1,6 +1,6 @@
 """The network of accounts and payments.
 
 The iterative jobs store every pass on shared storage, which keeps plans short and lets them survive
-a lost executor. A busy account is reduced by map-side aggregation, and joins against stored tables
-are either broadcast, if Spark finds them small, or split by its adaptive skew handling.
+a lost executor. The edges of a busy account are reduced by map-side aggregation and are spread over
+all tasks when they are joined.
 """

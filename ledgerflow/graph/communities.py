@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_type, sum_where
-from ledgerflow.graph.contraction import both_directions, final_labels, relabel, undirected
+from ledgerflow.graph.contraction import (
+    both_directions,
+    final_labels,
+    relabel,
+    stored_unless_small,
+    undirected,
+    with_both_ends,
+)
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize, scratch_folder
 
-# Choices lead to a pair that chose each other. The rare longer chain is finished at the next level.
-_CHOICES_FOLLOWED = 5
+# Choices lead to a pair that chose each other. They are followed for 2^3 steps; the rare longer
+# chain is finished at the next level.
+_DOUBLINGS = 3
 
 
 def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
@@ -31,13 +40,13 @@ def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
 
     with scratch_folder(txns.sparkSession) as scratch:
         edges = materialize(links, scratch)
-        accounts = groups = materialize(_group_totals(edges), scratch)
+        groups = materialize(_group_totals(edges), scratch)
         all_ends = groups.agg(F.sum("ends")).first()[0] or 1
-        modularity = -1.0
+        modularity, gain = -1.0, float("inf")
         labellings = []
-        while True:
+        while gain > min_gain:
             choices = materialize(_best_partners(edges, groups, all_ends), scratch)
-            labelling = materialize(_follow(choices), scratch)
+            labelling = materialize(_follow(choices, scratch), scratch)
             merged = relabel(edges, labelling).groupBy("a", "b").sum().toDF(*edges.columns)
             merged = materialize(merged, scratch)
             merged_groups = materialize(_group_totals(merged), scratch)
@@ -45,8 +54,7 @@ def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
             if gain > 0:
                 edges, groups, modularity = merged, merged_groups, modularity + gain
                 labellings.append(labelling)
-            if gain <= min_gain:
-                return _report(materialize(final_labels(accounts.select("node"), labellings)), groups)
+        return _report(materialize(final_labels(labellings, scratch)), groups)
 
 
 def _group_totals(edges: DataFrame) -> DataFrame:
@@ -66,21 +74,22 @@ def _modularity(groups: DataFrame, all_ends: int) -> float:
 
 def _best_partners(edges: DataFrame, groups: DataFrame, all_ends: int) -> DataFrame:
     """``node`` and the ``partner`` it gains most from; itself if no merger is a gain."""
-    sizes = groups.select("node", "ends")
-    pairs = both_directions(edges).join(sizes, "node").join(sizes.toDF("neighbour", "its_ends"), "neighbour")
-    gain = F.col("transfers") - F.col("ends").cast("double") * F.col("its_ends") / all_ends
+    gain = F.col("transfers") - F.col("a_ends").cast("double") * F.col("b_ends") / all_ends
     # Both ends break ties alike, so choices cannot form a circle of more than two.
-    tie_break = F.xxhash64(F.least("node", "neighbour"), F.greatest("node", "neighbour"))
-    merit = F.when((gain > 0) & (F.col("node") != F.col("neighbour")), F.struct(gain, tie_break))
-    return pairs.groupBy("node").agg(F.coalesce(F.max_by("neighbour", merit), "node").alias("partner"))
+    merit = F.when((gain > 0) & (F.col("a") != F.col("b")), F.struct(gain, F.xxhash64("a", "b")))
+    mergers = with_both_ends(edges, groups, "ends").select("a", "b", merit.alias("merit"))
+    partner = F.coalesce(F.max_by("neighbour", "merit"), "node")
+    return both_directions(mergers).groupBy("node").agg(partner.alias("partner"))
 
 
-def _follow(choices: DataFrame) -> DataFrame:
+def _follow(choices: DataFrame, scratch: str) -> DataFrame:
     """Label each node with the lesser of the two that its chain of choices ends in."""
-    walk = choices.toDF("node", "next")
-    for _ in range(_CHOICES_FOLLOWED):
-        walk = walk.selectExpr("node", "next AS here").join(choices.toDF("here", "next"), "here")
-    return walk.select("node", F.least("here", "next").alias("label"))
+    walks = choices.withColumn("label", F.least("node", "partner"))
+    for _ in range(_DOUBLINGS):
+        walks = stored_unless_small(walks, scratch)
+        first_half = walks.selectExpr("node", "partner AS via")
+        walks = look_up(first_half, walks.withColumnRenamed("node", "via"), "via").drop("via")
+    return walks.select("node", "label")
 
 
 def _report(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -94,4 +103,4 @@ def _report(members: DataFrame, groups: DataFrame) -> DataFrame:
         "frauds / community_transfers AS fraud_rate",
     )
     communities = materialize(sizes.join(figures, "label"))
-    return members.withColumnRenamed("node", "account").join(communities, "label").drop("label")
+    return look_up(members.withColumnRenamed("node", "account"), communities, "label").drop("label")

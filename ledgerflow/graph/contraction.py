@@ -1,7 +1,7 @@
 """Shrinking a graph level by level, by merging nodes that share a label.
 
-Edges are undirected pairs ``a``, ``b``. A *labelling* has one row of ``node`` and ``label`` per node,
-and the labels of one level are the nodes of the next.
+Edges are undirected pairs ``a``, ``b``. A *labelling* has one row of ``node`` and ``label`` per
+node, and the labels of one level are the nodes of the next. Both are expected to be stored tables.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import is_small, look_up
+from ledgerflow.workspace import materialize
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge as seen from either end: ``node``, ``neighbour`` and the edge's other columns."""
@@ -20,25 +23,39 @@ def undirected(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
     return rows.withColumns({"a": F.least(one_end, other_end), "b": F.greatest(one_end, other_end)})
 
 
+def with_both_ends(
+    edges: DataFrame, nodes: DataFrame, value: str, ends: tuple[str, str] = ("a", "b")
+) -> DataFrame:
+    """The edges between ``nodes``, with each end's ``value`` in a column ``<end>_<value>``."""
+    joined = edges
+    for end in ends:
+        facts = nodes.select("node", value).toDF(end, f"{end}_{value}")
+        joined = look_up(joined, facts, end, keys_from=edges)
+    return joined
+
+
 def relabel(edges: DataFrame, labelling: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their labels."""
-    ends = labelling.select("node", "label")
-    labelled = edges.join(ends.toDF("a", "label_a"), "a").join(ends.toDF("b", "label_b"), "b")
-    return undirected(labelled, "label_a", "label_b").select(*edges.columns)
+    labelled = with_both_ends(edges, labelling, "label")
+    return undirected(labelled, "a_label", "b_label").select(*edges.columns)
 
 
-def final_labels(nodes: DataFrame, labellings: Sequence[DataFrame]) -> DataFrame:
-    """Add to rows with a ``node`` the ``label`` that it ends up with after all levels.
+def final_labels(labellings: Sequence[DataFrame], scratch: str) -> DataFrame:
+    """The first of the ``labellings``, with the labels that its nodes end up with after all.
 
     The levels are joined from the last and smallest down, so each is shuffled at its own size.
     """
-    levels = [nodes.withColumn("label", F.col("node")), *labellings]
-    resolved = levels.pop()
-    for level in reversed(levels):
+    resolved = labellings[-1]
+    for level in reversed(labellings[:-1]):
         onward = resolved.selectExpr("node AS label", "label AS later_label")
         resolved = (
-            level.join(onward, "label", "left")
+            look_up(level, stored_unless_small(onward, scratch), "label", "left")
             .withColumn("label", F.coalesce("later_label", "label"))
             .select(*level.columns)
         )
     return resolved
+
+
+def stored_unless_small(rows: DataFrame, scratch: str) -> DataFrame:
+    """Cut the lineage of a step, unless computing it again would be cheaper than storing it."""
+    return rows if is_small(rows) else materialize(rows, scratch)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_finite, is_type
+from ledgerflow.graph.contraction import with_both_ends
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize
 
@@ -28,7 +30,7 @@ def three_account_circles(txns: DataFrame) -> DataFrame:
     entering = legs.where("NOT to_busier").selectExpr("payer AS z", "payee AS x", "total AS zx")
     leaving = legs.where("to_busier").selectExpr("payer AS x", "payee AS y", "total AS xy")
     closing = legs.selectExpr("payer AS y", "payee AS z", "total AS yz")
-    circles = entering.join(leaving, "x").join(closing, ["y", "z"])
+    circles = look_up(entering.join(leaving, "x").where("y <> z"), closing, ["y", "z"])
 
     names = ("account_a", "account_b", "account_c")
     from_least = F.least(F.array("x", "y", "z"), F.array("y", "z", "x"), F.array("z", "x", "y"))
@@ -40,18 +42,13 @@ def three_account_circles(txns: DataFrame) -> DataFrame:
 
 def _towards_busier(legs: DataFrame) -> DataFrame:
     """The legs between accounts that both pay and receive, and whether the payee has more legs."""
-    ends = legs.selectExpr("stack(2, payer, true, payee, false) AS (account, pays)")
-    degrees = materialize(
-        ends.groupBy("account")
-        .agg(F.count("*").alias("degree"), (F.min("pays") != F.max("pays")).alias("does_both"))
+    ends = legs.selectExpr("stack(2, payer, true, payee, false) AS (node, pays)")
+    accounts = materialize(
+        ends.groupBy("node")
+        .agg(F.count("*").alias("legs"), (F.min("pays") != F.max("pays")).alias("does_both"))
         .where("does_both")
-        .drop("does_both")
     )
-    return (
-        legs.join(degrees.toDF("payer", "payer_legs"), "payer")
-        .join(degrees.toDF("payee", "payee_legs"), "payee")
-        .selectExpr(
-            *legs.columns,
-            "payer_legs < payee_legs OR (payer_legs = payee_legs AND payer < payee) AS to_busier",
-        )
+    return with_both_ends(legs, accounts, "legs", ends=("payer", "payee")).selectExpr(
+        *legs.columns,
+        "payer_legs < payee_legs OR (payer_legs = payee_legs AND payer < payee) AS to_busier",
     )

@@ -10,13 +10,14 @@ exceeds ``tolerance``, no score is off by more than that share of its true value
 """
 
 import logging
-from functools import reduce
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.values import is_finite, sum_where
+from ledgerflow.functions.values import is_finite
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize, scratch_folder
 
@@ -36,34 +37,44 @@ def flow_ranks(
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
     moves_money = is_finite("amount") & F.expr("amount > 0 AND nameOrig <> nameDest")
     payments = valid_transactions(txns, "nameOrig", "nameDest", "amount", where=moves_money)
-    edges = payments.groupBy(F.col("nameOrig").alias("account"), F.col("nameDest").alias("payee"))
+    edges = payments.groupBy(F.col("nameOrig").alias("payer"), F.col("nameDest").alias("payee"))
 
     with scratch_folder(txns.sparkSession) as scratch:
         edges = materialize(edges.agg(F.sum("amount").alias("weight")), scratch)
-        payers = edges.groupBy("account").agg(
+        payers = edges.groupBy("payer").agg(
             F.sum("weight").alias("paid"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
         )
-        payers = materialize(payers, scratch)
-        links = edges.join(payers, "account").selectExpr(
-            "account",
-            "pmod(xxhash64(payee), shards) AS shard",
-            "payee",
-            f"weight / paid * {damping}D AS share",
-        )
-        to_payers = links.join(payers.selectExpr("account AS payee", "shards"), "payee")
-        scores = _solve(payers, materialize(to_payers, scratch), damping, tolerance, scratch)
+        payers = materialize(payers.withColumn("id", F.monotonically_increasing_id()), scratch)
+        links = materialize(_links(edges, payers, damping), scratch)
+        solved = payers.join(_solve(payers, links, damping, tolerance, scratch), "id")
 
-        inflow = links.join(scores, "account").selectExpr("payee AS account", "share * score AS flow")
-        everyone = inflow.union(payers.selectExpr("account", "0D")).groupBy("account")
+        rates = solved.select("payer", (damping * F.col("score") / F.col("paid")).alias("rate"))
+        inflow = look_up(edges, rates, "payer").selectExpr("payee", "weight * rate AS flow")
+        everyone = inflow.union(payers.selectExpr("payer", "0D")).groupBy("payee")
         scores = materialize(everyone.agg((1 + F.sum("flow")).alias("score")))
     total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("account", (F.col("score") / total).alias("flow_rank"))
+    return scores.select("payee", F.col("score") / total).toDF("account", "flow_rank")
+
+
+def _links(edges: DataFrame, payers: DataFrame, damping: float) -> DataFrame:
+    """The edges between payers, by their numbers: ``id`` passes a ``share`` on to ``to_id``.
+
+    Every payer is also linked to itself, with no share, to take its own columns to the next hop.
+    """
+    to_payers = look_up(edges, payers.selectExpr("payer AS payee", "id AS to_id"), "payee")
+    links = look_up(to_payers, payers, "payer", keys_from=edges).select(
+        "id",
+        F.pmod(F.xxhash64("to_id"), "shards").alias("shard"),
+        "to_id",
+        (F.col("weight") / F.col("paid") * damping).alias("share"),
+    )
+    return links.union(payers.selectExpr("id", "0", "id", "0D"))
 
 
 def _solve(
     payers: DataFrame, links: DataFrame, damping: float, tolerance: float, scratch: str
 ) -> DataFrame:
-    """The ``score`` of every payer.
+    """The ``score`` of every payer's ``id``.
 
     A sweep passes the residuals on for several hops. Plain iteration would keep the last of these
     states and, wherever money circles among a few accounts, gain only a factor of ``damping`` a
@@ -71,11 +82,11 @@ def _solve(
     instead. It is used when it beats that factor, so the solver converges in either case.
     """
     is_sharded = not payers.where("shards > 1").isEmpty()
-    hops = [F.col(f"hop_{hop}") for hop in range(_HOPS_PER_SWEEP + 1)]
-    state = payers.selectExpr("account", "shards", "0D AS score", "1D AS residual")
+    hops = [f"hop_{hop}" for hop in range(_HOPS_PER_SWEEP + 1)]
+    state = payers.selectExpr("id", "shards", "0D AS score", "1D AS hop_0")
     least_norm = np.inf
     while True:
-        swept = materialize(_sweep(state, links, is_sharded), scratch)
+        swept = materialize(_sweep(state, links, hops, is_sharded), scratch)
         products = _inner_products(swept, hops)
         least_norm = min(least_norm, np.sqrt(products[0, 0]))
         mix = _least_residual_mix(products)
@@ -84,50 +95,43 @@ def _solve(
 
         # The state after h hops has the residuals of all hops before h added to its score.
         state = swept.select(
-            "account",
+            "id",
             "shards",
             (F.col("score") + _weighted_sum(hops, 1 - np.cumsum(mix))).alias("score"),
-            _weighted_sum(hops, mix).alias("residual"),
+            _weighted_sum(hops, mix).alias("hop_0"),
         )
-        largest = state.agg(F.max(F.abs("residual"))).first()[0] or 0.0
+        largest = state.agg(F.max(F.abs("hop_0"))).first()[0] or 0.0
         log.info("Largest residual after a sweep: %.3g", largest)
         if not np.isfinite(largest):
-            raise ArithmeticError("The amounts paid by one account add up beyond the range of a double")
+            raise ArithmeticError("The payments of one account add up beyond the range of a double")
         if largest <= tolerance:
-            return state.select("account", "score")
+            return state.select("id", "score")
 
 
-def _sweep(state: DataFrame, links: DataFrame, is_sharded: bool) -> DataFrame:
-    """The state with its residual after 0, 1, 2, ... hops, as ``hop_0``, ``hop_1``, ``hop_2``, ...
+def _sweep(state: DataFrame, links: DataFrame, hops: list[str], is_sharded: bool) -> DataFrame:
+    """Add to the state, whose residual is the first of ``hops``, the residual after each other.
 
     All hops are in one plan, so the links are shuffled once and each hop shuffles only its sums.
     """
-    residuals = [state.select("account", "shards", "residual")]
-    for _ in range(_HOPS_PER_SWEEP):
-        senders, keys = residuals[-1], ["account"]
+    key = ["id", "shard"] if is_sharded else ["id"]
+    for residual, onward in pairwise(hops):
+        kept = [F.expr(f"max({name}) FILTER (WHERE to_id = id) {name}") for name in state.columns[1:]]
         if is_sharded:
-            senders = senders.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-            keys.append("shard")
-        residuals.append(
-            links.join(senders.drop("shards"), keys)
-            .groupBy(F.col("payee").alias("account"))
-            .agg(F.max("shards").alias("shards"), F.expr("sum(share * residual) AS residual"))
+            state = state.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        state = (
+            links.join(state.hint("shuffle_hash"), key)
+            .groupBy("to_id")
+            .agg(*kept, F.expr(f"sum(share * {residual}) AS {onward}"))
+            .withColumnRenamed("to_id", "id")
         )
-    tagged = [rows.selectExpr("*", f"{hop} AS hop", "0D AS score") for hop, rows in enumerate(residuals)]
-    tagged[0] = state.selectExpr("account", "shards", "residual", "0 AS hop", "score")
-    by_hop = [sum_where(F.col("hop") == h, "residual").alias(f"hop_{h}") for h in range(len(tagged))]
-    return (
-        reduce(DataFrame.union, tagged)
-        .groupBy("account", "shards")
-        .agg(F.sum("score").alias("score"), *by_hop)
-    )
+    return state
 
 
-def _inner_products(rows: DataFrame, vectors: list[Column]) -> np.ndarray:
-    upper = np.triu_indices(len(vectors))
-    sums = rows.agg(*[F.sum(vectors[i] * vectors[j]) for i, j in zip(*upper, strict=True)]).first()
+def _inner_products(rows: DataFrame, vectors: list[str]) -> np.ndarray:
+    pairs = combinations_with_replacement(vectors, 2)
+    sums = rows.selectExpr(*[f"zeroifnull(sum({one} * {other}))" for one, other in pairs]).first()
     products = np.zeros((len(vectors), len(vectors)))
-    products[upper] = [value or 0.0 for value in sums]
+    products[np.triu_indices(len(vectors))] = sums
     return products + np.triu(products, 1).T
 
 
@@ -141,5 +145,5 @@ def _least_residual_mix(products: np.ndarray) -> np.ndarray:
     return mix / mix.sum()
 
 
-def _weighted_sum(vectors: list[Column], weights: np.ndarray) -> Column:
-    return sum(vector * float(weight) for vector, weight in zip(vectors, weights, strict=True))
+def _weighted_sum(vectors: list[str], weights: np.ndarray) -> Column:
+    return sum(F.col(name) * float(weight) for name, weight in zip(vectors, weights, strict=True))

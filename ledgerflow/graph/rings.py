@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_type
 from ledgerflow.graph.contraction import both_directions, final_labels, relabel, undirected
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize, scratch_folder
 
@@ -13,35 +14,34 @@ def find_rings(txns: DataFrame) -> DataFrame:
     """Each linked account with its ring: the least account in it, its size and its transfers."""
     is_link = is_type("TRANSFER") & (F.col("isFraud") == 1)
     transfers = valid_transactions(txns, "nameOrig", "nameDest", where=is_link).dropna()
-    links = undirected(transfers, "nameOrig", "nameDest").groupBy("a", "b").count()
-    members = connected_components(links)
+    members = connected_components(undirected(transfers, "nameOrig", "nameDest").select("a", "b"))
     rings = members.groupBy("label").agg(
         F.min("node").alias("ring_id"),
         F.count("*").alias("ring_size"),
         F.expr("sum(degree) div 2").alias("ring_transfers"),
     )
-    return members.join(materialize(rings), "label").select(
+    return look_up(members, rings, "label").select(
         F.col("node").alias("account"), "ring_id", "ring_size", "ring_transfers"
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node``, ``degree`` and component ``label``, for edges ``a``, ``b`` with a ``count``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, component ``label`` and ``degree``, for edges ``a``, ``b`` that may repeat.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). At each level every node takes
-    the name with the least hash among itself and its neighbours. The graph shrinks by a constant
-    factor each time, so even a chain of n accounts needs only about log n levels.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). At each level every node
+    takes the name with the least hash among itself and its neighbours. The graph shrinks by a
+    constant factor each time, so even a chain of n accounts needs only about log n levels.
     """
-    with scratch_folder(links.sparkSession) as scratch:
-        links = materialize(links, scratch)
-        edges = links.where("a <> b").select("a", "b")
+    with scratch_folder(edges.sparkSession) as scratch:
+        edges = materialize(edges, scratch)
         labellings: list[DataFrame] = []
-        while not edges.isEmpty():
-            labelling = both_directions(edges).groupBy("node").agg(_first_drawn(len(labellings)))
-            labellings.append(materialize(labelling, scratch))
-            edges = materialize(relabel(edges, labellings[-1]).where("a <> b").distinct(), scratch)
-        nodes = both_directions(links).groupBy("node").agg(F.sum("count").alias("degree"))
-        return materialize(final_labels(nodes, labellings))
+        while not labellings or not edges.isEmpty():
+            nodes = both_directions(edges).groupBy("node")
+            labelling = nodes.agg(_first_drawn(len(labellings)), F.count("*").alias("degree"))
+            labelling = materialize(labelling, scratch)
+            edges = materialize(relabel(edges, labelling).where("a <> b").distinct(), scratch)
+            labellings.append(labelling)
+        return materialize(final_labels(labellings, scratch))
 
 
 def _first_drawn(level: int) -> Column:

@@ -1,13 +1,16 @@
 """Following stolen money forward in time through onward transfers."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_type
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.schemas import INT, STRING, columns
 from ledgerflow.sources.tables import BatchTable
-from ledgerflow.workspace import materialize, new_folder
+from ledgerflow.workspace import materialize, scratch_folder
 
 
 def trace_stolen_funds(txns: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def trace_stolen_funds(txns: DataFrame) -> DataFrame:
     transfers = materialize(transfers.drop("txn_id").dropna())
     is_fraud = F.col("isFraud") == 1
     return (
-        transfers.join(_earliest_taint(transfers).toDF("nameOrig", "since"), "nameOrig", "left")
+        look_up(transfers, _earliest_taint(transfers).toDF("nameOrig", "since"), "nameOrig", "left")
         .where(is_fraud | (F.col("step") >= F.col("since")))
         .groupBy(F.col("nameDest").alias("account"))
         .agg(
@@ -38,21 +41,20 @@ def _earliest_taint(transfers: DataFrame) -> DataFrame:
 
     Each pass follows only the transfers of the accounts that the pass before it improved.
     """
-    spark = transfers.sparkSession
-    found = BatchTable(spark, new_folder(spark), columns(account=STRING, since=INT))
     tainted = transfers.where(F.col("isFraud") == 1)
-    hops = 0
-    while True:
-        reached = tainted.selectExpr("nameDest AS account", "step AS reached")
-        improved = (
-            reached.unionByName(found.read(), allowMissingColumns=True)
-            .groupBy("account")
-            .agg(F.min("reached").alias("reached"), F.min("since").alias("since"))
-            .where("since IS NULL OR reached < since")
-        )
-        found.write_batch(improved.selectExpr("account", "reached AS since"), hops)
-        frontier = found.read_batch(hops).toDF("nameOrig", "since")
-        if frontier.isEmpty():
-            return materialize(found.read().groupBy("account").agg(F.min("since").alias("since")))
-        tainted = transfers.join(frontier, "nameOrig").where("step >= since")
-        hops += 1
+    with scratch_folder(transfers.sparkSession) as scratch:
+        found = BatchTable(transfers.sparkSession, scratch, columns(account=STRING, since=INT))
+        for hops in count():
+            improved = (
+                tainted.selectExpr("nameDest AS account", "step AS reached")
+                .unionByName(found.read(), allowMissingColumns=True)
+                .groupBy("account")
+                .agg(F.min("reached").alias("reached"), F.min("since").alias("since"))
+                .where("since IS NULL OR reached < since")
+            )
+            found.write_batch(improved.selectExpr("account", "reached AS since"), hops)
+            frontier = found.read_batch(hops).toDF("nameOrig", "since")
+            if frontier.isEmpty():
+                break
+            tainted = look_up(transfers, frontier, "nameOrig").where("step >= since")
+        return materialize(found.read().groupBy("account").agg(F.min("since").alias("since")))

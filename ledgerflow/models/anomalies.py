@@ -16,8 +16,8 @@ from ledgerflow.functions.values import (
     sender_change,
 )
 from ledgerflow.models.features import log_money, takes_exact_balance, type_slot
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
-from ledgerflow.schemas import BALANCES
 from ledgerflow.workspace import materialize
 
 _BINS = 32
@@ -31,37 +31,29 @@ def score_anomalies(txns: DataFrame) -> DataFrame:
     The score sums, over the traits, the log of how many times rarer the transaction's bin is than
     the commonest bin of its type. It is 0 for an entirely typical transaction.
     """
-    inputs = ("step", "type", "amount", "nameOrig", "nameDest", *BALANCES)
-    current = materialize(valid_transactions(txns, *inputs))
-    habits = current.dropna(subset="nameOrig").groupBy("nameOrig").agg(
-        F.count("*").alias("sent"), F.sum(log_money("amount")).alias("log_amounts")
-    )
-    traits = _traits()
-    cells = F.array(*[bin_no + position * _BINS for position, bin_no in enumerate(traits.values())])
-    binned = current.join(materialize(habits), "nameOrig", "left").select(
-        "txn_id", "step", "type", "amount", type_slot().alias("type_slot"), cells.alias("cells")
-    )
+    own_traits, details = _own_traits(), ("step", "type", "amount")
+    current = valid_transactions(txns.withColumns(own_traits), *details, "nameOrig", *own_traits)
+    binned = _with_amount_for_sender(materialize(current)).withColumn("type_slot", type_slot())
+    traits = [*own_traits, "amount_for_sender"]
+    cells = {name: F.col(name) + position * _BINS for position, name in enumerate(traits)}
 
     # One array of a fixed length for each of a fixed number of type slots.
-    model = F.broadcast(_surprise_by_cell(binned, len(traits) * _BINS))
-    surprises = [F.col("surprise")[F.col("cells")[position]] for position in range(len(traits))]
-    parts = {**dict(zip(traits, surprises, strict=True)), "type": F.col("type_surprise")}
-    strongest = F.greatest(*[F.struct(v.alias("size"), F.lit(k).alias("name")) for k, v in parts.items()])
-    return binned.join(model, "type_slot").select(
-        "txn_id",
-        "step",
-        "type",
-        "amount",
-        sum(parts.values()).alias("anomaly_score"),
-        F.when(strongest["size"] > 0, strongest["name"]).otherwise("none").alias("main_reason"),
+    model = F.broadcast(_surprise_by_cell(binned, list(cells.values())))
+    parts = {name: F.col("surprise")[cell] for name, cell in cells.items()}
+    parts["type"] = F.col("type_surprise")
+    strongest = F.greatest(*parts.values())
+    reasons = [F.when(part == F.col("strongest"), name) for name, part in parts.items()]
+    main_reason = F.when(F.col("strongest") > 0, F.coalesce(*reasons)).otherwise("none")
+    return (
+        binned.join(model, "type_slot")
+        .withColumns({"anomaly_score": sum(parts.values()), "strongest": strongest})
+        .select("txn_id", *details, "anomaly_score", main_reason.alias("main_reason"))
     )
 
 
-def _traits() -> dict[str, Column]:
-    """The bin of each trait. Values that are missing or not finite share a special bin."""
-    amount, own = F.col("amount"), log_money("amount")
-    others_mean = (F.col("log_amounts") - own) / (F.col("sent") - 1)
-    above_habit = F.when(F.col("sent") > _MIN_SENDER_HISTORY, own - others_mean)
+def _own_traits() -> dict[str, Column]:
+    """The bin of each trait that shows in the transaction alone."""
+    amount = F.col("amount")
     balance_share = F.least(F.try_divide(amount, "oldbalanceOrg"), F.lit(1.0))
 
     def is_off(change: Column) -> Column:
@@ -69,8 +61,7 @@ def _traits() -> dict[str, Column]:
 
     recipient_off = F.when(~is_merchant("nameDest"), is_off(recipient_change())).otherwise(0)
     positions = {
-        "amount": F.log1p(amount),
-        "amount_for_sender": above_habit,
+        "size": F.log1p(amount),
         "share_of_balance": F.when(~takes_exact_balance(), 4 * balance_share),
         "recipient_balance": F.log1p("oldbalanceDest") / 2,
         "hour": F.pmod("step", F.lit(HOURS_PER_DAY)) / 2,
@@ -79,23 +70,42 @@ def _traits() -> dict[str, Column]:
     return {name: _bin(position) for name, position in positions.items()}
 
 
+def _with_amount_for_sender(current: DataFrame) -> DataFrame:
+    """Add the bin of how far the amount lies above the mean of its sender's other amounts."""
+    own = log_money("amount")
+    habits = (
+        current.groupBy("nameOrig")
+        .agg(F.count("*").alias("sent"), F.sum(own).alias("log_amounts"))
+        .where(F.col("sent") > _MIN_SENDER_HISTORY)
+    )
+    others_mean = (F.col("log_amounts") - own) / (F.col("sent") - 1)
+    with_habits = look_up(current, materialize(habits), "nameOrig", "left")
+    return with_habits.withColumn("amount_for_sender", _bin(own - others_mean))
+
+
 def _bin(position: Column) -> Column:
+    """The whole part of a position. Those that are missing or not finite share a special bin."""
     clamped = F.greatest(F.least(position, F.lit(_SPECIAL_BIN - 1)), F.lit(0))
     return F.when(is_finite(position), clamped.cast("int")).otherwise(_SPECIAL_BIN)
 
 
-def _surprise_by_cell(binned: DataFrame, cell_count: int) -> DataFrame:
+def _surprise_by_cell(binned: DataFrame, cells: list[Column]) -> DataFrame:
     """Per type slot, the ``surprise`` of every cell as an array, and that of the type itself."""
-    counts = binned.select("type_slot", F.explode("cells").alias("cell")).groupBy("type_slot", "cell")
     same_trait = Window.partitionBy("type_slot", F.floor(F.col("cell") / _BINS))
-    rarity = F.log(F.max("count").over(same_trait) / F.col("count"))
-    slots = counts.count().withColumn("rarity", rarity).groupBy("type_slot").agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "rarity"))).alias("rarities"),
-        F.sum("count").alias("size"),
+    slots = (
+        binned.select("type_slot", F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("type_slot", "cell")
+        .count()
+        .withColumn("rarity", F.log(F.max("count").over(same_trait) / F.col("count")))
+        .groupBy("type_slot")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("cell", "rarity"))).alias("rarities"),
+            F.sum("count").alias("rows"),
+        )
     )
-    all_cells = F.sequence(F.lit(0), F.lit(cell_count - 1))
+    all_cells = F.sequence(F.lit(0), F.lit(len(cells) * _BINS - 1))
     return slots.select(
         "type_slot",
         F.transform(all_cells, lambda cell: F.try_element_at("rarities", cell)).alias("surprise"),
-        F.log(F.max("size").over(Window.partitionBy()) / F.col("size")).alias("type_surprise"),
+        F.log(F.max("rows").over(Window.partitionBy()) / F.col("rows")).alias("type_surprise"),
     )

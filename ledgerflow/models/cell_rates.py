@@ -1,7 +1,7 @@
 """The online fraud model: smoothed fraud rates of cells of similar transactions.
 
-Its whole state is a count of rows and frauds per load and cell. Learning from a load means adding
-its counts, which is exact, needs one pass and never revisits earlier rows.
+Its whole state is a count of rows and frauds per cell. Learning from a load means adding its
+counts, which is exact, needs one pass and never revisits earlier rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +12,8 @@ from ledgerflow.schemas import BIGINT, INT, columns
 
 # Each level divides the cells of the one before it by further traits.
 LEVELS = (("type_slot",), ("exact_balance", "empty_recipient"), ("night", "size"))
-CELL = tuple(trait for level in LEVELS for trait in level)
-CELL_COUNTS = columns(load_no=INT, **dict.fromkeys(CELL, INT), rows=BIGINT, frauds=BIGINT)
+CELL = columns(**{trait: INT for level in LEVELS for trait in level})
+CELL_COUNTS = columns(CELL, load_no=INT, rows=BIGINT, frauds=BIGINT)
 
 # A cell's own rate and that of the coarser cell around it weigh the same at this many rows.
 _PRIOR_ROWS = 20
@@ -28,14 +28,31 @@ def cell_traits() -> list[Column]:
         "night": features.at_night(),
         "size": F.least(features.log_money("amount") / 1.5, F.lit(12)),
     }
-    return [traits[name].cast("int").alias(name) for name in CELL]
+    return [traits[name].cast("int").alias(name) for name in CELL.names]
+
+
+def add_examples(counts: DataFrame, examples: DataFrame) -> DataFrame:
+    """The model's counts with those of ``examples``: rows of a cell, ``load_no`` and ``label``.
+
+    The new loads stay apart, so that each can be scored from those before it. All older ones are
+    merged under a null ``load_no``, which sorts first, so the model does not grow over time.
+    """
+    past = counts.withColumn("load_no", F.lit(None).cast("int"))
+    new = examples.withColumns(
+        {"rows": F.col("label").isNotNull().cast("int"), "frauds": F.zeroifnull("label")}
+    )
+    return (
+        past.unionByName(new.select(*CELL_COUNTS.names))
+        .groupBy(*CELL.names, "load_no")
+        .agg(F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds"))
+    )
 
 
 def scores_from_earlier_loads(counts: DataFrame) -> DataFrame:
     """The ``fraud_score`` of every load and cell in ``counts``, learned from lower loads only.
 
-    A sparse cell leans on the rate of the coarser cell that contains it. The first load has nothing
-    to learn from and gets no scores.
+    A sparse cell leans on the rate of the coarser cell that contains it. The first load has
+    nothing to learn from and gets no scores.
     """
     earlier = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
     rate, traits = F.lit(0.0), []
@@ -45,4 +62,4 @@ def scores_from_earlier_loads(counts: DataFrame) -> DataFrame:
         rows, frauds = (F.zeroifnull(F.sum(name).over(seen)) for name in ("rows", "frauds"))
         rate = (frauds + _PRIOR_ROWS * rate) / (rows + _PRIOR_ROWS)
     fraud_score = F.when(F.count("*").over(earlier) > 0, rate).alias("fraud_score")
-    return counts.select("load_no", *CELL, fraud_score).dropna(subset="fraud_score")
+    return counts.select("load_no", *CELL.names, fraud_score).dropna(subset="fraud_score")

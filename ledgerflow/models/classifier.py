@@ -1,43 +1,60 @@
 """The batch fraud model: train it on the past, save it, and score later transactions with it.
 
 It is a random forest, because fraud shows in combinations of traits, such as a transfer that takes
-a whole balance to an empty account, and because it trains in one pass per level of the trees.
+a whole balance to an empty account. Every feature has few values, so one aggregation reduces the
+transactions to weighted combinations, and the many passes of the forest run over those alone.
 """
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import HOURS_PER_DAY, is_type
 from ledgerflow.models import features
 from ledgerflow.operators.versions import valid_transactions
-from ledgerflow.schemas import BALANCES
-from ledgerflow.workspace import materialize
+from ledgerflow.workspace import materialize, scratch_folder
 
 TRANSACTION_TYPES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")
 
+_INPUTS = ("step", "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest")
+
+
+class NoExamplesError(ValueError):
+    """There is not a single transaction to learn from."""
+
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit the model to valid, labelled transactions and save it under a path that is still free."""
     learner = RandomForestClassifier(
         labelCol="isFraud",
+        weightCol="count",
         numTrees=20,
         maxDepth=6,
         minInstancesPerNode=10,
         impurity="entropy",
         featureSubsetStrategy="0.5",
+        # Drawing combinations would leave out all transactions of a kind at once.
+        bootstrap=False,
         seed=1,
     )
-    learner.fit(_with_features(examples)).save(model_path)
+    traits = _traits()
+    combinations = examples.withColumns(traits).groupBy("isFraud", *traits).count()
+    with scratch_folder(examples.sparkSession) as scratch:
+        combinations = materialize(combinations, scratch)
+        if combinations.isEmpty():
+            raise NoExamplesError("A fraud model needs at least one valid transaction")
+        vectors = combinations.withColumn("features", array_to_vector(F.array(*traits)))
+        learner.fit(vectors).save(model_path)
 
 
 def score(txns: DataFrame, model_path: str) -> DataFrame:
     """Add to valid transactions the saved model's ``fraud_score``, between 0 and 1."""
     model = RandomForestClassificationModel.load(model_path)
+    vectors = txns.withColumn("features", array_to_vector(F.array(*_traits().values())))
     # A model that never saw a fraud has no probability for it.
     fraud_score = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
-    return model.transform(_with_features(txns)).select(*txns.columns, fraud_score.alias("fraud_score"))
+    return model.transform(vectors).select(*txns.columns, fraud_score.alias("fraud_score"))
 
 
 def backtest(txns: DataFrame, model_path: str, training_days: int = 20) -> DataFrame:
@@ -45,24 +62,27 @@ def backtest(txns: DataFrame, model_path: str, training_days: int = 20) -> DataF
 
     With nothing to train on, no model is saved and every score is 0.
     """
-    inputs = ("step", "type", "amount", *BALANCES, "isFraud")
-    dated = materialize(valid_transactions(txns, *inputs, where=F.col("step").isNotNull()))
     is_past = F.col("step") <= training_days * HOURS_PER_DAY
-    past, later = dated.where(is_past), dated.where(~is_past)
-    if past.isEmpty():
+    later = valid_transactions(txns, *_INPUTS, "isFraud", where=~is_past)
+    try:
+        train(valid_transactions(txns, *_INPUTS, "isFraud", where=is_past), model_path)
+    except NoExamplesError:
         return later.select("txn_id", "isFraud", F.lit(0.0).alias("fraud_score"))
-    train(past, model_path)
     return score(later, model_path).select("txn_id", "isFraud", "fraud_score")
 
 
-def _with_features(txns: DataFrame) -> DataFrame:
-    values = [
-        *[is_type(name) for name in TRANSACTION_TYPES],
-        *[features.log_money(name) for name in ("amount", "oldbalanceOrg", "oldbalanceDest")],
-        features.log_money("amount") - features.log_money("oldbalanceOrg"),
-        features.empties_sender(),
-        features.takes_exact_balance(),
-        features.recipient_was_empty(),
-        features.at_night(),
-    ]
-    return txns.withColumn("features", array_to_vector(F.array(*[v.cast("double") for v in values])))
+def _traits() -> dict[str, Column]:
+    """The features as small whole numbers. Money is counted in steps of its logarithm."""
+    amount, balance = features.log_money("amount"), features.log_money("oldbalanceOrg")
+    traits = {
+        **{f"is_{name.lower()}": is_type(name) for name in TRANSACTION_TYPES},
+        "amount_step": 2 * amount,
+        "sender_balance_step": balance,
+        "recipient_balance_step": features.log_money("oldbalanceDest"),
+        "share_of_balance_step": 2 * (amount - balance),
+        "empties_sender": features.empties_sender(),
+        "takes_exact_balance": features.takes_exact_balance(),
+        "recipient_was_empty": features.recipient_was_empty(),
+        "at_night": features.at_night(),
+    }
+    return {name: trait.cast("int") for name, trait in traits.items()}

@@ -15,6 +15,7 @@ from ledgerflow.functions.csv_fields import (
     unquote,
 )
 from ledgerflow.schemas import STRING, TRANSACTION
+from ledgerflow.workspace import materialize
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -45,8 +46,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame, schema: StructType = TRANSACTION) -> DataFrame:
     """The data lines that an ingest would pad, cut or fill with nulls, and the first reason why."""
-    is_data = (F.col("line_no") != 1) & ~is_blank("line_text")
-    suspects = lines.where(is_data & ~plainly_fits("line_text", schema))
+    suspects = _data_lines(lines).where(~plainly_fits("line_text", schema))
     # A generator keeps the optimizer from splitting the line again for every field it checks.
     split = suspects.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
 
@@ -66,3 +66,28 @@ def malformed_lines(lines: DataFrame, schema: StructType = TRANSACTION) -> DataF
     )
     judged = checked.select(*lines.columns, reason.alias("reason"), "bad_column")
     return judged.dropna(subset="reason")
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """Per file, its data lines that are new, that it repeats, or that an earlier file delivered.
+
+    Ingest keeps repeats, so this is the check to run before appending a file that may have been
+    sent twice. Files are in the order of their names.
+    """
+    same_line = _data_lines(lines).groupBy("file_name", "line_text")
+    copies = materialize(same_line.agg(F.count("*").alias("copies")))
+    origins = copies.groupBy("line_text").agg(F.min("file_name").alias("file_name"))
+    sizes = copies.groupBy("file_name").agg(
+        F.sum("copies").alias("data_lines"), F.count("*").alias("distinct_lines")
+    )
+    return sizes.join(origins.groupBy("file_name").count(), "file_name", "left").selectExpr(
+        "file_name",
+        "data_lines",
+        "zeroifnull(count) AS new_lines",
+        "data_lines - distinct_lines AS repeated_in_file",
+        "distinct_lines - zeroifnull(count) AS in_earlier_file",
+    )
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))

@@ -4,20 +4,23 @@ Such a run reads only rows whose step exceeds every step of the earlier loads. R
 late, and the rest of an hour that a load cut in two, are never picked up.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.measures import totals
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import sum_where
-from ledgerflow.operators.salting import SaltedRows
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import redelivered
 from ledgerflow.workspace import materialize
 
 
-def load_numbers(txns: DataFrame) -> list[int]:
-    """The loads that are present, in order of arrival."""
-    return sorted(txns.agg(F.collect_set("load_no")).first()[0])
+def each_load(txns: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The number and the rows of every load that is present, in order of arrival."""
+    for load_no in sorted(txns.agg(F.collect_set("load_no")).first()[0]):
+        yield load_no, txns.where(F.col("load_no") == load_no)
 
 
 def marks_by_load(txns: DataFrame) -> DataFrame:
@@ -66,9 +69,10 @@ def reconcile_with_full(txns: DataFrame) -> DataFrame:
 
 def missed_rows(txns: DataFrame) -> DataFrame:
     """Every row that no incremental run reads, with the mark in its way and the reason."""
-    missed = txns.join(materialize(marks_by_load(txns)), "load_no").where(~_is_read())
+    marks = materialize(marks_by_load(txns))
+    missed = look_up(txns.select("txn_id", "load_no", "step"), marks, "load_no").where(~_is_read())
     missed = missed.select("txn_id", "load_no", "step", F.col("mark_before").alias("mark"))
-    known = SaltedRows.store(missed, "txn_id").join(redelivered(txns), "txn_id", "left").rows
+    known = look_up(missed, redelivered(txns), "txn_id", "left")
     reason = (
         F.when(F.col("step").isNull(), "no_step")
         .when(F.col("first_load_no") < F.col("load_no"), "seen_before")

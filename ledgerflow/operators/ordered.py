@@ -11,7 +11,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.workspace import materialize, shuffle_partitions
+from ledgerflow.operators.joins import look_up
+from ledgerflow.session import shuffle_partitions
+from ledgerflow.workspace import materialize
 
 _MAX_ID_BLOCKS = 2048
 
@@ -120,7 +122,7 @@ def exact_percentiles(
     wanted_bins = materialize(located.where(holds_a_rank).drop("rows"))
 
     candidates = (
-        binned.join(wanted_bins, ["group", "bin"])
+        look_up(binned, wanted_bins, ["group", "bin"])
         .groupBy("group", "bin", "row_count", "below", value)
         .agg(F.count("*").alias("rows"))
     )

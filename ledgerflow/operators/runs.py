@@ -4,12 +4,13 @@ Events may repeat, arrive late or be lost, and the clock may go back, so only ``
 event of a run is its last.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerflow.functions.json_text import iso_local_time, json_object
 from ledgerflow.functions.values import count_where
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.ordered import exact_percentiles, with_running_totals
 from ledgerflow.schemas import LOCAL_TIME, RUN_RECORD
 from ledgerflow.sources.history import RECORD_SUFFIX
@@ -36,7 +37,7 @@ def completed_runs(events: DataFrame) -> DataFrame:
         "task_id",
         "status",
         "type",
-        F.round(_duration_sec(), 2).alias("execution_time_sec"),
+        F.round(_seconds("started_at"), 2).alias("execution_time_sec"),
         F.col("event_time").alias("finished_at"),
     )
 
@@ -58,16 +59,24 @@ def parse_records(files: DataFrame, schema: StructType = RUN_RECORD) -> DataFram
     return parsed.dropna(subset="record").select("file_name", *map(member, schema))
 
 
+def own_records(
+    files: DataFrame, schema: StructType = RUN_RECORD, task_id: str | None = None
+) -> DataFrame:
+    """The record of every run, or of one. It counts only under the run's own name, not as a copy."""
+    if task_id is not None:
+        files = files.where(F.col("file_name") == task_id + RECORD_SUFFIX)
+    own_name = F.concat("task_id", F.lit(RECORD_SUFFIX))
+    return parse_records(files, schema).where(F.col("file_name") == own_name)
+
+
 def current_status(events: DataFrame, files: DataFrame, task_id: str | None = None) -> DataFrame:
     """The state of every run, or of one: from the log if it is there, otherwise from its record.
 
-    A record counts only under its own name, so copies are ignored. An unknown id gives no row.
+    An unknown id gives no row.
     """
     if task_id is not None:
         events = events.where(F.col("task_id") == task_id)
-        files = files.where(F.col("file_name") == task_id + RECORD_SUFFIX)
-    own_name = F.concat("task_id", F.lit(RECORD_SUFFIX))
-    recorded = parse_records(files).where(F.col("file_name") == own_name)
+    recorded = own_records(files, task_id=task_id)
     states = events.withColumn("found_in", F.lit("log")).unionByName(
         recorded.withColumn("found_in", F.lit("history")), allowMissingColumns=True
     )
@@ -78,8 +87,8 @@ def current_status(events: DataFrame, files: DataFrame, task_id: str | None = No
 
 def daily_stats(events: DataFrame) -> DataFrame:
     """Per day of submission and run type: outcomes, and the durations of the completed runs."""
-    status = F.col("status")
-    duration = F.when((status == COMPLETED) & (_duration_sec() >= 0), _duration_sec())
+    status, elapsed = F.col("status"), _seconds("started_at")
+    duration = F.when((status == COMPLETED) & (elapsed >= 0), elapsed)
     runs = materialize(
         run_states(events).select(
             F.col("first_seen_at").cast("date").alias("run_date"),
@@ -134,5 +143,28 @@ def overlapping_runs(events: DataFrame) -> DataFrame:
     return overlaps.where("overlapping_runs > 0")
 
 
-def _duration_sec() -> Column:
-    return (F.col("event_time") - F.col("started_at")).cast("decimal(20,6)").cast("double")
+def overdue_runs(events: DataFrame) -> DataFrame:
+    """Unfinished runs that have been silent for longer than any completed run of their type took.
+
+    A run whose process dies logs no failure and would stay ``running`` for ever. Silence is counted
+    up to the newest last event of any run. A type without a completed run has no limit to exceed.
+    """
+    status = F.col("status")
+    runs = materialize(run_states(events).drop("error"))
+    limits = runs.groupBy("type").agg(
+        F.max(F.when(status == COMPLETED, _seconds("first_seen_at"))).alias("longest_sec"),
+        F.max(F.max("event_time")).over(Window.partitionBy()).alias("log_end"),
+    )
+    unfinished = look_up(runs.where(status.isin(PENDING, RUNNING)), limits, "type")
+    return unfinished.select(
+        "task_id",
+        "type",
+        "status",
+        F.col("event_time").alias("last_seen_at"),
+        _seconds("event_time", until="log_end").alias("silent_sec"),
+        "longest_sec",
+    ).where("silent_sec > longest_sec")
+
+
+def _seconds(since: str, until: str = "event_time") -> Column:
+    return (F.col(until) - F.col(since)).cast("decimal(20,6)").cast("double")

@@ -14,9 +14,10 @@ from ledgerflow.functions.values import (
     pass_through_account,
     wide_step,
 )
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.ordered import with_latest, with_time_slice
-from ledgerflow.operators.salting import SaltedRows
 from ledgerflow.operators.versions import valid_transactions
+from ledgerflow.workspace import materialize
 
 
 def recipient_history(txns: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
@@ -28,10 +29,10 @@ def recipient_history(txns: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
     """
     usable = F.col("step").isNotNull() & F.col("nameDest").isNotNull() & is_finite("amount")
     payments = valid_transactions(txns, "nameDest", "step", "nameOrig", "amount", where=usable)
-    payments = SaltedRows.store(payments.withColumn("hour", wide_step()), ["nameDest", "hour"])
+    payments = materialize(payments).withColumn("hour", wide_step())
     hour = F.col("hour")
 
-    by_sender = payments.rows.groupBy("nameDest", "nameOrig", "hour").agg(
+    by_sender = payments.groupBy("nameDest", "nameOrig", "hour").agg(
         F.count("*").alias("payments"), F.sum("amount").alias("amount")
     )
     pays_again = F.lead("hour").over(Window.partitionBy("nameDest", "nameOrig").orderBy("hour"))
@@ -57,7 +58,8 @@ def recipient_history(txns: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
             "prior_senders": F.zeroifnull(F.sum("senders").over(earlier)),
         }
     ).dropna(subset="payments")
-    return payments.join(history, ["nameDest", "hour"]).rows.select(
+    asking = payments.select("txn_id", "nameDest", "step", "hour")
+    return look_up(asking, history, ["nameDest", "hour"]).select(
         "txn_id", "nameDest", "step", "prior_count", "prior_amount", "prior_senders"
     )
 
@@ -66,8 +68,8 @@ def unusual_amounts(txns: DataFrame, factor: float = 2, min_history: int = 5) ->
     """Transactions over ``factor`` times the largest that their sender made in earlier steps."""
     usable = F.col("step").isNotNull() & F.col("nameOrig").isNotNull() & is_finite("amount")
     payments = valid_transactions(txns, "nameOrig", "step", "amount", "isFraud", where=usable)
-    payments = SaltedRows.store(payments, ["nameOrig", "step"])
-    hourly = payments.rows.groupBy("nameOrig", "step").agg(
+    payments = materialize(payments)
+    hourly = payments.groupBy("nameOrig", "step").agg(
         F.count("*").alias("payments"),
         F.sum("amount").alias("total"),
         F.max("amount").alias("peak"),
@@ -83,8 +85,8 @@ def unusual_amounts(txns: DataFrame, factor: float = 2, min_history: int = 5) ->
     )
     limit = F.col("prior_max") * factor
     unusual_hours = history.where((F.col("prior_count") >= min_history) & (F.col("peak") > limit))
-    unusual = payments.join(unusual_hours, ["nameOrig", "step"]).rows.where(F.col("amount") > limit)
-    return unusual.select(*payments.rows.columns, "prior_count", "prior_max", "prior_mean")
+    unusual = look_up(payments, unusual_hours, ["nameOrig", "step"]).where(F.col("amount") > limit)
+    return unusual.select(*payments.columns, "prior_count", "prior_max", "prior_mean")
 
 
 def funded_cashouts(

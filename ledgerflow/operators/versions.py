@@ -5,11 +5,14 @@ correct it. Copies are always collapsed by an aggregation, whose map side leaves
 so a transaction repeated a billion times does not land on a single task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where
+from ledgerflow.session import can_broadcast_ids
 from ledgerflow.workspace import materialize
 
 
@@ -30,17 +33,26 @@ def valid_transactions(txns: DataFrame, *columns: str, where: Column | None = No
     return current_transactions(txns, *columns, where=condition)
 
 
-def keep_latest(rows: DataFrame) -> DataFrame:
-    """One row per ``txn_id``: that of its greatest ``load_no``, with its least ``first_load_no``.
+def first_arrivals(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each ``key`` that ``earlier`` does not have: that of its least ``load_no``.
 
-    The result does not depend on the order or repetition of the rows, so it can be applied to
-    stored rows together with any load, new or old.
+    The key must include ``txn_id``; nulls and NaNs in it equal themselves. Only the part of
+    ``earlier`` within the id range of ``rows`` is read. If the ids are few enough to broadcast,
+    as in a stream of small batches, only its rows with those very ids are shuffled.
     """
-    version = F.struct(*[name for name in rows.columns if name not in ("txn_id", "first_load_no")])
-    latest = rows.groupBy("txn_id").agg(
-        F.max_by(version, "load_no").alias("version"), F.min("first_load_no").alias("first_load_no")
+    lowest, highest, row_count = rows.agg(F.min("txn_id"), F.max("txn_id"), F.count("*")).first()
+    known = earlier.select(*key).where(F.col("txn_id").between(lowest, highest))
+    if can_broadcast_ids(rows.sparkSession, row_count):
+        known = known.join(F.broadcast(rows.select("txn_id")), "txn_id", "left_semi")
+
+    firsts = [F.min_by(name, "load_no").alias(name) for name in rows.columns if name not in key]
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*firsts, F.every(F.col("load_no").isNotNull()).alias("is_new"))
+        .where("is_new")
+        .select(*rows.columns)
     )
-    return latest.select("txn_id", "version.*", "first_load_no")
 
 
 def redelivered(txns: DataFrame) -> DataFrame:
@@ -102,3 +114,25 @@ def audit_loads(txns: DataFrame) -> DataFrame:
         "min_step",
         "max_step",
     )
+
+
+def label_revisions(txns: DataFrame) -> DataFrame:
+    """Per load, the fraud among the transactions that it brought first, as labelled then and now.
+
+    Fraud comes to light late, so the rates of young loads are too low; this shows by how much. No
+    quality rule applies, and any label but 1 counts as honest.
+    """
+    is_fraud = F.col("isFraud").eqNullSafe(1)
+    labels = txns.groupBy("txn_id").agg(
+        F.min("load_no").alias("load_no"),
+        F.min_by(is_fraud, "load_no").alias("at_first"),
+        F.max_by(is_fraud, "load_no").alias("by_now"),
+    )
+    at_first, by_now = F.col("at_first"), F.col("by_now")
+    return labels.groupBy("load_no").agg(
+        F.count("*").alias("new_txns"),
+        count_where(at_first).alias("frauds_at_first"),
+        count_where(~at_first & by_now).alias("frauds_added"),
+        count_where(at_first & ~by_now).alias("frauds_withdrawn"),
+        count_where(by_now).alias("frauds_by_now"),
+    )

@@ -1,6 +1,7 @@
 """Load delivered CSV files into the source table."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.sources.csv_files import first_rows, read_csv
 from ledgerflow.sources.tables import WritableTable
@@ -18,11 +19,13 @@ def ingest_csv(
     mode: str = OVERWRITE,
     row_cap: int | None = None,
     infer_schema: bool = False,
+    load_no: int | None = None,
 ) -> None:
     """Replace the table with, or add to it, the rows of a CSV file or folder.
 
     Rows are stored as delivered: no quality rule applies and repeats are kept. With ``row_cap``
-    only that many are loaded, the first by file name and line. Read and write errors are raised.
+    only that many are loaded, the first by file name and line. With ``load_no`` every row carries
+    that number, which the audits and merges need. Read and write errors are raised.
     """
     writers = {OVERWRITE: table.replace, APPEND: table.append}
     if mode not in writers:
@@ -30,4 +33,8 @@ def ingest_csv(
     if row_cap is not None and row_cap < 1:
         raise ValueError(f"row_cap must be positive, not {row_cap}")
     rows = read_csv(spark, input_path, infer_schema)
-    writers[mode](rows if row_cap is None else first_rows(rows, row_cap))
+    if row_cap is not None:
+        rows = first_rows(rows, row_cap)
+    if load_no is not None:
+        rows = rows.withColumn("load_no", F.lit(load_no))
+    writers[mode](rows)

@@ -1,5 +1,7 @@
 """Tables that are kept current load by load, without going back to the rows of earlier loads."""
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
@@ -8,7 +10,6 @@ from ledgerflow.functions.measures import TOTALS, merged_totals, summary_columns
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import is_finite
 from ledgerflow.operators.sketches import distinct_estimate, distinct_sketch
-from ledgerflow.operators.versions import keep_latest
 from ledgerflow.plans.refresh import RefreshReport, process_increment
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, LOADED_TRANSACTION, STRING, SUMMARY, columns
 from ledgerflow.sources.keyed import KeyedTable
@@ -16,6 +17,16 @@ from ledgerflow.sources.marks import Mark
 from ledgerflow.sources.tables import BatchTable, SourceTable
 
 
+class MaintainedTable(Protocol):
+    """A stored table that takes in one load at a time. Repeating a merge changes nothing."""
+
+    def merge(self, load: DataFrame, load_no: int) -> None:
+        """Take in the rows of one load."""
+
+    def read(self) -> DataFrame:
+        """The table as stored."""
+
+
 class CurrentTransactions:
     """One row per transaction: its latest version and the load that first brought it.
 
@@ -26,12 +37,20 @@ class CurrentTransactions:
     def __init__(
         self, spark: SparkSession, path: str, ids_per_bucket: int = 2**20, buckets: int = 4096
     ):
-        bucket = F.expr(f"pmod(txn_id div {ids_per_bucket}, {buckets})")
-        self._table = KeyedTable(spark, path, columns(LOADED_TRANSACTION, first_load_no=INT), bucket)
+        self._table = KeyedTable(
+            spark,
+            path,
+            columns(LOADED_TRANSACTION, first_load_no=INT),
+            key=("txn_id",),
+            bucket=F.expr(f"pmod(txn_id div {ids_per_bucket}, {buckets})"),
+            version="load_no",
+            earliest=("first_load_no",),
+        )
 
-    def merge(self, load: DataFrame) -> None:
+    def merge(self, load: DataFrame, load_no: int) -> None:
         """Insert and replace transactions. Any load, even an old one, can be merged again."""
-        self._table.merge(load.withColumn("first_load_no", F.col("load_no")), keep_latest)
+        number = F.lit(load_no)
+        self._table.merge(load.withColumns({"load_no": number, "first_load_no": number}))
 
     def read(self) -> DataFrame:
         """The table as stored."""
@@ -77,8 +96,8 @@ class CorrectedSummary:
         self._ledger = BatchTable(spark, f"{path}/ledger", entry)
         self._snapshots = BatchTable(spark, f"{path}/summary", columns(SUMMARY, parts=parts))
 
-    def apply(self, load: DataFrame, load_no: int) -> None:
-        """Take in the rows of one load. Loads must come in order; one already applied is skipped."""
+    def merge(self, load: DataFrame, load_no: int) -> None:
+        """Take in one load. Loads must come in order; one that is already applied is skipped."""
         applied = self._snapshots.batch_ids()
         if load_no in applied:
             return
@@ -139,7 +158,7 @@ class DistinctToDate:
         schema = columns(load_no=INT, rows_to_date=BIGINT, txns=BinaryType(), senders=BinaryType())
         self._states = BatchTable(spark, path, schema)
 
-    def add(self, load: DataFrame, load_no: int) -> None:
+    def merge(self, load: DataFrame, load_no: int) -> None:
         """Merge one load into the state of the load before it. Loads must come in order."""
         if load_no < max(self._states.batch_ids(), default=load_no):
             raise ValueError(f"Load {load_no} is older than one that was already added")

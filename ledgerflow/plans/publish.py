@@ -82,11 +82,12 @@ class DailySummary:
             first_step, end_step = days.agg(
                 F.min(day) * HOURS_PER_DAY, (F.max(day) + 1) * HOURS_PER_DAY
             ).first()
-            # The step range reaches the scan, which the join on the derived day would not.
+            # The step range reaches the scan; the exact days are picked from the small summary.
             step = F.col("step")
             in_range = source.where(step.isNull() | ((step >= first_step) & (step < end_step)))
-            affected = in_range.join(days, transaction_day().eqNullSafe(day), "left_semi")
-            self.table.replace_partitions(self._summarize(affected, restated=True))
+            summary = self._summarize(in_range, restated=True)
+            is_touched = F.col("transaction_day").eqNullSafe(day)
+            self.table.replace_partitions(summary.join(days, is_touched, "left_semi"))
 
     @staticmethod
     def _summarize(txns: DataFrame, restated: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.measures import TOTALS, totals
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where
-from ledgerflow.operators.increments import load_numbers
+from ledgerflow.operators.increments import each_load
 from ledgerflow.operators.summary import as_summary
 from ledgerflow.sources.marks import Mark
 from ledgerflow.sources.tables import SourceTable, TargetTable, WritableTable
@@ -81,8 +81,8 @@ def refresh_after_each_load(
 ) -> dict[int, RefreshReport]:
     """Work off a backlog: append each load to the source and follow it with an incremental run."""
     reports = {}
-    for load_no in load_numbers(loads):
-        source.append(loads.where(F.col("load_no") == load_no))
+    for load_no, load in each_load(loads):
+        source.append(load)
         reports[load_no] = incremental_refresh(source, target, mark, {"load_no": load_no})
     return reports
 

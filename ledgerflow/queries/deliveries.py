@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators.csv_checks import infer_column_types
+from ledgerflow.operators.csv_checks import infer_column_types, repeated_lines
 from ledgerflow.plans.ingest import USUAL_ROW_CAP
 from ledgerflow.plans.publish import quarantine_malformed
 from ledgerflow.schemas import STRING, TRANSACTION
@@ -71,6 +71,26 @@ CSV_MALFORMED_LINES_SQL = f"""
 """
 
 
+def csv_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, how many lines are new, repeated, or known from an earlier file."""
+    return repeated_lines(read_table(spark, data_dir, "csv_lines"))
+
+
+CSV_REPEATED_LINES_SQL = """
+    SELECT file_name, count(*) AS data_lines,
+        count(*) FILTER (copy_no = 1) AS new_lines,
+        count(*) FILTER (own_copy_no > 1) AS repeated_in_file,
+        count(*) FILTER (copy_no > 1 AND own_copy_no = 1) AS in_earlier_file
+    FROM (
+        SELECT file_name,
+            row_number() OVER (PARTITION BY line_text ORDER BY file_name, line_no) AS copy_no,
+            row_number() OVER (PARTITION BY line_text, file_name ORDER BY line_no) AS own_copy_no
+        FROM csv_lines WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+    )
+    GROUP BY file_name
+"""
+
+
 def ingest_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a capped ingest would take from the source's files: the first 100,000."""
     return first_rows(transactions(spark, data_dir), USUAL_ROW_CAP)

@@ -49,6 +49,26 @@ TXN_CORRECTIONS_SQL = f"""
 """
 
 
+def fraud_label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, how many fraud labels later loads added to and withdrew from its transactions."""
+    return versions.label_revisions(transactions(spark, data_dir))
+
+
+FRAUD_LABEL_REVISIONS_SQL = """
+    SELECT load_no, count(*) AS new_txns,
+        count(*) FILTER (labels[1]) AS frauds_at_first,
+        count(*) FILTER (labels[1] < labels[-1]) AS frauds_added,
+        count(*) FILTER (labels[1] > labels[-1]) AS frauds_withdrawn,
+        count(*) FILTER (labels[-1]) AS frauds_by_now
+    FROM (
+        SELECT min(load_no) AS load_no,
+            list(coalesce(isFraud = 1, false) ORDER BY load_no) AS labels
+        FROM wallet_txns GROUP BY txn_id
+    )
+    GROUP BY load_no
+"""
+
+
 def incremental_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows extracted, kept and loaded by the run after each load, and its marks."""
     return increments.stage_counts_by_load(transactions(spark, data_dir))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.increments import load_numbers
+from ledgerflow.operators.increments import each_load
 from ledgerflow.plans.merges import (
     CorrectedSummary,
     CurrentTransactions,
     DistinctToDate,
+    MaintainedTable,
     RunningSummary,
 )
 from ledgerflow.plans.publish import DailySummary
@@ -27,11 +28,8 @@ from ledgerflow.workspace import new_folder
 
 def source_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load into a table with one current row per transaction."""
-    txns = transactions(spark, data_dir)
     current = CurrentTransactions(spark, new_folder(spark))
-    for load_no in load_numbers(txns):
-        current.merge(txns.where(F.col("load_no") == load_no))
-    return current.read()
+    return _after_all_loads(current, transactions(spark, data_dir))
 
 
 SOURCE_UPSERT_SQL = """
@@ -45,7 +43,7 @@ def running_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source, folder = table(spark, data_dir, "wallet_txns"), new_folder(spark)
     summary = RunningSummary(spark, f"{folder}/summary")
     mark = Mark(commit_table(spark, f"{folder}/marks"))
-    for load_no in load_numbers(source.read()):
+    for load_no, _ in each_load(source.read()):
         summary.refresh(TableView(source, F.col("load_no") == load_no), mark)
     return summary.read()
 
@@ -55,11 +53,8 @@ RUNNING_SUMMARY_MERGE_SQL = summary_of(ROWS_WITH_MARK, "is_read")
 
 def corrected_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the summary current as loads replay and correct transactions, counting each once."""
-    txns = transactions(spark, data_dir)
     summary = CorrectedSummary(spark, new_folder(spark))
-    for load_no in load_numbers(txns):
-        summary.apply(txns.where(F.col("load_no") == load_no), load_no)
-    return summary.read()
+    return _after_all_loads(summary, transactions(spark, data_dir))
 
 
 CORRECTED_SUMMARY_MERGE_SQL = summary_of(LATEST_VERSIONS)
@@ -87,8 +82,10 @@ DAILY_SUMMARY_RESTATE_SQL = f"""
 
 def approx_distinct_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of the distinct transactions and senders after each load."""
-    txns = transactions(spark, data_dir)
-    estimates = DistinctToDate(spark, new_folder(spark))
-    for load_no in load_numbers(txns):
-        estimates.add(txns.where(F.col("load_no") == load_no), load_no)
-    return estimates.read()
+    return _after_all_loads(DistinctToDate(spark, new_folder(spark)), transactions(spark, data_dir))
+
+
+def _after_all_loads(maintained: MaintainedTable, txns: DataFrame) -> DataFrame:
+    for load_no, load in each_load(txns):
+        maintained.merge(load, load_no)
+    return maintained.read()

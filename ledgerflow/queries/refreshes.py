@@ -101,16 +101,22 @@ SUMMARY_REPLACE_SQL = FULL_REFRESH_SQL
 
 def incremental_refresh_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target that one incremental run after each load builds up, starting without a mark."""
-    folder = new_folder(spark)
-    source = ParquetTable(spark, f"{folder}/source", LOADED_TRANSACTION)
-    target = BatchTable(spark, f"{folder}/target", SUMMARY_BY_LOAD)
-    mark = Mark(commit_table(spark, f"{folder}/marks"))
-    refresh_after_each_load(dataset.transactions(spark, data_dir), source, target, mark)
-    return target.read()
+    return _target_after_all_loads(spark, data_dir, mark_column="step")
 
 
 INCREMENTAL_REFRESH_BY_LOAD_SQL = f"""
-    SELECT load_no, type, {MEASURES} FROM {ROWS_WITH_MARK} WHERE is_read AND {IS_VALID} GROUP BY 1, 2
+    SELECT load_no, type, {MEASURES}
+    FROM {ROWS_WITH_MARK} WHERE is_read AND {IS_VALID} GROUP BY 1, 2
+"""
+
+
+def incremental_refresh_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental run after each load with the mark on ``load_no``, which loses no late row."""
+    return _target_after_all_loads(spark, data_dir, mark_column="load_no")
+
+
+INCREMENTAL_REFRESH_BY_ARRIVAL_SQL = f"""
+    SELECT load_no, type, {MEASURES} FROM wallet_txns WHERE {IS_VALID} GROUP BY 1, 2
 """
 
 
@@ -135,6 +141,15 @@ HWM_ADVANCE_SQL = f"""
 """
 
 
+def _target_after_all_loads(spark: SparkSession, data_dir: str, mark_column: str) -> DataFrame:
+    folder = new_folder(spark)
+    source = ParquetTable(spark, f"{folder}/source", LOADED_TRANSACTION)
+    target = BatchTable(spark, f"{folder}/target", SUMMARY_BY_LOAD)
+    mark = Mark(commit_table(spark, f"{folder}/marks"), f"{mark_column}_hwm", mark_column)
+    refresh_after_each_load(dataset.transactions(spark, data_dir), source, target, mark)
+    return target.read()
+
+
 def _trial_deployment(spark: SparkSession, data_dir: str) -> Deployment:
     """The data folder's transactions as the source, with an empty target and no marks."""
     folder = new_folder(spark)

@@ -99,3 +99,17 @@ OVERLAPPING_INCREMENTAL_RUNS_SQL = f"""
     FROM spans a JOIN spans b ON a.started_at < b.ended_at AND b.started_at < a.ended_at
     WHERE a.task_id <> b.task_id GROUP BY ALL
 """
+
+
+def stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending and running runs that have been silent too long to be still alive."""
+    return runs.overdue_runs(read_table(spark, data_dir, "run_events"))
+
+
+STALLED_RUNS_SQL = f"""
+    SELECT task_id, type, status, event_time AS last_seen_at,
+        date_diff('microsecond', event_time, max(event_time) OVER ()) / 1e6 AS silent_sec,
+        max(date_diff('microsecond', first_seen_at, event_time) / 1e6)
+            FILTER (status = 'completed') OVER (PARTITION BY type) AS longest_sec
+    FROM {_RUNS} QUALIFY status IN ('pending', 'running') AND silent_sec > longest_sec
+"""

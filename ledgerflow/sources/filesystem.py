@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -20,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file that is named as in ``DataFrame.inputFiles``."""
+    store, location = resolve(spark, unquote(uri))
+    return store.getFileStatus(location).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     store, location = resolve(spark, pattern)

@@ -141,13 +141,16 @@ class JdbcTable:
             rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
         sent = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            self._writer(rows, table).mode("overwrite").save()
+            self._overwrite(rows, table)
             stored = self._query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
             if stored == sent:
                 return
             log.warning("%s holds %d rows after %d were sent", table, stored, sent)
         raise RowCountError(f"{table} had a wrong row count after {_WRITE_ATTEMPTS} attempts")
 
+    def _overwrite(self, rows: DataFrame, table: str) -> None:
+        self._writer(rows, table).mode("overwrite").save()
+
     def _read_in_ranges(self, where: str = "") -> DataFrame:
         """Read the table, with the ranges spread over the rows that meet ``where``."""
         reader = self._reader().option("dbtable", self.name)

@@ -1,63 +1,101 @@
 """A Parquet table with one row per key, into which changes can be merged."""
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.schemas import INT, columns
+from ledgerflow.session import can_broadcast_ids
 from ledgerflow.sources import filesystem
 from ledgerflow.sources.tables import ParquetTable
+from ledgerflow.workspace import materialize_measured, scratch_folder
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """Rows divided into buckets by key, so that a merge rewrites only the buckets it touches.
+    """Per ``key``, the row of the greatest ``version``, with the least of its ``earliest`` columns.
 
-    Bucket ``b`` alternates between the partitions ``2b`` and ``2b + 1``. A merge reads the live
-    one, writes the idle one and only then records the switch, so a merge that stops half way has
-    changed nothing and the table never takes more than twice its size.
+    That rule does not depend on the order or repetition of the changes, so any merge can be
+    repeated. Rows of the same key and version must be copies.
 
     ``bucket`` maps a key to one of a fixed number of non-negative integers and must stay the same
-    for the life of the table.
+    for the life of the table. A merge rewrites only the buckets that it touches. Bucket ``b``
+    alternates between the partitions ``2b`` and ``2b + 1``: a merge reads the live one, writes the
+    idle one and only then records the switch, so one that stops half way has changed nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column):
-        self._spark = spark
-        self._bucket = bucket.cast("int")
-        self._rows = ParquetTable(spark, f"{path}/rows", columns(schema, part=INT), ("part",))
-        self._switch_folder = f"{path}/live"
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: tuple[str, ...]
+    bucket: Column
+    version: str
+    earliest: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         """All rows as of the last finished merge."""
         return self._read(self._live_parts())
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``changes``; ``combine`` reduces stored and changed rows to one row per key."""
-        touched = set(changes.agg(F.collect_set(self._bucket)).first()[0])
-        if not touched:
-            return
-        live = self._live_parts()
-        retired = {part for part in live if part // 2 in touched}
-        fresh = {2 * bucket + (2 * bucket in live) for bucket in touched}
-
-        even_part = self._bucket * 2
-        part = F.when(even_part.isin(fresh), even_part).otherwise(even_part + 1)
-        merged = combine(self._read(retired).unionByName(changes)).withColumn("part", part)
-        self._rows.replace_partitions(merged.hint("rebalance", "part"))
-
-        switch = f"{self._switch_folder}/{len(self._switches()):012}.json"
+    def merge(self, changes: DataFrame) -> None:
+        """Insert the rows of new keys and replace those of known ones."""
+        bucket = self.bucket.cast("int")
+        with scratch_folder(self.spark) as scratch:
+            changes, found = materialize_measured(
+                self._one_per_key(changes), scratch, keys=F.count("*"), buckets=F.collect_set(bucket)
+            )
+            if not found.keys:
+                return
+            live = self._live_parts()
+            retired = {part for part in live if part // 2 in found.buckets}
+            fresh = {2 * touched + (2 * touched in live) for touched in found.buckets}
+
+            merged = self._merged(self._read(retired), changes, found.keys)
+            part = F.when((2 * bucket).isin(fresh), 2 * bucket).otherwise(2 * bucket + 1)
+            self._rows.replace_partitions(merged.withColumn("part", part))
+
+        switch = f"{self.path}/live/{len(self._switches()):012}.json"
         parts = sorted(live - retired | fresh)
-        filesystem.write_new_file(self._spark, switch, json.dumps(parts).encode())
+        filesystem.write_new_file(self.spark, switch, json.dumps(parts).encode())
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, key_count: int) -> DataFrame:
+        """The new content of the touched buckets."""
+
+        def combined(old: DataFrame) -> DataFrame:
+            # Key ranges keep a bucket's rows together, so the write needs no shuffle of its own.
+            return self._one_per_key(old.unionByName(changes).repartitionByRange(*self.key))
+
+        if not can_broadcast_ids(self.spark, key_count):
+            return combined(stored)
+        # Few changes: the rows that surely match none are copied without being shuffled.
+        changed = F.broadcast(changes.select(F.xxhash64(*self.key).alias("changed")))
+        may_match = F.xxhash64(*self.key) == F.col("changed")
+        untouched = stored.join(changed, may_match, "left_anti")
+        return untouched.unionByName(combined(stored.join(changed, may_match, "left_semi")))
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in (*self.key, *self.earliest)]
+        reduced = rows.groupBy(*self.key).agg(
+            F.max_by(F.struct(*values), self.version).alias("latest"),
+            *[F.min(name).alias(name) for name in self.earliest],
+        )
+        return reduced.select("*", "latest.*").select(*self.schema.names)
+
+    @property
+    def _rows(self) -> ParquetTable:
+        schema = columns(self.schema, part=INT)
+        return ParquetTable(self.spark, f"{self.path}/rows", schema, partition_by=("part",))
 
     def _switches(self) -> list[str]:
         """The files, one per finished merge, that list the live partitions."""
-        return filesystem.matching(self._spark, f"{self._switch_folder}/*.json")
+        return filesystem.matching(self.spark, f"{self.path}/live/*.json")
 
     def _live_parts(self) -> set[int]:
         latest = max(self._switches(), default=None)
-        return set(json.loads(filesystem.read_file(self._spark, latest))) if latest else set()
+        return set(json.loads(filesystem.read_file(self.spark, latest))) if latest else set()
 
     def _read(self, parts: Iterable[int]) -> DataFrame:
         return self._rows.read_or_empty().where(F.col("part").isin(*parts)).drop("part")

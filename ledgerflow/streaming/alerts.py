@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.values import HOURS_PER_DAY, is_finite, is_type, wide_step
+from ledgerflow.functions.values import (
+    HOURS_PER_DAY,
+    is_finite,
+    is_type,
+    pass_through_account,
+    wide_step,
+)
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.quality import keep_valid
+from ledgerflow.operators.versions import first_arrivals
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, STRING, columns
-from ledgerflow.streaming.job import STATE_ON_DISK, StreamJob, first_arrivals
+from ledgerflow.streaming.job import StreamJob
 
 _LISTING = columns(account=STRING, listed_load_no=INT)
 _HIT = columns(columns(txn_id=BIGINT), _LISTING, load_no=INT, amount=DOUBLE)
@@ -22,10 +30,7 @@ _PAIR = columns(
 
 
 class WatchlistAlerts(StreamJob):
-    """Alert on transactions of accounts that an earlier load showed to have received stolen money.
-
-    The watchlist is a stored table: Spark broadcasts it while it is small and shuffles it later.
-    """
+    """Alert on transactions of accounts that received stolen money in an earlier load."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
@@ -38,16 +43,18 @@ class WatchlistAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         listings = (
-            batch.where(is_type("TRANSFER") & (F.col("isFraud") == 1) & F.col("nameDest").isNotNull())
+            batch.where(is_type("TRANSFER") & (F.col("isFraud") == 1))
+            .dropna(subset="nameDest")
             .groupBy(F.col("nameDest").alias("account"))
             .agg(F.min("load_no").alias("listed_load_no"))
             .join(self.watchlist.read(before=batch_id), "account", "left_anti")
         )
         self.watchlist.write_batch(listings, batch_id)
 
+        account = F.explode(F.array("nameOrig", "nameDest")).alias("account")
+        mentions = batch.select("txn_id", "load_no", "amount", account)
         hits = (
-            batch.withColumn("account", F.explode(F.array("nameOrig", "nameDest")))
-            .join(self.watchlist.read(), "account")
+            look_up(mentions, self.watchlist.read(), "account")
             .where("listed_load_no < load_no")
             .groupBy("txn_id", "account", "listed_load_no")
             .agg(F.min("load_no").alias("load_no"), F.min_by("amount", "load_no").alias("amount"))
@@ -66,25 +73,25 @@ class CashoutAlerts(StreamJob):
     late. Legs are therefore kept in a table, and a pair is reported by the batch that completes it.
     """
 
-    session_defaults = STATE_ON_DISK
-
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_hours: int = HOURS_PER_DAY):
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, max_hours: int = HOURS_PER_DAY
+    ):
         super().__init__(spark, inbox, folder)
         self.max_hours = max_hours
         self.alerts = self._table("alerts", _PAIR)
         self._legs = self._table("legs", _LEG)
 
     def stream(self) -> DataFrame:
-        account = F.when(is_type("TRANSFER"), F.col("nameDest")).when(
-            is_type("CASH_OUT"), F.col("nameOrig")
-        )
-        valid = keep_valid(super().stream()).withColumn("account", account).select(*_LEG.names)
-        first_valid = first_arrivals(valid, ["txn_id"])
-        return first_valid.dropna().where(is_finite("amount") & (F.col("amount") > 0))
+        valid = keep_valid(super().stream()).withColumn("account", pass_through_account())
+        is_leg = F.col("account").isNotNull() & is_finite("amount") & (F.col("amount") > 0)
+        # Any other valid row leaves just its id, so that no later version of it can become a leg.
+        details = F.when(is_leg, F.struct("type", "account", "amount", "step")).alias("details")
+        return valid.select("txn_id", "load_no", details).select("txn_id", "load_no", "details.*")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._legs.write_batch(batch, batch_id)
-        new, old = self._legs.read_batch(batch_id), self._legs.read(before=batch_id)
+        old = self._legs.read(before=batch_id)
+        self._legs.write_batch(first_arrivals(batch, old, ["txn_id"]), batch_id)
+        new = self._legs.read_batch(batch_id)
         completed = self._pairs(new, old.union(new)).union(self._pairs(old, new))
         self.alerts.write_batch(completed, batch_id)
 

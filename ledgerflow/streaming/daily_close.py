@@ -1,15 +1,17 @@
 """Closing the books on each day, and accounting for what arrives afterwards."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where, sum_where, transaction_day
+from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.quality import keep_valid
 from ledgerflow.schemas import BIGINT, INT, LOADED_TRANSACTION, columns
 from ledgerflow.streaming.job import StreamJob
 
 _TALLY = columns(load_no=INT, transaction_day=BIGINT, rows=BIGINT, frauds=BIGINT)
+_LATE_ROW = columns(LOADED_TRANSACTION, transaction_day=BIGINT)
 _CLOSED_DAY = columns(transaction_day=BIGINT, on_time_count=BIGINT, on_time_frauds=BIGINT)
 
 
@@ -25,7 +27,7 @@ class DailyClose(StreamJob):
         super().__init__(spark, inbox, folder)
         self.grace_days = grace_days
         self.closed_days = self._table("closed_days", _CLOSED_DAY)
-        self.late_rows = self._table("late_rows", columns(LOADED_TRANSACTION, transaction_day=BIGINT))
+        self.late_rows = self._table("late_rows", _LATE_ROW)
         self._tallies = self._table("tallies", _TALLY)
 
     def stream(self) -> DataFrame:
@@ -37,16 +39,15 @@ class DailyClose(StreamJob):
         )
         self._tallies.write_batch(tally, batch_id)
 
-        first_load = self._tallies.read_batch(batch_id).agg(F.min("load_no")).scalar()
         history = self._history()
-        late_cells = history.where(F.col("is_late") & (F.col("load_no") >= first_load))
-        # One row per load of this batch and day on record.
-        late = keep_valid(batch).join(F.broadcast(late_cells), tally.columns[:2], "left_semi")
+        limits = history.select("load_no", "closed_through").distinct()
+        judged = look_up(keep_valid(batch), limits, "load_no")
+        late = judged.where("transaction_day <= closed_through").select(*_LATE_ROW.names)
         self.late_rows.write_batch(late, batch_id)
 
         published = self.closed_days.read(before=batch_id)
-        closed = _on_time_counts(history.where("is_closed"))
-        self.closed_days.write_batch(closed.join(published, "transaction_day", "left_anti"), batch_id)
+        closing = history.where("is_closed").join(published, "transaction_day", "left_anti")
+        self.closed_days.write_batch(_on_time_counts(closing), batch_id)
 
     def result(self) -> DataFrame:
         """Every day with valid rows: its on-time and late counts, and whether it has closed."""
@@ -56,25 +57,24 @@ class DailyClose(StreamJob):
             "transaction_day", "1 AS late_count", "isFraud AS late_frauds", "true AS closed"
         )
         counts = ("on_time_count", "on_time_frauds", "late_count", "late_frauds")
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
         return (
             closed.unionByName(still_open.withColumn("closed", F.lit(False)))
             .unionByName(late, allowMissingColumns=True)
             .groupBy("transaction_day")
-            .agg(*[F.zeroifnull(F.sum(c)).alias(c) for c in counts], F.max("closed").alias("closed"))
+            .agg(*sums, F.max("closed").alias("closed"))
         )
 
     def _history(self) -> DataFrame:
-        """All tallies, with whether their day had closed before their load and has closed by now."""
+        """All tallies, with whether their day had closed before their load, and has by now."""
         earlier_loads = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
-        newest_day = F.max("transaction_day")
-
-        def closed_by(newest: Column) -> Column:
-            return (F.col("transaction_day") <= newest - self.grace_days).eqNullSafe(True)
-
+        day = F.col("transaction_day")
+        closed_through = F.max(day).over(earlier_loads) - self.grace_days
         return self._tallies.read().withColumns(
             {
-                "is_late": closed_by(newest_day.over(earlier_loads)),
-                "is_closed": closed_by(newest_day.over(Window.partitionBy())),
+                "closed_through": closed_through,
+                "is_late": (day <= closed_through).eqNullSafe(True),
+                "is_closed": day <= F.max(day).over(Window.partitionBy()) - self.grace_days,
             }
         )
 

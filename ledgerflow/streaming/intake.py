@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import count_where, sum_where
 from ledgerflow.operators.quality import CLEAN, with_verdict
+from ledgerflow.operators.versions import first_arrivals
 from ledgerflow.schemas import LOADED_TRANSACTION, STRING, TRANSACTION, columns
 from ledgerflow.sources.csv_files import CSV_OPTIONS
 from ledgerflow.sources.filesystem import source_file_name
-from ledgerflow.streaming.job import STATE_ON_DISK, StreamJob, first_arrivals
+from ledgerflow.streaming.job import StreamJob
 
 
 class CsvIntake(StreamJob):
@@ -51,19 +52,19 @@ class CsvIntake(StreamJob):
 
 
 class ReplayFilter(StreamJob):
-    """Store each distinct row once. A correction differs in some column, so it passes."""
+    """Store each distinct row once. A correction differs in some column, so it passes.
 
-    session_defaults = STATE_ON_DISK
+    A replay may come at any later time, so no watermark could ever clear Spark's state, which
+    would become a second copy of the whole table. The stored table is the memory instead.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         self.target = self._table("rows", LOADED_TRANSACTION)
 
-    def stream(self) -> DataFrame:
-        return first_arrivals(super().stream(), TRANSACTION.names)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.target.write_batch(batch, batch_id)
+        earlier = self.target.read(before=batch_id)
+        self.target.write_batch(first_arrivals(batch, earlier, TRANSACTION.names), batch_id)
 
     def result(self) -> DataFrame:
         return self.target.read()

@@ -9,31 +9,19 @@ folder. A micro-batch may hold any number of loads.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerflow.schemas import LOADED_TRANSACTION
 from ledgerflow.sources.tables import BatchTable
 
-# State that grows with the data belongs on disk and not on the executors' heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A job that reads the files arriving in ``inbox`` and keeps its tables below ``folder``."""
 
     schema: StructType = LOADED_TRANSACTION
-    session_defaults: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
@@ -55,15 +43,8 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at every ``interval``, or once for the files now there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, self.session_defaults):
-            return (
-                self.stream()
-                .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self.write_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        writer = self.stream().writeStream.outputMode("update").foreachBatch(self.write_batch)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process all files that have arrived since the last run, then stop."""
@@ -76,32 +57,3 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType, *partition_by: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
-
-
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Emit each key once, in the batch that first brings it, as its row of the least ``load_no``.
-
-    ``dropDuplicates`` would send all copies of a key to one task and keep an arbitrary one. An
-    aggregation merges them before the shuffle. It emits every key that a batch touches, and the new
-    ones are those whose rows all carry one batch time. Keys are remembered for good, because a
-    replay may come at any later time.
-    """
-    others = [name for name in stream.columns if name not in key]
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(
-        *[F.min_by(name, "load_no").alias(name) for name in others],
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-    return seen.where("is_new").select(*stream.columns)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A started query keeps its own copy."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -7,37 +7,46 @@ from ledgerflow.schemas import INT, LOCAL_TIME, RUN_EVENT, STRING, columns
 from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.streaming.job import StreamJob
 
-_LAST_EVENT = columns(type=STRING, status=STRING, error=STRING, last_seq=INT, updated_at=LOCAL_TIME)
-_RUN_STATE = columns(columns(task_id=STRING), _LAST_EVENT, first_seen_at=LOCAL_TIME)
+RUN_STATE = columns(
+    task_id=STRING,
+    type=STRING,
+    status=STRING,
+    error=STRING,
+    last_seq=INT,
+    updated_at=LOCAL_TIME,
+    first_seen_at=LOCAL_TIME,
+)
 
 
 class RunBoard(StreamJob):
     """Merge run events into one row per run.
 
-    The merge keeps the greatest ``seq`` and the least time, so the order, repetition and batching of
-    events make no difference.
+    The merge keeps the greatest ``seq`` and the least time, so the order, repetition and batching
+    of events make no difference. Runs are divided by the first ``bucket_digits`` hex digits of
+    their UUID, and a batch rewrites only the buckets of its runs.
     """
 
     schema = RUN_EVENT
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, bucket_digits: int = 1):
         super().__init__(spark, inbox, folder)
-        bucket = F.pmod(F.xxhash64("task_id"), F.lit(buckets))
-        self.target = KeyedTable(spark, f"{folder}/runs", _RUN_STATE, bucket)
+        digits = F.regexp_extract("task_id", f"^[0-9a-f]{{{bucket_digits}}}", 0)
+        self.target = KeyedTable(
+            spark,
+            f"{folder}/runs",
+            RUN_STATE,
+            key=("task_id",),
+            bucket=F.conv(F.concat(F.lit("0"), digits), 16, 10),
+            version="last_seq",
+            earliest=("first_seen_at",),
+        )
 
     def stream(self) -> DataFrame:
         events = super().stream().withColumn("first_seen_at", F.col("event_time"))
         return events.withColumnsRenamed({"seq": "last_seq", "event_time": "updated_at"})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.target.merge(batch, _furthest_state)
+        self.target.merge(batch)
 
     def result(self) -> DataFrame:
         return self.target.read()
-
-
-def _furthest_state(states: DataFrame) -> DataFrame:
-    return states.groupBy("task_id").agg(
-        *[F.max_by(name, "last_seq").alias(name) for name in _LAST_EVENT.names],
-        F.min("first_seen_at").alias("first_seen_at"),
-    )

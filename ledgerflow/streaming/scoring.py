@@ -4,39 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
-from ledgerflow.models.cell_rates import CELL, CELL_COUNTS, cell_traits, scores_from_earlier_loads
+from ledgerflow.models import cell_rates
+from ledgerflow.operators.joins import look_up
+from ledgerflow.operators.versions import first_arrivals
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, columns
-from ledgerflow.streaming.job import STATE_ON_DISK, StreamJob, first_arrivals
+from ledgerflow.streaming.job import StreamJob
 from ledgerflow.workspace import materialize, scratch_folder
 
+SCORE = columns(txn_id=BIGINT, load_no=INT, fraud_score=DOUBLE)
+
+_ARRIVAL = columns(cell_rates.CELL, txn_id=BIGINT, load_no=INT, label=INT)
+
 
 class FraudScoring(StreamJob):
     """Score each transaction once, as it first arrives, and only then learn from its label."""
 
-    session_defaults = STATE_ON_DISK
-
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.scores = self._table("scores", columns(txn_id=BIGINT, load_no=INT, fraud_score=DOUBLE))
-        self.model = self._table("model", CELL_COUNTS)
+        self.scores = self._table("scores", SCORE)
+        self.model = self._table("model", cell_rates.CELL_COUNTS)
+        self._arrivals = self._table("arrivals", _ARRIVAL)
 
     def stream(self) -> DataFrame:
         # An invalid first version has no label. It is not scored, but it does use up its txn_id.
         label = F.when(is_valid(), F.col("isFraud")).alias("label")
-        rows = super().stream().select("txn_id", "load_no", label, *cell_traits())
-        return first_arrivals(rows, ["txn_id"])
+        return super().stream().select("txn_id", "load_no", label, *cell_rates.cell_traits())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["load_no", *CELL]
+        earlier = self._arrivals.read(before=batch_id)
+        self._arrivals.write_batch(first_arrivals(batch, earlier, ["txn_id"]), batch_id)
+        arrivals = self._arrivals.read_batch(batch_id)
+
         with scratch_folder(self.spark) as scratch:
-            arrivals = materialize(batch, scratch)
-            observed = arrivals.selectExpr(*key, "int(label IS NOT NULL)", "coalesce(label, 0)")
-            counts = self.model.read_latest(before=batch_id).union(observed).groupBy(*key)
-            counts = counts.agg(F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds"))
+            counts = cell_rates.add_examples(self.model.read_latest(before=batch_id), arrivals)
             counts = materialize(counts, scratch)
-
-            scored = arrivals.dropna(subset="label").join(scores_from_earlier_loads(counts), key)
-            self.scores.write_batch(scored.select(*self.scores.schema.names), batch_id)
+            scored = look_up(
+                arrivals.dropna(subset="label"),
+                cell_rates.scores_from_earlier_loads(counts),
+                on=["load_no", *cell_rates.CELL.names],
+            )
+            self.scores.write_batch(scored.select(*SCORE.names), batch_id)
             self.model.write_batch(counts, batch_id)
 
     def result(self) -> DataFrame:

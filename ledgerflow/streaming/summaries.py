@@ -36,22 +36,21 @@ class LiveSummary(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        week = F.expr("pmod(coalesce(transaction_day, 0) div 7, 64)")
-        self.target = KeyedTable(spark, f"{folder}/summary", SUMMARY_BY_DAY, bucket=week)
+        # A group only ever gains rows, so its newest version is the one that counts the most.
+        self.target = KeyedTable(
+            spark,
+            f"{folder}/summary",
+            SUMMARY_BY_DAY,
+            key=("transaction_day", "type"),
+            bucket=F.expr("pmod(coalesce(transaction_day, 0) div 7, 64)"),
+            version="amount_count",
+        )
 
     def stream(self) -> DataFrame:
         return summarize(super().stream(), [transaction_day(), "type"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            self.target.merge(changed, _most_complete)
+        self.target.merge(batch)
 
     def result(self) -> DataFrame:
         return self.target.read()
-
-
-def _most_complete(versions: DataFrame) -> DataFrame:
-    """A group only ever gains rows, so its newest version is the one that counts the most."""
-    key = ["transaction_day", "type"]
-    measures = [name for name in versions.columns if name not in key]
-    return versions.groupBy(*key).agg(*[F.max_by(m, "amount_count").alias(m) for m in measures])

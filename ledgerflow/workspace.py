@@ -5,29 +5,15 @@ they outlive a lost executor, and their size is known, so Spark broadcasts one i
 only if it really is small and shuffles it otherwise.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+from ledgerflow.session import shared_folder
 from ledgerflow.sources import filesystem
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names; a temporary one only for a single-machine session."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
-    return context.getCheckpointDir()
-
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder, under a random name, that lasts until the application ends."""
@@ -58,7 +44,8 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch or new_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and the size on disk is closer to that in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -79,8 +66,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many parts the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,6 @@
 """Comparing a DataFrame with the result of DuckDB SQL over the same data folder."""
 
+import inspect
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ledgerflow.queries import Query
 from ledgerflow.sources.dataset import TABLE_SCHEMAS
 
 SPARK_TYPES = {
@@ -21,6 +23,11 @@ SPARK_TYPES = {
 }
 
 
+def definition_of(query: Query) -> str | None:
+    """The SQL that stands beside a query, if it has any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database that holds the tables of a data folder."""
     connection = duckdb.connect()

@@ -69,7 +69,7 @@ class Crash(Exception):
 
 
 @contextmanager
-def crashing(owner: type, method: str) -> Iterator[None]:
+def crashing(owner: object, method: str) -> Iterator[None]:
     """Make a method fail, and expect the block to end with that failure."""
     with mock.patch.object(owner, method, side_effect=Crash), pytest.raises(Crash):
         yield

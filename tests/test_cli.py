@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerflow.cli import main
+from ledgerflow.plans.merges import CurrentTransactions
 from ledgerflow.settings import Settings, SettingsError
 from tests.awkward import HEADER
+from tests.comparing import assert_same_rows
 
 LINES = [HEADER, "1,5,DEBIT,1,C1,1,0,C2,0,1,1,0", "2,6,DEBIT,oops", "3,7,DEBIT,1,C1,1,0,C2,0,1,0,0"]
 
@@ -49,6 +51,25 @@ def test_runs_are_tracked_from_failure_to_history(cli, tmp_path):
     assert cli("status", "no-such-run", status=1) == []
 
 
+def test_a_submitted_run_is_pending_until_it_is_carried_out(cli):
+    cli("ingest")
+    task_id = cli("submit", "full")[0]["task_id"]
+    assert [(run["status"], run["rows_loaded"]) for run in cli("status")] == [("pending", None)]
+    cli("refresh", "full", "--task-id", task_id)
+    assert [(run["status"], run["rows_loaded"]) for run in cli("status")] == [("completed", 1)]
+
+
+def test_numbered_loads_can_be_merged_and_published(spark, cli, tmp_path):
+    for load_no in (1, 2):
+        cli("ingest", "--mode", "append", "--load-no", load_no)
+        cli("merge", "current-transactions", "--load-no", load_no, "--output", tmp_path / "current")
+    current = CurrentTransactions(spark, str(tmp_path / "current")).read()
+    assert_same_rows(current.select("txn_id", "first_load_no", "load_no"), [(1, 1, 2), (2, 1, 2)])
+
+    cli("publish", "enriched", "--output", tmp_path / "enriched")
+    assert spark.read.parquet(str(tmp_path / "enriched" / "transaction_day=0")).count() == 2
+
+
 def test_the_mark_can_be_read_and_moved(cli):
     cli("ingest")
     cli("refresh", "full")

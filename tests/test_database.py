@@ -1,11 +1,13 @@
 """Database tables, against a Derby database inside the test's own JVM."""
 
+from unittest import mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.jdbc import Database, JdbcTable
+from ledgerflow.sources.jdbc import Database, JdbcTable, RowCountError
 from tests.comparing import assert_same_rows
 from tests.rows import INF, NAN, executed_plan, frame, numbered, txn, values
 
@@ -33,6 +35,32 @@ def test_an_increment_is_filtered_by_the_database_and_spread_over_connections(sp
     assert len(per_connection) == database.max_connections and sum(per_connection) == 100
 
 
+def test_a_failed_append_adds_none_of_its_rows(spark, database):
+    table = JdbcTable(spark, database, "numbers")
+    table.append(spark.range(2))
+    last_task_fails = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
+        table.append(spark.range(100, numPartitions=4).select(last_task_fails.alias("id")))
+    assert values(table.read(), "id") == [0, 1]
+    user_tables = JdbcTable(spark, database, "sys.systables").read().where("tabletype = 'T'")
+    assert values(user_tables, "tablename") == ["NUMBERS"]
+
+
+def test_rows_that_a_repeated_task_commits_twice_are_not_kept(spark, database):
+    table, rows = JdbcTable(spark, database, "numbers"), spark.range(3)
+    overwrite = JdbcTable._overwrite
+    attempts = iter([rows.union(rows), rows, *[rows.union(rows)] * 3])
+
+    def unreliable(self, _rows, name):
+        overwrite(self, next(attempts), name)
+
+    with mock.patch.object(JdbcTable, "_overwrite", unreliable):
+        table.append(rows)
+        with pytest.raises(RowCountError):
+            table.append(rows)
+    assert values(table.read(), "id") == [0, 1, 2]
+
+
 def test_an_empty_table_can_be_read(spark, database):
     table = JdbcTable(spark, database, "txns", split_column="txn_id")
     table.replace(frame(spark, []))

@@ -12,6 +12,7 @@ from ledgerflow.plans.merges import (
 )
 from ledgerflow.plans.publish import DailySummary, publish_enriched, split_by_quality
 from ledgerflow.schemas import LOADED_TRANSACTION
+from ledgerflow.sources import filesystem
 from ledgerflow.sources.dataset import transactions
 from ledgerflow.sources.marks import Mark, commit_table
 from ledgerflow.sources.tables import BatchTable, ParquetTable
@@ -43,20 +44,20 @@ def test_a_stopped_merge_changes_nothing_and_any_load_can_be_repeated(spark, tmp
     def stored():
         return current.read().select("txn_id", "amount", "load_no", "first_load_no")
 
-    current.merge(first)
-    with crashing(BatchTable, "write_batch"):
-        current.merge(second)
+    current.merge(first, 1)
+    with crashing(filesystem, "write_new_file"):
+        current.merge(second, 2)
     assert_same_rows(stored(), [(1, 10.0, 1, 1), (-25, 10.0, 1, 1)])
-    for load in (second, second, first):
-        current.merge(load)
+    for load, load_no in [(second, 2), (second, 2), (first, 1)]:
+        current.merge(load, load_no)
         assert_same_rows(stored(), [(1, None, 2, 1), (-25, 10.0, 1, 1), (35, 10.0, 2, 2)])
 
 
 def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     current = CurrentTransactions(spark, str(tmp_path), ids_per_bucket=10)
-    current.merge(frame(spark, numbered([txn()] * 100)))
+    current.merge(frame(spark, numbered([txn()] * 100)), 1)
     before = data_files(tmp_path / "rows")
-    current.merge(frame(spark, [txn(txn_id=42, load_no=2)]))
+    current.merge(frame(spark, [txn(txn_id=42)]), 2)
     written = [str(path) for path in data_files(tmp_path / "rows") - before]
     assert values(spark.read.parquet(*written), "txn_id") == list(range(40, 50))
     assert current.read().count() == 100
@@ -77,25 +78,25 @@ def test_running_totals_stay_unrounded_and_a_retry_adds_once(spark, tmp_path):
 def test_corrections_withdraw_even_amounts_that_swamp_a_sum(spark, tmp_path):
     summary = CorrectedSummary(spark, str(tmp_path))
     first = [txn(amount=amount) for amount in (NAN, INF, 1e300, 0.25)] + [txn(type="GONE")]
-    summary.apply(frame(spark, numbered(first)), 1)
+    summary.merge(frame(spark, numbered(first)), 1)
     assert_same_rows(summary.read(), [("TRANSFER", 4, NAN, 0.0, 0), ("GONE", 1, 10.0, 0.0, 0)])
 
     second = numbered([txn(amount=1.0, isFraud=1)] * 3) + [txn(txn_id=4, type="GONE", amount=-1)]
     for _ in range(2):
-        summary.apply(frame(spark, second), 2)
+        summary.merge(frame(spark, second), 2)
         assert_same_rows(summary.read(), [("TRANSFER", 4, 3.25, 75.0, 3)])
     with pytest.raises(ValueError, match="out of order"):
-        summary.apply(frame(spark, first), 0)
+        summary.merge(frame(spark, first), 0)
 
 
 def test_distinct_estimates_count_a_repeated_load_once(spark, tmp_path):
     estimates = DistinctToDate(spark, str(tmp_path))
-    estimates.add(frame(spark, [txn(nameOrig=None)]), 1)
+    estimates.merge(frame(spark, [txn(nameOrig=None)]), 1)
     for _ in range(2):
-        estimates.add(frame(spark, [txn(nameOrig=""), txn(txn_id=2), txn(txn_id=2)]), 2)
+        estimates.merge(frame(spark, [txn(nameOrig=""), txn(txn_id=2), txn(txn_id=2)]), 2)
     assert_same_rows(estimates.read(), [(1, 1, 1, 0), (2, 4, 2, 2)])
     with pytest.raises(ValueError, match="older"):
-        estimates.add(frame(spark, [txn()]), 0)
+        estimates.merge(frame(spark, [txn()]), 0)
 
 
 def test_restating_leaves_the_files_of_other_days_alone(spark, tmp_path):

@@ -1,17 +1,12 @@
 """Every query that has a definition in SQL must return exactly what that SQL returns."""
 
-import inspect
-
 import pytest
 
 from ledgerflow.queries import catalog
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, definition_of
 
 QUERIES = catalog()
-DEFINITIONS = {
-    name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
-    for name, query in QUERIES.items()
-}
+DEFINITIONS = {name: definition_of(query) for name, query in QUERIES.items()}
 WITH_SQL = [name for name, sql in DEFINITIONS.items() if sql]
 WITHOUT_SQL = [name for name, sql in DEFINITIONS.items() if not sql]
 

@@ -9,7 +9,7 @@ from ledgerflow.plans.mark_upkeep import advance_marks
 from ledgerflow.plans.refresh import RefreshReport, full_refresh, incremental_refresh
 from ledgerflow.schemas import SUMMARY
 from ledgerflow.sources.jdbc import JdbcTable
-from ledgerflow.sources.marks import Mark, Position, commit_table
+from ledgerflow.sources.marks import Mark, MarkConflictError, Position, commit_table
 from ledgerflow.sources.tables import BatchTable, ParquetTable
 from tests.comparing import assert_same_rows
 from tests.rows import crashing, frame, txn, values
@@ -100,6 +100,14 @@ def test_a_mark_can_be_set_back_and_reset(mark):
     assert Mark(mark.commits, mark.name.upper()).position() == Position(0, None)
 
 
+def test_two_runs_cannot_commit_from_the_same_position(mark):
+    start = mark.position()
+    mark.commit(start.batch_id, "10")
+    with pytest.raises(MarkConflictError):
+        mark.commit(start.batch_id, "11")
+    assert mark.position() == Position(1, "10")
+
+
 def test_advancing_adds_commits_only_for_marks_that_move(spark, mark):
     ahead = Mark(mark.commits, "ahead")
     mark.move_to("5")

@@ -5,7 +5,8 @@ from unittest import mock
 
 import pytest
 
-from ledgerflow.workspace import materialize, scratch_folder, shared_folder
+from ledgerflow.session import shared_folder
+from ledgerflow.workspace import materialize, scratch_folder
 
 
 def session_without_a_shared_folder(master: str) -> mock.Mock:
@@ -26,13 +27,14 @@ def test_scratch_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "k8s://https://cluster.invalid"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_a_shared_folder(master))
 
 
-def test_a_single_machine_gets_a_temporary_folder():
-    session = session_without_a_shared_folder("local[4]")
+@pytest.mark.parametrize("master", ["local[4]", "local-cluster[2,1,1024]"])
+def test_a_single_machine_gets_a_temporary_folder(master):
+    session = session_without_a_shared_folder(master)
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once()
