@@ -58,7 +58,7 @@ def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
 
 
 def _group_totals(edges: DataFrame) -> DataFrame:
-    """Per node, the transfer ``ends`` at it, those of them that are ``inner``, and its ``frauds``."""
+    """Per node, the transfer ``ends`` at it, the ``inner_ends`` of them and its ``frauds``."""
     is_inner = F.col("node") == F.col("neighbour")
     return both_directions(edges).groupBy("node").agg(
         F.sum("transfers").alias("ends"),

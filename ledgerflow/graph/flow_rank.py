@@ -115,7 +115,8 @@ def _sweep(state: DataFrame, links: DataFrame, hops: list[str], is_sharded: bool
     """
     key = ["id", "shard"] if is_sharded else ["id"]
     for residual, onward in pairwise(hops):
-        kept = [F.expr(f"max({name}) FILTER (WHERE to_id = id) {name}") for name in state.columns[1:]]
+        own = [name for name in state.columns if name != "id"]
+        kept = [F.expr(f"max({name}) FILTER (WHERE to_id = id) AS {name}") for name in own]
         if is_sharded:
             state = state.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
         state = (

@@ -77,4 +77,5 @@ def _fit(hours: DataFrame) -> DataFrame:
     # A trend no larger than its counting noise is shrunk towards none.
     noise = F.try_divide(F.lit(1), F.sum(kept * days_on**2).over(overall))
     trend = F.zeroifnull(F.try_divide(slope**3, slope**2 + noise))
-    return centred.withColumn("forecast_count", F.greatest(share * (base + trend * days_on), F.lit(0.0)))
+    expected = share * (base + trend * days_on)
+    return centred.withColumn("forecast_count", F.greatest(expected, F.lit(0.0)))

@@ -132,4 +132,5 @@ def exact_percentiles(
         F.min(F.when(F.col("reached") >= rank, F.col(value))).alias(name)
         for name, rank in ranks.items()
     ]
-    return ranked.groupBy("group", "row_count").agg(*picks).select("group.*", "row_count", *percents)
+    picked = ranked.groupBy("group", "row_count").agg(*picks)
+    return picked.select("group.*", "row_count", *percents)

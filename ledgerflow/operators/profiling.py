@@ -75,7 +75,8 @@ def drift_by_load(txns: DataFrame, floors: Sequence[int] = DRIFT_BAND_FLOORS) ->
     earlier = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
     rows = F.sum("rows")
     share = F.col("rows") / rows.over(Window.partitionBy("load_no"))
-    earlier_share = F.zeroifnull(rows.over(earlier.partitionBy("type", "band"))) / rows.over(earlier)
+    earlier_in_cell = F.zeroifnull(rows.over(earlier.partitionBy("type", "band")))
+    earlier_share = earlier_in_cell / rows.over(earlier)
 
     excess = F.when(F.col("excess") < 0, 0.0).otherwise(F.col("excess"))
     drift = F.when(F.sum(excess) > 1, 1.0).otherwise(F.sum(excess))

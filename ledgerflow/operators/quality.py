@@ -57,7 +57,7 @@ def verdict_counts(txns: DataFrame) -> DataFrame:
 
 
 def gate_bias(txns: DataFrame) -> DataFrame:
-    """Per type, the labelled fraud that the gate discards and the fraud rate with and without it."""
+    """Per type, the labelled fraud that the gate discards, and the rate with and without it."""
     valid, fraud = F.col("valid"), F.col("isFraud") == 1
     counts = (
         txns.withColumn("valid", is_valid().eqNullSafe(True))

@@ -21,7 +21,7 @@ FULL, INCREMENTAL = "full", "incremental"
 
 
 def run_states(events: DataFrame) -> DataFrame:
-    """One row per run: its last event, ``first_seen_at`` and, if it began to run, ``started_at``."""
+    """One row per run: its last event, ``first_seen_at`` and, if it began, ``started_at``."""
     last = [F.max_by(name, "seq").alias(name) for name in ("type", "status", "error", "event_time")]
     running_seq = F.when(F.col("status") == RUNNING, F.col("seq"))
     return events.groupBy("task_id").agg(
@@ -50,7 +50,8 @@ def parse_records(files: DataFrame, schema: StructType = RUN_RECORD) -> DataFram
 
     def member(field: StructField) -> Column:
         text = F.col("record")[field.name]
-        typed = iso_local_time(text) if field.dataType == LOCAL_TIME else text.try_cast(field.dataType)
+        is_time = field.dataType == LOCAL_TIME
+        typed = iso_local_time(text) if is_time else text.try_cast(field.dataType)
         return typed.alias(field.name)
 
     # A generator keeps the optimizer from repeating the parse in the filter and in every member.
@@ -62,7 +63,7 @@ def parse_records(files: DataFrame, schema: StructType = RUN_RECORD) -> DataFram
 def own_records(
     files: DataFrame, schema: StructType = RUN_RECORD, task_id: str | None = None
 ) -> DataFrame:
-    """The record of every run, or of one. It counts only under the run's own name, not as a copy."""
+    """The record of every run, or of one. Copies under another name than the run's are ignored."""
     if task_id is not None:
         files = files.where(F.col("file_name") == task_id + RECORD_SUFFIX)
     own_name = F.concat("task_id", F.lit(RECORD_SUFFIX))

@@ -55,7 +55,8 @@ def heavy_recipients(txns: DataFrame, min_share: float = 0.005) -> DataFrame:
     recipients = keep_valid(txns).select("nameDest").dropna()
     candidates = recipients.freqItems(["nameDest"], support=0.9 * min_share).first()[0] or []
     candidate = F.when(F.col("nameDest").isin(candidates), F.col("nameDest"))
-    counts = recipients.groupBy(candidate.alias("nameDest")).agg(F.count("*").alias("estimated_rows"))
+    by_candidate = recipients.groupBy(candidate.alias("nameDest"))
+    counts = by_candidate.agg(F.count("*").alias("estimated_rows"))
     return (
         counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
         .dropna(subset="nameDest")

@@ -51,7 +51,8 @@ def summary_with_totals(txns: DataFrame) -> DataFrame:
     """
     finest = valid_totals(txns.where(is_finite("amount")), [transaction_day(), "type"])
     level = F.lit(["day_type", "day", "type", "all"])[F.grouping_id()]
-    cube = finest.cube("transaction_day", "type").agg(level.alias("grouping_level"), *merged_totals())
+    groupings = finest.cube("transaction_day", "type")
+    cube = groupings.agg(level.alias("grouping_level"), *merged_totals())
     return cube.select("grouping_level", "transaction_day", "type", *summary_columns())
 
 

@@ -50,7 +50,7 @@ def balance_flow(txns: DataFrame) -> DataFrame:
 
 
 def volume_spikes(txns: DataFrame, factor: float = 2) -> DataFrame:
-    """Hours after the first week whose count is over ``factor`` times above or below their baseline.
+    """Hours after the first week that are over ``factor`` times above or below their baseline.
 
     The baseline is the median of the same hour on the seven days before, so one earlier spike or
     outage does not move it. Each count is sent forward to the hours it is a baseline for; that also

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where
+from ledgerflow.operators.joins import look_up
 from ledgerflow.session import can_broadcast_ids
 from ledgerflow.workspace import materialize
 
@@ -66,12 +67,11 @@ def redelivered(txns: DataFrame) -> DataFrame:
 def version_changes(txns: DataFrame) -> DataFrame:
     """Each redelivery beside the version before it; ``changed_columns`` is empty for a replay.
 
-    A pass over the two key columns finds the few redelivered transactions. Spark filters by them at
-    the scan while they are few enough to broadcast, and otherwise after the copies have been
-    collapsed. The window holds at most one row per load.
+    A pass over the two key columns finds the few redelivered transactions, and only their rows are
+    compared. The window holds at most one row per load.
     """
     values = [name for name in txns.columns if name not in ("txn_id", "load_no")]
-    versions = txns.distinct().join(redelivered(txns), "txn_id", "left_semi")
+    versions = look_up(txns, redelivered(txns).select("txn_id"), "txn_id").distinct()
     by_load = Window.partitionBy("txn_id").orderBy("load_no")
     paired = versions.withColumn("old", F.lag(F.struct("load_no", *values)).over(by_load))
     old = F.col("old")

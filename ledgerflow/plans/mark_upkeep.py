@@ -39,7 +39,11 @@ def advance_marks(
     advanced = F.col("rows_above") > 0
     commits.append(
         moves.where(advanced).selectExpr(
-            "name", "batch_id + 1 AS batch_id", "expression", "value_type", "string(greatest) AS value"
+            "name",
+            "batch_id + 1 AS batch_id",
+            "expression",
+            "value_type",
+            "string(greatest) AS value",
         )
     )
     old_value = F.col("value").try_cast("bigint")

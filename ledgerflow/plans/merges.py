@@ -15,6 +15,7 @@ from ledgerflow.schemas import BIGINT, DOUBLE, INT, LOADED_TRANSACTION, STRING,
 from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.sources.marks import Mark
 from ledgerflow.sources.tables import BatchTable, SourceTable
+from ledgerflow.workspace import observed
 
 
 class MaintainedTable(Protocol):
@@ -78,7 +79,8 @@ class RunningSummary:
     def _add(self, increment: DataFrame, batch_id: int) -> None:
         before = self._snapshots.read_latest(before=batch_id).select(*increment.columns)
         after = before.union(increment).groupBy("type").agg(*merged_totals())
-        self._snapshots.write_batch(after.select("type", *summary_columns(), "amount_sum"), batch_id)
+        snapshot = after.select("type", *summary_columns(), "amount_sum")
+        self._snapshots.write_batch(snapshot, batch_id)
 
 
 class CorrectedSummary:
@@ -106,10 +108,13 @@ class CorrectedSummary:
 
         added = F.when(is_valid(), F.struct("type", "amount", "isFraud")).alias("added")
         versions = load.select("txn_id", added).distinct().withColumn("load_no", F.lit(load_no))
+        versions, ids = observed(versions, lowest=F.min("txn_id"))
         self._ledger.write_batch(versions, load_no)
         arrived = self._ledger.read_batch(load_no)
+        # The bound lets the scan skip the part of the ledger that is older than all of this load.
         replaced = (
             self._ledger.read(before=load_no)
+            .where(F.col("txn_id") >= ids.get["lowest"])
             .join(arrived, "txn_id", "left_semi")
             .groupBy("txn_id")
             .agg(F.max_by("added", "load_no").alias("added"))
@@ -139,14 +144,17 @@ class CorrectedSummary:
     @staticmethod
     def _as_snapshot(parts: DataFrame) -> DataFrame:
         # NaN and infinity are magnitudes of their own and, while any are left, their own sum.
-        amount_sum = F.when(is_finite("magnitude"), F.col("amount_sum")).otherwise(F.col("magnitude"))
+        magnitude = F.col("magnitude")
+        amount_sum = F.when(is_finite(magnitude), F.col("amount_sum")).otherwise(magnitude)
+        # A double has fewer than 200 magnitudes, so this list is short.
+        all_parts = F.collect_list(F.struct(*TOTALS.names, magnitude)).alias("parts")
         return (
             parts.groupBy("type", "magnitude")
             .agg(*merged_totals())
             .where(F.col("amount_count") > 0)
             .withColumn("amount_sum", amount_sum)
             .groupBy("type")
-            .agg(*merged_totals(), F.collect_list(F.struct(*TOTALS.names, "magnitude")).alias("parts"))
+            .agg(*merged_totals(), all_parts)
             .select("type", *summary_columns(), "parts")
         )
 

@@ -40,7 +40,7 @@ def split_by_quality(txns: DataFrame, path: str) -> SplitTables:
 
 
 def quarantine_malformed(lines: DataFrame, path: str) -> ParquetTable:
-    """Store the CSV lines that do not fit the transaction schema, with file, position and reason."""
+    """Store the CSV lines that do not fit the schema, with file, position and reason."""
     malformed = malformed_lines(lines)
     table = ParquetTable(lines.sparkSession, path, malformed.schema)
     table.replace(malformed)
@@ -51,11 +51,13 @@ def publish_enriched(txns: DataFrame, path: str) -> ParquetTable:
     """Store the valid rows and their derived columns in one partition per day.
 
     The days that occur are replaced and all others kept, so the job can be repeated, or given the
-    rows of a single day. Rebalancing gathers a day's late rows into few files and splits a busy day.
+    rows of a single day.
     """
     enriched = with_derived_columns(keep_valid(txns))
-    table = ParquetTable(txns.sparkSession, path, enriched.schema, partition_by=("transaction_day",))
-    table.replace_partitions(enriched.hint("rebalance", "transaction_day"))
+    table = ParquetTable(
+        txns.sparkSession, path, enriched.schema, partition_by=("transaction_day",), rebalance=True
+    )
+    table.replace_partitions(enriched)
     return table
 
 

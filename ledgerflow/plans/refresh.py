@@ -18,7 +18,7 @@ from ledgerflow.operators.increments import each_load
 from ledgerflow.operators.summary import as_summary
 from ledgerflow.sources.marks import Mark
 from ledgerflow.sources.tables import SourceTable, TargetTable, WritableTable
-from ledgerflow.workspace import materialize_measured, scratch_folder
+from ledgerflow.workspace import materialize, observed, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -100,17 +100,17 @@ def _run(
         )
     )
     has_valid_rows = F.col("amount_count") > 0
+    per_type, counts = observed(
+        per_type,
+        rows_extracted=F.zeroifnull(F.sum("extracted")),
+        rows_valid=F.zeroifnull(F.sum("amount_count")),
+        groups_created=count_where(has_valid_rows),
+        new_mark=F.max("newest").cast("string"),
+    )
     with scratch_folder(rows.sparkSession) as scratch:
-        per_type, counts = materialize_measured(
-            per_type,
-            scratch,
-            rows_extracted=F.zeroifnull(F.sum("extracted")),
-            rows_valid=F.zeroifnull(F.sum("amount_count")),
-            groups_created=count_where(has_valid_rows),
-            new_mark=F.max("newest").cast("string"),
-        )
-        if counts.groups_created:
+        per_type = materialize(per_type, scratch)
+        report = RefreshReport(**counts.get, rows_loaded=counts.get["groups_created"])
+        if report.groups_created:
             publish(per_type.where(has_valid_rows).select("type", *TOTALS.names))
-    report = RefreshReport(**counts.asDict(), rows_loaded=counts.groups_created)
     log.info("%s", report)
     return report

@@ -63,7 +63,8 @@ _UNPARSABLE = " ".join(
 )
 CSV_MALFORMED_LINES_SQL = f"""
     SELECT file_name, line_no, line_text,
-        CASE WHEN len(fields) < 12 THEN 'too_few_fields' WHEN len(fields) > 12 THEN 'too_many_fields'
+        CASE WHEN len(fields) < 12 THEN 'too_few_fields'
+            WHEN len(fields) > 12 THEN 'too_many_fields'
             ELSE 'bad_number' END AS reason,
         CASE WHEN len(fields) <> 12 THEN NULL {_UNPARSABLE} END AS bad_column
     FROM {SPLIT_LINES}

@@ -66,7 +66,9 @@ TRANSFER_CYCLES_SQL = f"""
     )
     SELECT a.payer AS account_a, b.payer AS account_b, c.payer AS account_c,
         least(a.total, b.total, c.total) AS circled_amount
-    FROM legs a JOIN legs b ON b.payer = a.payee JOIN legs c ON c.payer = b.payee AND c.payee = a.payer
+    FROM legs a
+    JOIN legs b ON b.payer = a.payee
+    JOIN legs c ON c.payer = b.payee AND c.payee = a.payer
     WHERE a.payer < b.payer AND a.payer < c.payer
 """
 

@@ -49,7 +49,8 @@ def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_RECORDS_SQL = f"""
-    SELECT task_id, status, type, {cents("seconds")} AS execution_time_sec, event_time AS finished_at
+    SELECT task_id, status, type, {cents("seconds")} AS execution_time_sec,
+        event_time AS finished_at
     FROM {_RUNS} WHERE status = 'completed'
 """
 

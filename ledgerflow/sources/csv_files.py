@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import FILE_LINE, TRANSACTION
-from ledgerflow.sources.filesystem import source_file_name
+from ledgerflow.sources.filesystem import file_size, source_file_name
 from ledgerflow.workspace import materialize
 
 # Fields fill the columns by position. Those that are empty, missing or unparsable become null.
@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+_GUESSED_BYTES_PER_ROW = 128
 _SPLIT = ["_name", "_path", "_split_start"]
 
 
@@ -50,13 +51,15 @@ def first_rows(file_rows: DataFrame, row_cap: int) -> DataFrame:
 
 def _leading_files(file_rows: DataFrame, wanted_rows: int) -> DataFrame:
     """Narrow a scan to a run of first files that holds enough rows."""
-    names = sorted({unquote(uri.rsplit("/", 1)[1]) for uri in file_rows.inputFiles()})
-    taken = 16
-    while taken < len(names):
-        leading = file_rows.where(source_file_name() < names[taken])
-        if leading.count() >= wanted_rows:
-            return leading
-        taken *= 4
+    files = sorted((unquote(uri.rsplit("/", 1)[1]), uri) for uri in file_rows.inputFiles())
+    taken_bytes, wanted_bytes = 0, wanted_rows * _GUESSED_BYTES_PER_ROW
+    for name, uri in files[:-1]:
+        taken_bytes += file_size(file_rows.sparkSession, uri)
+        if taken_bytes >= wanted_bytes:
+            leading = file_rows.where(source_file_name() <= name)
+            if leading.count() >= wanted_rows:
+                return leading
+            wanted_bytes = 4 * taken_bytes
     return file_rows
 
 

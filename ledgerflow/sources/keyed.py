@@ -12,7 +12,7 @@ from ledgerflow.schemas import INT, columns
 from ledgerflow.session import can_broadcast_ids
 from ledgerflow.sources import filesystem
 from ledgerflow.sources.tables import ParquetTable
-from ledgerflow.workspace import materialize_measured, scratch_folder
+from ledgerflow.workspace import materialize, observed, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -43,17 +43,18 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Insert the rows of new keys and replace those of known ones."""
         bucket = self.bucket.cast("int")
+        changes, found = observed(
+            self._one_per_key(changes), key_count=F.count("*"), buckets=F.collect_set(bucket)
+        )
         with scratch_folder(self.spark) as scratch:
-            changes, found = materialize_measured(
-                self._one_per_key(changes), scratch, keys=F.count("*"), buckets=F.collect_set(bucket)
-            )
-            if not found.keys:
+            changes = materialize(changes, scratch)
+            touched, live = set(found.get["buckets"]), self._live_parts()
+            if not touched:
                 return
-            live = self._live_parts()
-            retired = {part for part in live if part // 2 in found.buckets}
-            fresh = {2 * touched + (2 * touched in live) for touched in found.buckets}
+            retired = {part for part in live if part // 2 in touched}
+            fresh = {2 * number + (2 * number in live) for number in touched}
 
-            merged = self._merged(self._read(retired), changes, found.keys)
+            merged = self._merged(self._read(retired), changes, found.get["key_count"])
             part = F.when((2 * bucket).isin(fresh), 2 * bucket).otherwise(2 * bucket + 1)
             self._rows.replace_partitions(merged.withColumn("part", part))
 

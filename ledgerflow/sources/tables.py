@@ -64,12 +64,17 @@ def is_beyond(rows: DataFrame, column: str, mark: str | None) -> Column:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files, with one subfolder per value of the ``partition_by`` columns."""
+    """A folder of Parquet files, with one subfolder per value of the ``partition_by`` columns.
+
+    With ``rebalance`` rows are shuffled before they are written. That gathers the scattered rows of
+    a partition, such as late ones, into few files, and splits a busy partition over many tasks.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     def read(self) -> DataFrame:
         """All rows; fails if the table is missing."""
@@ -84,7 +89,7 @@ class ParquetTable:
         return no_rows(self.spark, self.schema)
 
     def read_beyond(self, column: str, mark: str | None) -> DataFrame:
-        """The rows beyond a mark. Row groups that end at or below it are not read."""
+        """The rows beyond a mark. Partitions and row groups that end at or below it are skipped."""
         rows = self.read()
         return rows.where(is_beyond(rows, column, mark))
 
@@ -111,6 +116,8 @@ class ParquetTable:
         filesystem.write_new_file(self.spark, path, content.getvalue().to_pybytes())
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
 
 

@@ -15,6 +15,7 @@ from ledgerflow.operators.quality import keep_valid
 from ledgerflow.operators.versions import first_arrivals
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from ledgerflow.streaming.job import StreamJob
+from ledgerflow.workspace import observed
 
 _LISTING = columns(account=STRING, listed_load_no=INT)
 _HIT = columns(columns(txn_id=BIGINT), _LISTING, load_no=INT, amount=DOUBLE)
@@ -89,9 +90,15 @@ class CashoutAlerts(StreamJob):
         return valid.select("txn_id", "load_no", details).select("txn_id", "load_no", "details.*")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        old = self._legs.read(before=batch_id)
-        self._legs.write_batch(first_arrivals(batch, old, ["txn_id"]), batch_id)
+        earlier = self._legs.read(before=batch_id)
+        arrivals, steps = observed(
+            first_arrivals(batch, earlier, ["txn_id"]),
+            in_reach_from=F.min(wide_step()) - self.max_hours,
+        )
+        self._legs.write_batch(arrivals, batch_id)
+
         new = self._legs.read_batch(batch_id)
+        old = earlier.where(F.col("step") >= steps.get["in_reach_from"])
         completed = self._pairs(new, old.union(new)).union(self._pairs(old, new))
         self.alerts.write_batch(completed, batch_id)
 

@@ -43,7 +43,7 @@ class CsvIntake(StreamJob):
         return self._rows.read().where(~self._is_clean).drop("verdict")
 
     def result(self) -> DataFrame:
-        """Per file, how many rows were stored as clean and as rejects, and the clean rows' fraud."""
+        """Per file, the rows stored as clean and as rejects, and the fraud among the clean."""
         return self._rows.read().groupBy("file_name").agg(
             count_where(self._is_clean).alias("clean_rows"),
             count_where(~self._is_clean).alias("rejected_rows"),

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgerflow.session import shared_folder
 from ledgerflow.sources import filesystem
@@ -49,14 +49,11 @@ def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(
-    rows: DataFrame, scratch: str | None = None, /, **aggregates: Column
-) -> tuple[DataFrame, Row]:
-    """Like ``materialize``, with some aggregates of all rows that are taken during the write."""
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates of them that become known when they are written to files."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stored = materialize(rows.observe(observation, *named), scratch)
-    return stored, Row(**observation.get)
+    return rows.observe(observation, *named), observation
 
 
 @contextmanager

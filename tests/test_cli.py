@@ -17,11 +17,12 @@ LINES = [HEADER, "1,5,DEBIT,1,C1,1,0,C2,0,1,1,0", "2,6,DEBIT,oops", "3,7,DEBIT,1
 
 @pytest.fixture
 def cli(spark, tmp_path, capsys, monkeypatch):
-    """Run a command in a folder that holds a delivery and a settings file; return what it printed."""
+    """Run a command in a folder with a delivery and a settings file; return what it printed."""
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "day.csv").write_text("\n".join(LINES))
     sections = [f'[ingest]\ninput = "{tmp_path}/in"\nrow_cap = 2']
-    sections += [f'[{name}]\npath = "{tmp_path}/{name}"' for name in ("source", "target", "mark", "runs")]
+    for name in ("source", "target", "mark", "runs"):
+        sections.append(f'[{name}]\npath = "{tmp_path}/{name}"')
     (tmp_path / "settings.toml").write_text("\n".join(sections))
     monkeypatch.chdir(tmp_path)
 
@@ -42,7 +43,8 @@ def test_runs_are_tracked_from_failure_to_history(cli, tmp_path):
     cli("ingest")
     cli("ingest", "--mode", "append")
     [record] = cli("refresh", "incremental")
-    assert (record["status"], record["rows_extracted"], record["rows_loaded"]) == ("completed", 4, 1)
+    assert record["status"] == "completed"
+    assert (record["rows_extracted"], record["rows_loaded"]) == (4, 1)
 
     # A cut-off record, made up for the test.
     (tmp_path / "runs" / "history" / "broken.json").write_text('{"task_id": "bro')
@@ -84,7 +86,8 @@ def test_deliveries_can_be_checked_and_streamed(spark, cli, tmp_path):
     found = cli("check-csv", tmp_path / "in", "--quarantine", tmp_path / "bad")
     assert found == [{"file_name": "day.csv", "reason": "too_few_fields", "count": 1}]
     cli("stream", "csv-intake", "--inbox", tmp_path / "in", "--output", tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / "rows")).where("verdict = 'clean'").count() == 2
+    stored = spark.read.parquet(str(tmp_path / "out" / "rows"))
+    assert stored.where("verdict = 'clean'").count() == 2
 
 
 def test_a_query_prints_its_rows_in_order(cli, small_dir):
@@ -101,7 +104,12 @@ def test_a_missing_section_is_a_usage_error(cli, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "sections",
-    [{"sorce": {}}, {"source": {}}, {"source": {"path": "a", "table": "b"}}, {"runs": {"paht": "a"}}],
+    [
+        {"sorce": {}},
+        {"source": {}},
+        {"source": {"path": "a", "table": "b"}},
+        {"runs": {"paht": "a"}},
+    ],
 )
 def test_mistakes_in_the_settings_are_named(sections):
     with pytest.raises(SettingsError, match=next(iter(sections))):

@@ -73,7 +73,8 @@ def test_database_errors_are_raised(spark, database):
 
 
 def test_the_password_comes_from_the_environment(monkeypatch):
-    database = Database("jdbc:postgresql://db.invalid/ledger", "loader", password_env="LEDGER_SECRET")
+    url = "jdbc:postgresql://db.invalid/ledger"
+    database = Database(url, "loader", password_env="LEDGER_SECRET")
     assert "password" not in database.connection_options()
     # The password is made up for the test.
     monkeypatch.setenv("LEDGER_SECRET", "not-a-real-password")

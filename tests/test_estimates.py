@@ -35,12 +35,14 @@ def test_daily_accounts_are_close(spark, data_dir):
 def test_repeats_and_partitioning_do_not_move_an_estimate(spark, large_dir):
     txns = transactions(spark, large_dir)
     once = daily_accounts(txns.coalesce(1)).drop("txn_count")
-    assert_same_rows(daily_accounts(txns.union(txns).repartition(5)).drop("txn_count"), once.collect())
+    twice = daily_accounts(txns.union(txns).repartition(5))
+    assert_same_rows(twice.drop("txn_count"), once.collect())
 
 
 def test_running_distinct_counts_are_close(spark, data_dir):
     exact = """SELECT l.load_no, count(*), count(DISTINCT txn_id), count(DISTINCT nameOrig)
-        FROM (SELECT DISTINCT load_no FROM wallet_txns) l JOIN wallet_txns w ON w.load_no <= l.load_no
+        FROM (SELECT DISTINCT load_no FROM wallet_txns) l
+        JOIN wallet_txns w ON w.load_no <= l.load_no
         GROUP BY 1"""
     assert_close(approx_distinct_to_date(spark, data_dir), sql_rows(data_dir, exact))
 

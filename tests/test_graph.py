@@ -100,7 +100,8 @@ def test_tight_groups_become_communities(spark):
 
 
 def test_communities_have_high_modularity_and_true_figures(spark, medium_dir):
-    members = {row.account: row for row in find_communities(transactions(spark, medium_dir)).collect()}
+    found = find_communities(transactions(spark, medium_dir))
+    members = {row.account: row for row in found.collect()}
     transfers = sql_rows(
         medium_dir,
         f"""SELECT nameOrig, nameDest, isFraud FROM {VALID_TRANSACTIONS}
@@ -118,4 +119,5 @@ def test_communities_have_high_modularity_and_true_figures(spark, medium_dir):
     assert sum(inner[c] / total - (ends[c] / 2 / total) ** 2 for c in ends) > 0.8
     for row in members.values():
         own = labels[row.community_id]
-        assert row[3:] == pytest.approx((len(own), inner[row.community_id] / len(own), np.mean(own)))
+        internal_share = inner[row.community_id] / len(own)
+        assert row[3:] == pytest.approx((len(own), internal_share, np.mean(own)))

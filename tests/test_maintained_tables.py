@@ -63,6 +63,14 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert current.read().count() == 100
 
 
+@pytest.mark.parametrize("table_class", [CurrentTransactions, CorrectedSummary])
+def test_an_empty_load_changes_nothing(spark, tmp_path, table_class):
+    table = table_class(spark, str(tmp_path))
+    for load_no, load in enumerate([[], [txn()], []]):
+        table.merge(frame(spark, load), load_no)
+    assert values(table.read(), "type") == ["TRANSFER"]
+
+
 def test_running_totals_stay_unrounded_and_a_retry_adds_once(spark, tmp_path):
     source = ParquetTable(spark, str(tmp_path / "source"))
     summary = RunningSummary(spark, str(tmp_path / "summary"))

@@ -31,7 +31,8 @@ def test_the_weights_are_those_of_newtons_method(spark, request, folder):
         curvature = x.T * (p * (1 - p)) @ x / len(y) + ridge
         best -= np.linalg.solve(curvature, x.T @ (p - y) / len(y) + ridge @ best)
 
-    fitted = {row.feature: row for row in fit_fraud_weights(transactions(spark, data_dir)).collect()}
+    weights = fit_fraud_weights(transactions(spark, data_dir))
+    fitted = {row.feature: row for row in weights.collect()}
     names = ["intercept", "is_transfer", "is_cash_out", "log_amount", "log_balance", "emptied"]
     assert [fitted[name].weight for name in names] == pytest.approx(best, abs=1e-4)
     assert [row.training_rows for row in fitted.values()] == [len(y)] * 6
@@ -47,7 +48,8 @@ def test_the_classifier_clearly_beats_the_rate_of_the_type(spark, medium_dir, tm
     scores = dict(backtest(txns, str(tmp_path / "a")).select("txn_id", "fraud_score").collect())
     later = sql_rows(
         medium_dir,
-        f"""SELECT txn_id, isFraud, coalesce(avg(isFraud) FILTER (step <= 480) OVER (PARTITION BY type), 0)
+        f"""SELECT txn_id, isFraud,
+            coalesce(avg(isFraud) FILTER (step <= 480) OVER (PARTITION BY type), 0)
         FROM {VALID_TRANSACTIONS} QUALIFY step > 480""",
     )
     assert scores.keys() == {txn_id for txn_id, _, _ in later}
@@ -64,7 +66,8 @@ def test_the_classifier_clearly_beats_the_rate_of_the_type(spark, medium_dir, tm
 def test_the_classifier_scores_odd_rows(spark, awkward_dir, tmp_path):
     scored = backtest(transactions(spark, awkward_dir), str(tmp_path / "model"), training_days=5)
     scores = values(scored, "fraud_score")
-    assert [(len(scores),)] == sql_rows(awkward_dir, f"SELECT count(*) FROM {VALID_TRANSACTIONS} WHERE step > 120")
+    later = sql_rows(awkward_dir, f"SELECT txn_id FROM {VALID_TRANSACTIONS} WHERE step > 120")
+    assert len(scores) == len(later)
     assert 0 <= scores[0] <= scores[-1] <= 1
 
 
@@ -81,7 +84,8 @@ def test_senders_are_nearest_to_their_own_segment(spark, request, folder):
     assert_matches_sql(
         segmented.drop("segment"),
         data_dir,
-        f"""SELECT nameOrig, log10(1 + count(*)) AS log_count, log10(1 + avg(amount)) AS log_mean_amount,
+        f"""SELECT nameOrig, log10(1 + count(*)) AS log_count,
+            log10(1 + avg(amount)) AS log_mean_amount,
             count(*) FILTER (type = 'PAYMENT') / count(*) AS payment_share,
             count(*) FILTER (type = 'TRANSFER') / count(*) AS transfer_share
         FROM {VALID_TRANSACTIONS} WHERE isfinite(amount) AND nameOrig IS NOT NULL GROUP BY 1""",
@@ -104,7 +108,8 @@ def test_each_of_few_kinds_of_sender_gets_a_segment(spark, kinds):
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "large_dir"])
 def test_the_forecast_beats_repeating_the_week_before(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    counts = dict(sql_rows(data_dir, f"SELECT step, count(*) FROM {VALID_ROWS} WHERE step > 0 GROUP BY 1"))
+    per_step = f"SELECT step, count(*) FROM {VALID_ROWS} WHERE step > 0 GROUP BY 1"
+    counts = dict(sql_rows(data_dir, per_step))
     week = forecast_last_week(transactions(spark, data_dir)).orderBy("step").collect()
     steps = range(max(counts) - 167, max(counts) + 1)
     assert [row[:2] for row in week] == [(step, counts.get(step, 0)) for step in steps]

@@ -14,7 +14,7 @@ from ledgerflow.queries.accounts import BALANCE_CHAIN_BREAKS_SQL
 from ledgerflow.queries.signals import TRANSFER_CASHOUT_PAIRS_SQL
 from ledgerflow.schemas import BIGINT, DOUBLE, STRING, columns
 from ledgerflow.sources.dataset import transactions
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql
 from tests.rows import configured, frame, numbered, txn, values
 
 
@@ -51,7 +51,8 @@ def test_percentiles_are_exact_for_any_shape_of_group(spark):
     }
     rows = [{"name": name, "x": x} for name, xs in groups.items() for x in xs]
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
-    result = exact_percentiles(frame(spark, rows, columns(name=STRING, x=DOUBLE)), ["name"], "x", percents)
+    rows = frame(spark, rows, columns(name=STRING, x=DOUBLE))
+    result = exact_percentiles(rows, ["name"], "x", percents)
 
     def least_with_share(xs: list[float], percent: int) -> float:
         return min(x for x in xs if 100 * sum(y <= x for y in xs) >= percent * len(xs))

@@ -74,7 +74,8 @@ def test_hours_keep_their_sign_and_days_go_down(spark):
 def test_half_cents_go_away_from_zero(spark):
     expected = {1.005: 1.01, 0.285: 0.29, -0.125: -0.13, -0.001: 0.0, INF: INF, None: None}
     rows = frame(spark, [txn(oldbalanceOrg=0, newbalanceOrig=change) for change in expected])
-    rounded = {row.newbalanceOrig: row.balance_change_orig for row in with_derived_columns(rows).collect()}
+    enriched = with_derived_columns(rows)
+    rounded = {row.newbalanceOrig: row.balance_change_orig for row in enriched.collect()}
     assert rounded == expected
     assert math.copysign(1, rounded[-0.001]) == 1
 
@@ -95,7 +96,8 @@ def test_the_summary_rounds_once_and_ranks_ties_alike(spark):
     ranked = with_fraud_rank(summarize(frame(spark, rows)))
     assert [row.type for row in ranked.collect()] == ["A", None, "B"]
     assert_same_rows(
-        ranked, [("A", 160, 0.64, 14.37, 23, 1), (None, 1, NAN, 0.0, 0, 2), ("B", 1, INF, 0.0, 0, 2)]
+        ranked,
+        [("A", 160, 0.64, 14.37, 23, 1), (None, 1, NAN, 0.0, 0, 2), ("B", 1, INF, 0.0, 0, 2)],
     )
 
 
@@ -103,6 +105,7 @@ def test_the_summary_rounds_once_and_ranks_ties_alike(spark):
 def test_money_of_another_type_is_accepted(spark, money_type):
     row = txn(amount=2_000_000_000, oldbalanceOrg=2_000_000_000, newbalanceOrig=0)
     rows = frame(spark, [row, row])
-    rows = rows.withColumns({c: rows[c].cast(money_type) for c, kind in rows.dtypes if kind == "double"})
+    money = [name for name, kind in rows.dtypes if kind == "double"]
+    rows = rows.withColumns({name: rows[name].cast(money_type) for name in money})
     assert summarize(rows).first().total_amount == 4_000_000_000
     assert with_derived_columns(rows).first().balance_change_orig == -2_000_000_000

@@ -121,7 +121,13 @@ def test_a_pair_alerts_when_its_second_leg_arrives(run):
 
     job = run(
         CashoutAlerts,
-        [cashout(2, 47), cashout(3, 48), cashout(4, 22), txn(step=23, isFraud=2), txn(txn_id=7, type="")],
+        [
+            cashout(2, 47),
+            cashout(3, 48),
+            cashout(4, 22),
+            txn(step=23, isFraud=2),
+            txn(txn_id=7, type=""),
+        ],
         [txn(step=23), cashout(5, 23), cashout(6, 24, amount=9.0)],
         [txn(step=23), cashout(7, 24), cashout(8, 24)],
     )
@@ -129,6 +135,18 @@ def test_a_pair_alerts_when_its_second_leg_arrives(run):
     assert_same_rows(alerts, [(1, 2, 24, 2), (1, 5, 0, 2), (1, 8, 1, 3)])
 
 
+@pytest.mark.parametrize(
+    "job_class", [LiveSummary, DailyClose, WatchlistAlerts, CashoutAlerts, FraudScoring]
+)
+def test_batches_without_a_usable_row_are_passed_over(spark, tmp_path, job_class):
+    (tmp_path / "inbox").mkdir()
+    job = job_class(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    for number, delivery in enumerate([[], [txn(amount=None)]]):
+        deliver(job, tmp_path / "inbox", number, delivery)
+        job.catch_up()
+    assert job.result().isEmpty()
+
+
 def test_a_late_event_never_overrides_a_later_state(run):
     def event(seq: int, status: str, minute: int) -> dict:
         time = datetime(2024, 3, 10, 2, minute)
