@@ -43,23 +43,13 @@ def unquote(field: Column) -> Column:
     return F.when(enclosed, inner).otherwise(field)
 
 
-def fits(value: Column, column_type: str) -> Column:
-    """Whether a non-empty value can be read as an ``int``, a ``bigint`` or a ``double``."""
-    if column_type == "double":
-        return value.rlike(_NUMBER)
-    # Comparing a wide decimal avoids the exception that a failed cast throws for every row.
-    limit = {"int": 2**31, "bigint": 2**63}[column_type]
-    in_range = value.try_cast("decimal(38,0)").between(-limit, limit - 1).eqNullSafe(True)
-    return value.rlike(_INTEGER) & ((F.octet_length(value) < len(str(limit))) | in_range)
-
-
 def narrowest_type(value: Column) -> Column:
     """The position in ``WIDENING_ORDER`` of the first type that holds the value; null if empty."""
     return (
         F.when(value == "", None)
-        .when(~fits(value, "double"), WIDENING_ORDER.index("string"))
-        .when(~fits(value, "bigint"), WIDENING_ORDER.index("double"))
-        .when(~fits(value, "int"), WIDENING_ORDER.index("bigint"))
+        .when(~_fits(value, "double"), WIDENING_ORDER.index("string"))
+        .when(~_fits(value, "bigint"), WIDENING_ORDER.index("double"))
+        .when(~_fits(value, "int"), WIDENING_ORDER.index("bigint"))
         .otherwise(WIDENING_ORDER.index("int"))
     )
 
@@ -78,3 +68,13 @@ def shape_of(line: str) -> Column:
     """
     shortened = F.regexp_replace(line, _HARMLESS_DIGITS, "0")
     return F.regexp_replace(shortened, _BIGINT_DIGITS, str(2**32))
+
+
+def _fits(value: Column, column_type: str) -> Column:
+    """Whether a non-empty value can be read as an ``int``, a ``bigint`` or a ``double``."""
+    if column_type == "double":
+        return value.rlike(_NUMBER)
+    # Comparing a wide decimal avoids the exception that a failed cast throws for every row.
+    limit = {"int": 2**31, "bigint": 2**63}[column_type]
+    in_range = value.try_cast("decimal(38,0)").between(-limit, limit - 1).eqNullSafe(True)
+    return value.rlike(_INTEGER) & ((F.octet_length(value) < len(str(limit))) | in_range)

@@ -4,9 +4,10 @@ Its whole state is a count of rows and frauds per cell. Learning from a load mea
 counts, which is exact, needs one pass and never revisits earlier rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.windows import earlier_loads
 from ledgerflow.models import features
 from ledgerflow.schemas import BIGINT, INT, columns
 
@@ -54,12 +55,11 @@ def scores_from_earlier_loads(counts: DataFrame) -> DataFrame:
     A sparse cell leans on the rate of the coarser cell that contains it. The first load has
     nothing to learn from and gets no scores.
     """
-    earlier = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
     rate, traits = F.lit(0.0), []
     for level in ((), *LEVELS):
         traits.extend(level)
-        seen = earlier.partitionBy(*traits)
+        seen = earlier_loads(*traits)
         rows, frauds = (F.zeroifnull(F.sum(name).over(seen)) for name in ("rows", "frauds"))
         rate = (frauds + _PRIOR_ROWS * rate) / (rows + _PRIOR_ROWS)
-    fraud_score = F.when(F.count("*").over(earlier) > 0, rate).alias("fraud_score")
+    fraud_score = F.when(F.count("*").over(earlier_loads()) > 0, rate).alias("fraud_score")
     return counts.select("load_no", *CELL.names, fraud_score).dropna(subset="fraud_score")

@@ -30,8 +30,16 @@ def segment_senders(txns: DataFrame, segments: int = 5) -> DataFrame:
         return senders.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=senders.columns[1:], outputCol="features").transform(senders)
 
-    # Each seeding step finds at least one new centre, even among many identical senders.
-    learner = KMeans(k=segments, initSteps=segments, maxIter=200, tol=1e-3, predictionCol="segment")
+    learner = KMeans(
+        k=segments,
+        # Each seeding step finds at least one new centre, even among many identical senders.
+        initSteps=segments,
+        # The block solver fails if there are fewer distinct senders than segments.
+        solver="row",
+        maxIter=200,
+        tol=1e-3,
+        predictionCol="segment",
+    )
     for seed in range(_ATTEMPTS):
         model = learner.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):

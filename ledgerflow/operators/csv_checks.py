@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.functions.csv_fields import (
     WIDENING_ORDER,
-    fits,
     is_blank,
     narrowest_type,
     plainly_fits,
@@ -14,7 +13,7 @@ from ledgerflow.functions.csv_fields import (
     split_fields,
     unquote,
 )
-from ledgerflow.schemas import STRING, TRANSACTION
+from ledgerflow.schemas import TRANSACTION
 from ledgerflow.workspace import materialize
 
 
@@ -50,15 +49,13 @@ def malformed_lines(lines: DataFrame, schema: StructType = TRANSACTION) -> DataF
     # A generator keeps the optimizer from splitting the line again for every field it checks.
     split = suspects.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
 
-    unparsable = []
-    for position, field in enumerate(schema):
-        if field.dataType != STRING:
-            value = unquote(F.get("fields", position))
-            is_bad = (value != "") & ~fits(value, field.dataType.simpleString())
-            unparsable.append(F.when(is_bad, field.name))
+    widths = F.lit([WIDENING_ORDER.index(field.dataType.simpleString()) for field in schema])
+    values = F.transform("fields", unquote)
+    is_too_wide = F.zip_with(values, widths, lambda value, width: narrowest_type(value) > width)
+    first_too_wide = F.get(F.lit(schema.names), F.array_position(is_too_wide, True) - 1)
 
     surplus = F.size("fields") - len(schema)
-    checked = split.withColumn("bad_column", F.when(surplus == 0, F.coalesce(*unparsable)))
+    checked = split.withColumn("bad_column", F.when(surplus == 0, first_too_wide))
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")

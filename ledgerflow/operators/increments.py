@@ -6,12 +6,13 @@ late, and the rest of an hour that a load cut in two, are never picked up.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.measures import totals
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import sum_where
+from ledgerflow.functions.windows import earlier_loads
 from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import redelivered
 from ledgerflow.workspace import materialize
@@ -26,13 +27,8 @@ def each_load(txns: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 def marks_by_load(txns: DataFrame) -> DataFrame:
     """One row per load with the step mark before and after the run that follows it."""
     newest = txns.groupBy("load_no").agg(F.max("step").alias("step"))
-    in_order = Window.orderBy("load_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return newest.select(
-        "load_no",
-        F.max("step").over(earlier).alias("mark_before"),
-        F.max("step").over(in_order).alias("mark_after"),
-    )
+    marks = newest.withColumn("mark_before", F.max("step").over(earlier_loads()))
+    return marks.withColumn("mark_after", F.greatest("mark_before", "step")).drop("step")
 
 
 def stage_counts_by_load(txns: DataFrame) -> DataFrame:

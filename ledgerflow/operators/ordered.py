@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.windows import earlier_rows
 from ledgerflow.operators.joins import look_up
 from ledgerflow.session import shuffle_partitions
 from ledgerflow.workspace import materialize
@@ -58,15 +59,13 @@ def with_latest(sliced: DataFrame, key: str, order: Sequence[str], value: str) -
     ``order`` must be unique within a key and the column ``slice`` must never decrease along it.
     Each slice inherits the closing value of the slices before it.
     """
-
-    def last_before(*partition: str, by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*by)
-        return F.last(value, True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
+    last_value = F.last(value, ignorenulls=True)
     position = F.when(F.col(value).isNotNull(), F.struct(*order))
     closing = sliced.groupBy(key, "slice").agg(F.max_by(value, position).alias(value))
-    inherited = closing.select(key, "slice", last_before(key, by=["slice"]).alias("_inherited"))
-    latest = F.coalesce(last_before(key, "slice", by=order), "_inherited")
+    inherited = closing.select(
+        key, "slice", last_value.over(earlier_rows(key, by=["slice"])).alias("_inherited")
+    )
+    latest = F.coalesce(last_value.over(earlier_rows(key, "slice", by=order)), "_inherited")
     joined = sliced.join(inherited.dropna(subset="_inherited"), [key, "slice"], "left")
     return joined.select(*sliced.columns, latest.alias("latest"))
 
@@ -83,7 +82,7 @@ def with_running_totals(
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     sizes = sliced.groupBy("_slice").agg(*[F.sum(name).alias(name) for name in counts])
 
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows(by=["_slice"])
     offsets = sizes.select(
         "_slice",
         *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in counts],

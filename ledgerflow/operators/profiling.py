@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerflow.functions.values import band_floor, count_where, is_finite, sum_where
+from ledgerflow.functions.windows import earlier_loads
 from ledgerflow.operators.quality import keep_valid
 
 DRIFT_BAND_FLOORS = (0, 100, 1_000, 10_000, 100_000)
@@ -72,11 +73,10 @@ def drift_by_load(txns: DataFrame, floors: Sequence[int] = DRIFT_BAND_FLOORS) ->
     band = band_floor("amount", floors).alias("band")
     cells = keep_valid(txns).groupBy("load_no", "type", band).agg(F.count("*").alias("rows"))
 
-    earlier = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
     rows = F.sum("rows")
     share = F.col("rows") / rows.over(Window.partitionBy("load_no"))
-    earlier_in_cell = F.zeroifnull(rows.over(earlier.partitionBy("type", "band")))
-    earlier_share = earlier_in_cell / rows.over(earlier)
+    earlier_in_cell = F.zeroifnull(rows.over(earlier_loads("type", "band")))
+    earlier_share = earlier_in_cell / rows.over(earlier_loads())
 
     excess = F.when(F.col("excess") < 0, 0.0).otherwise(F.col("excess"))
     drift = F.when(F.sum(excess) > 1, 1.0).otherwise(F.sum(excess))

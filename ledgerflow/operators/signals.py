@@ -14,6 +14,7 @@ from ledgerflow.functions.values import (
     pass_through_account,
     wide_step,
 )
+from ledgerflow.functions.windows import earlier_rows
 from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.ordered import with_latest, with_time_slice
 from ledgerflow.operators.versions import valid_transactions
@@ -48,9 +49,8 @@ def recipient_history(txns: DataFrame, hours: int = HOURS_PER_DAY) -> DataFrame:
         *[F.sum(name).alias(name) for name in ("senders", "payments", "amount")]
     )
 
-    timeline = Window.partitionBy("nameDest").orderBy("hour")
-    recent = timeline.rangeBetween(-hours, -1)
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows("nameDest", by=["hour"])
+    recent = earlier.rangeBetween(-hours, -1)
     history = hourly.withColumns(
         {
             "prior_count": F.zeroifnull(F.sum("payments").over(recent)),
@@ -74,8 +74,7 @@ def unusual_amounts(txns: DataFrame, factor: float = 2, min_history: int = 5) ->
         F.sum("amount").alias("total"),
         F.max("amount").alias("peak"),
     )
-    earlier = Window.partitionBy("nameOrig").orderBy("step")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows("nameOrig", by=["step"])
     history = hourly.withColumns(
         {
             "prior_count": F.sum("payments").over(earlier),

@@ -68,8 +68,13 @@ def process_increment(
     advance the mark too, or every later run would read them again.
     """
     start = mark.position()
+
+    def publish_unless_overtaken(type_totals: DataFrame) -> None:
+        mark.check_open(start.batch_id)
+        publish(type_totals, start.batch_id)
+
     rows = source.read_beyond(mark.column, start.value)
-    report = _run(rows, lambda type_totals: publish(type_totals, start.batch_id), mark.column)
+    report = _run(rows, publish_unless_overtaken, mark.column)
     if report.new_mark is not None:
         value_type = rows.schema[mark.column].dataType.simpleString()
         mark.commit(start.batch_id, report.new_mark, value_type)

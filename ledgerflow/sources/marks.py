@@ -21,6 +21,9 @@ DEFAULT_MARK_COLUMN = "step"
 class MarkConflictError(RuntimeError):
     """Two runs have worked from the same position of a mark."""
 
+    def __init__(self, name: str, batch_id: int):
+        super().__init__(f"Another run has committed batch {batch_id} of the mark {name!r}")
+
 
 class Position(NamedTuple):
     """Where the next run starts: the number it commits under and the value it reads beyond."""
@@ -55,12 +58,16 @@ class Mark:
         last = own.select("batch_id", "value").orderBy(F.desc("batch_id")).first()
         return Position(last.batch_id + 1, last.value) if last else Position(0, None)
 
+    def check_open(self, batch_id: int) -> None:
+        """Fail if another run has committed this batch since the position was read."""
+        if self.commits.has_row(self._file_name(batch_id)):
+            raise MarkConflictError(self.name, batch_id)
+
     def commit(self, batch_id: int, value: str | None, value_type: str | None = None) -> None:
         """Record that batch ``batch_id`` has loaded everything up to ``value``."""
-        digest = hashlib.sha256(self.name.encode()).hexdigest()[:16]
         try:
             self.commits.add_row(
-                f"commit-{digest}-{batch_id}",
+                self._file_name(batch_id),
                 name=self.name,
                 batch_id=batch_id,
                 expression=self.column,
@@ -68,9 +75,12 @@ class Mark:
                 value=value,
             )
         except FileExistsError as error:
-            message = f"Another run has committed batch {batch_id} of {self.name!r}"
-            raise MarkConflictError(message) from error
+            raise MarkConflictError(self.name, batch_id) from error
 
     def move_to(self, value: str | None) -> None:
         """Set the mark by hand; ``None`` makes the next run read from the start."""
         self.commit(self.position().batch_id, value)
+
+    def _file_name(self, batch_id: int) -> str:
+        # A digest suits any file system, even one that ignores case, whatever the name is.
+        return f"commit-{hashlib.sha256(self.name.encode()).hexdigest()[:16]}-{batch_id}"

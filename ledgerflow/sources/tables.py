@@ -115,6 +115,10 @@ class ParquetTable:
         path = f"{self.path}/{file_name}.parquet"
         filesystem.write_new_file(self.spark, path, content.getvalue().to_pybytes())
 
+    def has_row(self, file_name: str) -> bool:
+        """Whether ``add_row`` has used that name."""
+        return filesystem.exists(self.spark, f"{self.path}/{file_name}.parquet")
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where, sum_where, transaction_day
+from ledgerflow.functions.windows import earlier_loads
 from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.quality import keep_valid
 from ledgerflow.schemas import BIGINT, INT, LOADED_TRANSACTION, columns
@@ -67,9 +68,8 @@ class DailyClose(StreamJob):
 
     def _history(self) -> DataFrame:
         """All tallies, with whether their day had closed before their load, and has by now."""
-        earlier_loads = Window.orderBy("load_no").rangeBetween(Window.unboundedPreceding, -1)
         day = F.col("transaction_day")
-        closed_through = F.max(day).over(earlier_loads) - self.grace_days
+        closed_through = F.max(day).over(earlier_loads()) - self.grace_days
         return self._tallies.read().withColumns(
             {
                 "closed_through": closed_through,

@@ -105,6 +105,10 @@ def test_each_of_few_kinds_of_sender_gets_a_segment(spark, kinds):
     assert set(values(segment_senders(frame(spark, rows)), "segment")) == set(range(kinds))
 
 
+def test_a_single_sender_is_a_segment(spark):
+    assert values(segment_senders(frame(spark, [txn()])), "segment") == [0]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "medium_dir", "large_dir"])
 def test_the_forecast_beats_repeating_the_week_before(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -1,6 +1,7 @@
 """Full and incremental runs, on Parquet tables and on a database inside the test's own JVM."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,19 @@ def test_two_runs_cannot_commit_from_the_same_position(mark):
     assert mark.position() == Position(1, "10")
 
 
+def test_a_run_that_is_overtaken_leaves_the_other_runs_batch_alone(spark, tables, mark):
+    source, target = tables
+    source.append(frame(spark, [txn(step=1)]))
+    stale_position = mark.position()
+    incremental_refresh(source, target, mark)
+
+    source.append(frame(spark, [txn(step=2)]))
+    with mock.patch.object(Mark, "position", return_value=stale_position):
+        with pytest.raises(MarkConflictError):
+            incremental_refresh(source, target, mark)
+    assert values(target.read(), "amount_count") == [1]
+
+
 def test_advancing_adds_commits_only_for_marks_that_move(spark, mark):
     ahead = Mark(mark.commits, "ahead")
     mark.move_to("5")
