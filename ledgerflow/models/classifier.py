@@ -1,11 +1,11 @@
 """The batch fraud model: train it on the past, save it, and score later transactions with it.
 
-It is a random forest, because fraud shows in combinations of traits, such as a transfer that takes
-a whole balance to an empty account. Every feature has few values, so one aggregation reduces the
-transactions to weighted combinations, and the many passes of the forest run over those alone.
+It is a logistic model, which ranks rare fraud better than Spark's tree models do. Every feature has
+few values, so one aggregation reduces the transactions to weighted combinations, and the many
+passes of the fit run over those alone.
 """
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,46 +21,34 @@ _INPUTS = ("step", "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbala
 
 
 class NoExamplesError(ValueError):
-    """There is not a single transaction to learn from."""
+    """There is not a single fraud to learn from."""
 
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit the model to valid, labelled transactions and save it under a path that is still free."""
-    learner = RandomForestClassifier(
-        labelCol="isFraud",
-        weightCol="count",
-        numTrees=20,
-        maxDepth=6,
-        minInstancesPerNode=10,
-        impurity="entropy",
-        featureSubsetStrategy="0.5",
-        # Drawing combinations would leave out all transactions of a kind at once.
-        bootstrap=False,
-        seed=1,
-    )
+    learner = LogisticRegression(labelCol="isFraud", weightCol="count", regParam=1e-4, tol=1e-4)
     traits = _traits()
     combinations = examples.withColumns(traits).groupBy("isFraud", *traits).count()
     with scratch_folder(examples.sparkSession) as scratch:
         combinations = materialize(combinations, scratch)
-        if combinations.isEmpty():
-            raise NoExamplesError("A fraud model needs at least one valid transaction")
+        if combinations.where(F.col("isFraud") == 1).isEmpty():
+            raise NoExamplesError("A fraud model needs at least one transaction labelled fraud")
         vectors = combinations.withColumn("features", array_to_vector(F.array(*traits)))
         learner.fit(vectors).save(model_path)
 
 
 def score(txns: DataFrame, model_path: str) -> DataFrame:
     """Add to valid transactions the saved model's ``fraud_score``, between 0 and 1."""
-    model = RandomForestClassificationModel.load(model_path)
+    model = LogisticRegressionModel.load(model_path)
     vectors = txns.withColumn("features", array_to_vector(F.array(*_traits().values())))
-    # A model that never saw a fraud has no probability for it.
-    fraud_score = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+    fraud_score = vector_to_array(F.col("probability"))[1]
     return model.transform(vectors).select(*txns.columns, fraud_score.alias("fraud_score"))
 
 
 def backtest(txns: DataFrame, model_path: str, training_days: int = 20) -> DataFrame:
     """Train on the first days and return ``txn_id``, ``isFraud`` and ``fraud_score`` of the rest.
 
-    With nothing to train on, no model is saved and every score is 0.
+    Without a fraud to learn from, no model is saved and every score is 0.
     """
     is_past = F.col("step") <= training_days * HOURS_PER_DAY
     later = valid_transactions(txns, *_INPUTS, "isFraud", where=~is_past)
@@ -77,12 +65,10 @@ def _traits() -> dict[str, Column]:
     traits = {
         **{f"is_{name.lower()}": is_type(name) for name in TRANSACTION_TYPES},
         "amount_step": 2 * amount,
-        "sender_balance_step": balance,
-        "recipient_balance_step": features.log_money("oldbalanceDest"),
         "share_of_balance_step": 2 * (amount - balance),
         "empties_sender": features.empties_sender(),
         "takes_exact_balance": features.takes_exact_balance(),
-        "recipient_was_empty": features.recipient_was_empty(),
+        "transfer_to_empty_account": is_type("TRANSFER") & features.recipient_was_empty(),
         "at_night": features.at_night(),
     }
     return {name: trait.cast("int") for name, trait in traits.items()}
