@@ -15,6 +15,7 @@ from ledgerflow.operators.runs import FULL, INCREMENTAL
 from ledgerflow.plans.ingest import APPEND, OVERWRITE
 from ledgerflow.plans.merges import CorrectedSummary, CurrentTransactions, DistinctToDate
 from ledgerflow.plans.publish import publish_enriched, quarantine_malformed, split_by_quality
+from ledgerflow.plans.tracking import NotPendingError
 from ledgerflow.queries import catalog
 from ledgerflow.settings import Settings, SettingsError
 from ledgerflow.sources.csv_files import read_lines
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
     try:
         return options.command(spark, options) or 0
-    except SettingsError as error:
+    except (SettingsError, NotPendingError) as error:
         parser.error(str(error))
 
 
@@ -104,11 +105,16 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     PUBLICATIONS[options.table](Deployment(spark, options.settings).source.read(), options.output)
 
 
-def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge one load of the source into a table that is kept current."""
     source = Deployment(spark, options.settings).source.read()
-    table = MAINTAINED_TABLES[options.table](spark, options.output)
-    table.merge(source.where(F.col("load_no") == options.load_no), options.load_no)
+    load = source.where(F.col("load_no") == options.load_no)
+    # Merging a load before it has arrived would mark it as done.
+    if load.isEmpty():
+        print(f"The source has no load {options.load_no}", file=sys.stderr)
+        return 1
+    MAINTAINED_TABLES[options.table](spark, options.output).merge(load, options.load_no)
+    return 0
 
 
 def _check_csv(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -180,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = add("publish", _publish)
     publish.add_argument("table", choices=PUBLICATIONS)
-    publish.add_argument("--output", required=True, help="Parquet table to write")
+    publish.add_argument("--output", required=True, help="Parquet table to write or replace")
 
     merge = add("merge", _merge)
     merge.add_argument("table", choices=MAINTAINED_TABLES)
@@ -189,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add("check-csv", _check_csv, needs_settings=False)
     check.add_argument("input", help="a CSV file or a folder of them")
-    check.add_argument("--quarantine", required=True, help="Parquet table to write the lines to")
+    check.add_argument("--quarantine", required=True, help="Parquet table to write or replace")
 
     stream = add("stream", _stream, needs_settings=False)
     stream.add_argument("job", choices=STREAMS)

@@ -1,8 +1,9 @@
 """Views of the ledger by account. Each transaction counts once, in its latest version."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.measures import totals
 from ledgerflow.functions.values import (
     count_where,
     is_finite,
@@ -22,31 +23,38 @@ _ENTRY_INPUTS = ("step", "nameOrig", "nameDest", *BALANCES)
 def activity_profiles(txns: DataFrame) -> DataFrame:
     """Per account: money sent and received, counterparties, fraud and active period.
 
-    Grouping by account and counterparty first spreads a busy account over many tasks and makes the
-    distinct count a plain count.
+    Grouping by pair of accounts first spreads a busy account over many tasks and makes the distinct
+    count a plain count. Both directions share a row, so each payment is shuffled once.
     """
     payments = valid_transactions(
         txns, "nameOrig", "nameDest", "amount", "step", "isFraud", where=is_finite("amount")
     )
-    sides = _both_sides(account=("nameOrig", "nameDest"), other=("nameDest", "nameOrig"))
-    entries = payments.select(sides, "amount", "step", "isFraud").dropna(subset="account")
-
-    received = F.col("is_recipient")
-    is_second_mention = received & F.col("account").eqNullSafe(F.col("other"))
-    by_counterparty = entries.groupBy("account", "other").agg(
-        count_where(~received).alias("sent_count"),
-        sum_where(~received, "amount").alias("sent_amount"),
-        count_where(received).alias("received_count"),
-        sum_where(received, "amount").alias("received_amount"),
-        sum_where(~is_second_mention, "isFraud").alias("fraud_count"),
+    a_pays = F.expr("(nameOrig <= nameDest) IS TRUE")
+    sender, recipient = F.col("nameOrig"), F.col("nameDest")
+    pairs = payments.groupBy(
+        F.when(a_pays, sender).otherwise(recipient).alias("a"),
+        F.when(a_pays, recipient).otherwise(sender).alias("b"),
+    ).agg(
+        F.struct(*totals(where=a_pays)).alias("from_a"),
+        F.struct(*totals(where=~a_pays)).alias("from_b"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
     )
-    volumes = ("sent_count", "sent_amount", "received_count", "received_amount")
-    return by_counterparty.groupBy("account").agg(
-        *[F.sum(name).alias(name) for name in volumes],
-        count_where(F.col("other") != F.col("account")).alias("counterparties"),
-        F.sum("fraud_count").alias("fraud_count"),
+    sides = pairs.selectExpr(
+        "stack(2, a, from_a, from_b, b, from_b, from_a) AS (account, sent, received)",
+        "a <> b AS has_counterparty",
+        "a <=> b AS pays_itself",
+        "first_step",
+        "last_step",
+    )
+    frauds = F.sum("sent.fraud_count") + sum_where(~F.col("pays_itself"), "received.fraud_count")
+    return sides.dropna(subset="account").groupBy("account").agg(
+        F.sum("sent.amount_count").alias("sent_count"),
+        F.sum("sent.amount_sum").alias("sent_amount"),
+        F.sum("received.amount_count").alias("received_count"),
+        F.sum("received.amount_sum").alias("received_amount"),
+        count_where(F.col("has_counterparty")).alias("counterparties"),
+        frauds.alias("fraud_count"),
         F.min("first_step").alias("first_step"),
         F.max("last_step").alias("last_step"),
     )
@@ -114,19 +122,8 @@ def top_merchants(txns: DataFrame, per_day: int = 10) -> DataFrame:
 
 def _customer_entries(txns: DataFrame) -> DataFrame:
     """One row per side of a transaction whose account has a tracked balance."""
-    sides = _both_sides(
-        account=("nameOrig", "nameDest"),
-        opening=("oldbalanceOrg", "oldbalanceDest"),
-        closing=("newbalanceOrig", "newbalanceDest"),
-    )
-    return txns.select("txn_id", "step", sides).where(~is_merchant("account"))
-
-
-def _both_sides(**fields: tuple[str, str]) -> Column:
-    """Generate the sender's and the recipient's row; each field names its column for both."""
-
-    def side(is_recipient: bool) -> Column:
-        own = [F.col(pair[is_recipient]).alias(name) for name, pair in fields.items()]
-        return F.struct(F.lit(is_recipient).alias("is_recipient"), *own)
-
-    return F.inline(F.array(side(False), side(True)))
+    sides = """stack(2,
+        false, nameOrig, oldbalanceOrg, newbalanceOrig,
+        true, nameDest, oldbalanceDest, newbalanceDest
+    ) AS (is_recipient, account, opening, closing)"""
+    return txns.selectExpr("txn_id", "step", sides).where(~is_merchant("account"))

@@ -29,9 +29,10 @@ def advance_marks(
     with no rows above it gets no new commit, so none ever goes back.
     """
     marks = current_marks(commits.read_or_empty()).where(F.col("expression").isin(*followed))
+    # There is one mark per job, however large the source is.
     scans = [
         source.select(F.inline(F.array(*[_progress(source, mark) for mark in group])))
-        for group in batched(marks.toLocalIterator(), _MARKS_PER_SCAN)
+        for group in batched(marks.collect(), _MARKS_PER_SCAN)
     ]
     progress = reduce(DataFrame.unionByName, scans, no_rows(commits.spark, _PROGRESS))
     moves = materialize(marks.drop("value_type").join(progress, "name"))

@@ -51,13 +51,14 @@ def publish_enriched(txns: DataFrame, path: str) -> ParquetTable:
     """Store the valid rows and their derived columns in one partition per day.
 
     The days that occur are replaced and all others kept, so the job can be repeated, or given the
-    rows of a single day.
+    rows of a single day. Tasks write equal stretches of time, which gathers a day's late rows into
+    few files and splits a busy day, or even the copies of one row, over many.
     """
     enriched = with_derived_columns(keep_valid(txns))
-    table = ParquetTable(
-        txns.sparkSession, path, enriched.schema, partition_by=("transaction_day",), rebalance=True
-    )
-    table.replace_partitions(enriched)
+    day = "transaction_day"
+    table = ParquetTable(txns.sparkSession, path, enriched.schema, partition_by=(day,))
+    stretches = enriched.repartitionByRange(day, "step", "txn_id", F.spark_partition_id())
+    table.replace_partitions(stretches)
     return table
 
 

@@ -59,6 +59,9 @@ def test_a_submitted_run_is_pending_until_it_is_carried_out(cli):
     assert [(run["status"], run["rows_loaded"]) for run in cli("status")] == [("pending", None)]
     cli("refresh", "full", "--task-id", task_id)
     assert [(run["status"], run["rows_loaded"]) for run in cli("status")] == [("completed", 1)]
+    for not_pending in (task_id, "../elsewhere"):
+        with pytest.raises(SystemExit):
+            cli("refresh", "full", "--task-id", not_pending)
 
 
 def test_numbered_loads_can_be_merged_and_published(spark, cli, tmp_path):
@@ -68,6 +71,8 @@ def test_numbered_loads_can_be_merged_and_published(spark, cli, tmp_path):
     current = CurrentTransactions(spark, str(tmp_path / "current")).read()
     assert_same_rows(current.select("txn_id", "first_load_no", "load_no"), [(1, 1, 2), (2, 1, 2)])
 
+    cli("merge", "corrected-summary", "--load-no", 3, "--output", tmp_path / "summary", status=1)
+
     cli("publish", "enriched", "--output", tmp_path / "enriched")
     assert spark.read.parquet(str(tmp_path / "enriched" / "transaction_day=0")).count() == 2
 
