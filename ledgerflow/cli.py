@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.deployment import Deployment
 from ledgerflow.operators.runs import FULL, INCREMENTAL
+from ledgerflow.operators.summary import riskiest_first
 from ledgerflow.plans.ingest import APPEND, OVERWRITE
 from ledgerflow.plans.merges import CorrectedSummary, CurrentTransactions, DistinctToDate
 from ledgerflow.plans.publish import publish_enriched, quarantine_malformed, split_by_quality
@@ -78,6 +79,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(deployment.tracked_refresh(options.run_type, options.task_id)))
 
 
+def _summary(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the target table, riskiest type first."""
+    _print_rows(riskiest_first(Deployment(spark, options.settings).target.read()))
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     """Print the state, counts and times of all runs, or of one."""
     printed = _print_rows(Deployment(spark, options.settings).tracker.status(options.task_id))
@@ -127,6 +133,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the files that arrive in a folder."""
     job = STREAMS[options.job](spark, options.inbox, options.output)
     job.start(options.every).awaitTermination()
+    if options.show:
+        _print_rows(job.result())
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -177,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh)
     refresh.add_argument("run_type", choices=[FULL, INCREMENTAL])
     refresh.add_argument("--task-id", help="carry out this submitted run")
+    add("summary", _summary)
     add("status", _status).add_argument("task_id", nargs="?")
     add("history", _history)
 
@@ -201,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
-    stream.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "1 minute"')
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "1 minute"')
+    ending.add_argument("--show", action="store_true", help="print what is stored at the end")
 
     query = add("query", _query, needs_settings=False)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of %(choices)s")

@@ -48,10 +48,10 @@ def flow_ranks(
         links = materialize(_links(edges, payers, damping), scratch)
         solved = payers.join(_solve(payers, links, damping, tolerance, scratch), "id")
 
-        rates = solved.select("payer", (damping * F.col("score") / F.col("paid")).alias("rate"))
-        inflow = look_up(edges, rates, "payer").selectExpr("payee", "weight * rate AS flow")
+        paid_out = look_up(edges, solved.select("payer", "paid", "score"), "payer")
+        inflow = paid_out.selectExpr("payee", "weight / paid * score AS flow")
         everyone = inflow.union(payers.selectExpr("payer", "0D")).groupBy("payee")
-        scores = materialize(everyone.agg((1 + F.sum("flow")).alias("score")))
+        scores = materialize(everyone.agg((1 + damping * F.sum("flow")).alias("score")))
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("payee", F.col("score") / total).toDF("account", "flow_rank")
 

@@ -17,8 +17,10 @@ def ingest_csv(
     input_path: str,
     table: WritableTable,
     mode: str = OVERWRITE,
+    *,
     row_cap: int | None = None,
     infer_schema: bool = False,
+    check_headers: bool = False,
     load_no: int | None = None,
 ) -> None:
     """Replace the table with, or add to it, the rows of a CSV file or folder.
@@ -32,7 +34,7 @@ def ingest_csv(
         raise ValueError(f"mode must be one of {list(writers)}, not {mode!r}")
     if row_cap is not None and row_cap < 1:
         raise ValueError(f"row_cap must be positive, not {row_cap}")
-    rows = read_csv(spark, input_path, infer_schema)
+    rows = read_csv(spark, input_path, infer_schema, check_headers)
     if row_cap is not None:
         rows = first_rows(rows, row_cap)
     if load_no is not None:

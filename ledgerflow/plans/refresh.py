@@ -118,4 +118,6 @@ def _run(
         if report.groups_created:
             publish(per_type.where(has_valid_rows).select("type", *TOTALS.names))
     log.info("%s", report)
+    if report.rows_extracted and not report.rows_valid:
+        log.warning("None of %d rows is valid; the target is unchanged", report.rows_extracted)
     return report

@@ -23,13 +23,16 @@ _GUESSED_BYTES_PER_ROW = 128
 _SPLIT = ["_name", "_path", "_split_start"]
 
 
-def read_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, infer_schema: bool = False, check_headers: bool = False
+) -> DataFrame:
     """One row per non-blank line after the header, of one file or of all files in a folder.
 
     With ``infer_schema`` the names come from the header and the types from an extra pass over the
-    data; use it for deliveries whose columns differ from the transaction schema.
+    data; use it for deliveries whose columns differ from the transaction schema. With
+    ``check_headers`` a file that names other columns fails the read, and is not taken by position.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=not check_headers)
     return reader.csv(path, inferSchema=True) if infer_schema else reader.csv(path, TRANSACTION)
 
 

@@ -15,10 +15,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.functions.values import is_finite
 from ledgerflow.sources.literals import no_rows
-from ledgerflow.sources.tables import SNAPSHOT_BATCH, is_beyond
+from ledgerflow.sources.tables import SNAPSHOT_BATCH, conformed, is_beyond
 
 log = logging.getLogger(__name__)
 
@@ -109,23 +110,27 @@ class JdbcTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, repeats included. If that fails, the table is as it was."""
-        self._insert(rows)
+        self._create_if_missing(self.name, rows.schema)
+        stored = self._reader().option("dbtable", self.name).load().schema
+        # Any further column of the table takes its default.
+        filled = StructType([column for column in stored if column.name in rows.columns])
+        self._insert(conformed(rows, filled))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, in place of an earlier attempt if batches are tagged."""
-        if not self.batch_column:
+        rows = self._tagged(rows, batch_id)
+        self._create_if_missing(self.name, rows.schema)
+        if self.batch_column:
+            is_own = f"{self._quoted(self.batch_column)} = {int(batch_id)}"
+            self._insert(rows, f"DELETE FROM {self.name} WHERE {is_own}")
+        else:
             self._insert(rows)
-            return
-        is_own = f"{self._quoted(self.batch_column)} = {int(batch_id)}"
-        self._insert(self._tagged(rows, batch_id), f"DELETE FROM {self.name} WHERE {is_own}")
 
     def _insert(self, rows: DataFrame, *first: str) -> None:
         """Stage ``rows``, then run the ``first`` statements and the insert as one transaction."""
         schema_name, dot, _ = self.name.rpartition(".")
         staging = f"{schema_name}{dot}staging_{uuid.uuid4().hex}"
-        # Appending nothing creates a table if it is missing.
-        for table in (self.name, staging):
-            self._writer(no_rows(self.spark, rows.schema), table).mode("append").save()
+        self._create_if_missing(staging, rows.schema)
         try:
             self._fill(staging, rows)
             columns = ", ".join(map(self._quoted, rows.columns))
@@ -148,6 +153,9 @@ class JdbcTable:
             log.warning("%s holds %d rows after %d were sent", table, stored, sent)
         raise RowCountError(f"{table} had a wrong row count after {_WRITE_ATTEMPTS} attempts")
 
+    def _create_if_missing(self, table: str, schema: StructType) -> None:
+        self._writer(no_rows(self.spark, schema), table).mode("ignore").save()
+
     def _overwrite(self, rows: DataFrame, table: str) -> None:
         self._writer(rows, table).mode("overwrite").save()
 

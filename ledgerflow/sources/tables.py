@@ -6,10 +6,11 @@ from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructType
 
 from ledgerflow.sources import filesystem
 from ledgerflow.sources.literals import no_rows
@@ -18,6 +19,10 @@ from ledgerflow.sources.literals import no_rows
 SNAPSHOT_BATCH = -1
 
 
+class SchemaMismatchError(ValueError):
+    """New rows do not fit the columns of the table that they are to be added to."""
+
+
 class SourceTable(Protocol):
     """A table of transactions that refreshes read."""
 
@@ -62,6 +67,24 @@ def is_beyond(rows: DataFrame, column: str, mark: str | None) -> Column:
     return F.when(bound.isNull(), F.col(column).isNotNull()).otherwise(F.col(column) > bound)
 
 
+def conformed(rows: DataFrame, stored: StructType) -> DataFrame:
+    """``rows`` with the column types of a stored table; fails if a column is too narrow for them.
+
+    Inferred types vary between deliveries: a file of whole amounts gives integers, for example.
+    """
+    if rows.schema == stored:
+        return rows
+    if unmatched := set(rows.columns) ^ set(stored.names):
+        raise SchemaMismatchError(f"The table and the new rows differ in {sorted(unmatched)}")
+    common = no_rows(rows.sparkSession, stored).unionByName(rows).schema
+    for field in stored:
+        needed = common[field.name].dataType
+        only_rounds = isinstance(needed, NumericType) and isinstance(field.dataType, FractionalType)
+        if needed != field.dataType and not only_rounds:
+            raise SchemaMismatchError(f"{field.simpleString()} cannot hold {needed.simpleString()}")
+    return rows.select(*[rows[field.name].cast(field.dataType) for field in stored])
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files, with one subfolder per value of the ``partition_by`` columns.
@@ -102,8 +125,8 @@ class ParquetTable:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
-        self._write(rows, "append")
+        """Add ``rows`` as new files. Parquet would accept any types and fail only when read."""
+        self._write(conformed(rows, self.schema or self._stored_schema(rows.schema)), "append")
 
     def add_row(self, file_name: str, /, **values: object) -> None:
         """Add one row to a log as a file of its own; fails if that name is taken.
@@ -119,6 +142,18 @@ class ParquetTable:
         """Whether ``add_row`` has used that name."""
         return filesystem.exists(self.spark, f"{self.path}/{file_name}.parquet")
 
+    def _stored_schema(self, arriving: StructType) -> StructType:
+        """The schema of the files, or ``arriving`` if there are none yet."""
+        try:
+            stored = self.read().schema
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return arriving
+            raise
+        # Folder names have no type of their own.
+        in_files = [field for field in stored if field.name not in self.partition_by]
+        return StructType(in_files + [arriving[name] for name in self.partition_by])
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)

@@ -80,6 +80,7 @@ def test_numbered_loads_can_be_merged_and_published(spark, cli, tmp_path):
 def test_the_mark_can_be_read_and_moved(cli):
     cli("ingest")
     cli("refresh", "full")
+    assert [(row["type"], row["fraud_percentage"]) for row in cli("summary")] == [("DEBIT", 100)]
     assert cli("mark")[0]["value"] is None
     cli("mark", "--set", 5)
     assert cli("refresh", "incremental")[0]["rows_extracted"] == 1
@@ -90,7 +91,8 @@ def test_the_mark_can_be_read_and_moved(cli):
 def test_deliveries_can_be_checked_and_streamed(spark, cli, tmp_path):
     found = cli("check-csv", tmp_path / "in", "--quarantine", tmp_path / "bad")
     assert found == [{"file_name": "day.csv", "reason": "too_few_fields", "count": 1}]
-    cli("stream", "csv-intake", "--inbox", tmp_path / "in", "--output", tmp_path / "out")
+    folders = ("--inbox", tmp_path / "in", "--output", tmp_path / "out")
+    assert [row["rejected_rows"] for row in cli("stream", "csv-intake", *folders, "--show")] == [1]
     stored = spark.read.parquet(str(tmp_path / "out" / "rows"))
     assert stored.where("verdict = 'clean'").count() == 2
 

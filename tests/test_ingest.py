@@ -3,11 +3,13 @@
 import gzip
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
 from ledgerflow.plans.ingest import APPEND, ingest_csv
 from ledgerflow.sources.csv_files import first_rows, read_csv, read_lines
-from ledgerflow.sources.tables import ParquetTable
+from ledgerflow.sources.jdbc import JdbcTable
+from ledgerflow.sources.tables import ParquetTable, SchemaMismatchError
 from tests.awkward import HEADER
 from tests.comparing import assert_same_rows
 from tests.rows import INF, NAN, configured, values
@@ -58,6 +60,32 @@ def test_inference_takes_names_and_types_from_the_files(spark, inbox, table):
     assert_same_rows(table.read(), [(1, "x", 2.5)])
 
 
+@pytest.mark.parametrize("kind", ["parquet", "database"])
+def test_an_append_is_widened_to_the_table_or_refused(spark, request, inbox, table, kind):
+    if kind == "database":
+        table = JdbcTable(spark, request.getfixturevalue("database"), "txns")
+
+    def append(text: str) -> None:
+        (inbox / "a.csv").write_text(text)
+        ingest_csv(spark, str(inbox), table, APPEND, infer_schema=True)
+
+    append("step,amount\n1,2.5")
+    append("amount,step\n3,2")
+    for misfit in ("step,amount\n7.5,1", "step,sum\n1,1"):
+        with pytest.raises(SchemaMismatchError):
+            append(misfit)
+    assert_same_rows(table.read(), [(1, 2.5), (2, 3.0)])
+
+
+def test_a_header_with_other_columns_can_be_refused(spark, inbox, table):
+    (inbox / "a.csv").write_text(delivery([1]))
+    ingest_csv(spark, str(inbox), table, APPEND, check_headers=True)
+    (inbox / "b.csv").write_text(delivery([2]).replace("txn_id,", ""))
+    with pytest.raises((PySparkException, Py4JJavaError), match="b.csv"):
+        ingest_csv(spark, str(inbox), table, APPEND, check_headers=True)
+    assert values(table.read(), "txn_id") == [1]
+
+
 def test_overwrite_replaces_and_append_repeats(spark, inbox, table):
     (inbox / "a.csv").write_text(delivery([1, 2]))
     ingest_csv(spark, str(inbox), table)
