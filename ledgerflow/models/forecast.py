@@ -1,7 +1,9 @@
 """A forecast of hourly transaction counts, for capacity planning.
 
 An hour's count is modelled as its day's level times the hour's usual share of a day. Levels follow
-the weekday and a linear trend. Spikes and outages are left out of the fit, as they do not repeat.
+the weekday and a linear trend. Spikes, outages and days that were delivered twice do not repeat, so
+odd hours are left out of the fit and days are combined by medians.
+
 After one scan has counted the rows, the fit runs on one row per hour of a few weeks.
 """
 
@@ -42,40 +44,46 @@ def forecast_last_week(txns: DataFrame, history_weeks: int = 8) -> DataFrame:
         "step", F.zeroifnull("txn_count").alias("actual_count")
     )
     is_known = F.col("step") <= last_known
-    fitted = _fit(hours.withColumn("seen", F.when(is_known, F.col("actual_count"))))
-    return fitted.where(~is_known).select(*FORECAST.names)
-
+    hours = hours.withColumns(
+        {
+            "day": transaction_day(),
+            "hour": transaction_hour(),
+            "seen": F.when(is_known, F.col("actual_count")),
+        }
+    )
+    return _with_forecast(_without_outliers(hours)).where(~is_known).select(*FORECAST.names)
 
-def _fit(hours: DataFrame) -> DataFrame:
-    """Add ``forecast_count`` to every ``step``, learned from the non-null counts in ``seen``."""
-    day, seen, kept = F.col("day"), F.col("seen"), F.col("kept")
-    usual, share, level = F.col("usual"), F.col("share"), F.col("level")
-    same_hour, same_day = Window.partitionBy("hour"), Window.partitionBy(day)
-    same_weekday, overall = Window.partitionBy(day % DAYS_PER_WEEK), Window.partitionBy()
 
-    # Medians give a rough expectation that outliers cannot move; counts far from it are set aside.
-    rough = usual * F.median(F.try_divide(seen, usual)).over(same_day)
+def _without_outliers(hours: DataFrame) -> DataFrame:
+    """Blank the counts in ``seen`` that are far from the medians of their hour and day."""
+    seen, usual = F.col("seen"), F.col("usual")
+    rough = usual * F.col("rough_level")
     is_outlier = F.abs(seen - rough) > 0.3 * rough + 4 * F.sqrt(rough + 1)
-    cleaned = (
-        hours.withColumns({"day": transaction_day(), "hour": transaction_hour()})
-        .withColumn("usual", F.median(seen).over(same_hour))
-        .withColumn("kept", F.when(is_outlier, None).otherwise(seen))
-        .withColumn("share", F.avg(kept).over(same_hour))
-        .withColumn("level", F.try_divide(kept, share))
+    rough_level = F.median(F.try_divide(seen, usual)).over(Window.partitionBy("day"))
+    return (
+        hours.withColumn("usual", F.median(seen).over(Window.partitionBy("hour")))
+        .withColumn("rough_level", F.coalesce(rough_level, F.lit(1.0)))
+        .withColumn("seen", F.when(~is_outlier, seen))
     )
 
-    def mean(value: Column, over: WindowSpec) -> Column:
-        """Mean over the kept hours. Busy hours say more about a level, so they weigh more."""
-        weight = F.when(level.isNotNull(), share)
-        return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
 
-    centred = cleaned.withColumns(
-        {"base": mean(level, same_weekday), "days_on": day - mean(day, same_weekday)}
+def _with_forecast(hours: DataFrame) -> DataFrame:
+    """Add ``forecast_count`` to every ``step``, learned from the non-null counts in ``seen``."""
+    is_seen = F.col("seen").isNotNull()
+
+    def seen_per(unit: str, over: WindowSpec) -> Column:
+        units = F.sum(F.when(is_seen, F.col(unit))).over(over)
+        return F.try_divide(F.sum("seen").over(over), units)
+
+    level, trend = F.col("level"), F.col("trend")
+    weekly_growth = level - F.lag(level, HOURS_PER_WEEK).over(Window.orderBy("step"))
+    weeks = F.col("day") / DAYS_PER_WEEK
+    same_weekday = Window.partitionBy(F.col("day") % DAYS_PER_WEEK)
+    expected_level = F.median(level - trend).over(same_weekday) + trend
+    return (
+        hours.withColumn("share", seen_per("rough_level", Window.partitionBy("hour")))
+        .withColumn("level", F.when(is_seen, seen_per("share", Window.partitionBy("day"))))
+        .withColumn("weekly_growth", weekly_growth)
+        .withColumn("trend", F.median("weekly_growth").over(Window.partitionBy()) * weeks)
+        .withColumn("forecast_count", F.greatest(F.col("share") * expected_level, F.lit(0.0)))
     )
-    base, days_on = F.col("base"), F.col("days_on")
-    slope = F.try_divide(mean(days_on * (level - base), overall), mean(days_on**2, overall))
-    # A trend no larger than its counting noise is shrunk towards none.
-    noise = F.try_divide(F.lit(1), F.sum(kept * days_on**2).over(overall))
-    trend = F.zeroifnull(F.try_divide(slope**3, slope**2 + noise))
-    expected = share * (base + trend * days_on)
-    return centred.withColumn("forecast_count", F.greatest(expected, F.lit(0.0)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where
-from ledgerflow.operators.joins import look_up
+from ledgerflow.operators.joins import is_small, look_up
 from ledgerflow.session import can_broadcast_ids
 from ledgerflow.workspace import materialize
 
@@ -37,15 +37,11 @@ def valid_transactions(txns: DataFrame, *columns: str, where: Column | None = No
 def first_arrivals(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key`` that ``earlier`` does not have: that of its least ``load_no``.
 
-    The key must include ``txn_id``; nulls and NaNs in it equal themselves. Only the part of
-    ``earlier`` within the id range of ``rows`` is read. If the ids are few enough to broadcast,
-    as in a stream of small batches, only its rows with those very ids are shuffled.
+    The key must include ``txn_id``; nulls and NaNs in it equal themselves.
     """
-    lowest, highest, row_count = rows.agg(F.min("txn_id"), F.max("txn_id"), F.count("*")).first()
-    known = earlier.select(*key).where(F.col("txn_id").between(lowest, highest))
-    if can_broadcast_ids(rows.sparkSession, row_count):
-        known = known.join(F.broadcast(rows.select("txn_id")), "txn_id", "left_semi")
-
+    known = earlier.select(*key)
+    if not is_small(known):
+        known = _possibly_repeated(known, rows)
     firsts = [F.min_by(name, "load_no").alias(name) for name in rows.columns if name not in key]
     return (
         rows.unionByName(known, allowMissingColumns=True)
@@ -136,3 +132,16 @@ def label_revisions(txns: DataFrame) -> DataFrame:
         count_where(at_first & ~by_now).alias("frauds_withdrawn"),
         count_where(by_now).alias("frauds_by_now"),
     )
+
+
+def _possibly_repeated(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, rows of ``earlier`` whose ``txn_id`` is surely not among ``rows``.
+
+    Files outside the range of the ids are skipped. If the ids are few enough to broadcast, as in a
+    stream of small batches, just the rows with those very ids remain.
+    """
+    lowest, highest, row_count = rows.agg(F.min("txn_id"), F.max("txn_id"), F.count("*")).first()
+    in_range = earlier.where(F.col("txn_id").between(lowest, highest))
+    if not can_broadcast_ids(rows.sparkSession, row_count):
+        return in_range
+    return in_range.join(F.broadcast(rows.select("txn_id")), "txn_id", "left_semi")

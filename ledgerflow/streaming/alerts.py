@@ -99,33 +99,47 @@ class CashoutAlerts(StreamJob):
 
         new = self._legs.read_batch(batch_id)
         old = earlier.where(F.col("step") >= steps.get["in_reach_from"])
-        completed = self._pairs(new, old.union(new)).union(self._pairs(old, new))
-        self.alerts.write_batch(completed, batch_id)
+        self.alerts.write_batch(self._completed_pairs(new, old), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _pairs(self, transfers: DataFrame, cashouts: DataFrame) -> DataFrame:
-        """Match the transfers among the first legs with the cash-outs among the second.
+    def _completed_pairs(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """The pairs that have a new leg. Each new leg seeks its partners, so old ones never meet.
 
         The period is part of the join key, so an account that moves the same amount every day is
-        compared with two periods of its cash-outs and not with all of them.
+        compared with two periods of its legs and not with all of them.
         """
+        is_transfer = is_type("TRANSFER")
         period = F.floor(wide_step() / max(self.max_hours, 1))
-        transfers = transfers.where(is_type("TRANSFER")).withColumn(
-            "period", F.explode(F.array(period, period + 1))
+        neighbour = F.when(is_transfer, period + 1).otherwise(period - 1)
+        leg = F.struct("txn_id", "load_no", "step")
+        seekers = new.dropna().select(
+            "account",
+            "amount",
+            F.explode(F.array(period, neighbour)).alias("period"),
+            (~is_transfer).alias("partner_is_transfer"),
+            leg.alias("seeker"),
+        )
+        # Of two new legs only the transfer finds the other, or they would alert twice.
+        partners = old.union(new.where(~is_transfer)).select(
+            "account",
+            "amount",
+            period.alias("period"),
+            is_transfer.alias("partner_is_transfer"),
+            leg.alias("partner"),
         )
-        cashouts = cashouts.where(is_type("CASH_OUT")).withColumn("period", period)
         return (
-            transfers.alias("t")
-            .join(cashouts.alias("c"), ["account", "amount", "period"])
+            seekers.join(partners, ["account", "amount", "period", "partner_is_transfer"])
+            .withColumn("transfer", F.expr("if(partner_is_transfer, partner, seeker)"))
+            .withColumn("cashout", F.expr("if(partner_is_transfer, seeker, partner)"))
             .selectExpr(
-                "t.txn_id AS transfer_id",
-                "c.txn_id AS cashout_id",
+                "transfer.txn_id AS transfer_id",
+                "cashout.txn_id AS cashout_id",
                 "account",
                 "amount",
-                "c.step - t.step AS steps_between",
-                "greatest(t.load_no, c.load_no) AS alert_load_no",
+                "cashout.step - transfer.step AS steps_between",
+                "greatest(transfer.load_no, cashout.load_no) AS alert_load_no",
             )
             .where(F.col("steps_between").between(0, self.max_hours))
         )

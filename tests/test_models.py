@@ -133,6 +133,16 @@ def test_the_forecast_ignores_past_spikes_and_the_week_itself(spark):
     assert set(values(forecast_last_week(frame(spark, [txn(step=504)])), "forecast_count")) == {0}
 
 
+def test_the_forecast_follows_growth_past_a_day_that_was_delivered_twice(spark):
+    def usual(step: int) -> int:
+        return 10 + step // 24
+
+    rows = [txn(step=step) for step in range(1, 720) for _ in range(usual(step))]
+    replayed = [row for row in rows if row["step"] < 24]
+    week = forecast_last_week(frame(spark, rows + replayed)).collect()
+    assert [row.forecast_count for row in week] == pytest.approx([usual(row.step) for row in week])
+
+
 def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
     odd = [txn(step=15), txn(newbalanceDest=99.0), txn(type="REVERSAL")]
     scored = score_anomalies(frame(spark, numbered(odd + [txn()] * 200))).where("anomaly_score > 0")
