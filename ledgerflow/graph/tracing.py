@@ -1,5 +1,6 @@
 """Following stolen money forward in time through onward transfers."""
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,19 +14,21 @@ from ledgerflow.sources.tables import BatchTable
 from ledgerflow.workspace import materialize, scratch_folder
 
 
-def trace_stolen_funds(txns: DataFrame) -> DataFrame:
+def trace_stolen_funds(txns: DataFrame, plain_passes: int = 16) -> DataFrame:
     """The accounts that received tainted transfers: since when, how many and whether directly.
 
     A transfer is tainted if it is labelled fraud or its sender had received a tainted one by that
-    step. Only the earliest taint of an account matters, so paths are never listed.
+    step. Only the earliest taint of an account matters, so paths are never listed. Taint that
+    is still spreading after ``plain_passes`` hops also takes shortcuts, with the same result.
     """
     transfers = valid_transactions(
         txns, "nameOrig", "nameDest", "step", "isFraud", where=is_type("TRANSFER")
     )
     transfers = materialize(transfers.drop("txn_id").dropna())
+    taint = _earliest_taint(transfers, plain_passes).toDF("nameOrig", "since")
     is_fraud = F.col("isFraud") == 1
     return (
-        look_up(transfers, _earliest_taint(transfers).toDF("nameOrig", "since"), "nameOrig", "left")
+        look_up(transfers, taint, "nameOrig", "left")
         .where(is_fraud | (F.col("step") >= F.col("since")))
         .groupBy(F.col("nameDest").alias("account"))
         .agg(
@@ -36,25 +39,52 @@ def trace_stolen_funds(txns: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_taint(transfers: DataFrame) -> DataFrame:
+def _earliest_taint(transfers: DataFrame, plain_passes: int) -> DataFrame:
     """``account`` and the step ``since`` which it is tainted, spread until nothing changes.
 
     Each pass follows only the transfers of the accounts that the pass before it improved.
     """
-    tainted = transfers.where(F.col("isFraud") == 1)
+    reached = transfers.where("isFraud = 1").select("nameDest", "step")
     with scratch_folder(transfers.sparkSession) as scratch:
         found = BatchTable(transfers.sparkSession, scratch, columns(account=STRING, since=INT))
-        for hops in count():
+        shortcuts = _ever_longer_routes(transfers, scratch)
+        for pass_no in count():
             improved = (
-                tainted.selectExpr("nameDest AS account", "step AS reached")
+                reached.toDF("account", "reached")
                 .unionByName(found.read(), allowMissingColumns=True)
                 .groupBy("account")
                 .agg(F.min("reached").alias("reached"), F.min("since").alias("since"))
                 .where("since IS NULL OR reached < since")
             )
-            found.write_batch(improved.selectExpr("account", "reached AS since"), hops)
-            frontier = found.read_batch(hops).toDF("nameOrig", "since")
+            found.write_batch(improved.selectExpr("account", "reached AS since"), pass_no)
+            frontier = found.read_batch(pass_no).toDF("nameOrig", "since")
             if frontier.isEmpty():
                 break
-            tainted = look_up(transfers, frontier, "nameOrig").where("step >= since")
+            onward = look_up(transfers, frontier, "nameOrig").where("step >= since")
+            reached = onward.select("nameDest", "step")
+            if pass_no >= plain_passes:
+                taken = found.read().join(next(shortcuts), "account").where("leaves >= since")
+                reached = reached.union(taken.select("goal", "arrives"))
         return materialize(found.read().groupBy("account").agg(F.min("since").alias("since")))
+
+
+def _ever_longer_routes(transfers: DataFrame, scratch: str) -> Iterator[DataFrame]:
+    """At most one route per ``account``, of 1, 2, 4, ... transfers that follow each other in time.
+
+    A route always takes the last transfer that an account made. In a chain of mules, which pass the
+    money on and fall silent, that is the trail, so n hops take only log n passes.
+    """
+    routes = transfers.groupBy(F.col("nameOrig").alias("account")).agg(
+        F.max("step").alias("leaves"),
+        F.max_by("nameDest", "step").alias("goal"),
+        F.max("step").alias("arrives"),
+    )
+    while True:
+        routes = materialize(routes, scratch)
+        yield routes
+        second_half = routes.toDF("goal", "leaves_again", "next_goal", "arrives_next")
+        routes = (
+            look_up(routes, second_half, "goal")
+            .where("leaves_again >= arrives")
+            .selectExpr("account", "leaves", "next_goal AS goal", "arrives_next AS arrives")
+        )

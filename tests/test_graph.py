@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,9 +13,11 @@ from ledgerflow.graph.cycles import three_account_circles
 from ledgerflow.graph.flow_rank import flow_ranks
 from ledgerflow.graph.rings import find_rings
 from ledgerflow.graph.tracing import trace_stolen_funds
+from ledgerflow.queries.network import FRAUD_FUND_TRACING_SQL
 from ledgerflow.queries.sql import VALID_TRANSACTIONS
 from ledgerflow.sources.dataset import transactions
-from tests.comparing import assert_same_rows, sql_rows
+from ledgerflow.sources.tables import BatchTable
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.rows import frame, numbered, txn
 
 
@@ -58,6 +61,21 @@ def test_taint_only_moves_forward_and_must_start_at_a_fraud(spark):
     )
 
 
+def test_a_long_chain_of_mules_is_traced_in_few_passes_up_to_where_time_runs_back(spark):
+    rows = [transfer(n, n + 1, step=n // 2 % 150, isFraud=int(n == 0)) for n in range(400)]
+    with mock.patch.object(
+        BatchTable, "write_batch", autospec=True, side_effect=BatchTable.write_batch
+    ) as passes:
+        traced = trace_stolen_funds(frame(spark, numbered(rows)), plain_passes=0)
+    assert_same_rows(traced, [(f"C{n + 1}", n // 2, 1, n == 0) for n in range(300)])
+    assert passes.call_count < 15
+
+
+def test_shortcuts_do_not_change_what_is_traced(spark, awkward_dir):
+    traced = trace_stolen_funds(transactions(spark, awkward_dir), plain_passes=0)
+    assert_matches_sql(traced, awkward_dir, FRAUD_FUND_TRACING_SQL)
+
+
 def test_circles_through_a_hub_are_found_once_per_direction(spark):
     spokes = [transfer(n, "hub") for n in range(500)] + [transfer("hub", n) for n in range(500)]
     rim = [transfer(1, 2, amount=3), transfer(1, 2, amount=4), transfer(2, 1), transfer(4, 3)]
