@@ -68,6 +68,7 @@ def _group_totals(edges: DataFrame) -> DataFrame:
 
 
 def _modularity(groups: DataFrame, all_ends: int) -> float:
+    """The share of transfers that stay within a group, less the share that chance would give."""
     excess = F.col("inner_ends") / all_ends - (F.col("ends") / all_ends) ** 2
     return groups.agg(F.sum(excess)).first()[0] or 0.0
 

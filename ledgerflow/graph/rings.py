@@ -45,6 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_drawn(level: int) -> Column:
+    """Aggregate: the name with the least hash among a node and its neighbours, as ``label``."""
+
     def ticket(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(level), name).alias("draw"), F.col(name).alias("name"))
 

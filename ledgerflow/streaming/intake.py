@@ -20,6 +20,7 @@ class CsvIntake(StreamJob):
     """
 
     schema = TRANSACTION
+    files_per_batch = 10_000
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)

@@ -22,6 +22,8 @@ class StreamJob(ABC):
     """A job that reads the files arriving in ``inbox`` and keeps its tables below ``folder``."""
 
     schema: StructType = LOADED_TRANSACTION
+    # Lets a backlog be worked off in steps. It may cut a load in two, which only some jobs allow.
+    files_per_batch: int | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
@@ -53,6 +55,8 @@ class StreamJob(ABC):
     def _reader(self) -> DataStreamReader:
         # By default Spark would silently skip a file written over a week before the newest one.
         options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+        if self.files_per_batch:
+            options["maxFilesPerTrigger"] = str(self.files_per_batch)
         return self.spark.readStream.schema(self.schema).options(**options)
 
     def _table(self, name: str, schema: StructType, *partition_by: str) -> BatchTable:

@@ -27,6 +27,7 @@ class RunBoard(StreamJob):
     """
 
     schema = RUN_EVENT
+    files_per_batch = 10_000
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, bucket_digits: int = 1):
         super().__init__(spark, inbox, folder)

@@ -34,6 +34,8 @@ class LiveSummary(StreamJob):
     divided by week, and only the weeks of those rows are rewritten.
     """
 
+    files_per_batch = 10_000
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         # A group only ever gains rows, so its newest version is the one that counts the most.

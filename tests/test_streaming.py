@@ -85,6 +85,17 @@ def test_csv_rows_go_to_the_clean_table_or_the_rejects(run):
     assert values(job.rejects(), "failed_rules") == ["nonnegative_amount"]
 
 
+def test_a_backlog_is_worked_off_in_steps(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = CsvIntake(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    job.files_per_batch = 2
+    for number in range(3):
+        deliver(job, tmp_path / "inbox", number, f"{HEADER}\n{number}")
+    job.catch_up()
+    assert values(job.rejects(), "txn_id") == [0, 1, 2]
+    assert len(list((tmp_path / "job" / "rows").glob("batch_id=*"))) == 2
+
+
 def test_replays_are_dropped_and_corrections_pass(run):
     original, corrected = txn(type=None, amount=NAN), txn(type=None, amount=NAN, isFraud=1)
     job = run(ReplayFilter, [original, original], [corrected], [original])
