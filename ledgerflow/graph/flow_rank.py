@@ -27,7 +27,7 @@ _HOPS_PER_SWEEP = 8
 
 
 def flow_ranks(
-    txns: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_shard: int = 100_000
+    txns: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_shard: int = 10_000
 ) -> DataFrame:
     """``account`` and converged ``flow_rank`` of every account that pays or is paid by another.
 

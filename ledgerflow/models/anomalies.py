@@ -61,7 +61,7 @@ def _own_traits() -> dict[str, Column]:
 
     recipient_off = F.when(~is_merchant("nameDest"), is_off(recipient_change())).otherwise(0)
     positions = {
-        "size": F.log1p(amount),
+        "amount_for_type": F.log1p(amount),
         "share_of_balance": F.when(~takes_exact_balance(), 4 * balance_share),
         "recipient_balance": F.log1p("oldbalanceDest") / 2,
         "hour": F.pmod("step", F.lit(HOURS_PER_DAY)) / 2,

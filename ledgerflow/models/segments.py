@@ -24,7 +24,10 @@ def sender_features(txns: DataFrame) -> DataFrame:
 
 
 def segment_senders(txns: DataFrame, segments: int = 5) -> DataFrame:
-    """Each sender's features and its k-means ``segment``, numbered from 0."""
+    """Each sender's features and its k-means ``segment``.
+
+    Segments are numbered from 0 by rising activity, so that two runs can be compared.
+    """
     senders = materialize(sender_features(txns))
     if senders.isEmpty():
         return senders.withColumn("segment", F.lit(0))
@@ -38,10 +41,13 @@ def segment_senders(txns: DataFrame, segments: int = 5) -> DataFrame:
         solver="row",
         maxIter=200,
         tol=1e-3,
-        predictionCol="segment",
     )
     for seed in range(_ATTEMPTS):
         model = learner.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             break
-    return model.transform(points).drop("features")
+
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = numbers[F.col("prediction")].alias("segment")
+    return model.transform(points).select(*senders.columns, segment)

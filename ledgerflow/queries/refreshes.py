@@ -50,7 +50,7 @@ STAGE_COUNTS_SQL = f"""
 
 def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows beyond the stored mark, which stays where it is."""
-    mark = Mark(dataset.table(spark, data_dir, "hwm_marks"))
+    mark = Mark(commit_table(spark, dataset.table(spark, data_dir, "hwm_marks").path))
     source = dataset.table(spark, data_dir, "wallet_txns")
     return source.read_beyond(mark.column, mark.position().value)
 

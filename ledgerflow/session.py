@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,19 @@ def broadcast_limit(spark: SparkSession) -> int:
 def can_broadcast_ids(spark: SparkSession, id_count: int) -> bool:
     """Whether so many 64-bit numbers are within the session's broadcast limit."""
     return id_count * _BYTES_PER_ID <= broadcast_limit(spark)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

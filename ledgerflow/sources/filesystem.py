@@ -33,6 +33,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or []]
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, without fetching all the others."""
+    store, location = resolve(spark, pattern)
+    in_order = store.globStatus(location)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, which readers see whole or not at all. An existing one is an error."""
     store, location = resolve(spark, path)

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,14 @@ from ledgerflow.sources.tables import ParquetTable
 from ledgerflow.workspace import materialize, observed, scratch_folder
 
 
+@dataclass(frozen=True)
+class _Switch:
+    """The record of a finished merge: the partitions that make up the table after it."""
+
+    merge_no: int
+    live_parts: list[int]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Per ``key``, the row of the greatest ``version``, with the least of its ``earliest`` columns.
@@ -38,7 +46,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All rows as of the last finished merge."""
-        return self._read(self._live_parts())
+        return self._read(self._last_switch().live_parts)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert the rows of new keys and replace those of known ones."""
@@ -48,9 +56,11 @@ class KeyedTable:
         )
         with scratch_folder(self.spark) as scratch:
             changes = materialize(changes, scratch)
-            touched, live = set(found.get["buckets"]), self._live_parts()
+            touched = set(found.get["buckets"])
             if not touched:
                 return
+            last = self._last_switch()
+            live = set(last.live_parts)
             retired = {part for part in live if part // 2 in touched}
             fresh = {2 * number + (2 * number in live) for number in touched}
 
@@ -58,9 +68,7 @@ class KeyedTable:
             part = F.when((2 * bucket).isin(fresh), 2 * bucket).otherwise(2 * bucket + 1)
             self._rows.replace_partitions(merged.withColumn("part", part))
 
-        switch = f"{self.path}/live/{len(self._switches()):012}.json"
-        parts = sorted(live - retired | fresh)
-        filesystem.write_new_file(self.spark, switch, json.dumps(parts).encode())
+        self._record(_Switch(last.merge_no + 1, sorted(live - retired | fresh)))
 
     def _merged(self, stored: DataFrame, changes: DataFrame, key_count: int) -> DataFrame:
         """The new content of the touched buckets."""
@@ -90,13 +98,15 @@ class KeyedTable:
         schema = columns(self.schema, part=INT)
         return ParquetTable(self.spark, f"{self.path}/rows", schema, partition_by=("part",))
 
-    def _switches(self) -> list[str]:
-        """The files, one per finished merge, that list the live partitions."""
-        return filesystem.matching(self.spark, f"{self.path}/live/*.json")
+    def _record(self, switch: _Switch) -> None:
+        path = f"{self.path}/live/{switch.merge_no:012}.json"
+        filesystem.write_new_file(self.spark, path, json.dumps(asdict(switch)).encode())
 
-    def _live_parts(self) -> set[int]:
-        latest = max(self._switches(), default=None)
-        return set(json.loads(filesystem.read_file(self.spark, latest))) if latest else set()
+    def _last_switch(self) -> _Switch:
+        path = filesystem.last_matching(self.spark, f"{self.path}/live/*.json")
+        if path is None:
+            return _Switch(merge_no=0, live_parts=[])
+        return _Switch(**json.loads(filesystem.read_file(self.spark, path)))
 
     def _read(self, parts: Iterable[int]) -> DataFrame:
         return self._rows.read_or_empty().where(F.col("part").isin(*parts)).drop("part")

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import MARK_COMMIT
-from ledgerflow.sources.tables import ParquetTable
+from ledgerflow.sources.row_log import RowLog, entry_name
 
 DEFAULT_MARK_NAME = "step_hwm"
 DEFAULT_MARK_COLUMN = "step"
 
+_ENTRY = "commit-"
+
 
 class MarkConflictError(RuntimeError):
     """Two runs have worked from the same position of a mark."""
@@ -32,9 +34,9 @@ class Position(NamedTuple):
     value: str | None
 
 
-def commit_table(spark: SparkSession, path: str) -> ParquetTable:
+def commit_table(spark: SparkSession, path: str) -> RowLog:
     """The table of commits kept in a folder. It comes into being with the first commit."""
-    return ParquetTable(spark, path, MARK_COMMIT)
+    return RowLog(spark, path, MARK_COMMIT)
 
 
 def current_marks(commits: DataFrame) -> DataFrame:
@@ -48,26 +50,29 @@ def current_marks(commits: DataFrame) -> DataFrame:
 class Mark:
     """One named mark and the source column it follows. Run one job per name at a time."""
 
-    commits: ParquetTable
+    commits: RowLog
     name: str = DEFAULT_MARK_NAME
     column: str = DEFAULT_MARK_COLUMN
 
     def position(self) -> Position:
         """Read the stored state. It stays the same until a run commits, however often runs fail."""
-        own = self.commits.read_or_empty().where(F.col("name") == self.name)
+        # Of the many entries only the last can be current, but so can any commit loaded in bulk.
+        last_entry = self.commits.last_name(self._entry_prefix)
+        may_be_current = (entry_name() == last_entry) | ~entry_name().startswith(_ENTRY)
+        own = self.commits.read_entries(may_be_current).where(F.col("name") == self.name)
         last = own.select("batch_id", "value").orderBy(F.desc("batch_id")).first()
-        return Position(last.batch_id + 1, last.value) if last else Position(0, None)
+        return Position(max(last.batch_id + 1, 0), last.value) if last else Position(0, None)
 
     def check_open(self, batch_id: int) -> None:
         """Fail if another run has committed this batch since the position was read."""
-        if self.commits.has_row(self._file_name(batch_id)):
+        if self.commits.has(self._entry(batch_id)):
             raise MarkConflictError(self.name, batch_id)
 
     def commit(self, batch_id: int, value: str | None, value_type: str | None = None) -> None:
         """Record that batch ``batch_id`` has loaded everything up to ``value``."""
         try:
-            self.commits.add_row(
-                self._file_name(batch_id),
+            self.commits.add(
+                self._entry(batch_id),
                 name=self.name,
                 batch_id=batch_id,
                 expression=self.column,
@@ -81,6 +86,10 @@ class Mark:
         """Set the mark by hand; ``None`` makes the next run read from the start."""
         self.commit(self.position().batch_id, value)
 
-    def _file_name(self, batch_id: int) -> str:
+    def _entry(self, batch_id: int) -> str:
+        return f"{self._entry_prefix}{batch_id:020}"
+
+    @property
+    def _entry_prefix(self) -> str:
         # A digest suits any file system, even one that ignores case, whatever the name is.
-        return f"commit-{hashlib.sha256(self.name.encode()).hexdigest()[:16]}-{batch_id}"
+        return f"{_ENTRY}{hashlib.sha256(self.name.encode()).hexdigest()[:16]}-"

@@ -4,12 +4,9 @@ import re
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructType
 
 from ledgerflow.sources import filesystem
@@ -128,20 +125,6 @@ class ParquetTable:
         """Add ``rows`` as new files. Parquet would accept any types and fail only when read."""
         self._write(conformed(rows, self.schema or self._stored_schema(rows.schema)), "append")
 
-    def add_row(self, file_name: str, /, **values: object) -> None:
-        """Add one row to a log as a file of its own; fails if that name is taken.
-
-        Unlike ``append`` this is safe while other sessions add theirs, and needs no executor.
-        """
-        content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist([values], to_arrow_schema(self.schema)), content)
-        path = f"{self.path}/{file_name}.parquet"
-        filesystem.write_new_file(self.spark, path, content.getvalue().to_pybytes())
-
-    def has_row(self, file_name: str) -> bool:
-        """Whether ``add_row`` has used that name."""
-        return filesystem.exists(self.spark, f"{self.path}/{file_name}.parquet")
-
     def _stored_schema(self, arriving: StructType) -> StructType:
         """The schema of the files, or ``arriving`` if there are none yet."""
         try:

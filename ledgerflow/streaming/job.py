@@ -31,7 +31,10 @@ class StreamJob(ABC):
         self.folder = folder
 
     def stream(self) -> DataFrame:
-        """The streaming rows that ``write_batch`` receives; by default the inbox's Parquet rows."""
+        """The streaming rows that ``write_batch`` receives; by default the inbox's Parquet rows.
+
+        Only the filters and column choices made here reach the scan.
+        """
         return self._reader().parquet(self.inbox)
 
     @abstractmethod

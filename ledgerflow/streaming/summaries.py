@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.measures import totals
 from ledgerflow.functions.values import transaction_day
-from ledgerflow.operators.summary import summarize
+from ledgerflow.operators.quality import keep_valid
+from ledgerflow.operators.summary import as_summary, summarize
 from ledgerflow.schemas import SUMMARY_BY_DAY, SUMMARY_BY_LOAD
+from ledgerflow.session import configured
 from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.streaming.job import StreamJob
-from ledgerflow.workspace import cached
+
+# The state has a few rows per day, however many partitions the data around it needs.
+_STATE_PARTITIONS = 4
 
 
 class LoadSummaries(StreamJob):
@@ -18,10 +24,13 @@ class LoadSummaries(StreamJob):
         super().__init__(spark, inbox, folder)
         self.target = self._table("summaries", SUMMARY_BY_LOAD)
 
+    def stream(self) -> DataFrame:
+        return keep_valid(super().stream()).select("load_no", "type", "amount", "isFraud")
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(summarize(batch, ["load_no", "type"])) as summary:
-            if not summary.isEmpty():
-                self.target.write_batch(summary, batch_id)
+        if not batch.isEmpty():
+            summary = as_summary(batch.groupBy("load_no", "type").agg(*totals()))
+            self.target.write_batch(summary, batch_id)
 
     def result(self) -> DataFrame:
         return self.target.read()
@@ -48,6 +57,10 @@ class LiveSummary(StreamJob):
             version="amount_count",
         )
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        with configured(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return super().start(interval)
+
     def stream(self) -> DataFrame:
         return summarize(super().stream(), [transaction_day(), "type"])
 

@@ -54,12 +54,3 @@ def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Obser
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return rows.observe(observation, *named), observation
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a small result in memory during the block. A lost part is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -1,6 +1,6 @@
 """Helpers that build small inputs and look at plans."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -73,19 +73,3 @@ def crashing(owner: object, method: str) -> Iterator[None]:
     """Make a method fail, and expect the block to end with that failure."""
     with mock.patch.object(owner, method, side_effect=Crash), pytest.raises(Crash):
         yield
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

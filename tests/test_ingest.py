@@ -7,12 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from ledgerflow.plans.ingest import APPEND, ingest_csv
+from ledgerflow.session import configured
 from ledgerflow.sources.csv_files import first_rows, read_csv, read_lines
 from ledgerflow.sources.jdbc import JdbcTable
 from ledgerflow.sources.tables import ParquetTable, SchemaMismatchError
 from tests.awkward import HEADER
 from tests.comparing import assert_same_rows
-from tests.rows import INF, NAN, configured, values
+from tests.rows import INF, NAN, values
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 600, "spark.sql.files.openCostInBytes": 1}
 

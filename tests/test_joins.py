@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import joins
 from ledgerflow.queries import catalog
-from ledgerflow.session import broadcast_limit
+from ledgerflow.session import broadcast_limit, configured
 from ledgerflow.workspace import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows, definition_of
-from tests.rows import configured, executed_plan, values
+from tests.rows import executed_plan, values
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 ALL_TASKS_KEPT = {"spark.sql.adaptive.coalescePartitions.enabled": False}

@@ -96,6 +96,7 @@ def test_senders_are_nearest_to_their_own_segment(spark, request, folder):
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
     assert (nearest == segments).mean() >= 0.98
+    assert list(means[:, 0]) == sorted(means[:, 0])
 
 
 @pytest.mark.parametrize("kinds", [1, 5])

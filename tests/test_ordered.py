@@ -13,9 +13,10 @@ from ledgerflow.operators.trends import trailing_fraud_rate, volume_spikes
 from ledgerflow.queries.accounts import BALANCE_CHAIN_BREAKS_SQL
 from ledgerflow.queries.signals import TRANSFER_CASHOUT_PAIRS_SQL
 from ledgerflow.schemas import BIGINT, DOUBLE, STRING, columns
+from ledgerflow.session import configured
 from ledgerflow.sources.dataset import transactions
 from tests.comparing import assert_matches_sql
-from tests.rows import configured, frame, numbered, txn, values
+from tests.rows import frame, numbered, txn, values
 
 
 @pytest.mark.parametrize("id_blocks", [1, 30, 2000])

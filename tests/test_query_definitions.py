@@ -1,5 +1,7 @@
 """Every query that has a definition in SQL must return exactly what that SQL returns."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgerflow.queries import catalog
@@ -21,3 +23,8 @@ def test_query_matches_its_definition(spark, request, name, folder):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_no_input_gives_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

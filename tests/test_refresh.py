@@ -101,6 +101,14 @@ def test_a_mark_can_be_set_back_and_reset(mark):
     assert Mark(mark.commits, mark.name.upper()).position() == Position(0, None)
 
 
+def test_reading_a_mark_opens_none_of_its_older_commits(mark, tmp_path):
+    for batch_id in range(12):
+        mark.commit(batch_id, str(batch_id))
+    for older in sorted((tmp_path / "marks").glob("*.parquet"))[:-1]:
+        older.write_text("damage that is made up for the test")
+    assert mark.position() == Position(12, "11")
+
+
 def test_two_runs_cannot_commit_from_the_same_position(mark):
     start = mark.position()
     mark.commit(start.batch_id, "10")

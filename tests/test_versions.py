@@ -4,8 +4,9 @@ import pytest
 
 from ledgerflow.operators.versions import first_arrivals, label_revisions, valid_transactions
 from ledgerflow.schemas import TRANSACTION
+from ledgerflow.session import configured
 from tests.comparing import assert_same_rows
-from tests.rows import NAN, configured, frame, txn
+from tests.rows import NAN, frame, txn
 
 
 def test_an_invalid_correction_withdraws_a_valid_version(spark):
