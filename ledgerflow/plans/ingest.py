@@ -39,4 +39,7 @@ def ingest_csv(
         rows = first_rows(rows, row_cap)
     if load_no is not None:
         rows = rows.withColumn("load_no", F.lit(load_no))
+    if check_headers and mode == OVERWRITE:
+        # Spark empties a table before it opens the first file, so find a bad header beforehand.
+        rows.write.format("noop").mode(APPEND).save()
     writers[mode](rows)

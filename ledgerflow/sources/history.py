@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_text import ISO_LOCAL_TIME
 from ledgerflow.schemas import RUN_RECORD, WHOLE_FILE
+from ledgerflow.session import shuffle_partitions
 from ledgerflow.sources import filesystem
 from ledgerflow.sources.literals import no_rows
 
@@ -29,7 +30,9 @@ class HistoryFolder:
         # The binary reader opens small files twice as fast as the text reader.
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{RECORD_SUFFIX}")
         name, text = filesystem.source_file_name(), F.col("content").cast("string")
-        return reader.load(self.path).select(name, text).toDF(*WHOLE_FILE.names)
+        files = reader.load(self.path).select(name, text).toDF(*WHOLE_FILE.names)
+        # Spark would start a task for every 32 files, however small they are.
+        return files.coalesce(shuffle_partitions(self.spark))
 
     def add(self, record: Mapping[str, object]) -> None:
         """Store the record of one run under its ``task_id``."""

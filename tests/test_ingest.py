@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from ledgerflow.plans.ingest import APPEND, ingest_csv
+from ledgerflow.plans.ingest import APPEND, OVERWRITE, ingest_csv
 from ledgerflow.session import configured
 from ledgerflow.sources.csv_files import first_rows, read_csv, read_lines
 from ledgerflow.sources.jdbc import JdbcTable
@@ -35,6 +35,13 @@ def table(spark, tmp_path):
     return ParquetTable(spark, str(tmp_path / "source"))
 
 
+@pytest.fixture(params=["parquet", "database"])
+def any_table(request, spark, table):
+    if request.param == "parquet":
+        return table
+    return JdbcTable(spark, request.getfixturevalue("database"), "txns")
+
+
 def test_fields_fill_the_columns_by_position(spark, inbox):
     lines = [
         "any,header",
@@ -61,30 +68,28 @@ def test_inference_takes_names_and_types_from_the_files(spark, inbox, table):
     assert_same_rows(table.read(), [(1, "x", 2.5)])
 
 
-@pytest.mark.parametrize("kind", ["parquet", "database"])
-def test_an_append_is_widened_to_the_table_or_refused(spark, request, inbox, table, kind):
-    if kind == "database":
-        table = JdbcTable(spark, request.getfixturevalue("database"), "txns")
-
+def test_an_append_is_widened_to_the_table_or_refused(spark, inbox, any_table):
     def append(text: str) -> None:
         (inbox / "a.csv").write_text(text)
-        ingest_csv(spark, str(inbox), table, APPEND, infer_schema=True)
+        ingest_csv(spark, str(inbox), any_table, APPEND, infer_schema=True)
 
     append("step,amount\n1,2.5")
     append("amount,step\n3,2")
     for misfit in ("step,amount\n7.5,1", "step,sum\n1,1"):
         with pytest.raises(SchemaMismatchError):
             append(misfit)
-    assert_same_rows(table.read(), [(1, 2.5), (2, 3.0)])
-
-
-def test_a_header_with_other_columns_can_be_refused(spark, inbox, table):
-    (inbox / "a.csv").write_text(delivery([1]))
-    ingest_csv(spark, str(inbox), table, APPEND, check_headers=True)
-    (inbox / "b.csv").write_text(delivery([2]).replace("txn_id,", ""))
-    with pytest.raises((PySparkException, Py4JJavaError), match="b.csv"):
-        ingest_csv(spark, str(inbox), table, APPEND, check_headers=True)
-    assert values(table.read(), "txn_id") == [1]
+    assert_same_rows(any_table.read(), [(1, 2.5), (2, 3.0)])
+
+
+@pytest.mark.parametrize(("mode", "row_cap"), [(APPEND, None), (OVERWRITE, None), (OVERWRITE, 1)])
+def test_a_wrong_header_is_refused_without_harm(spark, inbox, any_table, mode, row_cap):
+    for name in ("b.csv", "c.csv"):
+        (inbox / name).write_text(delivery([1]))
+    ingest_csv(spark, str(inbox), any_table, mode, row_cap=row_cap, check_headers=True)
+    (inbox / "a.csv").write_text(delivery([2]).replace("txn_id,", ""))
+    with pytest.raises((PySparkException, Py4JJavaError), match="a.csv"):
+        ingest_csv(spark, str(inbox), any_table, mode, row_cap=row_cap, check_headers=True)
+    assert values(any_table.read(), "txn_id") == [1, 1][:row_cap]
 
 
 def test_overwrite_replaces_and_append_repeats(spark, inbox, table):

@@ -105,7 +105,8 @@ def test_reading_a_mark_opens_none_of_its_older_commits(mark, tmp_path):
     for batch_id in range(12):
         mark.commit(batch_id, str(batch_id))
     for older in sorted((tmp_path / "marks").glob("*.parquet"))[:-1]:
-        older.write_text("damage that is made up for the test")
+        # The damage is made up for the test; opening the file would fail.
+        older.write_text("no longer Parquet")
     assert mark.position() == Position(12, "11")
 
 
