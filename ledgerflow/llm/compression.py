@@ -14,10 +14,15 @@ _LEVEL = 3
 
 # Texts are packed in blocks. Otherwise a long one would serve as its own dictionary, and only its
 # beginning would count.
-_BLOCK_BYTES = 1024
+_BLOCK_BYTES = 512
 
-# With less material than this many dictionaries, there is too little for zstandard to choose from.
-_LEAST_MATERIAL = 2
+# A dictionary is a sixteenth of the scarcer label's text, within these limits, and is made of
+# short pieces. It then holds what is typical of its label and not whole passages.
+_LEAST_DICTIONARY_BYTES, _MOST_DICTIONARY_BYTES = 8 << 10, 64 << 10
+_PIECE_BYTES = 16
+
+# A few bytes say little, so each text counts as having this many more of typical advantage.
+_PRIOR_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -28,16 +33,20 @@ class Dictionaries:
     bad: bytes
 
     @classmethod
-    def build(cls, sample: Sample, used: np.ndarray, size: int) -> "Dictionaries":
-        """Build both from the texts of ``sample`` that are marked as ``used``."""
-        good, bad = (compress(sample.texts, used & (sample.labels == label)) for label in (1, 0))
-        return cls(_dictionary(list(good), size), _dictionary(list(bad), size))
-
-    def advantages(self, texts: list[bytes]) -> np.ndarray:
-        """How many bytes the good dictionary saves over the bad one, per byte of each text."""
+    def build(cls, sample: Sample, used: np.ndarray) -> "Dictionaries":
+        """Build both from the distinct blocks of the texts that are marked as ``used``."""
+        materials = []
+        for label in (1, 0):
+            texts = compress(sample.texts, used & (sample.labels == label))
+            materials.append(list(dict.fromkeys(b for text in texts for b in _blocks(text))))
+        scarcer = min(sum(map(len, blocks)) for blocks in materials)
+        size = min(max(scarcer // 16, _LEAST_DICTIONARY_BYTES), _MOST_DICTIONARY_BYTES)
+        return cls(*(_dictionary(blocks, size) for blocks in materials))
+
+    def savings(self, texts: list[bytes]) -> np.ndarray:
+        """How many bytes the good dictionary saves over the bad one on each text."""
         good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
-        saved = [sum(len(bad(block)) - len(good(block)) for block in _blocks(t)) for t in texts]
-        return np.array(saved) / np.maximum([len(text) for text in texts], 1)
+        return np.array([sum(len(bad(b)) - len(good(b)) for b in _blocks(text)) for text in texts])
 
 
 @dataclass(frozen=True)
@@ -45,43 +54,50 @@ class CompressionClassifier:
     """Two dictionaries, and the calibration that turns their difference into a probability."""
 
     dictionaries: Dictionaries
+    typical_advantage: float
     calibration: Calibration
 
     @classmethod
-    def fit(cls, sample: Sample, dictionary_bytes: int = 64 << 10) -> "CompressionClassifier":
+    def fit(cls, sample: Sample) -> "CompressionClassifier":
         """Build the dictionaries from the sample and calibrate them by cross-validation."""
-        folds, advantages = sample.folds(), np.zeros(len(sample.texts))
+        folds, savings = sample.folds(), np.zeros(len(sample.texts))
         for fold in range(FOLDS):
-            trial = Dictionaries.build(sample, folds != fold, dictionary_bytes)
             unseen = folds == fold
-            advantages[unseen] = trial.advantages(list(compress(sample.texts, unseen)))
-        dictionaries = Dictionaries.build(sample, np.full(len(folds), True), dictionary_bytes)
-        return cls(dictionaries, Calibration.fit(advantages, sample.labels))
+            trial = Dictionaries.build(sample, ~unseen)
+            savings[unseen] = trial.savings(list(compress(sample.texts, unseen)))
+        typical = float(np.median(_advantages(sample.texts, savings, 0))) if sample.texts else 0.0
+        calibration = Calibration.fit(_advantages(sample.texts, savings, typical), sample.labels)
+        return cls(Dictionaries.build(sample, np.full(len(folds), True)), typical, calibration)
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``advantage`` and ``score``, the probability of being good, without a shuffle.
+        """Add ``advantage``, the saving per byte, and ``score``, the probability of being good.
 
-        Every row is scored by its whole text alone, so repeated rows score alike. A null or empty
-        text has advantage 0. Columns of these two names are replaced and all others kept.
+        Every row is scored by its whole text alone and without a shuffle, so repeated rows score
+        alike. A null or empty text shows nothing and scores like the median text of the sample.
+        Columns of these two names are replaced and all others kept.
         """
 
         def compute(texts: list[bytes]) -> list[tuple]:
-            advantages = self.dictionaries.advantages(texts)
+            advantages = _advantages(texts, self.dictionaries.savings(texts), self.typical_advantage)
             return list(zip(advantages.tolist(), self.calibration(advantages).tolist()))
 
         return map_texts(docs, text_col, compute, "advantage double, score double")
 
 
+def _advantages(texts: list[bytes], savings: np.ndarray, typical: float) -> np.ndarray:
+    sizes = np.array([len(text) for text in texts])
+    return (savings + typical * _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)
+
+
 def _blocks(text: bytes) -> list[bytes]:
     return [text[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """A trained dictionary or, from little material, the text itself as a raw one."""
-    blocks = list(dict.fromkeys(block for text in texts for block in _blocks(text)))
-    if sum(map(len, blocks)) < _LEAST_MATERIAL * size:
+def _dictionary(blocks: list[bytes], size: int) -> bytes:
+    """A trained dictionary or, with too little to choose from, the text itself as a raw one."""
+    if sum(map(len, blocks)) < 2 * size:
         return b"".join(blocks)
-    return zstandard.train_dictionary(size, blocks, k=200, d=6, level=_LEVEL).as_bytes()
+    return zstandard.train_dictionary(size, blocks, k=_PIECE_BYTES, d=6, level=_LEVEL).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

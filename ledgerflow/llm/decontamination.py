@@ -35,7 +35,11 @@ _ASCII_PUNCTUATION_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
 # The punctuation and spaces of Latin-1, of General Punctuation and of Chinese and Japanese.
-_OTHER_PUNCTUATION = re.compile(r"[\xa0-\xbf -⁯　-〃]")
+_OTHER_PUNCTUATION = re.compile(
+    "[\N{NO-BREAK SPACE}-\N{INVERTED QUESTION MARK}"
+    "\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}"
+    "\N{IDEOGRAPHIC SPACE}-\N{DITTO MARK}]"
+)
 
 
 def find_contamination(

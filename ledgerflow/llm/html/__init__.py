@@ -1,0 +1 @@
+"""Extracting the main text of web pages with gradient-boosted trees over their elements."""

@@ -1,0 +1,74 @@
+"""Gradient-boosted trees for a yes-or-no label, fitted on histograms of a bounded sample."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from ledgerflow.llm.training import sigmoid
+
+_BINS = 32
+_RIDGE = 5.0
+_FEATURE_SHARE = 0.5
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Complete binary trees, one per row, laid out as heaps from position 1."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    @classmethod
+    def fit(
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+    ) -> "BoostedTrees":
+        """Newton boosting of the log loss. Each tree may use a random half of the features."""
+        cuts = np.quantile(rows, np.arange(_BINS) / (_BINS - 1), axis=0, method="lower").T
+        binned = np.array([own.searchsorted(values) for own, values in zip(cuts, rows.T)], np.uint8)
+        shape = trees, 1 << depth
+        model = cls(np.zeros(shape, int), np.zeros(shape, np.float32), np.zeros(shape))
+        log_odds, chooser = np.zeros(len(rows)), np.random.default_rng(0)
+        for tree in range(trees):
+            fitted = sigmoid(log_odds)
+            gradient, curvature = labels - fitted, fitted * (1 - fitted)
+            usable = chooser.permutation(len(cuts))[: max(1, int(_FEATURE_SHARE * len(cuts)))]
+            branch = np.zeros(len(rows), int)
+            for level in range(depth):
+                width = 1 << level
+                choice, last_bin = _best_splits(binned[usable], branch, width, gradient, curvature)
+                feature = usable[choice]
+                model.features[tree, width : 2 * width] = feature
+                model.thresholds[tree, width : 2 * width] = cuts[feature, last_bin]
+                goes_right = binned[feature[branch], np.arange(len(rows))] > last_bin[branch]
+                branch = 2 * branch + goes_right
+            pull, weight = (np.bincount(branch, part, 1 << depth) for part in (gradient, curvature))
+            model.leaves[tree] = rate * pull / (weight + _RIDGE)
+            log_odds += model.leaves[tree, branch]
+        return model
+
+    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+        """The log odds of the label for each row."""
+        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        total, width = np.zeros(len(rows)), self.leaves.shape[1]
+        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
+            at = np.ones(len(rows), int)
+            for _ in range(width.bit_length() - 1):
+                at = 2 * at + (values.take(row_starts + features.take(at)) > thresholds.take(at))
+            total += leaves.take(at - width)
+        return total
+
+
+def _best_splits(
+    binned: np.ndarray, branch: np.ndarray, width: int, gradient: np.ndarray, curvature: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a level's branches, the feature and the last bin on the left that gain most."""
+    first_cell = branch * _BINS
+    histograms = [
+        [np.bincount(cells, part, width * _BINS) for part in (gradient, curvature)]
+        for cells in (first_cell + bins for bins in binned)
+    ]
+    left = np.reshape(histograms, (len(binned), 2, width, _BINS)).cumsum(axis=3)
+    right = left[..., -1:] - left
+    gain = sum(side[:, 0] ** 2 / (side[:, 1] + _RIDGE) for side in (left, right))
+    return np.divmod(gain.transpose(1, 0, 2).reshape(width, -1).argmax(axis=1), _BINS)

@@ -1,0 +1,150 @@
+"""A page as a tree of block elements whose leaves are runs of visible text."""
+
+import re
+from collections import Counter
+from dataclasses import dataclass
+from functools import lru_cache
+from html.parser import HTMLParser
+
+TEXT = "#text"
+
+# In a training page, this attribute is "1" on the main content and "0" on what interrupts it.
+LABEL_ATTRIBUTE = "data-main"
+
+# The tags, and the tokens in a class, id or role, that suggest each part of a page.
+HINTS = {
+    "content": "article articlebody blog body content entry main page post prose story text",
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tabs toolbar topbar",
+    "header": "branding hdr header logo masthead",
+    "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
+    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
+    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
+    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
+    "form": "form login newsletter search signup subscribe",
+    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
+    "extras": "byline share sharing social tags",
+}
+
+_HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
+_ADVERT = _HINT_BITS["ad"]
+_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# Groups of HTML elements.
+_BLOCKS = frozenset("""
+    address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption
+    figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section
+    summary table td th tr ul
+""".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = frozenset("""
+    audio button canvas iframe noframes noscript object script select style svg template textarea
+    title video
+""".split())
+_FRAME = frozenset({"html", "head", "body"})
+
+# The elements whose end tag may be left out before each of these.
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+
+
+@dataclass(slots=True)
+class Node:
+    """A block element, or a run of text with the number of its characters that are in links."""
+
+    tag: str
+    parent: int
+    hints: int = 0
+    is_labelled_main: bool = False
+    text: str = ""
+    link_chars: int = 0
+
+
+def parse(html: str) -> list[Node]:
+    """The nodes of any text, however malformed, in page order. Node 0 is the root."""
+    builder = _TreeBuilder()
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.close()
+    builder.end_run()
+    return builder.nodes
+
+
+@lru_cache(maxsize=4096)
+def _hints(names: str) -> int:
+    return sum({_HINT_BITS.get(token.lower(), 0) for token in _TOKEN.findall(names)})
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__()
+        self.nodes = [Node("body", 0)]
+        # Each open element: its tag, the node that takes its text, and whether that is hidden.
+        self._open = [("body", 0, False)]
+        self._open_count: Counter[str] = Counter()
+        self._run: list[str] = []
+        self._run_link_chars = 0
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _VOID or tag in _FRAME:
+            if tag in ("br", "hr"):
+                self.handle_data(" ")
+            return
+        if tag in _BLOCKS:
+            self._end_implied(tag)
+        given = {name: value or "" for name, value in attrs}
+        names = (given.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        hints = _hints(" ".join((tag, *names)))
+        _, node, hidden = self._open[-1]
+        hidden = hidden or tag in _UNSEEN or "hidden" in given
+        hidden = hidden or bool(_HIDING_STYLE.search(given.get("style", "")))
+        if not hidden and (tag in _BLOCKS or hints & _ADVERT):
+            self.end_run()
+            label = given.get(LABEL_ATTRIBUTE)
+            is_main = self.nodes[node].is_labelled_main if label is None else label == "1"
+            self.nodes.append(Node(tag, node, hints, is_main))
+            node = len(self.nodes) - 1
+        self._open.append((tag, node, hidden))
+        self._open_count[tag] += 1
+
+    def handle_endtag(self, tag: str) -> None:
+        if not self._open_count[tag]:
+            if tag in ("p", "br"):
+                self.handle_data(" ")
+            return
+        closed = None
+        while closed != tag:
+            if self._open[-1][1] != self._open[-2][1]:
+                self.end_run()
+            closed = self._open.pop()[0]
+            self._open_count[closed] -= 1
+
+    def handle_data(self, data: str) -> None:
+        if not self._open[-1][2]:
+            self._run.append(data)
+            self._run_link_chars += len(data.strip()) if self._open_count["a"] else 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the base class fails on keywords it does not know."""
+        return self.parse_bogus_comment(i, report)
+
+    def end_run(self) -> None:
+        """Make a leaf of the text since the last block boundary, unless it is blank."""
+        if text := " ".join("".join(self._run).split()):
+            parent = self._open[-1][1]
+            is_main, link_chars = self.nodes[parent].is_labelled_main, self._run_link_chars
+            self.nodes.append(Node(TEXT, parent, 0, is_main, text, min(link_chars, len(text))))
+        self._run, self._run_link_chars = [], 0
+
+    def _end_implied(self, tag: str) -> None:
+        """Close the paragraph, list item or cell that a new block ends."""
+        while not self._open[-1][2]:
+            innermost = self.nodes[self._open[-1][1]].tag
+            if innermost != "p" and innermost not in _ENDS.get(tag, ()):
+                return
+            self.handle_endtag(innermost)

@@ -1,0 +1,90 @@
+"""The main text of pages: trees score every node, and a decoder picks a consistent set of them."""
+
+from functools import lru_cache
+from itertools import compress
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.llm.batches import map_texts
+from ledgerflow.llm.html.boosting import BoostedTrees
+from ledgerflow.llm.html.dom import Node, parse
+from ledgerflow.llm.html.features import node_features
+from ledgerflow.llm.html.layouts import labelled_page
+from ledgerflow.llm.rows import column
+from ledgerflow.llm.words import decode
+
+_EXAMPLES = "examples array<struct<features: binary, is_main: boolean>>"
+_LAYOUT_PAGES = 1_500
+
+
+def fit_extractor(pages: DataFrame, max_nodes: int = 80_000, html_col: str = "html") -> BoostedTrees:
+    """Train on a repeatable sample of at most ``max_nodes`` nodes of labelled pages.
+
+    In those, ``data-main="1"`` marks the main content and ``data-main="0"`` what interrupts it. A
+    node is a positive example if any main text lies within it.
+    """
+
+    def compute(batch: list[bytes]) -> list[tuple]:
+        trees = [parse(decode(html)) for html in batch]
+        rows = iter(node_features(trees))
+        return [([(next(rows).tobytes(), label) for label in _labels(tree)],) for tree in trees]
+
+    examples = map_texts(pages.select(column(html_col).alias("html")), "html", compute, _EXAMPLES)
+    examples = examples.select(F.inline("examples"))
+    sample = examples.orderBy(F.xxhash64("features"), "is_main").limit(max_nodes).toArrow()
+    if not len(sample):
+        raise ValueError("There are no pages to learn from")
+    rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)
+    return BoostedTrees.fit(rows.reshape(len(sample), -1), sample["is_main"].to_numpy())
+
+
+@lru_cache(maxsize=1)
+def layout_extractor(spark: SparkSession) -> BoostedTrees:
+    """A model for pages of any site, trained on composed pages in the common layouts."""
+
+    def compose(seeds: list[bytes]) -> list[tuple]:
+        return [(labelled_page(int(seed)),) for seed in seeds]
+
+    seeds = spark.range(_LAYOUT_PAGES).select(F.col("id").cast("string"))
+    return fit_extractor(map_texts(seeds, "id", compose, "html string"))
+
+
+def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html") -> DataFrame:
+    """Add ``text``, or replace it: the page's main blocks in order, joined by one space.
+
+    Character references are decoded and white space is collapsed. Malformed or cut-off HTML is read
+    as far as it goes; a null page, or one without main content, gives the empty text. Each row is
+    treated by its whole HTML alone, without a shuffle, and all other columns are kept.
+    """
+
+    def compute(batch: list[bytes]) -> list[tuple]:
+        trees = [parse(decode(html)) for html in batch]
+        scores = np.split(model.log_odds(node_features(trees)), np.cumsum([*map(len, trees)]))
+        chosen = (compress(tree, choose_nodes(tree, own)) for tree, own in zip(trees, scores))
+        return [(" ".join(node.text for node in nodes if node.text),) for nodes in chosen]
+
+    return map_texts(pages, html_col, compute, "text string")
+
+
+def choose_nodes(tree: list[Node], log_odds: np.ndarray) -> list[bool]:
+    """The likeliest choice in which no node is kept without its parent, by dynamic programming.
+
+    Going up, a node is worth its own log odds and those subtrees that are worth keeping. Going
+    down, it is kept if that is positive and its parent is kept.
+    """
+    worth = log_odds.tolist()
+    for number in range(len(tree) - 1, 0, -1):
+        worth[tree[number].parent] += max(worth[number], 0)
+    is_kept = [worth[0] > 0]
+    for node, own in zip(tree[1:], worth[1:]):
+        is_kept.append(is_kept[node.parent] and own > 0)
+    return is_kept
+
+
+def _labels(tree: list[Node]) -> list[bool]:
+    holds_main = [node.is_labelled_main and bool(node.text) for node in tree]
+    for number in range(len(tree) - 1, 0, -1):
+        holds_main[tree[number].parent] |= holds_main[number]
+    return holds_main

@@ -1,0 +1,127 @@
+"""What the trees know of a node: its subtree, its hints, its depth and its siblings."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from ledgerflow.llm.html.dom import HINTS, TEXT, Node
+
+# Tags that play the same part. A run of text takes the part of the element that holds it.
+_PARTS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl li dt dd", "table tr td th", "blockquote pre figure")
+_PART_OF = {tag: part for part, tags in enumerate(_PARTS) for tag in tags.split()}
+
+_CONTENT = 1 << list(HINTS).index("content")
+_HEADER = 1 << list(HINTS).index("header")
+_SUBTREE = ("chars", "link_chars", "stops", "nodes", "runs", "headlines", "content_hints")
+
+
+def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
+    """One row for each node of these pages, in order. No row depends on another page."""
+    nodes = [node for page in pages for node in page]
+    sizes = [len(page) for page in pages]
+    root = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    parent = root + [node.parent for node in nodes]
+    position = np.arange(len(nodes))
+    is_text = np.array([node.tag == TEXT for node in nodes])
+    holder = np.where(is_text, parent, position)
+    hints = np.array([node.hints for node in nodes])
+    part = np.array([_PART_OF.get(node.tag, -1) for node in nodes])[holder]
+    tree = _Forest(parent)
+
+    own = np.array([_own_counts(node) for node in nodes], float)
+    chars, link_chars, stops, subtree_nodes, runs, headlines, content_hints = tree.sums(own).T
+    prose = chars - link_chars
+    link_density = link_chars / np.maximum(chars, 1)
+    page_share = prose / np.maximum(prose[root], 1)
+
+    # A hint on an element that wraps the headline and most of the page describes the layout.
+    is_layout = (page_share > 0.5) & (headlines + content_hints - (hints & _CONTENT) > 0)
+    is_layout &= (headlines > 0) | (chars == chars[root])
+    clutter = tree.inherited(np.where(is_layout, 0, hints & ~_CONTENT), np.bitwise_or)
+    plain = tree.sums((own[:, 0] - own[:, 1]) * (clutter == 0))
+    plain_share = plain / np.maximum(plain[root], 1)
+
+    is_article = np.array([node.tag == "article" for node in nodes]) & (clutter == 0) & (chars > 0)
+    is_content = (hints & _CONTENT > 0) & (clutter == 0) & (chars > 0)
+    is_headline = (part == _PART_OF["h1"]) & is_text & (clutter & ~_HEADER == 0)
+    landmarks = []
+    for is_landmark in (is_article, is_content, _is_core(tree, holder, is_text * plain, root)):
+        below = tree.sums(is_landmark.astype(float))
+        landmarks += [tree.inherited(is_landmark.astype(int), np.add), below > 0, below[root] > 0]
+    headlines_so_far = np.cumsum(is_headline)
+    headlines_so_far -= headlines_so_far[root]
+
+    group = parent[holder]
+    siblings = np.maximum(np.bincount(parent, position != root, len(nodes)), 1)
+    same_part = group * (len(_PARTS) + 1) + part + 1
+    columns = [
+        is_text,
+        *(part == number for number in range(len(_PARTS))),
+        *(hints[holder] >> bit & 1 for bit in range(len(HINTS))),
+        clutter & _HEADER > 0,
+        clutter & ~_HEADER > 0,
+        tree.inherited(hints & ~_CONTENT, np.bitwise_or) > 0,
+        *landmarks,
+        tree.depth,
+        chars,
+        chars / subtree_nodes,
+        stops / np.maximum(chars, 1),
+        runs,
+        link_density,
+        page_share,
+        plain_share,
+        headlines,
+        headlines_so_far,
+        tree.sums(is_headline.astype(float))[root] - headlines_so_far,
+        (position - root) / subtree_nodes[root],
+        siblings[group],
+        np.bincount(same_part, ~is_text)[same_part] / siblings[group],
+        (holder - group) / subtree_nodes[group],
+        chars[holder] * siblings[group] / np.maximum(chars[group], 1),
+        *(measure[group] for measure in (link_density, plain_share, headlines)),
+        *(measure[parent[group]] for measure in (link_density, plain_share)),
+    ]
+    return np.column_stack([np.asarray(values, np.float32) for values in columns])
+
+
+def _own_counts(node: Node) -> tuple:
+    """A node's own contribution to each measure of ``_SUBTREE``."""
+    text = node.text
+    stops = text.count(".") + text.count(",")
+    return len(text), node.link_chars, stops, 1, bool(text), node.tag == "h1", node.hints & _CONTENT
+
+
+def _is_core(tree: "_Forest", holder: np.ndarray, plain: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Marks, in each page, the element whose own text and paragraphs hold the most plain text."""
+    children = np.bincount(tree.parent, minlength=len(root))
+    container = np.where(children[holder] > 1, holder, tree.parent[holder])
+    held = np.bincount(container, plain, len(root))
+    most = np.zeros(len(root))
+    np.maximum.at(most, root, held)
+    return (held == most[root]) & (held > 0)
+
+
+class _Forest:
+    """Trees given by each node's parent, which comes before it; a root is its own parent."""
+
+    def __init__(self, parent: np.ndarray) -> None:
+        depths: list[int] = []
+        for node, above in enumerate(parent.tolist()):
+            depths.append(0 if above == node else depths[above] + 1)
+        self.parent, self.depth = parent, np.array(depths)
+        by_depth = self.depth.argsort(kind="stable")
+        self._levels = np.split(by_depth, np.cumsum(np.bincount(self.depth))[:-1])[1:]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values in each node's subtree."""
+        totals = values.copy()
+        for level in reversed(self._levels):
+            np.add.at(totals, self.parent[level], totals[level])
+        return totals
+
+    def inherited(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """Each node's value combined with those of its ancestors."""
+        totals = values.copy()
+        for level in self._levels:
+            totals[level] = combine(totals[level], totals[self.parent[level]])
+        return totals

@@ -1,0 +1,178 @@
+"""Labelled training pages for those who have none: filler text in the common layouts of the web.
+
+Any part of a page may appear with its semantic tag, with a telling class, or with neither, so that
+a model has to learn from structure as well as from names.
+"""
+
+import random
+
+from ledgerflow.llm.html.dom import HINTS, LABEL_ATTRIBUTE
+
+_SEMANTIC_TAGS = {
+    "content": ("article", "article", "main"),
+    "menu": ("nav",),
+    "header": ("header",),
+    "footer": ("footer",),
+    "sidebar": ("aside",),
+    "form": ("form",),
+}
+
+# Classes of elements that wrap the article, some of which name parts that they only make room for.
+_WRAPPER_CLASSES = ("", "", "container", "wrapper", "page", "content", "has-sidebar", "no-ads")
+
+_MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
+
+
+def labelled_page(seed: int) -> str:
+    """A page whose main content carries the label attribute; the same one for the same seed."""
+    return _Composer(seed).page()
+
+
+class _Composer(random.Random):
+    def __init__(self, seed: int) -> None:
+        super().__init__(seed)
+        self._semantic, self._named = self.choice(((0.9, 1), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)))
+
+    def page(self) -> str:
+        above = self._some({self._header: 0.6, self._menu: 0.7, self._notice: 0.3, self._advert: 0.4})
+        beside = {self._sidebar: 0.5, self._comments: 0.4, self._form: 0.2, self._advert: 0.2}
+        below = self._some({self._footer: 0.9, self._notice: 0.2, self._menu: 0.2})
+        columns = [self._some({self._sidebar: 0.2}), self._article(), self._some(beside)]
+        middle = "".join(columns)
+        if self._chance(0.1):
+            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
+        elif self._chance(0.4 * self._semantic):
+            middle = f"<main>{middle}</main>"
+        body = self._wrapped(above + self._wrapped(middle) + below)
+        return self.choices((body, f"<form>{body}</form>", columns[1]), (88, 4, 8))[0]
+
+    def _article(self) -> str:
+        scale = self.choice((4, 15, 40, 40, 90))
+        style = self.choices(("<p>{}</p>", "<div>{}</div>", "{}<br><br>"), (8, 1, 1))[0]
+        inserts = {self._subheading: 0.15, self._list: 0.08, self._quote: 0.08, self._table: 0.03}
+        inserts |= {self._advert: 0.06 * self._named, self._sidebar: 0.03, self._form: 0.02}
+        inserts |= {self._notice: 0.02 * self._named}
+        richness = self.choice((0, 1, 2))
+        body = "".join(
+            style.format(self._prose(scale)) + self._some(inserts, richness)
+            for _ in range(self.choice((1, 1, 2, 3, 4, 6, 8, 12, 25)))
+        )
+        if self._chance(0.3):
+            body = self._part("content", body, _MAIN, tags=("div", "section"))
+        if self._chance(0.1):
+            body += f"<section>{self._subheading()}<p>{self._prose(scale)}</p></section>"
+        headline = self.choices(("<h1>{}</h1>", "<h2>{}</h2>", ""), (8, 1, 1))[0]
+        headline = headline.format(self._sentences(self.randint(1, 12)).rstrip("."))
+        if self._chance(0.2):
+            headline = self._part("header", headline, _MAIN)
+        closing = {self._extras: 0.2, self._comments: 0.1 * self._named}
+        closing = self._some(closing | {self._footer: 0.1 * self._named})
+        return self._part("content", headline + body + closing, _MAIN)
+
+    def _subheading(self) -> str:
+        return "<h{0}>{1}</h{0}>".format(self.choice("223"), self._words(1, 8))
+
+    def _list(self) -> str:
+        return f"<ul>{self._several(lambda: f'<li>{self._prose(7)}</li>', 2, 5)}</ul>"
+
+    def _quote(self) -> str:
+        styles = "<blockquote><p>{}</p></blockquote>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"
+        caption = "<figure><img><figcaption>{}</figcaption></figure>"
+        return self.choice((*styles, caption)).format(self._prose(15))
+
+    def _table(self) -> str:
+        def row() -> str:
+            return f"<tr>{self._several(lambda: f'<td>{self._words(1, 4)}</td>', 2, 3)}</tr>"
+
+        return f"<table>{self._several(row, 1, 4)}</table>"
+
+    def _menu(self) -> str:
+        return self._part("menu", self._links(2))
+
+    def _extras(self) -> str:
+        return self._part("extras", self._links(2))
+
+    def _header(self) -> str:
+        name = self.choice(("<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>")).format(self._words(1, 4))
+        motto = f"<p>{self._prose(8)}</p>" if self._chance(0.4) else ""
+        return self._part("header", name + motto + self._some({self._menu: 0.5}))
+
+    def _footer(self) -> str:
+        return self._part("footer", self._remark(12) + (self._links(3) if self._chance(0.4) else ""))
+
+    def _notice(self) -> str:
+        return self._part("notice", self._remark(20) + self.choice(("", "<a>ok</a>")))
+
+    def _advert(self) -> str:
+        return self._part("advert", self.choice(("{}", "{}", "<a>{}</a>")).format(self._remark(10)))
+
+    def _form(self) -> str:
+        fields = f"{self._remark(10)}<label>{self._words(1, 3)}</label><input>"
+        return self._part("form", f"<form>{fields}</form>" if self._chance(0.7) else fields)
+
+    def _sidebar(self) -> str:
+        def teaser() -> str:
+            inner = f"<h3><a>{self._words(3, 8)}</a></h3><p>{self._prose(12)}</p>"
+            return self._part("content", inner) if self._chance(0.3) else f"<div>{inner}</div>"
+
+        fillings = [self._links(8), self._links(3), self._several(teaser, 1, 4)]
+        fillings += [self._remark(40)] * self._chance(self._named)
+        return self._part("sidebar", self._some({self._subheading: 0.6}) + self.choice(fillings))
+
+    def _comments(self) -> str:
+        scale, tag = self.choice((8, 25, 70)), self.choice(("div", "div", "li", "article"))
+        author = self.choice(("<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""))
+        name = self.choice(("comment", "comment-body", "text", "")) * self._chance(self._named)
+
+        def comment() -> str:
+            inner = f"{author.format(self._words(1, 2))}<p>{self._prose(scale)}</p>"
+            return f'<{tag} class="{name}">{inner}</{tag}>'
+
+        heading = self._some({self._subheading: 0.6})
+        return self._part("comments", heading + self._several(comment, 1, 6))
+
+    def _part(self, role: str, inner: str, label: str = _NOT_MAIN, tags: tuple = ()) -> str:
+        """An element for a part of the page, marked up as carefully as this page's author does."""
+        is_semantic = role in _SEMANTIC_TAGS and not tags and self._chance(self._semantic)
+        tag = self.choice(_SEMANTIC_TAGS[role] if is_semantic else tags or ("div", "div", "section"))
+        is_named = self._chance(0.3 if is_semantic else self._named)
+        name = self.choice(HINTS[role].split()) if is_named else ""
+        if is_named and self._chance(0.15):
+            name += "-" + self.choice(HINTS["content"].split())
+        return f'<{tag} class="{name}"{label}>{inner}</{tag}>'
+
+    def _wrapped(self, inner: str) -> str:
+        for _ in range(self.choice((0, 0, 0, 1, 1, 3))):
+            name = self.choice(_WRAPPER_CLASSES) if self._chance(self._named) else ""
+            inner = f'<div class="{name}">{inner}</div>'
+        return inner
+
+    def _links(self, most_words: int) -> str:
+        item, whole = self.choice((("<li>{}</li>", "<ul>{}</ul>"),) * 2 + (("{} | ", "{}"),))
+        return whole.format(
+            self._several(lambda: item.format(f"<a>{self._words(1, most_words)}</a>"), 2, 7)
+        )
+
+    def _remark(self, scale: int) -> str:
+        return self.choice(("{}", "<p>{}</p>")).format(self._prose(scale))
+
+    def _prose(self, scale: int) -> str:
+        text = self._sentences(1 + int(self.expovariate(1 / scale)))
+        return f"{text} <a>{self._words(1, 3)}</a> {self._sentences(4)}" if self._chance(0.15) else text
+
+    def _sentences(self, words: int) -> str:
+        endings = self.choices(("", ",", "."), (85, 7, 8), k=words - 1) + [self.choice(("", ".", "."))]
+        return " ".join(self._words(1, 1) + ending for ending in endings)
+
+    def _words(self, fewest: int, most: int) -> str:
+        return " ".join("x" * self.randint(1, 10) for _ in range(self.randint(fewest, most)))
+
+    def _several(self, make, fewest: int, most: int) -> str:
+        return "".join(make() for _ in range(self.randint(fewest, most)))
+
+    def _some(self, chances: dict, factor: float = 1) -> str:
+        parts = [make() for make, chance in chances.items() if self._chance(chance * factor)]
+        return "".join(self.sample(parts, len(parts)))
+
+    def _chance(self, probability: float) -> bool:
+        return self.random() < probability

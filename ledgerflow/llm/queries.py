@@ -1,16 +1,27 @@
 """Each operator applied, with its usual parameters, to a whole table of a data folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.compression import CompressionClassifier
 from ledgerflow.llm.decontamination import find_contamination
+from ledgerflow.llm.html.extraction import extract_main_text, layout_extractor
+from ledgerflow.llm.licenses import scan_licenses
+from ledgerflow.llm.mixing import mix_sources
+from ledgerflow.llm.pii.candidates import BASE_KINDS
+from ledgerflow.llm.pii.detection import find_personal_data, fit_span_classifier
 from ledgerflow.llm.quality_rules import NgramModel, assess_quality
 from ledgerflow.llm.simhash import near_duplicate_groups
 from ledgerflow.llm.substring_dedup import remove_repeated_substrings
+from ledgerflow.llm.tokens import count_tokens
 from ledgerflow.llm.training import labelled_sample
 
 GOOD_SCORE = 0.7
+TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +58,35 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(docs, benchmark)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mentions of a license by name, all its license labels, and the best match.
+
+    ``score`` is the greatest containment among its notices; a mention counts as 1.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    mentioned, noticed = F.col("mentions.label"), F.col("notices.label")
+    score = F.greatest(F.array_max("notices.containment"), F.signum(F.size("mentions")))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(mentioned).alias("base_labels"),
+        listed(F.concat(mentioned, noticed)).alias("labels"),
+        score.alias("score"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"), layout_extractor(spark))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's signs of junk, and whether the rules and the n-gram model keep it."""
     docs = read_table(spark, data_dir, "documents")
@@ -66,5 +106,41 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a model's context.
+
+    The vocabulary is read from ``tokenizer_dir``, by default the environment's ``TOKENIZER_DIR``.
+    """
+    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_bytes()
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    counted = count_tokens(read_table(spark, data_dir, "documents"), model)
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    return mix_sources(read_table(spark, data_dir, "documents")).shares()
+
+
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the definite spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span.is_base)
+    return find_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *[counted(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
