@@ -71,7 +71,6 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
-    builder.end_run()
     return builder.nodes
 
 
@@ -104,7 +103,7 @@ class _TreeBuilder(HTMLParser):
         hidden = hidden or tag in _UNSEEN or "hidden" in given
         hidden = hidden or bool(_HIDING_STYLE.search(given.get("style", "")))
         if not hidden and (tag in _BLOCKS or hints & _ADVERT):
-            self.end_run()
+            self._end_run()
             label = given.get(LABEL_ATTRIBUTE)
             is_main = self.nodes[node].is_labelled_main if label is None else label == "1"
             self.nodes.append(Node(tag, node, hints, is_main))
@@ -120,7 +119,7 @@ class _TreeBuilder(HTMLParser):
         closed = None
         while closed != tag:
             if self._open[-1][1] != self._open[-2][1]:
-                self.end_run()
+                self._end_run()
             closed = self._open.pop()[0]
             self._open_count[closed] -= 1
 
@@ -133,7 +132,14 @@ class _TreeBuilder(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class fails on keywords it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_run(self) -> None:
+    def close(self) -> None:
+        """Finish the page. A tag or comment that is cut off is not text."""
+        if re.match("<[A-Za-z/!?]", self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._end_run()
+
+    def _end_run(self) -> None:
         """Make a leaf of the text since the last block boundary, unless it is blank."""
         if text := " ".join("".join(self._run).split()):
             parent = self._open[-1][1]

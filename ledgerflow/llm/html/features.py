@@ -7,121 +7,147 @@ import numpy as np
 from ledgerflow.llm.html.dom import HINTS, TEXT, Node
 
 # Tags that play the same part. A run of text takes the part of the element that holds it.
-_PARTS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl li dt dd", "table tr td th", "blockquote pre figure")
+_PARTS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl li dt dd", "table tr td th", "blockquote pre")
 _PART_OF = {tag: part for part, tags in enumerate(_PARTS) for tag in tags.split()}
 
-_CONTENT = 1 << list(HINTS).index("content")
-_HEADER = 1 << list(HINTS).index("header")
-_SUBTREE = ("chars", "link_chars", "stops", "nodes", "runs", "headlines", "content_hints")
+_CONTENT, _HEADER = (1 << list(HINTS).index(name) for name in ("content", "header"))
 
 
 def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
     """One row for each node of these pages, in order. No row depends on another page."""
-    nodes = [node for page in pages for node in page]
-    sizes = [len(page) for page in pages]
-    root = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    parent = root + [node.parent for node in nodes]
-    position = np.arange(len(nodes))
-    is_text = np.array([node.tag == TEXT for node in nodes])
-    holder = np.where(is_text, parent, position)
-    hints = np.array([node.hints for node in nodes])
-    part = np.array([_PART_OF.get(node.tag, -1) for node in nodes])[holder]
-    tree = _Forest(parent)
-
-    own = np.array([_own_counts(node) for node in nodes], float)
-    chars, link_chars, stops, subtree_nodes, runs, headlines, content_hints = tree.sums(own).T
-    prose = chars - link_chars
-    link_density = link_chars / np.maximum(chars, 1)
-    page_share = prose / np.maximum(prose[root], 1)
-
-    # A hint on an element that wraps the headline and most of the page describes the layout.
-    is_layout = (page_share > 0.5) & (headlines + content_hints - (hints & _CONTENT) > 0)
-    is_layout &= (headlines > 0) | (chars == chars[root])
-    clutter = tree.inherited(np.where(is_layout, 0, hints & ~_CONTENT), np.bitwise_or)
-    plain = tree.sums((own[:, 0] - own[:, 1]) * (clutter == 0))
-    plain_share = plain / np.maximum(plain[root], 1)
-
-    is_article = np.array([node.tag == "article" for node in nodes]) & (clutter == 0) & (chars > 0)
-    is_content = (hints & _CONTENT > 0) & (clutter == 0) & (chars > 0)
-    is_headline = (part == _PART_OF["h1"]) & is_text & (clutter & ~_HEADER == 0)
-    landmarks = []
-    for is_landmark in (is_article, is_content, _is_core(tree, holder, is_text * plain, root)):
-        below = tree.sums(is_landmark.astype(float))
-        landmarks += [tree.inherited(is_landmark.astype(int), np.add), below > 0, below[root] > 0]
-    headlines_so_far = np.cumsum(is_headline)
-    headlines_so_far -= headlines_so_far[root]
-
-    group = parent[holder]
-    siblings = np.maximum(np.bincount(parent, position != root, len(nodes)), 1)
-    same_part = group * (len(_PARTS) + 1) + part + 1
-    columns = [
-        is_text,
-        *(part == number for number in range(len(_PARTS))),
-        *(hints[holder] >> bit & 1 for bit in range(len(HINTS))),
-        clutter & _HEADER > 0,
-        clutter & ~_HEADER > 0,
-        tree.inherited(hints & ~_CONTENT, np.bitwise_or) > 0,
-        *landmarks,
-        tree.depth,
-        chars,
-        chars / subtree_nodes,
-        stops / np.maximum(chars, 1),
-        runs,
-        link_density,
-        page_share,
-        plain_share,
-        headlines,
-        headlines_so_far,
-        tree.sums(is_headline.astype(float))[root] - headlines_so_far,
-        (position - root) / subtree_nodes[root],
-        siblings[group],
-        np.bincount(same_part, ~is_text)[same_part] / siblings[group],
-        (holder - group) / subtree_nodes[group],
-        chars[holder] * siblings[group] / np.maximum(chars[group], 1),
-        *(measure[group] for measure in (link_density, plain_share, headlines)),
-        *(measure[parent[group]] for measure in (link_density, plain_share)),
-    ]
+    measures = _Measures(pages)
+    columns = [*measures.markup(), *measures.density(), *measures.place(), *measures.siblings()]
     return np.column_stack([np.asarray(values, np.float32) for values in columns])
 
 
-def _own_counts(node: Node) -> tuple:
-    """A node's own contribution to each measure of ``_SUBTREE``."""
-    text = node.text
-    stops = text.count(".") + text.count(",")
-    return len(text), node.link_chars, stops, 1, bool(text), node.tag == "h1", node.hints & _CONTENT
-
-
-def _is_core(tree: "_Forest", holder: np.ndarray, plain: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """Marks, in each page, the element whose own text and paragraphs hold the most plain text."""
-    children = np.bincount(tree.parent, minlength=len(root))
-    container = np.where(children[holder] > 1, holder, tree.parent[holder])
-    held = np.bincount(container, plain, len(root))
-    most = np.zeros(len(root))
-    np.maximum.at(most, root, held)
-    return (held == most[root]) & (held > 0)
-
-
 class _Forest:
-    """Trees given by each node's parent, which comes before it; a root is its own parent."""
-
-    def __init__(self, parent: np.ndarray) -> None:
+    """The trees of several pages as flat arrays. A root is its own parent."""
+
+    def __init__(self, pages: Sequence[list[Node]]) -> None:
+        self.nodes = [node for page in pages for node in page]
+        sizes = [len(page) for page in pages]
+        self.position = np.arange(len(self.nodes))
+        self.root = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.parent = self.root + [node.parent for node in self.nodes]
         depths: list[int] = []
-        for node, above in enumerate(parent.tolist()):
+        for node, above in enumerate(self.parent.tolist()):
             depths.append(0 if above == node else depths[above] + 1)
-        self.parent, self.depth = parent, np.array(depths)
+        self.depth = np.array(depths)
         by_depth = self.depth.argsort(kind="stable")
         self._levels = np.split(by_depth, np.cumsum(np.bincount(self.depth))[:-1])[1:]
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
+    def sums(self, values: Sequence[float]) -> np.ndarray:
         """The sum of the values in each node's subtree."""
-        totals = values.copy()
+        totals = np.array(values, float)
         for level in reversed(self._levels):
             np.add.at(totals, self.parent[level], totals[level])
         return totals
 
-    def inherited(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        """Each node's value combined with those of its ancestors."""
-        totals = values.copy()
+    def inherited(self, flags: np.ndarray) -> np.ndarray:
+        """Each node's flags together with those of its ancestors."""
+        totals = flags.copy()
         for level in self._levels:
-            totals[level] = combine(totals[level], totals[self.parent[level]])
+            totals[level] |= totals[self.parent[level]]
         return totals
+
+
+class _Measures(_Forest):
+    """*Prose* is text outside links, and *plain* is prose under no hint of anything but content."""
+
+    def __init__(self, pages: Sequence[list[Node]]) -> None:
+        super().__init__(pages)
+        self.is_text = np.array([node.tag == TEXT for node in self.nodes])
+        self.holder = np.where(self.is_text, self.parent, self.position)
+        self.hints = np.array([node.hints for node in self.nodes])
+        self.part = np.array([_PART_OF.get(node.tag, -1) for node in self.nodes])[self.holder]
+        self.is_headline = self.is_text & (self.part == _PART_OF["h1"])
+
+        own_prose = np.array([len(node.text) - node.link_chars for node in self.nodes])
+        prose = self.sums(own_prose)
+        self.size = self.sums(np.ones(len(self.nodes)))
+        self.chars = self.sums([len(node.text) for node in self.nodes])
+        self.headlines = self.sums(self.is_headline)
+        self.link_density = _ratio(self.chars - prose, self.chars)
+        self.page_share = _ratio(prose, prose[self.root])
+
+        # A hint on an element around the headline and most of the page only describes the layout.
+        is_layout = (self.headlines > 0) & (self.page_share > 0.5)
+        is_layout |= (self.chars == self.chars[self.root]) & (prose > 0)
+        self.clutter = self.inherited(np.where(is_layout, 0, self.hints & ~_CONTENT))
+        self.own_plain = own_prose * (self.clutter == 0)
+        plain = self.sums(self.own_plain)
+        self.plain_share = _ratio(plain, plain[self.root])
+
+    def markup(self) -> list[np.ndarray]:
+        """The node's part, its attribute tokens, and what those of its ancestors suggest."""
+        return [
+            self.is_text,
+            *(self.part == number for number in range(len(_PARTS))),
+            *(self.hints[self.holder] >> bit & 1 for bit in range(len(HINTS))),
+            self.clutter & _HEADER > 0,
+            self.clutter & ~_HEADER > 0,
+            self.inherited(self.hints & ~_CONTENT) > 0,
+        ]
+
+    def density(self) -> list[np.ndarray]:
+        """How much text the subtree holds, and how much of it reads like an article."""
+        stops = self.sums([node.text.count(".") + node.text.count(",") for node in self.nodes])
+        return [
+            self.chars,
+            self.chars / self.size,
+            _ratio(stops, self.chars),
+            self.sums(self.is_text),
+            self.headlines,
+            self.link_density,
+            self.page_share,
+            self.plain_share,
+        ]
+
+    def place(self) -> list[np.ndarray]:
+        """Depth and order, and whether the node is within, around or apart from each landmark."""
+        is_title = self.is_headline & (self.clutter & ~_HEADER == 0)
+        titles_so_far = np.cumsum(is_title) - np.cumsum(is_title)[self.root]
+        titles = self.sums(is_title)
+        order = (self.position - self.root) / self.size[self.root]
+        columns = [self.depth, order, titles_so_far, titles[self.root] - titles_so_far]
+
+        is_usable = (self.clutter == 0) & (self.plain_share > 0)
+        is_article = np.array([node.tag == "article" for node in self.nodes])
+        is_story = self._innermost((titles > 0) & (self.sums(self.own_plain * ~is_title) > 0))
+        is_bulk = self._innermost((self.plain_share > 0.8) & (self.sums(self.is_text) > 1))
+        for is_landmark in (is_article, self.hints & _CONTENT > 0, is_story, is_bulk, self._core()):
+            is_landmark = is_landmark & is_usable
+            is_around = self.sums(is_landmark) > 0
+            is_within = self.inherited(is_landmark)
+            columns += [is_within, is_around, is_around[self.root] & ~is_within & ~is_around]
+        return columns
+
+    def siblings(self) -> list[np.ndarray]:
+        """How the node compares with those beside it, and what they add up to."""
+        group = self.parent[self.holder]
+        count = np.bincount(self.parent, self.position != self.root, len(group))[group]
+        kind = group * (len(_PARTS) + 1) + self.part + 1
+        return [
+            count,
+            _ratio(np.bincount(kind, ~self.is_text)[kind], count),
+            (self.holder - group) / self.size[group],
+            _ratio(self.chars[self.holder] * count, self.chars[group]),
+            *(measure[group] for measure in (self.link_density, self.plain_share, self.headlines)),
+            *(measure[self.parent[group]] for measure in (self.link_density, self.plain_share)),
+        ]
+
+    def _innermost(self, is_marked: np.ndarray) -> np.ndarray:
+        return is_marked & (self.sums(is_marked) == 1)
+
+    def _core(self) -> np.ndarray:
+        """Marks, in each page, the element whose own paragraphs hold the most plain text."""
+        children = np.bincount(self.parent, minlength=len(self.nodes))
+        container = np.where(children[self.holder] > 1, self.holder, self.parent[self.holder])
+        held = np.bincount(container, self.own_plain, len(self.nodes))
+        most = np.zeros(len(self.nodes))
+        np.maximum.at(most, self.root, held)
+        return held == most[self.root]
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)

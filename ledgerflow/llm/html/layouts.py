@@ -5,6 +5,7 @@ a model has to learn from structure as well as from names.
 """
 
 import random
+from collections.abc import Callable, Mapping
 
 from ledgerflow.llm.html.dom import HINTS, LABEL_ATTRIBUTE
 
@@ -20,8 +21,17 @@ _SEMANTIC_TAGS = {
 # Classes of elements that wrap the article, some of which name parts that they only make room for.
 _WRAPPER_CLASSES = ("", "", "container", "wrapper", "page", "content", "has-sidebar", "no-ads")
 
+_QUOTATIONS = (
+    "<blockquote><p>{}</p></blockquote>",
+    "<blockquote>{}</blockquote>",
+    "<pre>{}</pre>",
+    "<figure><img><figcaption>{}</figcaption></figure>",
+)
+
 _MAIN, _NOT_MAIN = f' {LABEL_ATTRIBUTE}="1"', f' {LABEL_ATTRIBUTE}="0"'
 
+Maker = Callable[[], str]
+
 
 def labelled_page(seed: int) -> str:
     """A page whose main content carries the label attribute; the same one for the same seed."""
@@ -31,43 +41,51 @@ def labelled_page(seed: int) -> str:
 class _Composer(random.Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
-        self._semantic, self._named = self.choice(((0.9, 1), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)))
+        # How often this page's author uses a semantic tag, and otherwise a telling class.
+        habits = (0.9, 1), (0.9, 0.5), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)
+        self._semantic, self._named = self.choice(habits)
 
     def page(self) -> str:
-        above = self._some({self._header: 0.6, self._menu: 0.7, self._notice: 0.3, self._advert: 0.4})
+        above = {self._header: 0.6, self._menu: 0.7, self._notice: 0.3, self._advert: 0.4}
         beside = {self._sidebar: 0.5, self._comments: 0.4, self._form: 0.2, self._advert: 0.2}
-        below = self._some({self._footer: 0.9, self._notice: 0.2, self._menu: 0.2})
+        below = {self._footer: 0.9, self._notice: 0.2, self._menu: 0.2}
         columns = [self._some({self._sidebar: 0.2}), self._article(), self._some(beside)]
         middle = "".join(columns)
         if self._chance(0.1):
             middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
         elif self._chance(0.4 * self._semantic):
             middle = f"<main>{middle}</main>"
-        body = self._wrapped(above + self._wrapped(middle) + below)
+        body = self._wrapped(self._some(above) + self._wrapped(middle) + self._some(below))
         return self.choices((body, f"<form>{body}</form>", columns[1]), (88, 4, 8))[0]
 
     def _article(self) -> str:
         scale = self.choice((4, 15, 40, 40, 90))
         style = self.choices(("<p>{}</p>", "<div>{}</div>", "{}<br><br>"), (8, 1, 1))[0]
         inserts = {self._subheading: 0.15, self._list: 0.08, self._quote: 0.08, self._table: 0.03}
-        inserts |= {self._advert: 0.06 * self._named, self._sidebar: 0.03, self._form: 0.02}
-        inserts |= {self._notice: 0.02 * self._named}
+        inserts |= {self._advert: 0.06, self._sidebar: 0.04} if self._named > 0.8 else {}
+        inserts |= {self._form: 0.02 * self._named, self._notice: 0.02 * self._named}
         richness = self.choice((0, 1, 2))
-        body = "".join(
-            style.format(self._prose(scale)) + self._some(inserts, richness)
-            for _ in range(self.choice((1, 1, 2, 3, 4, 6, 8, 12, 25)))
-        )
+
+        def paragraph() -> str:
+            return style.format(self._prose(scale)) + self._some(inserts, richness)
+
+        def section() -> str:
+            inner = self._some({self._subheading: 0.5}) + self._several(paragraph, 1, 4)
+            return f"<section>{inner}</section>{self._some(inserts, richness)}"
+
+        most = self.choice((1, 3, 6, 12, 20))
+        body = self._several(*((section, 1, 4) if self._chance(0.15) else (paragraph, 1, most)))
         if self._chance(0.3):
-            body = self._part("content", body, _MAIN, tags=("div", "section"))
+            body = self._part("content", body, _MAIN, may_be_semantic=False)
         if self._chance(0.1):
-            body += f"<section>{self._subheading()}<p>{self._prose(scale)}</p></section>"
+            body = self.choice((paragraph() + body, body + section()))
         headline = self.choices(("<h1>{}</h1>", "<h2>{}</h2>", ""), (8, 1, 1))[0]
-        headline = headline.format(self._sentences(self.randint(1, 12)).rstrip("."))
+        headline = headline.format(self._sentences(self.randint(1, 14)))
         if self._chance(0.2):
             headline = self._part("header", headline, _MAIN)
-        closing = {self._extras: 0.2, self._comments: 0.1 * self._named}
-        closing = self._some(closing | {self._footer: 0.1 * self._named})
-        return self._part("content", headline + body + closing, _MAIN)
+        closing = {self._comments: 0.15, self._footer: 0.15} if self._named > 0.8 else {}
+        inner = headline + body + self._some(closing | {self._extras: 0.2})
+        return self._part("content", inner, _MAIN)
 
     def _subheading(self) -> str:
         return "<h{0}>{1}</h{0}>".format(self.choice("223"), self._words(1, 8))
@@ -76,9 +94,7 @@ class _Composer(random.Random):
         return f"<ul>{self._several(lambda: f'<li>{self._prose(7)}</li>', 2, 5)}</ul>"
 
     def _quote(self) -> str:
-        styles = "<blockquote><p>{}</p></blockquote>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"
-        caption = "<figure><img><figcaption>{}</figcaption></figure>"
-        return self.choice((*styles, caption)).format(self._prose(15))
+        return self.choice(_QUOTATIONS).format(self._prose(15))
 
     def _table(self) -> str:
         def row() -> str:
@@ -98,7 +114,7 @@ class _Composer(random.Random):
         return self._part("header", name + motto + self._some({self._menu: 0.5}))
 
     def _footer(self) -> str:
-        return self._part("footer", self._remark(12) + (self._links(3) if self._chance(0.4) else ""))
+        return self._part("footer", self._remark(12) + self._links(3) * self._chance(0.4))
 
     def _notice(self) -> str:
         return self._part("notice", self._remark(20) + self.choice(("", "<a>ok</a>")))
@@ -131,10 +147,12 @@ class _Composer(random.Random):
         heading = self._some({self._subheading: 0.6})
         return self._part("comments", heading + self._several(comment, 1, 6))
 
-    def _part(self, role: str, inner: str, label: str = _NOT_MAIN, tags: tuple = ()) -> str:
+    def _part(
+        self, role: str, inner: str, label: str = _NOT_MAIN, may_be_semantic: bool = True
+    ) -> str:
         """An element for a part of the page, marked up as carefully as this page's author does."""
-        is_semantic = role in _SEMANTIC_TAGS and not tags and self._chance(self._semantic)
-        tag = self.choice(_SEMANTIC_TAGS[role] if is_semantic else tags or ("div", "div", "section"))
+        is_semantic = may_be_semantic and role in _SEMANTIC_TAGS and self._chance(self._semantic)
+        tag = self.choice(_SEMANTIC_TAGS[role]) if is_semantic else "div"
         is_named = self._chance(0.3 if is_semantic else self._named)
         name = self.choice(HINTS[role].split()) if is_named else ""
         if is_named and self._chance(0.15):
@@ -148,9 +166,9 @@ class _Composer(random.Random):
         return inner
 
     def _links(self, most_words: int) -> str:
-        item, whole = self.choice((("<li>{}</li>", "<ul>{}</ul>"),) * 2 + (("{} | ", "{}"),))
+        item, whole = ("<li>{}</li>", "<ul>{}</ul>") if self._chance(0.65) else ("{} | ", "{}")
         return whole.format(
-            self._several(lambda: item.format(f"<a>{self._words(1, most_words)}</a>"), 2, 7)
+            self._several(lambda: item.format(f"<a>{self._words(1, most_words)}</a>"), 2, 6)
         )
 
     def _remark(self, scale: int) -> str:
@@ -158,19 +176,22 @@ class _Composer(random.Random):
 
     def _prose(self, scale: int) -> str:
         text = self._sentences(1 + int(self.expovariate(1 / scale)))
-        return f"{text} <a>{self._words(1, 3)}</a> {self._sentences(4)}" if self._chance(0.15) else text
+        if self._chance(0.15):
+            text += f" <a>{self._words(1, 5)}</a> {self._sentences(self.randint(1, 4))}"
+        return text
 
     def _sentences(self, words: int) -> str:
-        endings = self.choices(("", ",", "."), (85, 7, 8), k=words - 1) + [self.choice(("", ".", "."))]
+        endings = self.choices(("", ",", "."), (85, 7, 8), k=words - 1)
+        endings.append("." * self._chance(0.7))
         return " ".join(self._words(1, 1) + ending for ending in endings)
 
     def _words(self, fewest: int, most: int) -> str:
         return " ".join("x" * self.randint(1, 10) for _ in range(self.randint(fewest, most)))
 
-    def _several(self, make, fewest: int, most: int) -> str:
+    def _several(self, make: Maker, fewest: int, most: int) -> str:
         return "".join(make() for _ in range(self.randint(fewest, most)))
 
-    def _some(self, chances: dict, factor: float = 1) -> str:
+    def _some(self, chances: Mapping[Maker, float], factor: float = 1) -> str:
         parts = [make() for make, chance in chances.items() if self._chance(chance * factor)]
         return "".join(self.sample(parts, len(parts)))
 
