@@ -11,13 +11,18 @@ KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "birth_date", "address", "name")
 
 
 class Candidate(NamedTuple):
-    """A span in code points. A *base* span is a well-formed match of a definite pattern."""
+    """A span in code points, and whether its pattern alone can settle the matter."""
 
     kind: str
     start: int
     end: int
     is_well_formed: bool | None
-    is_base: bool
+    is_definite: bool
+
+    @property
+    def is_base(self) -> bool:
+        """Whether the span counts as personal data whatever a model makes of it."""
+        return self.is_definite and self.is_well_formed
 
 
 class _Finder(NamedTuple):
@@ -36,8 +41,7 @@ def find_candidates(text: str) -> Iterator[Candidate]:
         for match in pattern.finditer(text):
             # A pattern that looks ahead, so that its matches can overlap, captures what it saw.
             start, end = match.start(), match.end(match.lastindex or 0)
-            verdict = check(text[start:end])
-            yield Candidate(kind, start, end, verdict, is_definite and verdict)
+            yield Candidate(kind, start, end, check(text[start:end]), is_definite)
 
 
 def _digits(span: str) -> str:

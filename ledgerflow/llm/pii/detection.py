@@ -97,8 +97,9 @@ def _spans(text: str, classifier: SpanClassifier, min_probability: float) -> lis
     probabilities = classifier.probabilities([weigh(text, found) for found in candidates]).tolist()
     ranked = sorted(zip(candidates, probabilities), key=lambda c: (not c[0].is_base, -c[1]))
     spans, is_taken = [], bytearray(len(text))
-    for (kind, start, end, _, is_base), probability in ranked:
-        if is_base or (probability >= min_probability and is_taken.find(1, start, end) < 0):
+    for found, probability in ranked:
+        kind, start, end = found[:3]
+        if found.is_base or (probability >= min_probability and is_taken.find(1, start, end) < 0):
             is_taken[start:end] = b"\1" * (end - start)
-            spans.append((kind, start, end, is_base, probability))
+            spans.append((kind, start, end, found.is_base, probability))
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))

@@ -24,6 +24,7 @@ class _View(NamedTuple):
 
     kind: str
     is_well_formed: bool | None
+    is_definite: bool
     span: str
     before: str
     after: str
@@ -32,10 +33,10 @@ class _View(NamedTuple):
 
 def weigh(text: str, candidate: Candidate) -> Evidence:
     """The labelers' votes on a candidate, and the traits that only the classifier uses."""
-    kind, start, end, is_well_formed, _ = candidate
-    span, before = text[start:end].lower(), text[max(0, start - _CONTEXT_CHARACTERS) : start].lower()
+    kind, start, end, *form = candidate
+    before = text[max(0, start - _CONTEXT_CHARACTERS) : start].lower()
     words_before = _WORD.findall(before)[-_CONTEXT_WORDS:]
-    view = _View(kind, is_well_formed, span, before, text[end : end + 2], words_before)
+    view = _View(kind, *form, text[start:end].lower(), before, text[end : end + 2], words_before)
     votes = tuple(labeler(view) for labeler in LABELERS.values())
     return Evidence(kind, votes, tuple(trait(view) for trait in TRAITS.values()))
 
@@ -87,7 +88,8 @@ def _impersonal(view: _View) -> int:
 
 
 LABELERS = {
-    "regex_format": _format,
+    "regex_strict": lambda view: _format(view) if view.is_definite else 0,
+    "regex_loose": lambda view: 0 if view.is_definite else _format(view),
     "regex_boundary": _part_of_longer_token,
     "gazetteer_beginning": _known_beginning,
     "gazetteer_ending": _known_ending,
