@@ -15,7 +15,7 @@ from ledgerflow.functions.values import (
     recipient_change,
     sender_change,
 )
-from ledgerflow.models.features import log_money, takes_exact_balance, type_slot
+from ledgerflow.models.features import log_money, takes_exact_balance, type_key
 from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize
@@ -33,19 +33,18 @@ def score_anomalies(txns: DataFrame) -> DataFrame:
     """
     own_traits, details = _own_traits(), ("step", "type", "amount")
     current = valid_transactions(txns.withColumns(own_traits), *details, "nameOrig", *own_traits)
-    binned = _with_amount_for_sender(materialize(current)).withColumn("type_slot", type_slot())
+    binned = _with_amount_for_sender(materialize(current)).withColumn("type_key", type_key())
     traits = [*own_traits, "amount_for_sender"]
     cells = {name: F.col(name) + position * _BINS for position, name in enumerate(traits)}
 
-    # One array of a fixed length for each of a fixed number of type slots.
-    model = F.broadcast(_surprise_by_cell(binned, list(cells.values())))
+    model = materialize(_surprise_by_cell(binned, list(cells.values())))
     parts = {name: F.col("surprise")[cell] for name, cell in cells.items()}
-    parts["type"] = F.col("type_surprise")
+    parts["type"] = F.log(F.lit(model.agg(F.max("rows")).first()[0]) / F.col("rows"))
     strongest = F.greatest(*parts.values())
     reasons = [F.when(part == F.col("strongest"), name) for name, part in parts.items()]
     main_reason = F.when(F.col("strongest") > 0, F.coalesce(*reasons)).otherwise("none")
     return (
-        binned.join(model, "type_slot")
+        look_up(binned, model, "type_key")
         .withColumns({"anomaly_score": sum(parts.values()), "strongest": strongest})
         .select("txn_id", *details, "anomaly_score", main_reason.alias("main_reason"))
     )
@@ -90,22 +89,22 @@ def _bin(position: Column) -> Column:
 
 
 def _surprise_by_cell(binned: DataFrame, cells: list[Column]) -> DataFrame:
-    """Per type slot, the ``surprise`` of every cell as an array, and that of the type itself."""
-    same_trait = Window.partitionBy("type_slot", F.floor(F.col("cell") / _BINS))
-    slots = (
-        binned.select("type_slot", F.explode(F.array(*cells)).alias("cell"))
-        .groupBy("type_slot", "cell")
+    """Per type, the ``surprise`` of every cell as an array, and the ``rows`` in all its cells."""
+    same_trait = Window.partitionBy("type_key", F.floor(F.col("cell") / _BINS))
+    types = (
+        binned.select("type_key", F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("type_key", "cell")
         .count()
         .withColumn("rarity", F.log(F.max("count").over(same_trait) / F.col("count")))
-        .groupBy("type_slot")
+        .groupBy("type_key")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("cell", "rarity"))).alias("rarities"),
             F.sum("count").alias("rows"),
         )
     )
     all_cells = F.sequence(F.lit(0), F.lit(len(cells) * _BINS - 1))
-    return slots.select(
-        "type_slot",
+    return types.select(
+        "type_key",
         F.transform(all_cells, lambda cell: F.try_element_at("rarities", cell)).alias("surprise"),
-        F.log(F.max("rows").over(Window.partitionBy()) / F.col("rows")).alias("type_surprise"),
+        "rows",
     )

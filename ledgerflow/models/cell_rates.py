@@ -4,16 +4,20 @@ Its whole state is a count of rows and frauds per cell. Learning from a load mea
 counts, which is exact, needs one pass and never revisits earlier rows.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.windows import earlier_loads
 from ledgerflow.models import features
-from ledgerflow.schemas import BIGINT, INT, columns
+from ledgerflow.schemas import BIGINT, INT, STRING, columns
 
 # Each level divides the cells of the one before it by further traits.
-LEVELS = (("type_slot",), ("exact_balance", "empty_recipient"), ("night", "size"))
-CELL = columns(**{trait: INT for level in LEVELS for trait in level})
+LEVELS = (("type_key",), ("exact_balance", "empty_recipient"), ("night", "size"))
+CELL = columns(
+    type_key=columns(type=STRING), exact_balance=INT, empty_recipient=INT, night=INT, size=INT
+)
 CELL_COUNTS = columns(CELL, load_no=INT, rows=BIGINT, frauds=BIGINT)
 
 # A cell's own rate and that of the coarser cell around it weigh the same at this many rows.
@@ -21,24 +25,26 @@ _PRIOR_ROWS = 20
 
 
 def cell_traits() -> list[Column]:
-    """The ``CELL`` columns of a valid transaction. Each has a fixed range."""
+    """The ``CELL`` columns of a valid transaction. All but the type have a fixed range."""
     traits = {
-        "type_slot": features.type_slot(),
+        "type_key": features.type_key(),
         "exact_balance": features.takes_exact_balance(),
         "empty_recipient": features.recipient_was_empty(),
         "night": features.at_night(),
         "size": F.least(features.log_money("amount") / 1.5, F.lit(12)),
     }
-    return [traits[name].cast("int").alias(name) for name in CELL.names]
+    return [traits[field.name].cast(field.dataType).alias(field.name) for field in CELL]
 
 
 def add_examples(counts: DataFrame, examples: DataFrame) -> DataFrame:
     """The model's counts with those of ``examples``: rows of a cell, ``load_no`` and ``label``.
 
-    The new loads stay apart, so that each can be scored from those before it. All older ones are
-    merged under a null ``load_no``, which sorts first, so the model does not grow over time.
+    The new loads stay apart, so that each can be scored from those before it, and so does the last
+    known one, of which more may arrive. All older ones are merged under a null ``load_no``, which
+    sorts first, so the model does not grow over time.
     """
-    past = counts.withColumn("load_no", F.lit(None).cast("int"))
+    last_known = counts.agg(F.max("load_no")).scalar()
+    past = counts.withColumn("load_no", F.when(F.col("load_no") == last_known, F.col("load_no")))
     new = examples.withColumns(
         {"rows": F.col("label").isNotNull().cast("int"), "frauds": F.zeroifnull("label")}
     )
@@ -55,11 +61,18 @@ def scores_from_earlier_loads(counts: DataFrame) -> DataFrame:
     A sparse cell leans on the rate of the coarser cell that contains it. The first load has
     nothing to learn from and gets no scores.
     """
-    rate, traits = F.lit(0.0), []
-    for level in ((), *LEVELS):
-        traits.extend(level)
+
+    def smoothed(coarser_rate: Column, *traits: str) -> Column:
         seen = earlier_loads(*traits)
         rows, frauds = (F.zeroifnull(F.sum(name).over(seen)) for name in ("rows", "frauds"))
-        rate = (frauds + _PRIOR_ROWS * rate) / (rows + _PRIOR_ROWS)
-    fraud_score = F.when(F.count("*").over(earlier_loads()) > 0, rate).alias("fraud_score")
-    return counts.select("load_no", *CELL.names, fraud_score).dropna(subset="fraud_score")
+        return (frauds + _PRIOR_ROWS * coarser_rate) / (rows + _PRIOR_ROWS)
+
+    loads = counts.groupBy("load_no").sum("rows", "frauds").toDF("load_no", "rows", "frauds")
+    overall = F.when(F.count("*").over(earlier_loads()) > 0, smoothed(F.lit(0.0)))
+    # There is one row for each load of a batch.
+    loads = F.broadcast(loads.select("load_no", overall.alias("overall")).dropna())
+    rate = F.col("overall")
+    for traits in accumulate(LEVELS):
+        rate = smoothed(rate, *traits)
+    rated = counts.join(loads, "load_no", "left").withColumn("fraud_score", rate)
+    return rated.select("load_no", *CELL.names, "fraud_score").dropna(subset="fraud_score")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import HOURS_PER_DAY, is_type
 from ledgerflow.models import features
+from ledgerflow.models.convergence import warn_if_cut_short
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize, scratch_folder
 
@@ -24,9 +25,11 @@ class NoExamplesError(ValueError):
     """There is not a single fraud to learn from."""
 
 
-def train(examples: DataFrame, model_path: str) -> None:
+def train(examples: DataFrame, model_path: str, max_iterations: int = 500) -> None:
     """Fit the model to valid, labelled transactions and save it under a path that is still free."""
-    learner = LogisticRegression(labelCol="isFraud", weightCol="count", regParam=1e-4, tol=1e-4)
+    learner = LogisticRegression(
+        labelCol="isFraud", weightCol="count", regParam=1e-4, tol=1e-4, maxIter=max_iterations
+    )
     traits = _traits()
     combinations = examples.withColumns(traits).groupBy("isFraud", *traits).count()
     with scratch_folder(examples.sparkSession) as scratch:
@@ -34,7 +37,9 @@ def train(examples: DataFrame, model_path: str) -> None:
         if combinations.where(F.col("isFraud") == 1).isEmpty():
             raise NoExamplesError("A fraud model needs at least one transaction labelled fraud")
         vectors = combinations.withColumn("features", array_to_vector(F.array(*traits)))
-        learner.fit(vectors).save(model_path)
+        model = learner.fit(vectors)
+    warn_if_cut_short("fraud model", model.summary.totalIterations, max_iterations)
+    model.save(model_path)
 
 
 def score(txns: DataFrame, model_path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_finite, is_type
+from ledgerflow.models.convergence import warn_if_cut_short
 from ledgerflow.models.features import empties_sender, log_money
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.schemas import BIGINT, DOUBLE, STRING, columns
@@ -15,7 +16,9 @@ from ledgerflow.workspace import materialize, scratch_folder
 WEIGHTS = columns(feature=STRING, weight=DOUBLE, training_rows=BIGINT)
 
 
-def fit_fraud_weights(txns: DataFrame, penalty: float = 0.0005) -> DataFrame:
+def fit_fraud_weights(
+    txns: DataFrame, penalty: float = 0.0005, max_iterations: int = 500
+) -> DataFrame:
     """One row per feature with its weight in log-odds; no rows unless both labels occur.
 
     The weights minimise the mean logistic loss plus ``penalty`` times the sum of their squares, the
@@ -31,9 +34,10 @@ def fit_fraud_weights(txns: DataFrame, penalty: float = 0.0005) -> DataFrame:
             return no_rows(spark, WEIGHTS)
         vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
         learner = LogisticRegression(
-            labelCol="isFraud", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
+            labelCol="isFraud", regParam=2 * penalty, standardization=False, tol=1e-10
         )
-        model = learner.fit(examples.withColumn("features", vector))
+        model = learner.setMaxIter(max_iterations).fit(examples.withColumn("features", vector))
+    warn_if_cut_short("fraud weights", model.summary.totalIterations, max_iterations)
 
     weights = {"intercept": model.intercept, **dict(zip(features, model.coefficients, strict=True))}
     table = F.map_from_arrays(F.lit(list(weights)), F.lit([float(w) for w in weights.values()]))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.values import HOURS_PER_DAY, is_finite
 
 _NIGHT_ENDS_AT = 6
-_TYPE_SLOTS = 1024
 
 
 def log_money(column: str) -> Column:
@@ -37,6 +36,6 @@ def at_night() -> Column:
     return (F.pmod("step", F.lit(HOURS_PER_DAY)) < _NIGHT_ENDS_AT).eqNullSafe(True)
 
 
-def type_slot() -> Column:
-    """The type hashed into a fixed range, which bounds a per-type table whatever text arrives."""
-    return F.pmod(F.hash("type"), F.lit(_TYPE_SLOTS))
+def type_key() -> Column:
+    """The type as a join key under which null, too, equals itself."""
+    return F.struct("type")

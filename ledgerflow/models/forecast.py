@@ -4,18 +4,17 @@ An hour's count is modelled as its day's level times the hour's usual share of a
 the weekday and a linear trend. Spikes, outages and days that were delivered twice do not repeat, so
 odd hours are left out of the fit and days are combined by medians.
 
-After one scan has counted the rows, the fit runs on one row per hour of a few weeks.
+The shares come in two shapes: one for all days, which averages out more noise, and one per weekday,
+which suits a service whose weekends look different. The one that forecasts the last known week
+better is used.
+
+After one scan has counted the rows, the fit runs on one row per hour of the whole history.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.values import (
-    DAYS_PER_WEEK,
-    HOURS_PER_WEEK,
-    transaction_day,
-    transaction_hour,
-)
+from ledgerflow.functions.values import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, transaction_day
 from ledgerflow.operators.trends import hourly_counts
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, columns
 from ledgerflow.sources.literals import no_rows
@@ -26,32 +25,50 @@ FORECAST = columns(step=INT, actual_count=BIGINT, forecast_count=DOUBLE)
 _MIN_HISTORY_WEEKS = 2
 
 
-def forecast_last_week(txns: DataFrame, history_weeks: int = 8) -> DataFrame:
-    """The actual count of each of the last 168 steps, and its forecast from the steps before them.
+def forecast_last_week(txns: DataFrame) -> DataFrame:
+    """The actual count of each of the last 168 steps, and its forecast from all steps before them.
 
-    Gives no rows with less than two weeks to learn from.
+    History starts at step 1, and gives no rows if it is shorter than two weeks. Before those two, a
+    week without any row is a gap in the data and not a time of no demand.
     """
-    spark = txns.sparkSession
     counts = materialize(hourly_counts(txns))
     last_step = counts.agg(F.max("step")).first()[0] or 0
-    last_known = last_step - HOURS_PER_WEEK
-    if last_known < _MIN_HISTORY_WEEKS * HOURS_PER_WEEK:
-        return no_rows(spark, FORECAST)
-
-    first_step = max(last_known - history_weeks * HOURS_PER_WEEK, 0) + 1
-    steps = spark.range(first_step, last_step + 1, numPartitions=1).selectExpr("int(id) AS step")
-    hours = steps.join(counts, "step", "left").select(
-        "step", F.zeroifnull("txn_count").alias("actual_count")
+    if last_step < (_MIN_HISTORY_WEEKS + 1) * HOURS_PER_WEEK:
+        return no_rows(txns.sparkSession, FORECAST)
+
+    # Each shape is fitted twice: without the last week, and for its trial without the last two.
+    fits = (
+        _all_hours(counts, last_step)
+        .withColumn("period", F.explode(F.lit([HOURS_PER_DAY, HOURS_PER_WEEK])))
+        .withColumn("target_week", F.explode(F.lit([0, 1])))
+        .withColumn("seen", F.expr("if(weeks_back > target_week, actual_count, NULL)"))
+        .withColumns({"day": transaction_day(), "hour": F.expr("step % period")})
     )
-    is_known = F.col("step") <= last_known
-    hours = hours.withColumns(
-        {
-            "day": transaction_day(),
-            "hour": transaction_hour(),
-            "seen": F.when(is_known, F.col("actual_count")),
-        }
+    forecasts = _with_forecast(_without_outliers(fits)).where("weeks_back = target_week")
+    forecasts = materialize(forecasts.select("period", "target_week", *FORECAST.names))
+    error = F.sum(F.abs(F.col("forecast_count") - F.col("actual_count"))).alias("error")
+    trials = forecasts.where("target_week = 1").groupBy("period").agg(error)
+    is_chosen = F.col("period") == trials.orderBy("error", "period").first().period
+    return forecasts.where(is_chosen & (F.col("target_week") == 0)).select(*FORECAST.names)
+
+
+def _all_hours(counts: DataFrame, last_step: int) -> DataFrame:
+    """``step``, ``actual_count`` and ``weeks_back`` of every hour in the weeks that count."""
+    week_end = last_step - F.col("weeks_back") * HOURS_PER_WEEK
+    steps = F.explode(F.sequence(F.greatest(week_end - HOURS_PER_WEEK + 1, F.lit(1)), week_end))
+    return (
+        counts.selectExpr(f"({last_step} - step) div {HOURS_PER_WEEK} AS weeks_back")
+        .union(counts.sparkSession.range(_MIN_HISTORY_WEEKS + 1, numPartitions=1))
+        .distinct()
+        .withColumn("step", steps)
+        .join(counts, "step", "left")
+        .selectExpr("int(step)", "zeroifnull(txn_count) AS actual_count", "weeks_back")
     )
-    return _with_forecast(_without_outliers(hours)).where(~is_known).select(*FORECAST.names)
+
+
+def _within(*key: str | Column) -> WindowSpec:
+    """The hours of one fit that agree in ``key``."""
+    return Window.partitionBy("period", "target_week", *key)
 
 
 def _without_outliers(hours: DataFrame) -> DataFrame:
@@ -59,9 +76,11 @@ def _without_outliers(hours: DataFrame) -> DataFrame:
     seen, usual = F.col("seen"), F.col("usual")
     rough = usual * F.col("rough_level")
     is_outlier = F.abs(seen - rough) > 0.3 * rough + 4 * F.sqrt(rough + 1)
-    rough_level = F.median(F.try_divide(seen, usual)).over(Window.partitionBy("day"))
+    # Of two counts this takes the lower, where their mean would be half a spike.
+    low_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seen)")
+    rough_level = F.median(F.try_divide(seen, usual)).over(_within("day"))
     return (
-        hours.withColumn("usual", F.median(seen).over(Window.partitionBy("hour")))
+        hours.withColumn("usual", low_median.over(_within("hour")))
         .withColumn("rough_level", F.coalesce(rough_level, F.lit(1.0)))
         .withColumn("seen", F.when(~is_outlier, seen))
     )
@@ -76,14 +95,15 @@ def _with_forecast(hours: DataFrame) -> DataFrame:
         return F.try_divide(F.sum("seen").over(over), units)
 
     level, trend = F.col("level"), F.col("trend")
-    weekly_growth = level - F.lag(level, HOURS_PER_WEEK).over(Window.orderBy("step"))
-    weeks = F.col("day") / DAYS_PER_WEEK
-    same_weekday = Window.partitionBy(F.col("day") % DAYS_PER_WEEK)
-    expected_level = F.median(level - trend).over(same_weekday) + trend
+    week_by_week = _within(F.col("step") % HOURS_PER_WEEK).orderBy("step")
+    weeks_between = F.lag("weeks_back").over(week_by_week) - F.col("weeks_back")
+    weekly_growth = F.zeroifnull(F.median("growth").over(_within()))
+    expected_level = F.median(level - trend).over(_within(F.col("day") % DAYS_PER_WEEK)) + trend
+    forecast = F.coalesce(F.col("share") * expected_level, "usual")
     return (
-        hours.withColumn("share", seen_per("rough_level", Window.partitionBy("hour")))
-        .withColumn("level", F.when(is_seen, seen_per("share", Window.partitionBy("day"))))
-        .withColumn("weekly_growth", weekly_growth)
-        .withColumn("trend", F.median("weekly_growth").over(Window.partitionBy()) * weeks)
-        .withColumn("forecast_count", F.greatest(F.col("share") * expected_level, F.lit(0.0)))
+        hours.withColumn("share", seen_per("rough_level", _within("hour")))
+        .withColumn("level", F.when(is_seen, seen_per("share", _within("day"))))
+        .withColumn("growth", (level - F.lag(level).over(week_by_week)) / weeks_between)
+        .withColumn("trend", weekly_growth * F.col("day") / DAYS_PER_WEEK)
+        .withColumn("forecast_count", F.round(F.greatest(forecast, F.lit(0.0)), 6))
     )

@@ -1,14 +1,19 @@
 """Segments of senders, by how much and how they use the service."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_finite, is_type
+from ledgerflow.models.convergence import warn_if_cut_short
 from ledgerflow.operators.versions import valid_transactions
 from ledgerflow.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _ATTEMPTS = 5
 
 
@@ -23,7 +28,7 @@ def sender_features(txns: DataFrame) -> DataFrame:
     )
 
 
-def segment_senders(txns: DataFrame, segments: int = 5) -> DataFrame:
+def segment_senders(txns: DataFrame, segments: int = 5, max_iterations: int = 200) -> DataFrame:
     """Each sender's features and its k-means ``segment``.
 
     Segments are numbered from 0 by rising activity, so that two runs can be compared.
@@ -39,13 +44,16 @@ def segment_senders(txns: DataFrame, segments: int = 5) -> DataFrame:
         initSteps=segments,
         # The block solver fails if there are fewer distinct senders than segments.
         solver="row",
-        maxIter=200,
+        maxIter=max_iterations,
         tol=1e-3,
     )
     for seed in range(_ATTEMPTS):
         model = learner.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
             break
+    else:
+        log.warning("Some of the %d segments are empty after %d attempts", segments, _ATTEMPTS)
+    warn_if_cut_short("segments", model.summary.numIter, max_iterations)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

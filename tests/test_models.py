@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.models.anomalies import score_anomalies
-from ledgerflow.models.classifier import backtest
+from ledgerflow.models.classifier import backtest, train
 from ledgerflow.models.explainable import fit_fraud_weights
 from ledgerflow.models.forecast import forecast_last_week
 from ledgerflow.models.segments import segment_senders
+from ledgerflow.operators.quality import keep_valid
 from ledgerflow.queries.sql import VALID_ROWS, VALID_TRANSACTIONS
 from ledgerflow.sources.dataset import transactions
 from tests.comparing import area_under_roc, assert_matches_sql, assert_same_rows, sql_rows
@@ -144,6 +145,44 @@ def test_the_forecast_follows_growth_past_a_day_that_was_delivered_twice(spark):
     assert [row.forecast_count for row in week] == pytest.approx([usual(row.step) for row in week])
 
 
+def hourly_rows(spark, counts: dict[int, int]):
+    steps = spark.createDataFrame(list(counts.items()), "step int, rows int")
+    others = {name: F.lit(value) for name, value in txn().items() if name != "step"}
+    return steps.select("step", F.explode(F.array_repeat("step", "rows"))).withColumns(others)
+
+
+@pytest.mark.parametrize("weeks", [3, 5])
+def test_the_forecast_learns_that_weekends_have_another_shape(spark, weeks):
+    noise = np.random.default_rng(weeks)
+    counts = {
+        step: int(noise.poisson(80 if (step % 24 < 12) == (step // 24 % 7 < 5) else 20))
+        for step in range(1, 168 * weeks + 1)
+    }
+    week = forecast_last_week(hourly_rows(spark, counts)).collect()
+    error = sum(abs(row.forecast_count - row.actual_count) for row in week)
+    assert error < sum(abs(counts[row.step - 168] - row.actual_count) for row in week)
+
+
+def test_the_forecast_uses_all_history_and_passes_over_gaps(spark):
+    steps = [step for step in range(1, 168 * 40 + 1) if not 168 * 20 < step <= 168 * 30]
+    counts = {step: 5 if step <= 168 * 20 else 4 for step in steps}
+    assert set(values(forecast_last_week(hourly_rows(spark, counts)), "forecast_count")) == {5}
+    assert forecast_last_week(hourly_rows(spark, {1: 1, 2**31 - 1: 1})).count() == 168
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, small_dir, tmp_path, caplog):
+    txns = transactions(spark, small_dir)
+    train(keep_valid(txns), str(tmp_path / "model"), max_iterations=1)
+    fit_fraud_weights(txns, max_iterations=1)
+    segment_senders(txns, max_iterations=1)
+    assert caplog.text.count("may not have converged") == 3
+
+
+def test_no_two_types_share_a_model_however_many_there_are(spark):
+    rows = [txn(type=f"T{n}", amount=2.0 ** (n % 9)) for n in range(3_000)]
+    assert set(values(score_anomalies(frame(spark, numbered(rows))), "anomaly_score")) == {0}
+
+
 def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
     odd = [txn(step=15), txn(newbalanceDest=99.0), txn(type="REVERSAL")]
     scored = score_anomalies(frame(spark, numbered(odd + [txn()] * 200))).where("anomaly_score > 0")
