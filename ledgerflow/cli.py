@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.deployment import Deployment
 from ledgerflow.operators.runs import FULL, INCREMENTAL
 from ledgerflow.operators.summary import riskiest_first
+from ledgerflow.plans.file_ledger import LedgeredSource
 from ledgerflow.plans.ingest import APPEND, OVERWRITE
 from ledgerflow.plans.merges import CorrectedSummary, CurrentTransactions, DistinctToDate
 from ledgerflow.plans.publish import publish_enriched, quarantine_malformed, split_by_quality
@@ -20,6 +21,7 @@ from ledgerflow.plans.tracking import NotPendingError
 from ledgerflow.queries import catalog
 from ledgerflow.settings import Settings, SettingsError
 from ledgerflow.sources.csv_files import read_lines
+from ledgerflow.sources.marks import MarkColumnError
 from ledgerflow.streaming.alerts import CashoutAlerts, WatchlistAlerts
 from ledgerflow.streaming.daily_close import DailyClose
 from ledgerflow.streaming.intake import CsvIntake, ReplayFilter
@@ -47,6 +49,12 @@ STREAMS = {
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+MAX_PRINTED_ROWS = 10_000
+
+
+class TooManyRowsError(ValueError):
+    """A result is too large to pass through the process that prints it."""
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Results are printed as JSON lines."""
@@ -58,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
     try:
         return options.command(spark, options) or 0
-    except (SettingsError, NotPendingError) as error:
+    except (SettingsError, NotPendingError, MarkColumnError, TooManyRowsError) as error:
         parser.error(str(error))
 
 
@@ -67,6 +75,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     Deployment(spark, options.settings).ingest(options.mode, options.load_no)
 
 
+def _ingest_new(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the files of a delivery that no earlier one has brought, and count what became of them."""
+    source = LedgeredSource(spark, options.output)
+    source.ingest(options.input, options.delivery_no)
+    files = source.ledger().where(F.col("delivery_no") == options.delivery_no).groupBy("status")
+    _print_rows(files.agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_loaded")))
+
+
 def _submit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Log a refresh as pending and print its id, for a scheduler to start it later."""
     task_id = Deployment(spark, options.settings).tracker.submit(options.run_type)
@@ -86,16 +102,20 @@ def _summary(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     """Print the state, counts and times of all runs, or of one."""
-    printed = _print_rows(Deployment(spark, options.settings).tracker.status(options.task_id))
-    if options.task_id and not printed:
+    runs = Deployment(spark, options.settings).tracker.status(options.task_id)
+    if options.task_id and runs.isEmpty():
         print(f"No run has the id {options.task_id}", file=sys.stderr)
         return 1
+    _deliver(runs, options.output)
     return 0
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the records of all completed runs."""
-    _print_rows(Deployment(spark, options.settings).tracker.history())
+    tracker = Deployment(spark, options.settings).tracker
+    if options.restore:
+        tracker.restore_history()
+    _deliver(tracker.history(), options.output)
 
 
 def _mark(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,20 +159,23 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query over a data folder."""
-    result = catalog()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(catalog()[options.name](spark, options.data_dir), options.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        _print_rows(result)
+        _print_rows(rows)
 
 
-def _print_rows(rows: DataFrame) -> int:
-    """Print rows one partition at a time and return their number."""
-    printed = 0
-    for row in rows.toLocalIterator():
+def _print_rows(rows: DataFrame) -> None:
+    """Print all rows, or fail without printing any if they are too many."""
+    fetched = rows.take(MAX_PRINTED_ROWS + 1)
+    if len(fetched) > MAX_PRINTED_ROWS:
+        raise TooManyRowsError(f"More than {MAX_PRINTED_ROWS} rows; store them with --output")
+    for row in fetched:
         print(json.dumps(row.asDict(), default=lambda moment: moment.isoformat()))
-        printed += 1
-    return printed
 
 
 def _settings_file(path: str) -> Settings:
@@ -181,13 +204,19 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--mode", choices=[OVERWRITE, APPEND])
     ingest.add_argument("--load-no", type=int, help="store this number with every row")
 
+    new = add("ingest-new", _ingest_new, needs_settings=False)
+    new.add_argument("input", help="a CSV file or a folder of them")
+    new.add_argument("--delivery-no", type=int, required=True)
+    new.add_argument("--output", required=True, help="folder that holds the table and its ledger")
+
     add("submit", _submit).add_argument("run_type", choices=[FULL, INCREMENTAL])
     refresh = add("refresh", _refresh)
     refresh.add_argument("run_type", choices=[FULL, INCREMENTAL])
     refresh.add_argument("--task-id", help="carry out this submitted run")
     add("summary", _summary)
-    add("status", _status).add_argument("task_id", nargs="?")
-    add("history", _history)
+    status, history = add("status", _status), add("history", _history)
+    status.add_argument("task_id", nargs="?")
+    history.add_argument("--restore", action="store_true", help="rebuild lost records from the log")
 
     change = add("mark", _mark).add_mutually_exclusive_group()
     change.add_argument("--set", metavar="VALUE", help="make the next run read beyond this value")
@@ -217,5 +246,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, needs_settings=False)
     query.add_argument("name", choices=catalog(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--data-dir", required=True, help="folder that holds the tables")
-    query.add_argument("--output", help="write a new Parquet table here instead of printing")
+    for report in (status, history, query):
+        report.add_argument("--output", help="write a new Parquet table here instead of printing")
     return parser

@@ -1,8 +1,10 @@
 """Expressions over raw CSV lines, for checks that must see a line before any schema applies."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 # Column types from narrowest to widest; each holds every value of those before it.
 WIDENING_ORDER = ("int", "bigint", "double", "string")
@@ -43,6 +45,18 @@ def unquote(field: Column) -> Column:
     return F.when(enclosed, inner).otherwise(field)
 
 
+def header_names(line: str) -> Column:
+    """The names in a header line, without quotes and with A to Z in lower case."""
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    return F.transform(split_fields(line), lambda name: F.translate(unquote(name), upper, lower))
+
+
+def parsed_as(value: Column, column_type: DataType) -> Column:
+    """A field's value in a column's type; null if it is not written as such a value."""
+    pattern = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER}.get(column_type.simpleString())
+    return F.when(value.rlike(pattern), value.try_cast(column_type)) if pattern else value
+
+
 def narrowest_type(value: Column) -> Column:
     """The position in ``WIDENING_ORDER`` of the first type that holds the value; null if empty."""
     return (

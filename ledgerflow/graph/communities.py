@@ -13,18 +13,13 @@ from ledgerflow.graph.contraction import (
     both_directions,
     final_labels,
     relabel,
-    stored_unless_small,
     undirected,
     with_both_ends,
 )
 from ledgerflow.operators.joins import look_up
-from ledgerflow.operators.versions import valid_transactions
+from ledgerflow.operators.versions import rare_transactions
 from ledgerflow.workspace import materialize, scratch_folder
 
-# Choices lead to a pair that chose each other. They are followed for 2^3 steps; the rare longer
-# chain is finished at the next level.
-_DOUBLINGS = 3
-
 
 def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each account that transfers with another, with its community and that community's figures.
@@ -34,7 +29,7 @@ def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
     the part labelled fraud. Merging ends when a level adds less than ``min_gain`` to modularity.
     """
     is_link = is_type("TRANSFER") & (F.col("nameOrig") != F.col("nameDest"))
-    transfers = valid_transactions(txns, "nameOrig", "nameDest", "isFraud", where=is_link)
+    transfers = rare_transactions(txns, "nameOrig", "nameDest", "isFraud", where=is_link)
     links = undirected(transfers, "nameOrig", "nameDest").groupBy("a", "b")
     links = links.agg(F.count("*").alias("transfers"), F.sum("isFraud").alias("frauds"))
 
@@ -46,7 +41,7 @@ def find_communities(txns: DataFrame, min_gain: float = 0.001) -> DataFrame:
         labellings = []
         while gain > min_gain:
             choices = materialize(_best_partners(edges, groups, all_ends), scratch)
-            labelling = materialize(_follow(choices, scratch), scratch)
+            labelling = follow_choices(choices, scratch)
             merged = relabel(edges, labelling).groupBy("a", "b").sum().toDF(*edges.columns)
             merged = materialize(merged, scratch)
             merged_groups = materialize(_group_totals(merged), scratch)
@@ -83,14 +78,19 @@ def _best_partners(edges: DataFrame, groups: DataFrame, all_ends: int) -> DataFr
     return both_directions(mergers).groupBy("node").agg(partner.alias("partner"))
 
 
-def _follow(choices: DataFrame, scratch: str) -> DataFrame:
-    """Label each node with the lesser of the two that its chain of choices ends in."""
+def follow_choices(choices: DataFrame, scratch: str) -> DataFrame:
+    """Label each ``node`` with the lesser of the two that its chain of ``partner``s ends in.
+
+    Every chain leads to a pair that chose each other. Each pass doubles the steps taken, until that
+    moves no walk any further.
+    """
     walks = choices.withColumn("label", F.least("node", "partner"))
-    for _ in range(_DOUBLINGS):
-        walks = stored_unless_small(walks, scratch)
+    while True:
         first_half = walks.selectExpr("node", "partner AS via")
-        walks = look_up(first_half, walks.withColumnRenamed("node", "via"), "via").drop("via")
-    return walks.select("node", "label")
+        second_half = walks.selectExpr("node AS via", "partner", "label")
+        walks = materialize(look_up(first_half, second_half, "via"), scratch)
+        if walks.where("partner <> via").isEmpty():
+            return walks.select("node", "label")
 
 
 def _report(members: DataFrame, groups: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import is_small, look_up
+from ledgerflow.operators.joins import is_light, look_up
 from ledgerflow.workspace import materialize
 
 
@@ -49,13 +49,13 @@ def final_labels(labellings: Sequence[DataFrame], scratch: str) -> DataFrame:
     for level in reversed(labellings[:-1]):
         onward = resolved.selectExpr("node AS label", "label AS later_label")
         resolved = (
-            look_up(level, stored_unless_small(onward, scratch), "label", "left")
+            look_up(level, _stored_unless_small(onward, scratch), "label", "left")
             .withColumn("label", F.coalesce("later_label", "label"))
             .select(*level.columns)
         )
     return resolved
 
 
-def stored_unless_small(rows: DataFrame, scratch: str) -> DataFrame:
+def _stored_unless_small(rows: DataFrame, scratch: str) -> DataFrame:
     """Cut the lineage of a step, unless computing it again would be cheaper than storing it."""
-    return rows if is_small(rows) else materialize(rows, scratch)
+    return rows if is_light(rows) else materialize(rows, scratch)

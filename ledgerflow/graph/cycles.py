@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.values import is_finite, is_type
 from ledgerflow.graph.contraction import with_both_ends
 from ledgerflow.operators.joins import look_up
-from ledgerflow.operators.versions import valid_transactions
+from ledgerflow.operators.versions import rare_transactions
 from ledgerflow.workspace import materialize
 
 
@@ -17,7 +17,7 @@ def three_account_circles(txns: DataFrame) -> DataFrame:
     Instead a circle is sought only at its quietest account, among that account's legs to busier
     ones. Of m legs no account has more than about sqrt(2m) of those, and a hub has almost none.
     """
-    transfers = valid_transactions(
+    transfers = rare_transactions(
         txns, "nameOrig", "nameDest", "amount", where=is_type("TRANSFER") & is_finite("amount")
     )
     legs = materialize(

@@ -120,7 +120,7 @@ def _sweep(state: DataFrame, links: DataFrame, hops: list[str], is_sharded: bool
         if is_sharded:
             state = state.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
         state = (
-            links.join(state.hint("shuffle_hash"), key)
+            links.join(state, key)
             .groupBy("to_id")
             .agg(*kept, F.expr(f"sum(share * {residual}) AS {onward}"))
             .withColumnRenamed("to_id", "id")

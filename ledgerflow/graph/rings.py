@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.values import is_type
 from ledgerflow.graph.contraction import both_directions, final_labels, relabel, undirected
 from ledgerflow.operators.joins import look_up
-from ledgerflow.operators.versions import valid_transactions
+from ledgerflow.operators.versions import rare_transactions
 from ledgerflow.workspace import materialize, scratch_folder
 
 
 def find_rings(txns: DataFrame) -> DataFrame:
     """Each linked account with its ring: the least account in it, its size and its transfers."""
     is_link = is_type("TRANSFER") & (F.col("isFraud") == 1)
-    transfers = valid_transactions(txns, "nameOrig", "nameDest", where=is_link).dropna()
+    transfers = rare_transactions(txns, "nameOrig", "nameDest", where=is_link).dropna()
     members = connected_components(undirected(transfers, "nameOrig", "nameDest").select("a", "b"))
     rings = members.groupBy("label").agg(
         F.min("node").alias("ring_id"),

@@ -1,27 +1,30 @@
 """Following stolen money forward in time through onward transfers."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.values import is_type
-from ledgerflow.operators.joins import look_up
-from ledgerflow.operators.versions import valid_transactions
+from ledgerflow.operators.joins import look_up, may_match
+from ledgerflow.operators.versions import rare_transactions
 from ledgerflow.schemas import INT, STRING, columns
 from ledgerflow.sources.tables import BatchTable
 from ledgerflow.workspace import materialize, scratch_folder
 
+# Shortcuts only save passes. Whatever they leave out is still reached hop by hop.
+_SHORTCUTS_PER_ACCOUNT = 4
 
-def trace_stolen_funds(txns: DataFrame, plain_passes: int = 16) -> DataFrame:
+
+def trace_stolen_funds(txns: DataFrame, plain_passes: int = 12) -> DataFrame:
     """The accounts that received tainted transfers: since when, how many and whether directly.
 
     A transfer is tainted if it is labelled fraud or its sender had received a tainted one by that
     step. Only the earliest taint of an account matters, so paths are never listed. Taint that
     is still spreading after ``plain_passes`` hops also takes shortcuts, with the same result.
     """
-    transfers = valid_transactions(
+    transfers = rare_transactions(
         txns, "nameOrig", "nameDest", "step", "isFraud", where=is_type("TRANSFER")
     )
     transfers = materialize(transfers.drop("txn_id").dropna())
@@ -42,49 +45,75 @@ def trace_stolen_funds(txns: DataFrame, plain_passes: int = 16) -> DataFrame:
 def _earliest_taint(transfers: DataFrame, plain_passes: int) -> DataFrame:
     """``account`` and the step ``since`` which it is tainted, spread until nothing changes.
 
-    Each pass follows only the transfers of the accounts that the pass before it improved.
+    Each pass follows only the transfers of the accounts that the pass before it improved, and
+    regroups only the taint of the accounts that it reaches.
     """
     reached = transfers.where("isFraud = 1").select("nameDest", "step")
     with scratch_folder(transfers.sparkSession) as scratch:
         found = BatchTable(transfers.sparkSession, scratch, columns(account=STRING, since=INT))
-        shortcuts = _ever_longer_routes(transfers, scratch)
+
+        def taint_so_far(folder: str | None = scratch) -> DataFrame:
+            earliest = found.read().groupBy("account").agg(F.min("since").alias("since"))
+            return materialize(earliest, folder)
+
+        shortcuts = _ever_longer_routes(transfers, taint_so_far, scratch)
         for pass_no in count():
+            reached = reached.toDF("account", "reached")
+            known = may_match(found.read(), reached, "account") if pass_no else found.read()
             improved = (
-                reached.toDF("account", "reached")
-                .unionByName(found.read(), allowMissingColumns=True)
+                reached.unionByName(known, allowMissingColumns=True)
                 .groupBy("account")
                 .agg(F.min("reached").alias("reached"), F.min("since").alias("since"))
-                .where("since IS NULL OR reached < since")
+                .where("reached IS NOT NULL AND (since IS NULL OR reached < since)")
             )
             found.write_batch(improved.selectExpr("account", "reached AS since"), pass_no)
             frontier = found.read_batch(pass_no).toDF("nameOrig", "since")
             if frontier.isEmpty():
-                break
-            onward = look_up(transfers, frontier, "nameOrig").where("step >= since")
-            reached = onward.select("nameDest", "step")
+                return taint_so_far(folder=None)
+            onward = look_up(may_match(transfers, frontier, "nameOrig"), frontier, "nameOrig")
+            reached = onward.where("step >= since").select("nameDest", "step")
             if pass_no >= plain_passes:
                 taken = found.read().join(next(shortcuts), "account").where("leaves >= since")
                 reached = reached.union(taken.select("goal", "arrives"))
-        return materialize(found.read().groupBy("account").agg(F.min("since").alias("since")))
 
 
-def _ever_longer_routes(transfers: DataFrame, scratch: str) -> Iterator[DataFrame]:
-    """At most one route per ``account``, of 1, 2, 4, ... transfers that follow each other in time.
+def _ever_longer_routes(
+    transfers: DataFrame, taint_so_far: Callable[[], DataFrame], scratch: str
+) -> Iterator[DataFrame]:
+    """Routes of 1, 2, 4, ... transfers that follow each other in time, so n hops take log n passes.
 
-    A route always takes the last transfer that an account made. In a chain of mules, which pass the
-    money on and fall silent, that is the trail, so n hops take only log n passes.
+    When no route can grow, they start again from the transfers that could still change something.
     """
-    routes = transfers.groupBy(F.col("nameOrig").alias("account")).agg(
-        F.max("step").alias("leaves"),
-        F.max_by("nameDest", "step").alias("goal"),
-        F.max("step").alias("arrives"),
-    )
     while True:
-        routes = materialize(routes, scratch)
-        yield routes
-        second_half = routes.toDF("goal", "leaves_again", "next_goal", "arrives_next")
+        taint = taint_so_far().toDF("nameDest", "since")
         routes = (
-            look_up(routes, second_half, "goal")
-            .where("leaves_again >= arrives")
-            .selectExpr("account", "leaves", "next_goal AS goal", "arrives_next AS arrives")
+            look_up(transfers, taint, "nameDest", "left")
+            .where("since IS NULL OR step < since")
+            .select("nameOrig", "step", "nameDest", "step")
+            .toDF("account", "leaves", "goal", "arrives")
         )
+        while True:
+            routes = materialize(routes.where("account <> goal").distinct(), scratch)
+            yield routes
+            if routes.isEmpty():
+                break
+            best = materialize(_most_promising(routes, scratch), scratch)
+            second_half = best.toDF("goal", "leaves_again", "next_goal", "arrives_next")
+            routes = (
+                look_up(best, second_half, "goal")
+                .where("leaves_again >= arrives")
+                .selectExpr("account", "leaves", "next_goal AS goal", "arrives_next AS arrives")
+            )
+
+
+def _most_promising(routes: DataFrame, scratch: str) -> DataFrame:
+    """A few routes per account: first those that another can follow, and of them the quickest."""
+    last_out = routes.groupBy(F.col("account").alias("goal")).agg(F.max("leaves").alias("last_out"))
+    leads_on = (F.col("last_out") >= F.col("arrives")).eqNullSafe(True)
+    by_promise = Window.partitionBy("account").orderBy(leads_on.desc(), "arrives", "goal", "leaves")
+    return (
+        look_up(routes, materialize(last_out, scratch), "goal", "left")
+        .withColumn("rank", F.row_number().over(by_promise))
+        .where(F.col("rank") <= _SHORTCUTS_PER_ACCOUNT)
+        .select(*routes.columns)
+    )

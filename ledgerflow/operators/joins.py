@@ -1,4 +1,4 @@
-"""Lookups that stay balanced when a single key holds much of the data.
+"""Joins that stay balanced when a single key holds much of the data.
 
 A shuffle join sends all rows of a key to one task. A small table is broadcast instead, after a
 check of its size. For a larger one a sketch finds the hot keys; their rows are dealt out over all
@@ -6,8 +6,9 @@ tasks and each task gets a copy of their match.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.session import broadcast_limit, shuffle_partitions
@@ -16,21 +17,32 @@ from ledgerflow.sources import filesystem
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 5_000
 
+# A Bloom filter has a 64-bit word per key up to this size, 64 MB with the words' numbers. It then
+# lets 1 stranger in 9,000 pass, and still only 1 in 200 with four times as many keys.
+MAX_FILTER_WORDS = 1 << 22
+
 # Enough to catch any key with one row in a hundred. Milder skew is left to adaptive execution.
 _MAX_HOT_KEYS = 128
 _SKETCH_SIZE = 384
 _SALTS_PER_TASK = 4
 
+# Snappy shrinks nothing by more than this factor.
+_MAX_COMPRESSION = 22
+
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether the files that a DataFrame is computed from are within the broadcast limit."""
-    room = broadcast_limit(stored.sparkSession)
-    files = stored.inputFiles()
-    for uri in files:
-        room -= filesystem.file_size(stored.sparkSession, uri)
-        if room < 0:
-            return False
-    return bool(files)
+    """Whether a DataFrame that is computed from files is within the broadcast limit.
+
+    Where the size of the files leaves that open, the rows are counted and their width is measured.
+    """
+    limit = broadcast_limit(stored.sparkSession)
+    on_disk = _file_bytes(stored, up_to=limit)
+    if on_disk is None or on_disk * _MAX_COMPRESSION <= limit:
+        return on_disk is not None
+    variable = [name for name, kind in stored.dtypes if kind in ("string", "binary") or "<" in kind]
+    lengths = [F.zeroifnull(F.octet_length(stored[name].cast("string"))) for name in variable]
+    width = sum(lengths, F.lit(8 * len(stored.columns)))
+    return (stored.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
 def look_up(
@@ -40,7 +52,7 @@ def look_up(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join of ``rows`` with ``facts``, which has one row per key.
+    """An ``inner`` or ``left`` join of ``rows`` with ``facts``, which has a row or a few per key.
 
     ``facts`` must be read from files, and be no larger than they are, as their size decides the
     method. Both sides must give the key the same types. The search for hot keys takes a pass over
@@ -49,24 +61,80 @@ def look_up(
     key = [on] if isinstance(on, str) else list(on)
     if is_small(facts):
         return rows.join(F.broadcast(facts), key, how)
+    hot = _hot_hashes(rows if keys_from is None else keys_from, key)
+    return _salted_join(rows, facts, key, how, hot, [])
+
+
+def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may have very many rows of one key."""
+    if is_small(right):
+        return left.join(F.broadcast(right), list(key))
+    hot_left = _hot_hashes(left, key)
+    hot_right = [hashed for hashed in _hot_hashes(right, key) if hashed not in hot_left]
+    return _salted_join(left, right, list(key), "inner", hot_left, hot_right)
+
+
+def may_match(stored: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The ``stored`` rows whose key is among those ``wanted``, and very few others.
+
+    A Bloom filter of bounded size drops the rest as they are scanned, so that what is shuffled next
+    follows the size of ``wanted``. Rows that are cheap to shuffle anyway are all kept.
+    """
+    if is_light(stored):
+        return stored
+    words = min(max(wanted.count(), 1), MAX_FILTER_WORDS)
+    word, draw = F.pmod(F.xxhash64(*key), F.lit(words)), F.hash(*key)
+    # A shift takes the low six bits of its distance.
+    ones = [F.call_function("shiftleft", F.expr("1L"), F.shiftright(draw, 6 * n)) for n in range(4)]
+    bits = reduce(Column.bitwiseOR, ones)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(bloom), is_set, "left_semi")
+
+
+def is_light(stored: DataFrame) -> bool:
+    """Whether a DataFrame's files are so small that no effort to read or move less could pay."""
+    return _file_bytes(stored, up_to=broadcast_limit(stored.sparkSession)) is not None
+
+
+def _file_bytes(stored: DataFrame, up_to: int) -> int | None:
+    """The size of the files behind a DataFrame; None if it has none or they exceed the limit."""
+    total = None
+    for uri in stored.inputFiles():
+        total = (total or 0) + filesystem.file_size(stored.sparkSession, uri)
+        if total > up_to:
+            return None
+    return total
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, key: list[str], how: str, hot_left: list, hot_right: list
+) -> DataFrame:
+    """Deal out each side's rows of its own hot keys, and copy those of the other side's."""
+    if not hot_left and not hot_right:
+        return left.join(right, key, how)
+    spread, hashed = _spread(left), F.xxhash64(*key)
+
+    def salted(rows: DataFrame, dealt: list[int], copied: list[int]) -> DataFrame:
+        # Unlike a random number, this is the same when a lost task is run again. The partition
+        # number separates even rows that are equal in every column.
+        ticket = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(spread))
+        rows = rows.withColumn("_salt", F.when(hashed.isin(dealt), ticket).otherwise(0))
+        last = F.when(hashed.isin(copied), spread - 1).otherwise(F.col("_salt"))
+        return rows.withColumn("_salt", F.explode(F.sequence("_salt", last))) if copied else rows
+
+    sides = salted(left, hot_left, hot_right), salted(right, hot_right, hot_left)
+    return sides[0].join(sides[1], [*key, "_salt"], how).drop("_salt")
 
-    spread = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    hot = _hot_hashes(rows if keys_from is None else keys_from, key, min_share=1 / spread)
-    if not hot:
-        return rows.join(facts, key, how)
 
-    salts = F.when(F.xxhash64(*key).isin(hot), spread).otherwise(1)
-    # Unlike a random number, this is the same when a lost task is run again. The partition number
-    # separates even rows that are equal in every column.
-    ticket = F.hash(*rows.columns, F.spark_partition_id())
-    dealt = rows.withColumn("_salt", F.pmod(ticket, salts))
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [*key, "_salt"], how).drop("_salt")
+def _spread(rows: DataFrame) -> int:
+    return _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
 
 
-def _hot_hashes(rows: DataFrame, key: Sequence[str], min_share: float) -> list[int]:
-    """The hashes of the keys that hold at least ``min_share`` of the rows."""
+def _hot_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold enough rows to keep a task busy by themselves."""
     sizes = F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_SIZE)
     most_frequent = F.call_function("approx_top_k", F.xxhash64(*key), *sizes)
     top, row_count = rows.agg(most_frequent, F.count("*")).first()
-    return [hashed for hashed, count in top if count >= max(MIN_HOT_ROWS, min_share * row_count)]
+    least = max(MIN_HOT_ROWS, row_count / _spread(rows))
+    return [hashed for hashed, count in top if count >= least]

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import count_where
-from ledgerflow.operators.joins import is_small, look_up
-from ledgerflow.session import can_broadcast_ids
+from ledgerflow.operators.joins import is_light, look_up, may_match
 from ledgerflow.workspace import materialize
 
 
@@ -34,14 +33,39 @@ def valid_transactions(txns: DataFrame, *columns: str, where: Column | None = No
     return current_transactions(txns, *columns, where=condition)
 
 
+def rare_transactions(txns: DataFrame, *columns: str, where: Column) -> DataFrame:
+    """The same rows as ``valid_transactions``, by a plan for a condition that few rows meet.
+
+    The condition reaches the scan. A second scan, of the two key columns, then looks for later
+    versions of just those transactions, so no other row is shuffled.
+    """
+    matching = txns.where(is_valid() & where).select("txn_id", "load_no", *columns)
+    matching = materialize(matching.distinct())
+    versions = may_match(txns.select("txn_id", "load_no"), matching, "txn_id")
+    latest = versions.groupBy("txn_id").agg(F.max("load_no").alias("load_no"))
+    return matching.join(latest, ["txn_id", "load_no"]).drop("load_no")
+
+
+def possibly_repeated(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, the stored rows whose ``txn_id`` is surely not among ``rows``.
+
+    Most arriving ids are above all stored ones. Only the others, the corrections and the late rows,
+    go into the filter, so it stays sharp even for a very large batch.
+    """
+    if is_light(earlier) or earlier.isEmpty():
+        return earlier
+    greatest = earlier.agg(F.max("txn_id")).first()[0]
+    suspects = rows.select("txn_id").where(F.col("txn_id") <= greatest)
+    least = suspects.agg(F.min("txn_id")).first()[0]
+    return may_match(earlier.where(F.col("txn_id") >= least), suspects, "txn_id")
+
+
 def first_arrivals(rows: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each ``key`` that ``earlier`` does not have: that of its least ``load_no``.
 
     The key must include ``txn_id``; nulls and NaNs in it equal themselves.
     """
-    known = earlier.select(*key)
-    if not is_small(known):
-        known = _possibly_repeated(known, rows)
+    known = possibly_repeated(earlier.select(*key), rows)
     firsts = [F.min_by(name, "load_no").alias(name) for name in rows.columns if name not in key]
     return (
         rows.unionByName(known, allowMissingColumns=True)
@@ -67,7 +91,9 @@ def version_changes(txns: DataFrame) -> DataFrame:
     compared. The window holds at most one row per load.
     """
     values = [name for name in txns.columns if name not in ("txn_id", "load_no")]
-    versions = look_up(txns, redelivered(txns).select("txn_id"), "txn_id").distinct()
+    repeated = redelivered(txns).select("txn_id")
+    versions = may_match(txns, repeated, "txn_id")
+    versions = look_up(versions, repeated, "txn_id").distinct()
     by_load = Window.partitionBy("txn_id").orderBy("load_no")
     paired = versions.withColumn("old", F.lag(F.struct("load_no", *values)).over(by_load))
     old = F.col("old")
@@ -132,16 +158,3 @@ def label_revisions(txns: DataFrame) -> DataFrame:
         count_where(at_first & ~by_now).alias("frauds_withdrawn"),
         count_where(by_now).alias("frauds_by_now"),
     )
-
-
-def _possibly_repeated(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, rows of ``earlier`` whose ``txn_id`` is surely not among ``rows``.
-
-    Files outside the range of the ids are skipped. If the ids are few enough to broadcast, as in a
-    stream of small batches, just the rows with those very ids remain.
-    """
-    lowest, highest, row_count = rows.agg(F.min("txn_id"), F.max("txn_id"), F.count("*")).first()
-    in_range = earlier.where(F.col("txn_id").between(lowest, highest))
-    if not can_broadcast_ids(rows.sparkSession, row_count):
-        return in_range
-    return in_range.join(F.broadcast(rows.select("txn_id")), "txn_id", "left_semi")

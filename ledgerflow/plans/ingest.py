@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.sources.csv_files import first_rows, read_csv
+from ledgerflow.sources.csv_files import first_rows, read_by_header, read_csv
+from ledgerflow.sources.hidden_files import readable_paths
 from ledgerflow.sources.tables import WritableTable
 
 OVERWRITE, APPEND = "overwrite", "append"
@@ -19,27 +20,32 @@ def ingest_csv(
     mode: str = OVERWRITE,
     *,
     row_cap: int | None = None,
+    by_position: bool = False,
     infer_schema: bool = False,
     check_headers: bool = False,
     load_no: int | None = None,
 ) -> None:
     """Replace the table with, or add to it, the rows of a CSV file or folder.
 
-    Rows are stored as delivered: no quality rule applies and repeats are kept. With ``row_cap``
-    only that many are loaded, the first by file name and line. With ``load_no`` every row carries
-    that number, which the audits and merges need. Read and write errors are raised.
+    Fields go to the columns that each file's header names, and ``file_name`` is stored with them.
+    ``by_position`` ignores the headers and saves a pass over the files; ``infer_schema`` takes any
+    columns that they have. No quality rule applies and repeats are kept.
+
+    ``row_cap`` is for trial loads: it keeps the first rows by file name and line, and warns if there
+    are more. With ``load_no`` every row carries that number, which the audits and merges need. Read
+    and write errors are raised, and leave the table as it was.
     """
     writers = {OVERWRITE: table.replace, APPEND: table.append}
     if mode not in writers:
         raise ValueError(f"mode must be one of {list(writers)}, not {mode!r}")
     if row_cap is not None and row_cap < 1:
         raise ValueError(f"row_cap must be positive, not {row_cap}")
-    rows = read_csv(spark, input_path, infer_schema, check_headers)
-    if row_cap is not None:
-        rows = first_rows(rows, row_cap)
+    if by_position or infer_schema:
+        rows = read_csv(spark, input_path, infer_schema, check_headers)
+        rows = rows if row_cap is None else first_rows(rows, row_cap)
+    else:
+        paths = readable_paths(spark, input_path)
+        rows = read_by_header(spark, paths, check_headers, row_cap).drop("file_path")
     if load_no is not None:
         rows = rows.withColumn("load_no", F.lit(load_no))
-    if check_headers and mode == OVERWRITE:
-        # Spark empties a table before it opens the first file, so find a bad header beforehand.
-        rows.write.format("noop").mode(APPEND).save()
     writers[mode](rows)

@@ -10,12 +10,12 @@ from ledgerflow.functions.measures import TOTALS, merged_totals, summary_columns
 from ledgerflow.functions.rules import is_valid
 from ledgerflow.functions.values import is_finite
 from ledgerflow.operators.sketches import distinct_estimate, distinct_sketch
+from ledgerflow.operators.versions import possibly_repeated
 from ledgerflow.plans.refresh import RefreshReport, process_increment
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, LOADED_TRANSACTION, STRING, SUMMARY, columns
 from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.sources.marks import Mark
 from ledgerflow.sources.tables import BatchTable, SourceTable
-from ledgerflow.workspace import observed
 
 
 class MaintainedTable(Protocol):
@@ -31,19 +31,15 @@ class MaintainedTable(Protocol):
 class CurrentTransactions:
     """One row per transaction: its latest version and the load that first brought it.
 
-    Buckets are ranges of ids, so a load of new transactions leaves most stored rows alone. Choose
-    ``ids_per_bucket`` and ``buckets`` once, such that their product covers the ids in use.
+    A merge writes only its load, however widely the corrections in it are scattered.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, ids_per_bucket: int = 2**20, buckets: int = 4096
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(
             spark,
             path,
             columns(LOADED_TRANSACTION, first_load_no=INT),
             key=("txn_id",),
-            bucket=F.expr(f"pmod(txn_id div {ids_per_bucket}, {buckets})"),
             version="load_no",
             earliest=("first_load_no",),
         )
@@ -108,13 +104,10 @@ class CorrectedSummary:
 
         added = F.when(is_valid(), F.struct("type", "amount", "isFraud")).alias("added")
         versions = load.select("txn_id", added).distinct().withColumn("load_no", F.lit(load_no))
-        versions, ids = observed(versions, lowest=F.min("txn_id"))
         self._ledger.write_batch(versions, load_no)
         arrived = self._ledger.read_batch(load_no)
-        # The bound lets the scan skip the part of the ledger that is older than all of this load.
         replaced = (
-            self._ledger.read(before=load_no)
-            .where(F.col("txn_id") >= ids.get["lowest"])
+            possibly_repeated(self._ledger.read(before=load_no), arrived)
             .join(arrived, "txn_id", "left_semi")
             .groupBy("txn_id")
             .agg(F.max_by("added", "load_no").alias("added"))

@@ -1,8 +1,10 @@
 """Tables published from the source for others to read."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -15,6 +17,8 @@ from ledgerflow.schemas import SUMMARY_BY_DAY, columns
 from ledgerflow.sources.tables import ParquetTable
 from ledgerflow.workspace import materialize, scratch_folder
 
+_MAX_STEP_RANGES = 64
+
 
 @dataclass(frozen=True)
 class SplitTables:
@@ -82,16 +86,30 @@ class DailySummary:
         with scratch_folder(self.table.spark) as scratch:
             days = keep_valid(new_rows).select(transaction_day().alias("day")).distinct()
             days = materialize(days, scratch)
-            first_step, end_step = days.agg(
-                F.min(day) * HOURS_PER_DAY, (F.max(day) + 1) * HOURS_PER_DAY
-            ).first()
-            # The step range reaches the scan; the exact days are picked from the small summary.
-            step = F.col("step")
-            in_range = source.where(step.isNull() | ((step >= first_step) & (step < end_step)))
-            summary = self._summarize(in_range, restated=True)
+            # The step ranges reach the scan; the exact days are picked from the small summary.
+            summary = self._summarize(source.where(_in_ranges_of(days)), restated=True)
             is_touched = F.col("transaction_day").eqNullSafe(day)
             self.table.replace_partitions(summary.join(days, is_touched, "left_semi"))
 
     @staticmethod
     def _summarize(txns: DataFrame, restated: bool) -> DataFrame:
         return summarize(txns, [transaction_day(), "type"]).withColumn("restated", F.lit(restated))
+
+
+def _in_ranges_of(days: DataFrame) -> Column:
+    """Whether a step is in one of the runs of these ``day``s, as a condition that a scan can use.
+
+    Of very many runs, those with the least between them are joined.
+    """
+    day = F.col("day")
+    first, last, has_null = days.agg(F.min(day), F.max(day), F.bool_or(day.isNull())).first()
+    gaps = days.dropna().select(F.lag(day).over(Window.orderBy(day)).alias("before"), day)
+    gaps = gaps.where("day > before + 1").orderBy(F.expr("before - day"))
+    edges = [first, *sorted(edge for gap in gaps.take(_MAX_STEP_RANGES - 1) for edge in gap), last]
+    step = F.col("step")
+    ranges = [
+        (step >= start * HOURS_PER_DAY) & (step < (end + 1) * HOURS_PER_DAY)
+        for start, end in zip(edges[::2], edges[1::2])
+        if start is not None
+    ]
+    return reduce(or_, ranges, step.isNull() & F.lit(bool(has_null)))

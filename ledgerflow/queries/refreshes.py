@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.deployment import Deployment
 from ledgerflow.operators.runs import FULL, INCREMENTAL
+from ledgerflow.plans import refresh
 from ledgerflow.plans.mark_upkeep import advance_marks
-from ledgerflow.plans.refresh import refresh_after_each_load
 from ledgerflow.queries.sql import IS_VALID, MEASURES, ROWS_WITH_MARK, summary_of
 from ledgerflow.schemas import LOADED_TRANSACTION, RUN_COUNTS, SUMMARY_BY_LOAD
 from ledgerflow.settings import MarkSettings, Settings, TableSettings
@@ -50,7 +50,8 @@ STAGE_COUNTS_SQL = f"""
 
 def incremental_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows beyond the stored mark, which stays where it is."""
-    mark = Mark(commit_table(spark, dataset.table(spark, data_dir, "hwm_marks").path))
+    commits = commit_table(spark, dataset.table(spark, data_dir, "hwm_marks").path)
+    mark = Mark(commits, takes_any_value=True)
     source = dataset.table(spark, data_dir, "wallet_txns")
     return source.read_beyond(mark.column, mark.position().value)
 
@@ -65,9 +66,10 @@ INCREMENTAL_SCAN_SQL = f"""
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the summary of the rows beyond the stored mark; ``new_mark`` is the mark saved."""
     deployment = _trial_deployment(spark, data_dir)
-    deployment.mark.commits.append(dataset.read_table(spark, data_dir, "hwm_marks"))
-    deployment.refresh(INCREMENTAL)
-    saved = F.lit(deployment.mark.position().value).try_cast("int")
+    mark = Mark(deployment.mark.commits, takes_any_value=True)
+    mark.commits.append(dataset.read_table(spark, data_dir, "hwm_marks"))
+    refresh.incremental_refresh(deployment.source, deployment.target, mark)
+    saved = F.lit(mark.position().value).try_cast("int")
     return deployment.target.read().withColumn("new_mark", saved)
 
 
@@ -146,7 +148,7 @@ def _target_after_all_loads(spark: SparkSession, data_dir: str, mark_column: str
     source = ParquetTable(spark, f"{folder}/source", LOADED_TRANSACTION)
     target = BatchTable(spark, f"{folder}/target", SUMMARY_BY_LOAD)
     mark = Mark(commit_table(spark, f"{folder}/marks"), f"{mark_column}_hwm", mark_column)
-    refresh_after_each_load(dataset.transactions(spark, data_dir), source, target, mark)
+    refresh.refresh_after_each_load(dataset.transactions(spark, data_dir), source, target, mark)
     return target.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import runs
 from ledgerflow.queries.sql import cents
 from ledgerflow.sources.dataset import read_table
-from ledgerflow.sources.history import export_records
+from ledgerflow.sources.history import HistoryFolder
 from ledgerflow.workspace import new_folder
 
 _RUNS = """(
@@ -44,8 +44,9 @@ RUN_STATUS_SQL = f"""
 
 def run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one JSON record per completed run of the log."""
-    completed = runs.completed_runs(read_table(spark, data_dir, "run_events"))
-    return export_records(completed, new_folder(spark))
+    history = HistoryFolder(spark, new_folder(spark))
+    history.publish(runs.completed_runs(read_table(spark, data_dir, "run_events")))
+    return runs.parse_records(history.files()).drop("file_name")
 
 
 RUN_RECORDS_SQL = f"""

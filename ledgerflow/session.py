@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
-_BYTES_PER_ID = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,11 +36,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
-def can_broadcast_ids(spark: SparkSession, id_count: int) -> bool:
-    """Whether so many 64-bit numbers are within the session's broadcast limit."""
-    return id_count * _BYTES_PER_ID <= broadcast_limit(spark)
-
-
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,62 +1,180 @@
-"""Delivered CSV files: each has a header line followed by one transaction per line."""
+"""Delivered CSV files: each has a header line followed by one transaction per line.
 
+Every reader takes one file or all files below a folder, whatever their names start with. Fields
+that are empty, missing or unparsable become null, and blank lines give no row.
+"""
+
+import logging
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.schemas import FILE_LINE, TRANSACTION
-from ledgerflow.sources.filesystem import file_size, source_file_name
-from ledgerflow.workspace import materialize
+from ledgerflow.functions.csv_fields import header_names, is_blank, parsed_as
+from ledgerflow.operators.joins import look_up
+from ledgerflow.schemas import FILE_LINE, STRING, TRANSACTION, columns
+from ledgerflow.sources.filesystem import file_size, original_name, source_file_name
+from ledgerflow.sources.hidden_files import readable_paths
+from ledgerflow.workspace import materialize, observed
+
+log = logging.getLogger(__name__)
 
-# Fields fill the columns by position. Those that are empty, missing or unparsable become null.
-CSV_OPTIONS = {
-    "header": "true",
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "positiveInf": "Infinity",
-    "negativeInf": "-Infinity",
-    "recursiveFileLookup": "true",
-}
+_DIALECT = {"escape": '"', "positiveInf": "Infinity", "negativeInf": "-Infinity"}
+_EXPECTED_HEADER = [name.lower() for name in TRANSACTION.names]
 
 _GUESSED_BYTES_PER_ROW = 128
 _SPLIT = ["_name", "_path", "_split_start"]
 
 
+class HeaderError(ValueError):
+    """A file does not name all the columns of a transaction."""
+
+
 def read_csv(
     spark: SparkSession, path: str, infer_schema: bool = False, check_headers: bool = False
 ) -> DataFrame:
-    """One row per non-blank line after the header, of one file or of all files in a folder.
+    """The rows after line 1 of each file, in one pass, with fields taken by position.
+
+    With ``check_headers`` a file whose line 1 names other columns fails the read. With
+    ``infer_schema`` the names come from a header and the types from an extra pass over the data;
+    use it for deliveries that are not transactions.
+    """
+    paths = readable_paths(spark, path)
+    reader = spark.read.option("recursiveFileLookup", True)
+    if infer_schema:
+        reader = reader.options(**_DIALECT, enforceSchema=not check_headers)
+        return reader.csv(paths, header=True, inferSchema=True)
+    return parse_by_position(reader.text(paths), check_headers)
+
+
+def parse_by_position(lines: DataFrame, check_headers: bool = False) -> DataFrame:
+    """Turn a text scan or stream into transactions, leaving out line 1 of each file.
+
+    Spark's CSV reader leaves out the first line that is not blank, and so can lose a transaction.
+    """
+    row = F.when(~is_blank("value"), F.array(F.from_csv("value", TRANSACTION.toDDL(), _DIALECT)))
+    is_wrong = F.lit(check_headers) & (header_names("value") != F.lit(_EXPECTED_HEADER))
+    complaint = F.concat(F.lit("Unexpected header in "), source_file_name(), F.lit(": "), "value")
+    header = F.when(is_wrong, F.raise_error(complaint))
+    return lines.select(F.inline(F.when(_opens_a_file(), header).otherwise(row)))
+
+
+def read_by_header(
+    spark: SparkSession, paths: list[str], check_headers: bool = False, row_cap: int | None = None
+) -> DataFrame:
+    """``file_path``, ``file_name`` and the transaction columns, found by each file's own header.
 
-    With ``infer_schema`` the names come from the header and the types from an extra pass over the
-    data; use it for deliveries whose columns differ from the transaction schema. With
-    ``check_headers`` a file that names other columns fails the read, and is not taken by position.
+    That is its first line that is not blank; letter case and quotes do not matter. A column that it
+    lacks is null, with a warning or, under ``check_headers``, an error. Other fields are left out.
+    ``paths`` are the ``readable_paths`` of a delivery.
     """
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=not check_headers)
-    return reader.csv(path, inferSchema=True) if infer_schema else reader.csv(path, TRANSACTION)
+    layouts, width = _layouts(spark.read.text(paths, recursiveFileLookup=True), check_headers)
+    fields = columns(**{f"field_{number}": STRING for number in range(width)})
+    raw = spark.read.options(**_DIALECT).csv(paths, fields, header=True, recursiveFileLookup=True)
+    raw = raw.select("_metadata.file_path", F.array(*fields.names).alias("fields"))
+    if row_cap is not None:
+        raw = first_rows(raw, row_cap)
+    values = [
+        parsed_as(F.get("fields", F.col("places")[number] - 1), field.dataType).alias(field.name)
+        for number, field in enumerate(TRANSACTION)
+    ]
+    return look_up(raw, layouts, "file_path").select("file_path", "file_name", *values)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines of the files as ``file_name``, ``line_no`` (from 1) and ``line_text``."""
-    lines = _numbered(spark.read.text(path, recursiveFileLookup=True), restart_by=["_path"])
+    text = spark.read.text(readable_paths(spark, path), recursiveFileLookup=True)
+    lines = _numbered(text, restart_by=["_path"])
     return lines.select("_name", "_position", "value").toDF(*FILE_LINE.names)
 
 
+def file_digests(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each file's ``file_path``, ``file_name``, non-blank ``lines`` and a ``digest`` of them.
+
+    The 128-bit digest combines a hash of every line with its place, so it tells reordered files
+    apart although a large file is hashed by many tasks.
+    """
+    text = spark.read.text(paths, recursiveFileLookup=True)
+    halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "value") for seed in range(2)}
+    hashes = text.where(~is_blank("value")).withColumns(halves).select(*halves)
+    placed = [F.bit_xor(F.xxhash64("_position", half)) for half in halves]
+    digests = _numbered(hashes, restart_by=["_path"]).groupBy(F.col("_path").alias("file_path"))
+    digests = digests.agg(
+        F.count("*").alias("lines"), F.format_string("%016x%016x", *placed).alias("digest")
+    )
+    # Spark plans no task for a file without bytes, but it does list it.
+    listed = pa.table({"file_path": pa.array(hashes.inputFiles(), pa.string())})
+    files = spark.createDataFrame(listed).select(
+        F.regexp_replace("file_path", "^file:/+", "file:/").alias("file_path"),
+        source_file_name(F.substring_index("file_path", "/", -1)).alias("file_name"),
+    )
+    return files.join(digests, "file_path", "left").fillna(0, "lines")
+
+
 def first_rows(file_rows: DataFrame, row_cap: int) -> DataFrame:
-    """The first ``row_cap`` rows of a file scan, by file name and then by position in the file.
+    """The first ``row_cap`` rows of a file scan, by file name and position; warns if it has more.
 
     ``limit`` would pick rows at random and gather them in one task. Here only the leading files
     are opened and the rows stay spread out, so the cost follows the cap and not the delivery.
     """
-    numbered = _numbered(_leading_files(file_rows, row_cap), restart_by=[])
-    return numbered.where(F.col("_position") <= row_cap).drop("_name", "_position")
+    numbered = _numbered(_leading_files(file_rows, row_cap + 1), restart_by=[])
+    if not numbered.where(F.col("_position") > row_cap).isEmpty():
+        log.warning("The row cap cuts the delivery short: only its first %d rows are read", row_cap)
+    return numbered.where(F.col("_position") <= row_cap).drop("_name", "_path", "_position")
+
+
+def _opens_a_file() -> Column:
+    """Whether a row of a text scan is line 1. No built-in function sees the row before."""
+
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            splits = batch.to_numpy()
+            yield pa.array(np.append(splits[0] != previous, splits[1:] != splits[:-1]))
+            previous = splits[-1]
+
+    start = F.col("_metadata.file_block_start")
+    opens_a_split = F.arrow_udf(differs_from_previous, "boolean")
+    return opens_a_split(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+
+
+def _layouts(lines: DataFrame, check_headers: bool) -> tuple[DataFrame, int]:
+    """Per file, the ``places`` of the columns from 1, or 0; and the greatest of all places."""
+    # These are the lines that Spark's CSV reader does not pass over as blank.
+    filled = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+        "value", "_metadata.*", F.monotonically_increasing_id().alias("order")
+    )
+    headers = (
+        filled.where("file_block_start = 0")
+        .groupBy("file_path", "file_name")
+        .agg(F.min_by("value", "order").alias("header"))
+    )
+    names = header_names("header")
+    places = F.transform(F.lit(_EXPECTED_HEADER), lambda n: F.array_position(names, n).cast("int"))
+    file_name = source_file_name(F.col("file_name")).alias("file_name")
+    layouts, found = observed(
+        headers.select("file_path", file_name, places.alias("places")),
+        width=F.max(F.array_max("places")),
+        lacking=F.count_if(F.array_contains("places", 0)),
+        example=F.min(F.when(F.array_contains("places", 0), F.col("file_name"))),
+    )
+    layouts = materialize(layouts)
+    if found.get["lacking"]:
+        problem = "{lacking} files lack a transaction column, such as {example}".format(**found.get)
+        if check_headers:
+            raise HeaderError(problem)
+        log.warning("%s", problem)
+    return layouts, found.get["width"] or 1
 
 
 def _leading_files(file_rows: DataFrame, wanted_rows: int) -> DataFrame:
     """Narrow a scan to a run of first files that holds enough rows."""
-    files = sorted((unquote(uri.rsplit("/", 1)[1]), uri) for uri in file_rows.inputFiles())
+    names = ((original_name(unquote(uri.rsplit("/", 1)[1])), uri) for uri in file_rows.inputFiles())
     taken_bytes, wanted_bytes = 0, wanted_rows * _GUESSED_BYTES_PER_ROW
-    for name, uri in files[:-1]:
+    for name, uri in sorted(names)[:-1]:
         taken_bytes += file_size(file_rows.sparkSession, uri)
         if taken_bytes >= wanted_bytes:
             leading = file_rows.where(source_file_name() <= name)
@@ -67,7 +185,7 @@ def _leading_files(file_rows: DataFrame, wanted_rows: int) -> DataFrame:
 
 
 def _numbered(file_rows: DataFrame, restart_by: list[str]) -> DataFrame:
-    """Add the file's ``_name`` and a ``_position`` that counts rows from 1 in file order.
+    """Add the file's ``_name`` and ``_path``, and a ``_position`` that counts rows from 1.
 
     Rows get consecutive ids within each file split as it is read. Only the table of splits is
     sorted, to find how many rows lie before each.
@@ -90,5 +208,5 @@ def _numbered(file_rows: DataFrame, restart_by: list[str]) -> DataFrame:
     return (
         located.join(shifts, _SPLIT)
         .withColumn("_position", F.col("_position") + F.col("_shift"))
-        .drop("_path", "_split_start", "_shift")
+        .drop("_split_start", "_shift")
     )

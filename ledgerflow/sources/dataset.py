@@ -8,6 +8,7 @@ from ledgerflow.sources.tables import ParquetTable
 TABLE_SCHEMAS = {
     "wallet_txns": schemas.LOADED_TRANSACTION,
     "csv_lines": schemas.FILE_LINE,
+    "csv_later_lines": schemas.FILE_LINE,
     "hwm_marks": schemas.MARK_COMMIT,
     "run_events": schemas.RUN_EVENT,
     "history_files": schemas.WHOLE_FILE,

@@ -1,13 +1,17 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from contextlib import closing
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# What is put before a name that Spark's readers would pass over.
+_VISIBLE_PREFIX = "^unhidden[0-9]+="
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -21,6 +25,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root of its file system."""
+    store, location = resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def arrow_uri(qualified_path: str) -> str:
+    """The URI under which PyArrow finds a file, for code that opens it on an executor."""
+    return quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@")
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file that is named as in ``DataFrame.inputFiles``."""
     store, location = resolve(spark, unquote(uri))
@@ -33,6 +48,19 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or []]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files, without the folders, that match a glob pattern."""
+    store, location = resolve(spark, pattern)
+    found = store.globStatus(location) or []
+    return [status.getPath().toString() for status in found if status.isFile()]
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    store, location = resolve(spark, pattern)
+    return bool(store.globStatus(location))
+
+
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob pattern, without fetching all the others."""
     store, location = resolve(spark, pattern)
@@ -53,13 +81,24 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Rename a file or folder within its file system."""
     store, location = resolve(spark, path)
-    with closing(store.open(location)) as stream:
-        return bytes(stream.readAllBytes())
+    if not store.rename(location, resolve(spark, destination)[1]):
+        raise OSError(f"Could not move {path} to {destination}")
+
+
+def visible_name(name: str, number: int = 0) -> str:
+    """A name under which Spark reads a file, and which it still reports as ``name``."""
+    return f"unhidden{number}={name}"
+
+
+def original_name(name: str) -> str:
+    """Undo ``visible_name``."""
+    return re.sub(_VISIBLE_PREFIX, "", name)
 
 
-def source_file_name() -> Column:
+def source_file_name(encoded: str | Column = "_metadata.file_name") -> Column:
     """The name of the file that a row is read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(name, _VISIBLE_PREFIX, "")

@@ -1,4 +1,9 @@
-"""The history folder: one JSON file per completed run, named after the run."""
+"""The history folder: the JSON records of completed runs, each named after its run.
+
+A run stores its own record as a file. Records that are published in bulk are kept as JSON lines in
+a subfolder, since a file for each would overwhelm the file system. Readers see no difference: a
+published record stands for the file of its run, and replaces one that is already there.
+"""
 
 import json
 from collections.abc import Mapping
@@ -8,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.json_text import ISO_LOCAL_TIME
-from ledgerflow.schemas import RUN_RECORD, WHOLE_FILE
+from ledgerflow.schemas import WHOLE_FILE
 from ledgerflow.session import shuffle_partitions
 from ledgerflow.sources import filesystem
+from ledgerflow.sources.hidden_files import readable_paths
 from ledgerflow.sources.literals import no_rows
 
 RECORD_SUFFIX = ".json"
@@ -27,21 +33,51 @@ class HistoryFolder:
         """``file_name`` and ``file_text`` of every record file; none if the folder is missing."""
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, WHOLE_FILE)
-        # The binary reader opens small files twice as fast as the text reader.
-        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{RECORD_SUFFIX}")
-        name, text = filesystem.source_file_name(), F.col("content").cast("string")
-        files = reader.load(self.path).select(name, text).toDF(*WHOLE_FILE.names)
-        # Spark would start a task for every 32 files, however small they are.
-        return files.coalesce(shuffle_partitions(self.spark))
+        editions = self._editions()
+        if not editions:
+            return self._single_files()
+        single_files = self._single_files().withColumn("edition", F.lit(-1))
+        return self._latest(self._published(editions).union(single_files))
 
     def add(self, record: Mapping[str, object]) -> None:
         """Store the record of one run under its ``task_id``."""
         path = f"{self.path}/{record['task_id']}{RECORD_SUFFIX}"
         filesystem.write_new_file(self.spark, path, json.dumps(record).encode())
 
+    def publish(self, records: DataFrame) -> None:
+        """Store many records, one per ``task_id``, with ISO times. Run one publisher at a time.
+
+        They appear together or not at all. Those already published as they are take no more room,
+        and no other file is touched.
+        """
+        text = F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_LOCAL_TIME})
+        lines, editions = records.select(text.alias("file_text")), self._editions()
+        if editions:
+            lines = lines.join(self._latest(self._published(editions)), "file_text", "left_anti")
+        writer = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").text(f"{self._bulk_folder}/edition={len(editions)}")
+
+    @property
+    def _bulk_folder(self) -> str:
+        return f"{self.path}/_published"
+
+    def _editions(self) -> list[str]:
+        markers = filesystem.matching(self.spark, f"{self._bulk_folder}/edition=*/_SUCCESS")
+        return [marker.rpartition("/")[0] for marker in markers]
+
+    def _single_files(self) -> DataFrame:
+        # The binary reader opens small files twice as fast as the text reader.
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", f"*{RECORD_SUFFIX}")
+        files = reader.load(readable_paths(self.spark, self.path, RECORD_SUFFIX, recursive=False))
+        files = files.select(filesystem.source_file_name(), F.col("content").cast("string"))
+        # Spark would start a task for every 32 files, however small they are.
+        return files.toDF(*WHOLE_FILE.names).coalesce(shuffle_partitions(self.spark))
+
+    def _published(self, editions: list[str]) -> DataFrame:
+        lines = self.spark.read.option("basePath", self._bulk_folder).text(editions)
+        name = F.concat(F.get_json_object("value", "$.task_id"), F.lit(RECORD_SUFFIX))
+        return lines.select(name, "value", "edition").toDF(*WHOLE_FILE.names, "edition")
 
-def export_records(records: DataFrame, path: str) -> DataFrame:
-    """Write many run records as JSON lines with ISO times, and return them as stored."""
-    records.write.option("timestampNTZFormat", ISO_LOCAL_TIME).json(path, mode="overwrite")
-    reader = records.sparkSession.read.option("timestampNTZFormat", ISO_LOCAL_TIME)
-    return reader.json(path, RUN_RECORD)
+    @staticmethod
+    def _latest(files: DataFrame) -> DataFrame:
+        return files.groupBy("file_name").agg(F.max_by("file_text", "edition").alias("file_text"))

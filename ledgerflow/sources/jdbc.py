@@ -1,16 +1,17 @@
 """Tables in a relational database, reached through Spark's JDBC source.
 
 Spark's writer commits each task on its own. A job that fails would leave part of its rows behind,
-and a task that is repeated after its executor was lost may commit them twice. Every write is
-therefore checked by its row count, and rows that are to be added go to a staging table first, from
-which a single transaction moves them.
+and a task that is repeated after its executor was lost may commit them twice. Every write
+therefore goes to a staging table and is checked by its row count. A single transaction then moves
+the rows or, for a replacement, renames the table.
 """
 
 import logging
 import os
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.values import is_finite
 from ledgerflow.sources.literals import no_rows
 from ledgerflow.sources.tables import SNAPSHOT_BATCH, conformed, is_beyond
+from ledgerflow.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +107,14 @@ class JdbcTable:
         return rows.where(is_beyond(rows, column, mark) & within_upper)
 
     def replace(self, rows: DataFrame) -> None:
-        """Create the table anew with ``rows`` as its whole content."""
-        self._fill(self.name, self._tagged(rows, SNAPSHOT_BATCH))
+        """Create the table anew with ``rows`` as its content. If that fails, it is as it was."""
+        rows = self._tagged(rows, SNAPSHOT_BATCH)
+        with self._staged(rows) as staging:
+            self._create_if_missing(self.name, rows.schema)
+            is_derby = self.database.url.startswith("jdbc:derby:")
+            rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+            rename = rename.format(staging, self.name.rpartition(".")[2])
+            self.database.transact(self.spark, f"DROP TABLE {self.name}", rename)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, repeats included. If that fails, the table is as it was."""
@@ -128,29 +136,41 @@ class JdbcTable:
 
     def _insert(self, rows: DataFrame, *first: str) -> None:
         """Stage ``rows``, then run the ``first`` statements and the insert as one transaction."""
+        columns = ", ".join(map(self._quoted, rows.columns))
+        with self._staged(rows) as staging:
+            insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+            self.database.transact(self.spark, *first, insert, f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A new table of ``rows`` for the block to use up; it is dropped if anything fails."""
         schema_name, dot, _ = self.name.rpartition(".")
         staging = f"{schema_name}{dot}staging_{uuid.uuid4().hex}"
-        self._create_if_missing(staging, rows.schema)
         try:
             self._fill(staging, rows)
-            columns = ", ".join(map(self._quoted, rows.columns))
-            insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-            self.database.transact(self.spark, *first, insert)
-        finally:
+            yield staging
+        except BaseException:
+            self._create_if_missing(staging, rows.schema)
             self.database.transact(self.spark, f"DROP TABLE {staging}")
+            raise
 
     def _fill(self, table: str, rows: DataFrame) -> None:
-        """Overwrite a table, and do so again if it ends up with another number of rows."""
+        """Overwrite a table, and do so again if it ends up with another number of rows.
+
+        The rows are computed once, by all executors, before a few connections carry them.
+        """
         if not self.database.holds_non_finite:
             floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
             rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
-        sent = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            self._overwrite(rows, table)
-            stored = self._query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
-            if stored == sent:
-                return
-            log.warning("%s holds %d rows after %d were sent", table, stored, sent)
+        with scratch_folder(self.spark) as scratch:
+            rows = materialize(rows, scratch)
+            sent = rows.count()
+            for _ in range(_WRITE_ATTEMPTS):
+                self._overwrite(rows, table)
+                stored = self._query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
+                if stored == sent:
+                    return
+                log.warning("%s holds %d rows after %d were sent", table, stored, sent)
         raise RowCountError(f"{table} had a wrong row count after {_WRITE_ATTEMPTS} attempts")
 
     def _create_if_missing(self, table: str, schema: StructType) -> None:

@@ -1,26 +1,12 @@
 """A Parquet table with one row per key, into which changes can be merged."""
 
-import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.schemas import INT, columns
-from ledgerflow.session import can_broadcast_ids
-from ledgerflow.sources import filesystem
-from ledgerflow.sources.tables import ParquetTable
-from ledgerflow.workspace import materialize, observed, scratch_folder
-
-
-@dataclass(frozen=True)
-class _Switch:
-    """The record of a finished merge: the partitions that make up the table after it."""
-
-    merge_no: int
-    live_parts: list[int]
+from ledgerflow.sources.tables import BatchTable
 
 
 @dataclass(frozen=True)
@@ -30,60 +16,49 @@ class KeyedTable:
     That rule does not depend on the order or repetition of the changes, so any merge can be
     repeated. Rows of the same key and version must be copies.
 
-    ``bucket`` maps a key to one of a fixed number of non-negative integers and must stay the same
-    for the life of the table. A merge rewrites only the buckets that it touches. Bucket ``b``
-    alternates between the partitions ``2b`` and ``2b + 1``: a merge reads the live one, writes the
-    idle one and only then records the switch, so one that stops half way has changed nothing.
+    A merge appends just its changes, as a batch that counts only once it is complete, and reading
+    applies the rule. To keep reads short, every ``fan_in``-th merge also folds in the batches since
+    the last such one, every ``fan_in``-th of those does the same with them, and so on. So the times
+    that a row is rewritten, and the batches that a read opens, grow with the log of the merges.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: tuple[str, ...]
-    bucket: Column
     version: str
     earliest: tuple[str, ...] = ()
+    fan_in: int = 16
 
     def read(self) -> DataFrame:
         """All rows as of the last finished merge."""
-        return self._read(self._last_switch().live_parts)
+        live = self._live(self._last_merge())
+        rows = self._batches.read_batch(*live)
+        return self._one_per_key(rows) if len(live) > 1 else rows
 
     def merge(self, changes: DataFrame) -> None:
         """Insert the rows of new keys and replace those of known ones."""
-        bucket = self.bucket.cast("int")
-        changes, found = observed(
-            self._one_per_key(changes), key_count=F.count("*"), buckets=F.collect_set(bucket)
-        )
-        with scratch_folder(self.spark) as scratch:
-            changes = materialize(changes, scratch)
-            touched = set(found.get["buckets"])
-            if not touched:
-                return
-            last = self._last_switch()
-            live = set(last.live_parts)
-            retired = {part for part in live if part // 2 in touched}
-            fresh = {2 * number + (2 * number in live) for number in touched}
-
-            merged = self._merged(self._read(retired), changes, found.get["key_count"])
-            part = F.when((2 * bucket).isin(fresh), 2 * bucket).otherwise(2 * bucket + 1)
-            self._rows.replace_partitions(merged.withColumn("part", part))
-
-        self._record(_Switch(last.merge_no + 1, sorted(live - retired | fresh)))
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, key_count: int) -> DataFrame:
-        """The new content of the touched buckets."""
+        last = self._last_merge()
+        folded = self._batches.read_batch(*self._live(last) - self._live(last + 1))
+        rows = folded.union(changes.select(*self.schema.names))
+        self._batches.write_batch(self._one_per_key(rows), last + 1)
 
-        def combined(old: DataFrame) -> DataFrame:
-            # Key ranges keep a bucket's rows together, so the write needs no shuffle of its own.
-            return self._one_per_key(old.unionByName(changes).repartitionByRange(*self.key))
-
-        if not can_broadcast_ids(self.spark, key_count):
-            return combined(stored)
-        # Few changes: the rows that surely match none are copied without being shuffled.
-        changed = F.broadcast(changes.select(F.xxhash64(*self.key).alias("changed")))
-        may_match = F.xxhash64(*self.key) == F.col("changed")
-        untouched = stored.join(changed, may_match, "left_anti")
-        return untouched.unionByName(combined(stored.join(changed, may_match, "left_semi")))
+    @property
+    def _batches(self) -> BatchTable:
+        return BatchTable(self.spark, self.path, self.schema)
+
+    def _last_merge(self) -> int:
+        return max(self._batches.batch_ids(), default=0)
+
+    def _live(self, merges: int) -> set[int]:
+        """The batches that make up the table after so many merges."""
+        live, span = set(), 1
+        while merges:
+            while merges % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            live.add(merges)
+            merges -= span
+        return live
 
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in (*self.key, *self.earliest)]
@@ -92,21 +67,3 @@ class KeyedTable:
             *[F.min(name).alias(name) for name in self.earliest],
         )
         return reduced.select("*", "latest.*").select(*self.schema.names)
-
-    @property
-    def _rows(self) -> ParquetTable:
-        schema = columns(self.schema, part=INT)
-        return ParquetTable(self.spark, f"{self.path}/rows", schema, partition_by=("part",))
-
-    def _record(self, switch: _Switch) -> None:
-        path = f"{self.path}/live/{switch.merge_no:012}.json"
-        filesystem.write_new_file(self.spark, path, json.dumps(asdict(switch)).encode())
-
-    def _last_switch(self) -> _Switch:
-        path = filesystem.last_matching(self.spark, f"{self.path}/live/*.json")
-        if path is None:
-            return _Switch(merge_no=0, live_parts=[])
-        return _Switch(**json.loads(filesystem.read_file(self.spark, path)))
-
-    def _read(self, parts: Iterable[int]) -> DataFrame:
-        return self._rows.read_or_empty().where(F.col("part").isin(*parts)).drop("part")

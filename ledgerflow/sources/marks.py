@@ -5,7 +5,7 @@ is current, so a mark can be set back or reset and its history stays readable.
 """
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,10 @@ class MarkConflictError(RuntimeError):
         super().__init__(f"Another run has committed batch {batch_id} of the mark {name!r}")
 
 
+class MarkColumnError(ValueError):
+    """A mark's stored value belongs to another column than the one it now follows."""
+
+
 class Position(NamedTuple):
     """Where the next run starts: the number it commits under and the value it reads beyond."""
 
@@ -48,11 +52,16 @@ def current_marks(commits: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mark:
-    """One named mark and the source column it follows. Run one job per name at a time."""
+    """One named mark and the source column it follows. Run one job per name at a time.
+
+    A value that was stored for another column is refused, as comparing with it would skip rows
+    unnoticed. ``takes_any_value`` lifts that for marks that name their column in another way.
+    """
 
     commits: RowLog
     name: str = DEFAULT_MARK_NAME
     column: str = DEFAULT_MARK_COLUMN
+    takes_any_value: bool = False
 
     def position(self) -> Position:
         """Read the stored state. It stays the same until a run commits, however often runs fail."""
@@ -60,8 +69,15 @@ class Mark:
         last_entry = self.commits.last_name(self._entry_prefix)
         may_be_current = (entry_name() == last_entry) | ~entry_name().startswith(_ENTRY)
         own = self.commits.read_entries(may_be_current).where(F.col("name") == self.name)
-        last = own.select("batch_id", "value").orderBy(F.desc("batch_id")).first()
-        return Position(max(last.batch_id + 1, 0), last.value) if last else Position(0, None)
+        last = own.select("batch_id", "expression", "value").orderBy(F.desc("batch_id")).first()
+        if last is None:
+            return Position(0, None)
+        if last.value is not None and last.expression != self.column and not self.takes_any_value:
+            raise MarkColumnError(
+                f"The mark {self.name!r} holds a value of {last.expression}, not of {self.column}. "
+                "Reset it with 'mark --reset', set it with 'mark --set', or use another name."
+            )
+        return Position(max(last.batch_id + 1, 0), last.value)
 
     def check_open(self, batch_id: int) -> None:
         """Fail if another run has committed this batch since the position was read."""
@@ -84,7 +100,7 @@ class Mark:
 
     def move_to(self, value: str | None) -> None:
         """Set the mark by hand; ``None`` makes the next run read from the start."""
-        self.commit(self.position().batch_id, value)
+        self.commit(replace(self, takes_any_value=True).position().batch_id, value)
 
     def _entry(self, batch_id: int) -> str:
         return f"{self._entry_prefix}{batch_id:020}"

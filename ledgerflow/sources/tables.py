@@ -1,7 +1,9 @@
 """What the jobs need from a table, and the two Parquet layouts that provide it."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.errors import AnalysisException
@@ -11,10 +13,13 @@ from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructT
 
 from ledgerflow.sources import filesystem
 from ledgerflow.sources.literals import no_rows
+from ledgerflow.workspace import scratch_folder
 
 # The batch number of a full snapshot, below that of any increment that may follow it.
 SNAPSHOT_BATCH = -1
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class SchemaMismatchError(ValueError):
     """New rows do not fit the columns of the table that they are to be added to."""
@@ -82,6 +87,26 @@ def conformed(rows: DataFrame, stored: StructType) -> DataFrame:
     return rows.select(*[rows[field.name].cast(field.dataType) for field in stored])
 
 
+@contextmanager
+def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder beside a table, whose content becomes the table's if the block succeeds.
+
+    Spark's own overwrite empties a table before it computes the first new row.
+    """
+    with scratch_folder(spark, beside=path) as scratch:
+        draft = f"{scratch}/draft"
+        yield draft
+        if not filesystem.exists(spark, path):
+            filesystem.move(spark, draft, path)
+            return
+        # Overwriting with no partitions leaves an empty folder, into which the files are renamed.
+        nothing = spark.range(0, numPartitions=1).withColumn("part", F.col("id")).write
+        nothing.options(**{_MARK_SUCCESS: False, "partitionOverwriteMode": "static"})
+        nothing.parquet(path, "overwrite", "part")
+        for entry in reversed(filesystem.matching(spark, f"{draft}/*")):
+            filesystem.move(spark, entry, f"{path}/{entry.rpartition('/')[2]}")
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files, with one subfolder per value of the ``partition_by`` columns.
@@ -114,8 +139,9 @@ class ParquetTable:
         return rows.where(is_beyond(rows, column, mark))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Make ``rows`` the whole content. The old rows stay until all new ones are written."""
+        with _replacement(self.spark, self.path) as draft:
+            replace(self, path=draft)._write(rows, "error")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
@@ -180,9 +206,9 @@ class BatchTable:
         """The rows of the last batch, for tables in which each batch is a full snapshot."""
         return self._read(self.batch_ids(before)[-1:])
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch that has been written."""
-        return self._read([batch_id])
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of the named batches, which have been written."""
+        return self._read(list(batch_ids))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -192,16 +218,15 @@ class BatchTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as that batch, in place of any earlier attempt."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.write.option(_MARK_SUCCESS, True)
         writer.option("partitionOverwriteMode", "static").parquet(
             self._folder(batch_id), "overwrite", list(self.partition_by)
         )
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        whole = ParquetTable(self.spark, self.path, partition_by=("batch_id", *self.partition_by))
-        whole.replace(rows.withColumn("batch_id", F.lit(SNAPSHOT_BATCH)))
-        filesystem.write_new_file(self.spark, f"{self._folder(SNAPSHOT_BATCH)}/_SUCCESS", b"")
+        """Make ``rows`` the whole content. The old rows stay until all new ones are written."""
+        with _replacement(self.spark, self.path) as draft:
+            replace(self, path=draft).write_batch(rows, SNAPSHOT_BATCH)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

@@ -10,9 +10,9 @@ from ledgerflow.functions.values import (
     pass_through_account,
     wide_step,
 )
-from ledgerflow.operators.joins import look_up
+from ledgerflow.operators.joins import look_up, may_match, pair_up
 from ledgerflow.operators.quality import keep_valid
-from ledgerflow.operators.versions import first_arrivals
+from ledgerflow.operators.versions import first_arrivals, possibly_repeated
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from ledgerflow.streaming.job import StreamJob
 from ledgerflow.workspace import observed
@@ -48,20 +48,20 @@ class WatchlistAlerts(StreamJob):
             .dropna(subset="nameDest")
             .groupBy(F.col("nameDest").alias("account"))
             .agg(F.min("load_no").alias("listed_load_no"))
-            .join(self.watchlist.read(before=batch_id), "account", "left_anti")
         )
-        self.watchlist.write_batch(listings, batch_id)
+        listed = may_match(self.watchlist.read(before=batch_id), listings, "account")
+        self.watchlist.write_batch(listings.join(listed, "account", "left_anti"), batch_id)
 
         account = F.explode(F.array("nameOrig", "nameDest")).alias("account")
         mentions = batch.select("txn_id", "load_no", "amount", account)
         hits = (
-            look_up(mentions, self.watchlist.read(), "account")
+            look_up(mentions, may_match(self.watchlist.read(), mentions, "account"), "account")
             .where("listed_load_no < load_no")
             .groupBy("txn_id", "account", "listed_load_no")
             .agg(F.min("load_no").alias("load_no"), F.min_by("amount", "load_no").alias("amount"))
-            .join(self.alerts.read(before=batch_id), ["txn_id", "account"], "left_anti")
         )
-        self.alerts.write_batch(hits, batch_id)
+        raised = possibly_repeated(self.alerts.read(before=batch_id), batch)
+        self.alerts.write_batch(hits.join(raised, ["txn_id", "account"], "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -99,6 +99,7 @@ class CashoutAlerts(StreamJob):
 
         new = self._legs.read_batch(batch_id)
         old = earlier.where(F.col("step") >= steps.get["in_reach_from"])
+        old = may_match(old, new.dropna(), "account", "amount")
         self.alerts.write_batch(self._completed_pairs(new, old), batch_id)
 
     def result(self) -> DataFrame:
@@ -108,7 +109,8 @@ class CashoutAlerts(StreamJob):
         """The pairs that have a new leg. Each new leg seeks its partners, so old ones never meet.
 
         The period is part of the join key, so an account that moves the same amount every day is
-        compared with two periods of its legs and not with all of them.
+        compared with two periods of its legs and not with all of them. The pairs of one that does
+        so all day long are shared among the tasks.
         """
         is_transfer = is_type("TRANSFER")
         period = F.floor(wide_step() / max(self.max_hours, 1))
@@ -130,7 +132,7 @@ class CashoutAlerts(StreamJob):
             leg.alias("partner"),
         )
         return (
-            seekers.join(partners, ["account", "amount", "period", "partner_is_transfer"])
+            pair_up(seekers, partners, ["account", "amount", "period", "partner_is_transfer"])
             .withColumn("transfer", F.expr("if(partner_is_transfer, partner, seeker)"))
             .withColumn("cashout", F.expr("if(partner_is_transfer, seeker, partner)"))
             .selectExpr(

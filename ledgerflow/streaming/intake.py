@@ -7,7 +7,7 @@ from ledgerflow.functions.values import count_where, sum_where
 from ledgerflow.operators.quality import CLEAN, with_verdict
 from ledgerflow.operators.versions import first_arrivals
 from ledgerflow.schemas import LOADED_TRANSACTION, STRING, TRANSACTION, columns
-from ledgerflow.sources.csv_files import CSV_OPTIONS
+from ledgerflow.sources.csv_files import parse_by_position
 from ledgerflow.sources.filesystem import source_file_name
 from ledgerflow.streaming.job import StreamJob
 
@@ -19,7 +19,7 @@ class CsvIntake(StreamJob):
     and reaches either both tables or neither.
     """
 
-    schema = TRANSACTION
+    schema = columns(value=STRING)
     files_per_batch = 10_000
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
@@ -29,7 +29,7 @@ class CsvIntake(StreamJob):
         self._is_clean = F.col("verdict") == CLEAN
 
     def stream(self) -> DataFrame:
-        rows = self._reader().options(**CSV_OPTIONS).csv(self.inbox)
+        rows = parse_by_position(self._reader().text(self.inbox))
         return with_verdict(rows.withColumn("file_name", source_file_name()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -4,10 +4,14 @@ Spark commits a micro-batch only after it has been written, and repeats a failed
 number. Every job stores its output under that number or merges it by key, so stopping and resuming
 neither loses nor repeats anything.
 
-Jobs that speak of loads expect them in ascending ``load_no``, each moved into the inbox as a whole
-folder. A micro-batch may hold any number of loads.
+Jobs that speak of loads expect them in ascending ``load_no``. A micro-batch may hold any number of
+loads, and the files of a load may arrive over several micro-batches.
+
+A name that starts with an underscore or a dot marks a file that is still being uploaded. It is read
+once it has been renamed, and a job warns of those that it finds waiting when it starts.
 """
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +19,17 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerflow.schemas import LOADED_TRANSACTION
+from ledgerflow.sources.hidden_files import hidden_files
 from ledgerflow.sources.tables import BatchTable
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that reads the files arriving in ``inbox`` and keeps its tables below ``folder``."""
 
     schema: StructType = LOADED_TRANSACTION
-    # Lets a backlog be worked off in steps. It may cut a load in two, which only some jobs allow.
+    # Lets a backlog be worked off in steps, for jobs that take their files in any order.
     files_per_batch: int | None = None
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
@@ -47,6 +54,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at every ``interval``, or once for the files now there."""
+        if waiting := hidden_files(self.spark, self.inbox):
+            log.warning("%d files are not read until renamed, such as %s", len(waiting), waiting[0])
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream().writeStream.outputMode("update").foreachBatch(self.write_batch)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")

@@ -22,22 +22,19 @@ class RunBoard(StreamJob):
     """Merge run events into one row per run.
 
     The merge keeps the greatest ``seq`` and the least time, so the order, repetition and batching
-    of events make no difference. Runs are divided by the first ``bucket_digits`` hex digits of
-    their UUID, and a batch rewrites only the buckets of its runs.
+    of events make no difference. A batch writes only the runs that it mentions.
     """
 
     schema = RUN_EVENT
     files_per_batch = 10_000
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, bucket_digits: int = 1):
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        digits = F.regexp_extract("task_id", f"^[0-9a-f]{{{bucket_digits}}}", 0)
         self.target = KeyedTable(
             spark,
             f"{folder}/runs",
             RUN_STATE,
             key=("task_id",),
-            bucket=F.conv(F.concat(F.lit("0"), digits), 16, 10),
             version="last_seq",
             earliest=("first_seen_at",),
         )

@@ -1,14 +1,13 @@
 """Fraud summaries of a stream. Progress is kept per file, so late rows are counted too."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.measures import totals
+from ledgerflow.functions.measures import TOTALS, merged_totals, totals
 from ledgerflow.functions.values import transaction_day
 from ledgerflow.operators.quality import keep_valid
 from ledgerflow.operators.summary import as_summary, summarize
-from ledgerflow.schemas import SUMMARY_BY_DAY, SUMMARY_BY_LOAD
+from ledgerflow.schemas import INT, STRING, SUMMARY_BY_DAY, columns
 from ledgerflow.session import configured
 from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.streaming.job import StreamJob
@@ -18,29 +17,32 @@ _STATE_PARTITIONS = 4
 
 
 class LoadSummaries(StreamJob):
-    """Append the summary of each arriving load, one row per type, exactly once."""
+    """Append the totals of each arriving load exactly once, for one summary row per load and type.
+
+    The files of a load may arrive over several batches, so totals are stored unrounded and those of
+    one load are added up when they are read.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.target = self._table("summaries", SUMMARY_BY_LOAD)
+        self.target = self._table("totals", columns(columns(load_no=INT, type=STRING), TOTALS))
 
     def stream(self) -> DataFrame:
         return keep_valid(super().stream()).select("load_no", "type", "amount", "isFraud")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            summary = as_summary(batch.groupBy("load_no", "type").agg(*totals()))
-            self.target.write_batch(summary, batch_id)
+            self.target.write_batch(batch.groupBy("load_no", "type").agg(*totals()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.target.read()
+        return as_summary(self.target.read().groupBy("load_no", "type").agg(*merged_totals()))
 
 
 class LiveSummary(StreamJob):
     """Keep one summary row per day and type current, however late a row comes.
 
-    Spark's state holds the unrounded totals and emits the rows that a batch changed. The target is
-    divided by week, and only the weeks of those rows are rewritten.
+    Spark's state holds the unrounded totals and emits the rows that a batch changed. Only those are
+    written.
     """
 
     files_per_batch = 10_000
@@ -53,7 +55,6 @@ class LiveSummary(StreamJob):
             f"{folder}/summary",
             SUMMARY_BY_DAY,
             key=("transaction_day", "type"),
-            bucket=F.expr("pmod(coalesce(transaction_day, 0) div 7, 64)"),
             version="amount_count",
         )
 

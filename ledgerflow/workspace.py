@@ -15,9 +15,16 @@ from ledgerflow.session import shared_folder
 from ledgerflow.sources import filesystem
 
 
-def new_folder(spark: SparkSession) -> str:
-    """Make an empty folder, under a random name, that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/ledgerflow-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, beside: str | None = None) -> str:
+    """Make an empty folder, under a random name, that lasts until the application ends.
+
+    With ``beside`` it is a hidden neighbour of that path, so that files can be renamed into it.
+    """
+    name = f"ledgerflow-{uuid.uuid4().hex}"
+    if beside is None:
+        folder = f"{shared_folder(spark)}/{name}"
+    else:
+        folder = f"{filesystem.qualified(spark, beside).rpartition('/')[0]}/.{name}"
     store, location = filesystem.resolve(spark, folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
@@ -25,9 +32,9 @@ def new_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, beside: str | None = None) -> Iterator[str]:
     """Make a new folder and remove that same folder when the block ends."""
-    folder = new_folder(spark)
+    folder = new_folder(spark, beside)
     store, location = filesystem.resolve(spark, folder)
     try:
         yield folder

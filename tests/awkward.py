@@ -25,11 +25,12 @@ _LOADS = (-3, 0, 2, 10, 11)
 
 
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
-    """Write all five tables and return the folder."""
+    """Write all tables and return the folder."""
     draw = random.Random(seed)
     tables = {
         "wallet_txns": _transactions(draw),
         "csv_lines": _csv_lines(),
+        "csv_later_lines": _csv_later_lines(),
         "hwm_marks": _marks(),
         "run_events": _run_events(draw),
         "history_files": _history_files(),
@@ -41,7 +42,7 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
 
 
 def write_empty_folder(folder: Path) -> str:
-    """Write all five tables without rows and return the folder."""
+    """Write all tables without rows and return the folder."""
     for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
     return str(folder)
@@ -117,6 +118,27 @@ def _csv_lines() -> list[dict]:
         "blank_header.csv": [" ", "12,3,DEBIT,1,C1,1,0,C2,0,1,0,0"],
         "short_header.csv": ["id,,amount", "13,3,,4", "2147483648,-3"],
     }
+    return _as_lines(files)
+
+
+def _csv_later_lines() -> list[dict]:
+    short = ["id,,amount", "13,3,,4", "2147483648,-3"]
+    files = {
+        "resent [1].csv": short,
+        "_padded.csv": ["", " ", short[0], "  ", *short[1:], ""],
+        "reordered.csv": [short[0], short[2], short[1]],
+        "short_header.csv": short[:2],
+        ".no_id.csv": [HEADER.removeprefix("txn_id,"), "1,DEBIT,1e3,C1,1,0,C2,0,Inf,0,1"],
+        "Shuffled.CSV": ['"AMOUNT",note,"Step",tpye,namedest', '+.5,x,7.5,A,"C1, b"', "NaN", ",,,,"],
+        "a:copy.gz": ["step", "+5", "step", "2147483648"],
+        "b/copy": ["step", "+5", "step", "2147483648"],
+        "header_only.csv": [HEADER],
+        "no_bytes.csv": [""],
+    }
+    return _as_lines(files)
+
+
+def _as_lines(files: dict[str, list[str]]) -> list[dict]:
     return [
         {"file_name": name, "line_no": line_no, "line_text": text}
         for name, lines in files.items()

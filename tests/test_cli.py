@@ -88,6 +88,31 @@ def test_the_mark_can_be_read_and_moved(cli):
     assert cli("mark", "--reset")[0]["value"] is None
 
 
+def test_a_mark_of_another_column_is_refused_until_it_is_reset(cli, tmp_path, capsys):
+    cli("ingest", "--load-no", 1)
+    cli("refresh", "incremental")
+    settings = tmp_path / "settings.toml"
+    settings.write_text(settings.read_text().replace("[mark]", '[mark]\ncolumn = "load_no"'))
+    with pytest.raises(SystemExit):
+        cli("refresh", "incremental")
+    assert "mark --reset" in capsys.readouterr().err
+    cli("mark", "--reset")
+    assert cli("refresh", "incremental")[0]["rows_extracted"] == 2
+
+
+def test_a_delivery_that_comes_twice_is_loaded_once(cli, tmp_path):
+    command = "ingest-new", tmp_path / "in", "--output", tmp_path / "out", "--delivery-no"
+    assert cli(*command, 1) == [{"status": "loaded", "files": 1, "rows_loaded": 3}]
+    assert cli(*command, 2) == [{"status": "duplicate", "files": 1, "rows_loaded": 0}]
+
+
+def test_a_large_result_is_not_printed_in_part(cli, medium_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli("query", "enrich", "--data-dir", medium_dir)
+    printed = capsys.readouterr()
+    assert printed.out == "" and "--output" in printed.err
+
+
 def test_deliveries_can_be_checked_and_streamed(spark, cli, tmp_path):
     found = cli("check-csv", tmp_path / "in", "--quarantine", tmp_path / "bad")
     assert found == [{"file_name": "day.csv", "reason": "too_few_fields", "count": 1}]
@@ -126,3 +151,4 @@ def test_mistakes_in_the_settings_are_named(sections):
 def test_the_example_settings_are_complete():
     settings = Settings.from_file(Path(__file__).parents[1] / "settings.example.toml")
     settings.require("ingest", "source", "target", "database", "mark", "runs")
+    assert settings.ingest.row_cap is None

@@ -4,9 +4,12 @@ from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledgerflow.deployment import Deployment
+from ledgerflow.settings import Settings, TableSettings
 from ledgerflow.sources.jdbc import Database, JdbcTable, RowCountError
 from tests.comparing import assert_same_rows
 from tests.rows import INF, NAN, executed_plan, frame, numbered, txn, values
@@ -80,3 +83,23 @@ def test_the_password_comes_from_the_environment(monkeypatch):
     monkeypatch.setenv("LEDGER_SECRET", "not-a-real-password")
     assert database.connection_options()["password"] == "not-a-real-password"
     assert "not-a-real-password" not in repr(database)
+
+
+@pytest.mark.parametrize("method", ["replace", "append"])
+def test_the_input_is_computed_once_and_by_more_tasks_than_connections(spark, database, method):
+    tasks = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        tasks.add(1 << 4 * TaskContext.get().partitionId())
+        yield from batches
+
+    table = JdbcTable(spark, database, "numbers")
+    getattr(table, method)(spark.range(120, numPartitions=12).mapInArrow(counted, "id long"))
+    assert f"{tasks.value:x}" == "1" * 12
+    assert table.read().count() == 120
+
+
+def test_a_source_without_a_split_column_is_warned_of(spark, database, caplog):
+    settings = Settings(source=TableSettings(table="txns"), database=database)
+    assert Deployment(spark, settings).source.name == "txns"
+    assert "no split_column" in caplog.text

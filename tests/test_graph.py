@@ -8,7 +8,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from ledgerflow.graph.communities import find_communities
+from ledgerflow.graph.communities import find_communities, follow_choices
 from ledgerflow.graph.cycles import three_account_circles
 from ledgerflow.graph.flow_rank import flow_ranks
 from ledgerflow.graph.rings import find_rings
@@ -71,6 +71,25 @@ def test_a_long_chain_of_mules_is_traced_in_few_passes_up_to_where_time_runs_bac
     assert passes.call_count < 15
 
 
+@pytest.mark.parametrize("side_hops", [1, 3])
+def test_later_payments_elsewhere_do_not_slow_the_tracing_of_a_chain(spark, side_hops):
+    rows = [transfer(n, n + 1, step=n, isFraud=int(n == 0)) for n in range(400)]
+    for mule in range(1, 400):
+        side_trail = [mule, *(f"{mule}-{hop}" for hop in range(side_hops))]
+        rows += [transfer(a, b, step=mule + 5) for a, b in pairwise(side_trail)]
+    with mock.patch.object(
+        BatchTable, "write_batch", autospec=True, side_effect=BatchTable.write_batch
+    ) as passes:
+        traced = trace_stolen_funds(frame(spark, numbered(rows)))
+    assert_same_rows(traced, [(row["nameDest"], row["step"], 1, row["isFraud"]) for row in rows])
+    assert passes.call_count < 30
+
+
+def test_a_long_chain_of_choices_is_followed_to_its_end(spark, tmp_path):
+    choices = spark.range(40).selectExpr("id AS node", "if(id = 39, id, abs(id - 1)) AS partner")
+    assert_same_rows(follow_choices(choices, str(tmp_path)), [(n, n // 39 * 39) for n in range(40)])
+
+
 def test_shortcuts_do_not_change_what_is_traced(spark, awkward_dir):
     traced = trace_stolen_funds(transactions(spark, awkward_dir), plain_passes=0)
     assert_matches_sql(traced, awkward_dir, FRAUD_FUND_TRACING_SQL)

@@ -1,19 +1,21 @@
 """Reading CSV deliveries. The damaged lines are made up for the tests."""
 
 import gzip
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from ledgerflow.plans.file_ledger import LedgeredSource
 from ledgerflow.plans.ingest import APPEND, OVERWRITE, ingest_csv
 from ledgerflow.session import configured
-from ledgerflow.sources.csv_files import first_rows, read_csv, read_lines
+from ledgerflow.sources.csv_files import HeaderError, first_rows, read_csv, read_lines
 from ledgerflow.sources.jdbc import JdbcTable
-from ledgerflow.sources.tables import ParquetTable, SchemaMismatchError
+from ledgerflow.sources.tables import BatchTable, ParquetTable, SchemaMismatchError
 from tests.awkward import HEADER
 from tests.comparing import assert_same_rows
-from tests.rows import INF, NAN, values
+from tests.rows import INF, NAN, Crash, values
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 600, "spark.sql.files.openCostInBytes": 1}
 
@@ -82,13 +84,15 @@ def test_an_append_is_widened_to_the_table_or_refused(spark, inbox, any_table):
 
 
 @pytest.mark.parametrize(("mode", "row_cap"), [(APPEND, None), (OVERWRITE, None), (OVERWRITE, 1)])
-def test_a_wrong_header_is_refused_without_harm(spark, inbox, any_table, mode, row_cap):
+@pytest.mark.parametrize("by_position", [False, True])
+def test_a_wrong_header_is_refused_without_harm(spark, inbox, any_table, mode, row_cap, by_position):
+    options = {"row_cap": row_cap, "by_position": by_position, "check_headers": True}
     for name in ("b.csv", "c.csv"):
         (inbox / name).write_text(delivery([1]))
-    ingest_csv(spark, str(inbox), any_table, mode, row_cap=row_cap, check_headers=True)
+    ingest_csv(spark, str(inbox), any_table, mode, **options)
     (inbox / "a.csv").write_text(delivery([2]).replace("txn_id,", ""))
-    with pytest.raises((PySparkException, Py4JJavaError), match="a.csv"):
-        ingest_csv(spark, str(inbox), any_table, mode, row_cap=row_cap, check_headers=True)
+    with pytest.raises((PySparkException, Py4JJavaError, HeaderError), match="a.csv"):
+        ingest_csv(spark, str(inbox), any_table, mode, **options)
     assert values(any_table.read(), "txn_id") == [1, 1][:row_cap]
 
 
@@ -145,3 +149,98 @@ def test_lines_are_numbered_per_file_across_splits(spark, inbox):
         for line_no, line in enumerate(text.split("\n"), start=1)
     ]
     assert_same_rows(lines, expected)
+
+
+@pytest.mark.parametrize("by_position", [False, True])
+@pytest.mark.parametrize(("row_cap", "warns"), [(2, True), (3, False)])
+def test_a_cap_that_cuts_rows_says_so(spark, inbox, table, caplog, by_position, row_cap, warns):
+    (inbox / "a.csv").write_text(delivery([3]))
+    (inbox / "_first.csv").write_text(delivery([1, 2]))
+    ingest_csv(spark, str(inbox), table, row_cap=row_cap, by_position=by_position)
+    assert values(table.read(), "txn_id") == [1, 2, 3][:row_cap]
+    assert ("row cap" in caplog.text) == warns
+
+
+def test_a_blank_first_line_is_the_header_and_costs_no_row(spark, inbox):
+    (inbox / "a.csv").write_text(delivery(range(100)).replace(HEADER, " "))
+    (inbox / "b.csv").write_text(delivery(range(100, 200)))
+    with configured(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        assert values(read_csv(spark, str(inbox)), "txn_id") == list(range(200))
+        assert values(read_csv(spark, str(inbox)).where("txn_id % 100 = 0"), "txn_id") == [0, 100]
+
+
+@pytest.mark.parametrize("by_position", [False, True])
+def test_hidden_files_are_read_and_bookkeeping_is_not(spark, inbox, table, by_position):
+    for folder in ("day 1", "_temporary"):
+        (inbox / folder).mkdir()
+    names = ["a.csv", "_b é.csv", ".c.csv", "day 1/_b é.csv", "_SUCCESS", "_temporary/d.csv"]
+    for txn_id, name in enumerate(names, start=1):
+        (inbox / name).write_text(delivery([txn_id]))
+    ingest_csv(spark, str(inbox), table, by_position=by_position)
+    assert values(table.read(), "txn_id") == [1, 2, 3, 4]
+    assert set(values(read_lines(spark, str(inbox / "_b é.csv")), "file_name")) == {"_b é.csv"}
+
+
+def test_each_file_is_read_by_its_own_header(spark, inbox, table, caplog):
+    without_ids = [HEADER.removeprefix("txn_id,"), *["1,PAYMENT,9839.64,C1,1,0,M2,0,0,0,0"] * 50]
+    (inbox / "a.csv").write_text("\n".join(without_ids))
+    (inbox / "b.csv").write_text('\n  \n"AMOUNT",note,Txn_Id\n2.5,"a, b",7\nn/a')
+    with configured(spark, TINY_SPLITS):
+        ingest_csv(spark, str(inbox), table)
+    assert_same_rows(
+        table.read().select("file_name", "txn_id", "type", "amount"),
+        [("a.csv", None, "PAYMENT", 9839.64)] * 50
+        + [("b.csv", 7, None, 2.5), ("b.csv", None, None, None)],
+    )
+    assert "2 files lack a transaction column" in caplog.text
+
+
+def test_a_failed_overwrite_leaves_the_table_and_no_litter(spark, inbox, any_table, tmp_path):
+    (inbox / "a.csv").write_text(delivery([1]))
+    ingest_csv(spark, str(inbox), any_table, by_position=True)
+    before = set(tmp_path.iterdir())
+    (inbox / "b.csv.gz").write_text("not compressed at all")
+    with pytest.raises((PySparkException, Py4JJavaError), match="b.csv.gz"):
+        ingest_csv(spark, str(inbox), any_table, by_position=True)
+    assert values(any_table.read(), "txn_id") == [1]
+    assert set(tmp_path.iterdir()) == before
+
+
+def test_a_file_sent_again_is_loaded_once_even_after_a_crash(spark, tmp_path):
+    long_file = delivery(range(40))
+    deliveries = {
+        1: {"b.csv": long_file, "_a.csv": f"\n{long_file}\n", "none.csv": ""},
+        2: {"c.csv": long_file, "b.csv": delivery(reversed(range(40))), "header.csv": HEADER},
+    }
+    source, write_batch = LedgeredSource(spark, str(tmp_path / "source")), BatchTable.write_batch
+
+    def stop_at_the_ledger(table, rows, batch_id):
+        if table.path.endswith("ledger"):
+            raise Crash
+        write_batch(table, rows, batch_id)
+
+    for number, files in deliveries.items():
+        folder = tmp_path / f"delivery {number}"
+        folder.mkdir()
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        with mock.patch.object(BatchTable, "write_batch", stop_at_the_ledger), pytest.raises(Crash):
+            source.ingest(str(folder), number)
+        with pytest.raises(ValueError, match="out of order"):
+            source.ingest(str(folder), number + 1)
+        with configured(spark, TINY_SPLITS if number == 1 else {}):
+            for _ in range(2):
+                source.ingest(str(folder), number)
+
+    assert values(source.transactions.read(), "txn_id") == sorted([*range(40)] * 2)
+    assert_same_rows(
+        source.ledger(),
+        [
+            (1, "_a.csv", "loaded", None, None, 40),
+            (1, "b.csv", "duplicate", 1, "_a.csv", 0),
+            (1, "none.csv", "empty", None, None, 0),
+            (2, "b.csv", "loaded", None, None, 40),
+            (2, "c.csv", "duplicate", 1, "_a.csv", 0),
+            (2, "header.csv", "empty", None, None, 0),
+        ],
+    )

@@ -47,6 +47,30 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark, facts, hot_key):
         assert_same_rows(joined, rows.join(facts, "key", "left").collect())
 
 
+def test_long_names_count_at_their_length_however_well_they_compress(spark):
+    names = materialize(spark.range(500).selectExpr("id || repeat('9', 4000) AS name"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert joins.is_light(names) and not joins.is_small(names)
+
+
+@pytest.mark.parametrize("sizes", [(6_000, 3), (3, 6_000)])
+def test_the_pairs_of_a_key_that_is_hot_on_either_side_are_spread(spark, sizes):
+    left, right = (spark.range(n).selectExpr("id div 10000 AS key", f"id AS of_{n}") for n in sizes)
+    with configured(spark, NOTHING_IS_SMALL | ALL_TASKS_KEPT):
+        pairs = joins.pair_up(left, right, ["key"])
+        assert max(values(pairs.groupBy(F.spark_partition_id()).count(), "count")) < 6_000
+        assert pairs.count() == pairs.distinct().count() == 18_000
+
+
+@pytest.mark.parametrize("most_words", [250, joins.MAX_FILTER_WORDS])
+def test_the_filter_keeps_every_match_and_shuffles_no_stranger(spark, facts, most_words):
+    stored = spark.range(-50_000, 50_000).toDF("key")
+    with mock.patch.object(joins, "MAX_FILTER_WORDS", most_words):
+        kept = joins.may_match(stored, facts, "key")
+    assert set(range(1000)) <= set(values(kept, "key")) and kept.count() < 2_000
+    assert "BroadcastHashJoin" in executed_plan(kept)
+
+
 def test_no_rows_need_no_salt(spark, facts, as_if_huge):
     assert joins.look_up(spark.range(0).toDF("key"), facts, "key").isEmpty()
 
@@ -61,9 +85,11 @@ def test_the_broadcast_limit_is_that_of_the_session(spark, text, size):
     "name",
     [
         "amount_percentiles",
+        "corrected_summary_merge",
         "fraud_fund_tracing",
         "fraud_rings",
         "late_rows_missed",
+        "load_audit",
         "recipient_velocity",
         "source_upsert",
         "stalled_runs",

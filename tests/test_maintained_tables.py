@@ -3,6 +3,9 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ledgerflow.plans.merges import (
     CorrectedSummary,
@@ -12,8 +15,8 @@ from ledgerflow.plans.merges import (
 )
 from ledgerflow.plans.publish import DailySummary, publish_enriched, split_by_quality
 from ledgerflow.schemas import LOADED_TRANSACTION
-from ledgerflow.sources import filesystem
 from ledgerflow.sources.dataset import transactions
+from ledgerflow.sources.keyed import KeyedTable
 from ledgerflow.sources.marks import Mark, commit_table
 from ledgerflow.sources.tables import BatchTable, ParquetTable
 from tests.comparing import assert_same_rows
@@ -37,7 +40,7 @@ def test_an_unfinished_batch_is_not_read(spark, tmp_path):
 
 
 def test_a_stopped_merge_changes_nothing_and_any_load_can_be_repeated(spark, tmp_path):
-    current = CurrentTransactions(spark, str(tmp_path), ids_per_bucket=10)
+    current = CurrentTransactions(spark, str(tmp_path))
     first = frame(spark, [txn(txn_id=1), txn(txn_id=1), txn(txn_id=-25)])
     second = frame(spark, [txn(txn_id=1, amount=None, load_no=2), txn(txn_id=35, load_no=2)])
 
@@ -45,24 +48,48 @@ def test_a_stopped_merge_changes_nothing_and_any_load_can_be_repeated(spark, tmp
         return current.read().select("txn_id", "amount", "load_no", "first_load_no")
 
     current.merge(first, 1)
-    with crashing(filesystem, "write_new_file"):
-        current.merge(second, 2)
+    # As if the merge had stopped with its files written, but not yet marked as complete.
+    unmarked = second.withColumn("first_load_no", second.load_no).write
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(str(tmp_path / "batch_id=2"))
     assert_same_rows(stored(), [(1, 10.0, 1, 1), (-25, 10.0, 1, 1)])
     for load, load_no in [(second, 2), (second, 2), (first, 1)]:
         current.merge(load, load_no)
         assert_same_rows(stored(), [(1, None, 2, 1), (-25, 10.0, 1, 1), (35, 10.0, 2, 2)])
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    current = CurrentTransactions(spark, str(tmp_path), ids_per_bucket=10)
+def test_a_merge_writes_only_its_own_rows_however_they_are_scattered(spark, tmp_path):
+    current = CurrentTransactions(spark, str(tmp_path))
     current.merge(frame(spark, numbered([txn()] * 100)), 1)
-    before = data_files(tmp_path / "rows")
-    current.merge(frame(spark, [txn(txn_id=42)]), 2)
-    written = [str(path) for path in data_files(tmp_path / "rows") - before]
-    assert values(spark.read.parquet(*written), "txn_id") == list(range(40, 50))
+    before = data_files(tmp_path)
+    current.merge(frame(spark, [txn(txn_id=txn_id) for txn_id in (0, 42, 99)]), 2)
+    written = [str(path) for path in data_files(tmp_path) - before]
+    assert values(spark.read.parquet(*written), "txn_id") == [0, 42, 99]
     assert current.read().count() == 100
 
 
+def test_folding_keeps_the_rows_and_the_number_of_batches_read_low(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), LOADED_TRANSACTION, ("txn_id",), "load_no", fan_in=3)
+    batches_read = []
+    for load_no in range(1, 11):
+        table.merge(frame(spark, [txn(txn_id=n, load_no=load_no) for n in (0, load_no)]))
+        batches_read.append(len({Path(file).parent for file in table.read().inputFiles()}))
+        assert values(table.read(), "load_no") == [*range(1, load_no + 1), load_no]
+    assert batches_read == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("step",)])
+@pytest.mark.parametrize("table_class", [ParquetTable, BatchTable])
+def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path, table_class, partition_by):
+    table = table_class(spark, str(tmp_path / "table"), LOADED_TRANSACTION, partition_by)
+    table.replace(frame(spark, [txn(step=1), txn(step=2)]))
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
+        table.replace(table.read().where("if(step = 2, raise_error('lost'), true)"))
+    assert values(table.read(), "step") == [1, 2]
+    table.replace(table.read().withColumn("step", F.col("step") + 1))
+    assert values(table.read(), "step") == [2, 3]
+
+
 @pytest.mark.parametrize("table_class", [CurrentTransactions, CorrectedSummary])
 def test_an_empty_load_changes_nothing(spark, tmp_path, table_class):
     table = table_class(spark, str(tmp_path))
@@ -122,6 +149,18 @@ def test_restating_leaves_the_files_of_other_days_alone(spark, tmp_path):
     )
 
 
+def test_restating_the_first_and_the_last_day_reads_none_between(spark, tmp_path):
+    source = ParquetTable(spark, str(tmp_path / "source"), LOADED_TRANSACTION, ("step",))
+    source.append(frame(spark, [txn(step=step) for step in (1, 24, 300, 695, 700, None)]))
+    # The damage is made up for the test; opening these files would fail.
+    for step in (24, 300, 695, "__HIVE_DEFAULT_PARTITION__"):
+        for file in data_files(tmp_path / "source" / f"step={step}"):
+            file.write_text("no longer Parquet")
+    summary = DailySummary(spark, str(tmp_path / "summary"))
+    summary.restate(source.read(), frame(spark, [txn(step=1), txn(step=700)]))
+    assert values(summary.table.read(), "transaction_day") == [0, 29]
+
+
 def test_one_published_day_can_be_replaced_alone(spark, tmp_path):
     publish_enriched(frame(spark, [txn(step=1), txn(step=25), txn(step=None)]), str(tmp_path))
     table = publish_enriched(frame(spark, [txn(step=26)]), str(tmp_path))

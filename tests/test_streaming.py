@@ -184,3 +184,26 @@ def test_scores_know_earlier_labels_and_not_their_own(run):
     assert [(row.txn_id, row.load_no) for row in scores] == [(n, 2) for n in range(100, 104)]
     assert 0 <= scores[1].fraud_score < 0.1 < 0.5 < scores[0].fraud_score <= 1
     assert scores[2].fraud_score == scores[3].fraud_score
+
+
+def test_a_load_that_spans_two_batches_is_summarised_and_scored_as_one(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    summaries = LoadSummaries(spark, str(tmp_path / "inbox"), str(tmp_path / "summaries"))
+    scoring = FraudScoring(spark, str(tmp_path / "inbox"), str(tmp_path / "scoring"))
+    for txn_id, load_no in enumerate([1, 1, 2, 2]):
+        row = txn(txn_id=txn_id, load_no=load_no, amount=0.004, isFraud=int(txn_id in (0, 2)))
+        pq.write_table(arrow_table([row]), tmp_path / "inbox" / f"{txn_id}.parquet")
+        summaries.catch_up()
+        scoring.catch_up()
+    assert_same_rows(summaries.result(), [(n, "TRANSFER", 2, 0.01, 50.0, 1) for n in (1, 2)])
+    assert values(scoring.result(), "txn_id") == [2, 3]
+    assert len(set(values(scoring.result(), "fraud_score"))) == 1
+
+
+def test_a_blank_header_costs_no_row_and_a_hidden_file_is_reported(spark, tmp_path, caplog):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("\n1\n2")
+    (tmp_path / "inbox" / "_b.csv").write_text(f"{HEADER}\n3")
+    job = CsvIntake(spark, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    job.catch_up()
+    assert values(job.rejects(), "txn_id") == [1, 2] and "_b.csv" in caplog.text

@@ -1,8 +1,14 @@
 """Transactions that arrive more than once."""
 
 import pytest
-
-from ledgerflow.operators.versions import first_arrivals, label_revisions, valid_transactions
+from pyspark.sql import functions as F
+
+from ledgerflow.operators.versions import (
+    first_arrivals,
+    label_revisions,
+    rare_transactions,
+    valid_transactions,
+)
 from ledgerflow.schemas import TRANSACTION
 from ledgerflow.session import configured
 from tests.comparing import assert_same_rows
@@ -14,6 +20,17 @@ def test_an_invalid_correction_withdraws_a_valid_version(spark):
     assert_same_rows(valid_transactions(frame(spark, rows * 2), "amount"), [(2, 10.0)])
 
 
+def test_a_rare_condition_is_judged_on_the_latest_version_too(spark):
+    labels = {1: [1, 0], 2: [0, 1], 3: [1, 1], 4: [0]}
+    rows = [
+        txn(txn_id=txn_id, isFraud=label, load_no=load_no, step=load_no)
+        for txn_id, history in labels.items()
+        for load_no, label in enumerate(history)
+    ]
+    frauds = rare_transactions(frame(spark, rows * 2), "step", where=F.col("isFraud") == 1)
+    assert_same_rows(frauds, [(2, 1), (3, 1)])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_first_arrivals_skip_what_is_known(spark, broadcast_limit):
     known = txn(txn_id=5, type=None, amount=NAN)
