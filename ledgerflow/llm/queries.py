@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.compression import CompressionClassifier
 from ledgerflow.llm.decontamination import find_contamination
-from ledgerflow.llm.html.extraction import extract_main_text, layout_extractor
 from ledgerflow.llm.licenses import scan_licenses
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.pii.candidates import BASE_KINDS
@@ -18,6 +17,7 @@ from ledgerflow.llm.simhash import near_duplicate_groups
 from ledgerflow.llm.substring_dedup import remove_repeated_substrings
 from ledgerflow.llm.tokens import count_tokens
 from ledgerflow.llm.training import labelled_sample
+from ledgerflow.llm.webpages.extraction import extract_main_text, layout_extractor
 
 GOOD_SCORE = 0.7
 TOKENIZER_FILE = "piece_bpe_32k.model"

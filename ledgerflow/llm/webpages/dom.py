@@ -14,20 +14,22 @@ LABEL_ATTRIBUTE = "data-main"
 # The tags, and the tokens in a class, id or role, that suggest each part of a page.
 HINTS = {
     "content": "article articlebody blog body content entry main page post prose story text",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tabs toolbar topbar",
+    "menu": "breadcrumb breadcrumbs menu nav navigation pager pagination tabs toolbar topbar",
     "header": "branding hdr header logo masthead",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
-    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
+    "comments": "comment comments discussion disqus replies reply respond responses",
     "extras": "byline share sharing social tags",
 }
 
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _ADVERT = _HINT_BITS["ad"]
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What turns such a token into a compound, as in "mainnav" or "cookiebar".
+_AFFIX = re.compile("^(left|main|right|site|sub|top|user)|(area|bar|block|box|links|list|slot|wrap)$")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Groups of HTML elements.
@@ -76,7 +78,8 @@ def parse(html: str) -> list[Node]:
 
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> int:
-    return sum({_HINT_BITS.get(token.lower(), 0) for token in _TOKEN.findall(names)})
+    tokens = map(str.lower, _TOKEN.findall(names))
+    return sum({_HINT_BITS.get(t) or _HINT_BITS.get(_AFFIX.sub("", t), 0) for t in tokens})
 
 
 class _TreeBuilder(HTMLParser):

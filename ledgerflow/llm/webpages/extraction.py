@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import map_texts
-from ledgerflow.llm.html.boosting import BoostedTrees
-from ledgerflow.llm.html.dom import Node, parse
-from ledgerflow.llm.html.features import node_features
-from ledgerflow.llm.html.layouts import labelled_page
+from ledgerflow.llm.webpages.boosting import BoostedTrees
+from ledgerflow.llm.webpages.dom import Node, parse
+from ledgerflow.llm.webpages.features import node_features
+from ledgerflow.llm.webpages.layouts import labelled_page
 from ledgerflow.llm.rows import column
 from ledgerflow.llm.words import decode
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ledgerflow.llm.html.dom import HINTS, TEXT, Node
+from ledgerflow.llm.webpages.dom import HINTS, TEXT, Node
 
 # Tags that play the same part. A run of text takes the part of the element that holds it.
 _PARTS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl li dt dd", "table tr td th", "blockquote pre")
@@ -57,6 +57,7 @@ class _Measures(_Forest):
     def __init__(self, pages: Sequence[list[Node]]) -> None:
         super().__init__(pages)
         self.is_text = np.array([node.tag == TEXT for node in self.nodes])
+        self.is_article = np.array([node.tag == "article" for node in self.nodes])
         self.holder = np.where(self.is_text, self.parent, self.position)
         self.hints = np.array([node.hints for node in self.nodes])
         self.part = np.array([_PART_OF.get(node.tag, -1) for node in self.nodes])[self.holder]
@@ -70,8 +71,8 @@ class _Measures(_Forest):
         self.link_density = _ratio(self.chars - prose, self.chars)
         self.page_share = _ratio(prose, prose[self.root])
 
-        # A hint on an element around the headline and most of the page only describes the layout.
-        is_layout = (self.headlines > 0) & (self.page_share > 0.5)
+        # A hint on the article itself, or on what wraps it, only describes the layout or the topic.
+        is_layout = (self.headlines > 0) & ((self.page_share > 0.5) | self.is_article)
         is_layout |= (self.chars == self.chars[self.root]) & (prose > 0)
         self.clutter = self.inherited(np.where(is_layout, 0, self.hints & ~_CONTENT))
         self.own_plain = own_prose * (self.clutter == 0)
@@ -112,10 +113,10 @@ class _Measures(_Forest):
         columns = [self.depth, order, titles_so_far, titles[self.root] - titles_so_far]
 
         is_usable = (self.clutter == 0) & (self.plain_share > 0)
-        is_article = np.array([node.tag == "article" for node in self.nodes])
+        is_content = self.hints & _CONTENT > 0
         is_story = self._innermost((titles > 0) & (self.sums(self.own_plain * ~is_title) > 0))
         is_bulk = self._innermost((self.plain_share > 0.8) & (self.sums(self.is_text) > 1))
-        for is_landmark in (is_article, self.hints & _CONTENT > 0, is_story, is_bulk, self._core()):
+        for is_landmark in (self.is_article, is_content, is_story, is_bulk, self._core()):
             is_landmark = is_landmark & is_usable
             is_around = self.sums(is_landmark) > 0
             is_within = self.inherited(is_landmark)

@@ -7,7 +7,7 @@ a model has to learn from structure as well as from names.
 import random
 from collections.abc import Callable, Mapping
 
-from ledgerflow.llm.html.dom import HINTS, LABEL_ATTRIBUTE
+from ledgerflow.llm.webpages.dom import HINTS, LABEL_ATTRIBUTE
 
 _SEMANTIC_TAGS = {
     "content": ("article", "article", "main"),

@@ -11,16 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerflow.llm import queries
-from ledgerflow.llm.html.boosting import BoostedTrees
-from ledgerflow.llm.html.dom import Node, parse
-from ledgerflow.llm.html.extraction import (
+from ledgerflow.llm.webpages.boosting import BoostedTrees
+from ledgerflow.llm.webpages.dom import Node, parse
+from ledgerflow.llm.webpages.extraction import (
     choose_nodes,
     extract_main_text,
     fit_extractor,
     layout_extractor,
 )
-from ledgerflow.llm.html.features import node_features
-from ledgerflow.llm.html.layouts import labelled_page
+from ledgerflow.llm.webpages.features import node_features
+from ledgerflow.llm.webpages.layouts import labelled_page
 from tests.llm.corpus import by_id, documents, prose
 
 MENU = "<ul>" + '<li><a href="/x">Some topic</a>' * 5 + "</ul>"
@@ -52,6 +52,9 @@ LAYOUTS = {
         {first}{rest}</div><div class="footer">{note}</div></form>""",
     "headline in a header": """<nav>{menu}</nav><article><header><h1>{title}</h1></header>
         <div class="entry-content">{first}{rest}</div><footer>{note}</footer></article>""",
+    "compound names": """<div id="mainnav">{menu}</div><article class="tag-cookies"><h1>{title}</h1>
+        {first}<div class="adbox">{note}</div>{rest}</article><div id="usercomments"><p>{talk}
+        <p>{talk}<p>{talk}</div><div class="cookiebar">{note}</div>""",
     "no container": "<nav>{menu}</nav><h1>{title}</h1>{first}{rest}<footer>{note}</footer>",
     "sections": """<div role="navigation">{menu}</div><div role="main"><h1>{title}</h1>
         <section>{first}</section><aside>{note}</aside><section>{rest}</section></div>""",

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import queries
+from ledgerflow.llm.__main__ import QUERIES, main
 from ledgerflow.llm.batches import map_groups
 from ledgerflow.llm.compression import CompressionClassifier
 from ledgerflow.llm.decontamination import find_contamination
-from ledgerflow.llm.html.extraction import extract_main_text, layout_extractor
 from ledgerflow.llm.licenses import scan_licenses
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.pii.detection import find_personal_data, fit_span_classifier
@@ -16,6 +16,7 @@ from ledgerflow.llm.quality_rules import NgramModel, assess_quality
 from ledgerflow.llm.simhash import near_duplicate_groups
 from ledgerflow.llm.substring_dedup import remove_repeated_substrings
 from ledgerflow.llm.tokens import count_tokens
+from ledgerflow.llm.webpages.extraction import extract_main_text, layout_extractor
 from ledgerflow.session import configured
 from tests.llm.corpus import ODD_TEXTS, benchmark, documents, prose, with_clashing_columns
 
@@ -90,6 +91,13 @@ def test_columns_with_clashing_names_change_no_result(spark, operators, name):
     assert plain.count() == (2 if name == "benchmark_decontamination" else len(texts) + 1)
 
 
+def test_the_command_line_writes_the_result(spark, small_dir, tmp_path):
+    assert [query.__name__ for query in QUERIES] == list(COLUMNS)
+    main(["license_scan", small_dir, str(tmp_path / "out")])
+    written, docs = spark.read.parquet(str(tmp_path / "out")), f"{small_dir}/documents.parquet"
+    assert written.count() == spark.read.parquet(docs).count()
+
+
 def test_no_group_is_cut_by_a_batch_or_a_table(spark):
     def sizes(table: pa.Table) -> pa.Table:
         return table.group_by("key").aggregate([([], "count_all")])
