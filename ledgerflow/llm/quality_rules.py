@@ -21,6 +21,7 @@ _CHARACTER_GRAMS = (2, 4)
 _SLOT_BITS = 18
 _SLOTS = 1 << _SLOT_BITS
 
+_INTERCEPT = 2.0
 _EPOCHS = 5
 _LEARNING_RATE = 2.0
 _WEIGHT_DECAY = 1e-5
@@ -49,7 +50,11 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class NgramModel:
-    """One weight per hash slot, followed by the intercept, and a calibration of their sum."""
+    """One weight per hash slot, and a calibration of their sum.
+
+    The intercept is fixed in favour of good text, so it takes known signs of junk to reject a
+    document, and one in a language that the sample lacks is kept.
+    """
 
     weights: np.ndarray
     calibration: Calibration
@@ -59,7 +64,7 @@ class NgramModel:
         """Fit one regression per fold, calibrate on the texts that each left out, and average."""
         examples = [ngram_features(text) for text in sample.texts]
         folds, margins = sample.folds(), np.zeros(len(examples))
-        average = np.zeros(_SLOTS + 1, np.float32)
+        average = np.zeros(_SLOTS, np.float32)
         for fold in range(FOLDS):
             weights = _descend(examples, sample.labels, np.flatnonzero(folds != fold))
             unseen = np.flatnonzero(folds == fold)
@@ -147,12 +152,12 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def _margin(weights: np.ndarray, features: Features) -> float:
-    return float(np.sum(weights.take(features.slots) * features.values) + weights[-1])
+    return float(np.sum(weights.take(features.slots) * features.values)) + _INTERCEPT
 
 
 def _descend(examples: Sequence[Features], labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Stochastic gradient descent on the log loss of ``rows``, in a repeatable order."""
-    weights = np.zeros(_SLOTS + 1, np.float32)
+    weights = np.zeros(_SLOTS, np.float32)
     shuffler = np.random.default_rng(0)
     for epoch in range(_EPOCHS):
         rate = _LEARNING_RATE / (1 + epoch)
@@ -160,5 +165,4 @@ def _descend(examples: Sequence[Features], labels: np.ndarray, rows: np.ndarray)
             slots, values = examples[row]
             error = float(sigmoid(_margin(weights, examples[row])) - labels[row])
             weights[slots] -= rate * (error * values + _WEIGHT_DECAY * weights[slots])
-            weights[-1] -= rate * error
     return weights

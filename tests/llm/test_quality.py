@@ -79,6 +79,10 @@ def test_held_out_documents_are_judged_well(spark, large_dir, model_class):
     assert np.mean((scores - truth) ** 2) < 0.02
 
 
+def test_text_in_an_unseen_script_is_not_taken_for_junk(sample):
+    assert NgramModel.fit(sample).probabilities(["这是一个完全陌生的文档".encode()]) > 0.5
+
+
 def test_calibration_recovers_a_known_curve():
     draw = np.random.default_rng(0)
     scores = draw.normal(0, 0.01, 20_000)
