@@ -88,6 +88,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED_EMAIL = re.compile(
     r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)+"
 )
+_CARD_AMONG_DIGITS = re.compile(r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])")
 _SHORT_CARD = re.compile(r"(?<![0-9])[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{3,5}(?![0-9])")
 _LOCAL_PHONE = re.compile(
     r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ .][0-9]{2}){4}"
@@ -105,6 +106,7 @@ _FINDERS = (
     _Finder("card", _CARD, _DIGITS, _passes_luhn, is_definite=True),
     _Finder("phone", _PHONE, "+", lambda span: 8 <= len(_digits(span)) <= 15, is_definite=True),
     _Finder("email", _SPELLED_EMAIL, "[(", lambda span: True),
+    _Finder("card", _CARD_AMONG_DIGITS, _DIGITS, _passes_luhn),
     _Finder("card", _SHORT_CARD, _DIGITS, lambda span: _passes_luhn(span, 13, 15) and None),
     _Finder("phone", _LOCAL_PHONE, _DIGITS, lambda span: True),
     _Finder("ssn", _SSN, _DIGITS, _is_ssn),

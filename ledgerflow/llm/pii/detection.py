@@ -65,11 +65,12 @@ def mask_personal_data(
     classifier: SpanClassifier,
     min_probability: float = MIN_PROBABILITY,
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with a placeholder such as ``[EMAIL]`` in place of each span.
 
-    Spans that overlap share the placeholder of the first. A text without any, null included, is
-    left exactly as it is.
+    Spans that overlap share the placeholder of the first. ``length_col``, if there is one, gets
+    the new number of characters. A row without spans, a null text included, stays exactly as it is.
     """
 
     def masked(text: str) -> str | None:
@@ -84,10 +85,12 @@ def mask_personal_data(
         return [(masked(decode(text)),) for text in texts]
 
     packed = docs.select(F.struct("*").alias("whole_row"), column(text_col).alias("text"))
-    new_text = F.coalesce("masked", "text")
-    return map_texts(packed, "text", compute, "masked string").select(
-        [(new_text if n == text_col else F.col("whole_row")[n]).alias(n) for n in docs.columns]
-    )
+    row = changed = F.col("whole_row")
+    for name, value in {text_col: F.col("masked"), length_col: F.length("masked")}.items():
+        if name in docs.columns:
+            changed = changed.withField(f"`{name}`", value.cast(docs.schema[name].dataType))
+    result = F.when(F.isnull("masked"), row).otherwise(changed).alias("result")
+    return map_texts(packed, "text", compute, "masked string").select(result).select("result.*")
 
 
 def _spans(text: str, classifier: SpanClassifier, min_probability: float) -> list[tuple]:
