@@ -2,7 +2,8 @@
 
 The Jaccard similarity of a short item and a long document is close to zero, so signatures of the
 two cannot be compared. Instead each item is sketched by its least shingle hashes (bottom-k
-MinHash), and the share of that sketch found among a document's hashes estimates containment.
+MinHash), and the share of that sketch found among a document's hashes estimates containment (Broder,
+1997; Koslicki and Zabeti, 2019).
 
 Items are partitioned by size, and each partition has its own sketch length: a little over twice the
 shingles that its largest item may lack. An item that meets the threshold therefore always shows in
@@ -26,6 +27,10 @@ from ledgerflow.operators.ordered import with_running_totals
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+
+# An item of fewer words, such as the answer "yes", would be found in countless innocent documents.
+MIN_QUOTED_WORDS = 3
+
 BLOCK_BYTES = 32 << 20
 
 _MATCHES = "matches array<struct<item_id: long, n_shingles: int, n_shared: int>>"
@@ -54,9 +59,9 @@ def find_contamination(
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     ``containment`` is ``n_shared``, the item's distinct shingles that occur anywhere in the
-    document, over ``n_shingles``. Letter case and punctuation do not matter. A text of fewer words
-    than a shingle is one shingle, so such an item matches only a document of just those words; null
-    and wordless texts match nothing. Repeated documents repeat their matches, repeated items count
+    document, over ``n_shingles``. Letter case and punctuation do not matter. An item of fewer words
+    than a shingle is one shingle; under ``MIN_QUOTED_WORDS`` it must be the whole document. Null and
+    wordless texts match nothing. Repeated documents repeat their matches, repeated items count
     once, null ids are passed on and other columns are ignored.
 
     Documents are never shuffled. The items are broadcast in blocks of ``block_bytes``, and a
@@ -102,6 +107,7 @@ class SketchIndex:
     texts: list[bytes]
     min_containment: float
     shingle_words: int
+    lengths: frozenset[int]
     minima: np.ndarray
     owners: np.ndarray
     needed_hits: np.ndarray
@@ -112,9 +118,12 @@ class SketchIndex:
         cls, item_ids: list[int | None], texts: list[bytes], threshold: float, shingle_words: int
     ) -> "SketchIndex":
         """Sketch each item at the length of its size partition."""
-        sketches, needed_hits = [], []
-        for text in texts:
-            hashes = np.unique(_shingle_hashes(plain_words(text), shingle_words))
+        sketches, needed_hits, lengths = [], [], {shingle_words}
+        for words in map(plain_words, texts):
+            length = min(len(words), shingle_words)
+            if length >= MIN_QUOTED_WORDS:
+                lengths.add(length)
+            hashes = np.unique(window_hashes(word_hashes(words), length))
             sketch = hashes[: _sketch_length(len(hashes), threshold)].copy()
             sketches.append(sketch)
             needed_hits.append(len(sketch) - _may_lack(len(hashes), threshold))
@@ -124,7 +133,7 @@ class SketchIndex:
         may_be_minimum = np.zeros(1 << _FILTER_BITS, bool)
         may_be_minimum[_low_bits(minima)] = True
         postings = minima[order], owners[order], np.array(needed_hits), may_be_minimum
-        return cls(item_ids, texts, threshold, shingle_words, *postings)
+        return cls(item_ids, texts, threshold, shingle_words, frozenset(lengths), *postings)
 
     def search(self, texts: DataFrame) -> DataFrame:
         """Add ``matches``, the items that each ``text`` contains."""
@@ -139,7 +148,8 @@ class SketchIndex:
         """Id, shingles and shared shingles of each item that a text contains."""
         words = plain_words(text)
         candidates = self.candidates(words)
-        present = set(shingles(words, self.shingle_words)) if candidates else set()
+        lengths = self._lengths_in(words) if candidates else ()
+        present = {shingle for length in lengths for shingle in shingles(words, length)}
         for item in candidates:
             wanted = set(shingles(plain_words(self.texts[item]), self.shingle_words))
             if len(wanted - present) <= _may_lack(len(wanted), self.min_containment):
@@ -147,7 +157,8 @@ class SketchIndex:
 
     def candidates(self, words: Sequence[bytes]) -> list[int]:
         """The items of whose sketch these words hold enough."""
-        hashes = _shingle_hashes(words, self.shingle_words)
+        singly = word_hashes(words)
+        hashes = np.concatenate([window_hashes(singly, n) for n in self._lengths_in(words)])
         hashes = hashes[self.may_be_minimum[_low_bits(hashes)]]
         if not len(hashes):
             return []
@@ -157,6 +168,10 @@ class SketchIndex:
         items, hits = np.unique(hit_items, return_counts=True)
         return items[hits >= self.needed_hits[items]].tolist()
 
+    def _lengths_in(self, words: Sequence[bytes]) -> set[int]:
+        """The lengths of the shingles by which a document of these words can match an item."""
+        return {min(length, len(words)) for length in self.lengths}
+
 
 def _indexes(
     benchmark: DataFrame, threshold: float, shingle_words: int, block_bytes: int
@@ -189,9 +204,5 @@ def _sketch_length(size: int, threshold: float) -> int:
     return 2 * _may_lack(largest_in_partition, threshold) + 2
 
 
-def _shingle_hashes(words: Sequence[bytes], shingle_words: int) -> np.ndarray:
-    return window_hashes(word_hashes(words), min(shingle_words, len(words)))
-
-
 def _low_bits(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64((1 << _FILTER_BITS) - 1)).view(np.int64)

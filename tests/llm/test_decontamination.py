@@ -61,10 +61,10 @@ def test_case_punctuation_and_distance_do_not_hide_an_item(spark):
     assert by_id(find_contamination(docs, benchmark(spark, [item])), "n_shared") == [56, 56, 52]
 
 
-def test_short_and_empty_items_flag_no_ordinary_document(spark):
+def test_a_short_item_is_quoted_from_three_words_on(spark):
     docs = documents(spark, [*ODD_TEXTS, "just two words among many more"])
-    items = benchmark(spark, [None, "", "?!", "two words"])
-    assert as_tuples(find_contamination(docs, items.union(items))) == [(4, 3, 1, 1)]
+    items = benchmark(spark, [None, "", "?!", "two words", "words among many", "among more many"])
+    assert as_tuples(find_contamination(docs, items.union(items))) == [(4, 3, 1, 1), (10, 4, 1, 1)]
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
