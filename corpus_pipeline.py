@@ -3,10 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds the labelled documents and the benchmark. Null, empty and very long texts, null and repeated
 ids, extra columns and an empty table are all accepted; the operators say what becomes of each.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontamination import drop_contaminated
 from ledgerflow.llm.mixing import mix_sources
@@ -33,9 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with placeholders for personal data and ``n_chars`` counted anew."""
-    masked = mask_personal_data(docs, fit_span_classifier(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with placeholders for personal data. Rows without any are not touched."""
+    return mask_personal_data(docs, fit_span_classifier(docs), length_col="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the mix, as a new Parquet table")
+    options = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", False)
+    run(builder.getOrCreate(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
