@@ -76,7 +76,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest_new(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the files of a delivery that no earlier one has brought, and count what became of them."""
+    """Load the files of a delivery that no earlier one has brought, and count them by outcome."""
     source = LedgeredSource(spark, options.output)
     source.ingest(options.input, options.delivery_no)
     files = source.ledger().where(F.col("delivery_no") == options.delivery_no).groupBy("status")

@@ -53,7 +53,8 @@ def header_names(line: str) -> Column:
 
 def parsed_as(value: Column, column_type: DataType) -> Column:
     """A field's value in a column's type; null if it is not written as such a value."""
-    pattern = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER}.get(column_type.simpleString())
+    patterns = {"int": _INTEGER, "bigint": _INTEGER, "double": _NUMBER}
+    pattern = patterns.get(column_type.simpleString())
     return F.when(value.rlike(pattern), value.try_cast(column_type)) if pattern else value
 
 

@@ -14,7 +14,12 @@ After one scan has counted the rows, the fit runs on one row per hour of the who
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.values import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, transaction_day
+from ledgerflow.functions.values import (
+    DAYS_PER_WEEK,
+    HOURS_PER_DAY,
+    HOURS_PER_WEEK,
+    transaction_day,
+)
 from ledgerflow.operators.trends import hourly_counts
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, columns
 from ledgerflow.sources.literals import no_rows

@@ -63,7 +63,7 @@ class LedgeredSource:
         return self._entries.read().drop("digest")
 
     def _judged(self, files: DataFrame, scratch: str) -> DataFrame:
-        """Ledger entries for these files. Of equal ones, the first by delivery and name is loaded."""
+        """Entries for these files. Of equal ones, the first by delivery and name is loaded."""
         identity = F.struct("delivery_no", "file_name", "file_path")
         known = self._entries.read().where(F.col("status") == LOADED)
         originals = (

@@ -31,9 +31,9 @@ def ingest_csv(
     ``by_position`` ignores the headers and saves a pass over the files; ``infer_schema`` takes any
     columns that they have. No quality rule applies and repeats are kept.
 
-    ``row_cap`` is for trial loads: it keeps the first rows by file name and line, and warns if there
-    are more. With ``load_no`` every row carries that number, which the audits and merges need. Read
-    and write errors are raised, and leave the table as it was.
+    ``row_cap`` is for trial loads: it keeps the first rows by file name and line, and warns if
+    there are more. With ``load_no`` every row carries that number, which the audits and merges
+    need. Read and write errors are raised, and leave the table as it was.
     """
     writers = {OVERWRITE: table.replace, APPEND: table.append}
     if mode not in writers:

@@ -129,7 +129,7 @@ def _csv_later_lines() -> list[dict]:
         "reordered.csv": [short[0], short[2], short[1]],
         "short_header.csv": short[:2],
         ".no_id.csv": [HEADER.removeprefix("txn_id,"), "1,DEBIT,1e3,C1,1,0,C2,0,Inf,0,1"],
-        "Shuffled.CSV": ['"AMOUNT",note,"Step",tpye,namedest', '+.5,x,7.5,A,"C1, b"', "NaN", ",,,,"],
+        "Mixed.CSV": ['"AMOUNT",note,"Step",tpye,namedest', '+.5,x,7.5,A,"C1, b"', "NaN", ",,,,"],
         "a:copy.gz": ["step", "+5", "step", "2147483648"],
         "b/copy": ["step", "+5", "step", "2147483648"],
         "header_only.csv": [HEADER],

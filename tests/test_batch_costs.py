@@ -49,7 +49,7 @@ def transfers(ids, load_no: int, fraud_below: int = 10**9):
 @pytest.mark.parametrize(
     "job_class", [ReplayFilter, CashoutAlerts, FraudScoring, WatchlistAlerts, CorrectedSummary]
 )
-def test_scattered_corrections_cost_the_same_after_ten_times_the_history(spark, tmp_path, job_class):
+def test_corrections_cost_the_same_after_ten_times_the_history(spark, tmp_path, job_class):
     def cost(history: int) -> int:
         inbox, folder = f"{tmp_path}/inbox{history}", f"{tmp_path}/job{history}"
         scattered = spark.range(0, history, history // 500).union(spark.range(10**6, 10**6 + 500))

@@ -85,7 +85,9 @@ def test_an_append_is_widened_to_the_table_or_refused(spark, inbox, any_table):
 
 @pytest.mark.parametrize(("mode", "row_cap"), [(APPEND, None), (OVERWRITE, None), (OVERWRITE, 1)])
 @pytest.mark.parametrize("by_position", [False, True])
-def test_a_wrong_header_is_refused_without_harm(spark, inbox, any_table, mode, row_cap, by_position):
+def test_a_wrong_header_is_refused_without_harm(
+    spark, inbox, any_table, mode, row_cap, by_position
+):
     options = {"row_cap": row_cap, "by_position": by_position, "check_headers": True}
     for name in ("b.csv", "c.csv"):
         (inbox / name).write_text(delivery([1]))
