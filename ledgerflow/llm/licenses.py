@@ -51,7 +51,8 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java matches a list of characters faster than their ranges.
+_SEPARATORS = "[{}]+".format("".join(f"\\x{n:02x}" for n in range(128) if not chr(n).isalnum()))
 _BLOCK_END = r"[.!?\n][ \t\r]*\n"
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -99,7 +100,7 @@ def scan_licenses(
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(_WORD, text.translate(_TO_LOWER))
+    return [word for word in re.split(_SEPARATORS, text.translate(_TO_LOWER)) if word]
 
 
 def _scan(
@@ -108,7 +109,7 @@ def _scan(
     """Number the rows and reduce each text to its mentions and its blocks' template words."""
 
     def words_of(block: Column) -> Column:
-        return F.regexp_extract_all(block, F.lit(_WORD), 0)
+        return F.array_remove(F.split(block, _SEPARATORS), "")
 
     def template_words(words: Column) -> Column:
         return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
