@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.rows import KEY, column, fetch_rows, row_key, store, text_or_empty
 from ledgerflow.operators.joins import look_up
 from ledgerflow.operators.ordered import with_running_totals
+from ledgerflow.session import shuffle_partitions
 
 MAX_EPOCHS = 3
 WEIGHT_CYCLE = (1, 2, 3)
@@ -29,6 +30,7 @@ class Mix:
 
     docs: DataFrame
     key_cols: tuple[str, str, str]
+    budget: int
     queued: DataFrame
     schedule: DataFrame
 
@@ -43,7 +45,11 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mixed corpus in reading order: the input's columns, ``epoch`` and ``word_offset``."""
         wanted = self.schedule.select(*KEY, "epoch", "word_offset")
-        return store(fetch_rows(self.docs, wanted, *self.key_cols)).orderBy("word_offset")
+        # Offsets run evenly up to the budget, so their ranges need no sample of the texts.
+        shards = shuffle_partitions(self.docs.sparkSession)
+        shard = F.expr(f"int(word_offset div {self.budget // shards + 1})")
+        rows = fetch_rows(self.docs, wanted, *self.key_cols)
+        return rows.repartitionById(shards, shard).sortWithinPartitions("word_offset")
 
 
 def mix_sources(
@@ -82,7 +88,7 @@ def mix_sources(
     order = ["queue", F.xxhash64(*KEY, F.lit(seed)), "row"]
     shuffled = with_running_totals(sized, order, ["size"])
     queued = store(look_up(shuffled, sources, "queue", keys_from=sized))
-    return Mix(docs, key_cols, queued, _schedule(queued, budget, max_epochs))
+    return Mix(docs, key_cols, budget, queued, _schedule(queued, budget, max_epochs))
 
 
 def _queue(source_col: str) -> Column:
