@@ -35,9 +35,8 @@ _GRAM_SHARES = (0.32, 0.7, 0.92, 1.0)
 _WINDOWS_AT_ONCE = 1 << 18
 
 _SEGMENT = ["anchor", "digest"]
-_SEGMENTS = "segments array<struct<anchor: long, digest: long, start: int, end: int, sightings: int>>"
+_SEGMENTS = "segments array<struct<anchor long, digest long, start int, end int, sightings int>>"
 _REPEATS = "anchor long, digest long, repeat_start long, repeat_end long"
-_RESULT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeated_substrings(
@@ -60,16 +59,17 @@ def remove_repeated_substrings(
     )
     grams = sorted({max(1, round(share * min_bytes)) for share in _GRAM_SHARES})
     with scratch_folder(docs.sparkSession) as scratch:
-        repeats = _repeats(texts.drop("id"), min_bytes, grams, shard_bytes, scratch)
-        covered = store(repeats.groupBy(*KEY).agg(_ranges().alias("ranges")))
-    cut = map_texts(texts.join(covered, KEY, "left"), "text", _cut_all, _RESULT, also=["ranges"])
+        repeats = store(_repeats(texts.drop("id"), min_bytes, grams, shard_bytes, scratch))
+    marked = look_up(texts, repeats, KEY, "left").withColumn("spans", F.ifnull("spans", F.array()))
+    places = ["spans.start", "spans.end"]
+    cut = map_texts(marked, "text", _outside, "n_bytes long, kept binary", also=places)
     return cut.select(F.col("id").alias(id_col), "n_bytes", "spans", "kept")
 
 
 def _repeats(
     texts: DataFrame, window: int, grams: Sequence[int], shard_bytes: int, scratch: str
 ) -> DataFrame:
-    """For keyed texts, the byte ranges ``start``, ``end`` that runs of repeated windows cover."""
+    """For the keyed texts that have any, the maximal ``spans`` that repeated windows cover."""
     occurrences = _shared_segments(texts, window, grams[0], scratch)
     segments = store(_distinct_segments(occurrences, texts), scratch)
     loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
@@ -83,11 +83,15 @@ def _repeats(
         twice_if_copied = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
         corpus = marked.where("load IS NOT NULL").select(*_SEGMENT, "text", twice_if_copied)
         corpus = store(corpus.select(*_SEGMENT, "text").toDF(*KEY, "text"), scratch)
+        deeper = store(_repeats(corpus, window, grams[1:], shard_bytes, scratch), scratch)
         found = _search_shards(marked.where("load IS NULL"), window, shard_bytes)
-        found = found.union(_repeats(corpus, window, grams[1:], shard_bytes, scratch))
+        found = found.union(deeper.select(*KEY, F.inline("spans")))
 
     placed = look_up(occurrences, store(found, scratch), _SEGMENT)
-    return placed.selectExpr(*KEY, "start + repeat_start AS start", "start + repeat_end AS end")
+    covered = F.expr("struct(start + repeat_start AS start, start + repeat_end AS end)")
+    # A text has fewer distinct ranges than bytes.
+    ranges = placed.groupBy(*KEY).agg(F.sort_array(F.collect_set(covered)).alias("ranges"))
+    return ranges.select(*KEY, _merged(F.col("ranges")).alias("spans"))
 
 
 def _shared_segments(texts: DataFrame, window: int, gram: int, scratch: str) -> DataFrame:
@@ -106,11 +110,6 @@ def _shared_segments(texts: DataFrame, window: int, gram: int, scratch: str) ->
 
 def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     """Each segment once, with its ``copies``, its ``size`` and its ``text``."""
-
-    def cut_out(batch: list[bytes], starts: list[list[int]], ends: list[list[int]]) -> list[tuple]:
-        ranges = map(zip, starts, ends)
-        return [([text[a:b] for a, b in own],) for text, own in zip(batch, ranges)]
-
     first = F.min(F.struct(*KEY, "start", "end")).alias("first")
     wanted = (
         occurrences.groupBy(*_SEGMENT)
@@ -119,8 +118,8 @@ def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "start", "end")).alias("wanted"))
     )
-    places = ["wanted.start", "wanted.end"]
-    cut = map_texts(texts.join(wanted, KEY), "text", cut_out, "text array<binary>", also=places)
+    sources, places = texts.dropDuplicates(KEY).join(wanted, KEY), ["wanted.start", "wanted.end"]
+    cut = map_texts(sources, "text", _inside, "text array<binary>", also=places)
     return cut.select(F.inline(F.arrays_zip("wanted", "text"))).select(
         "wanted.anchor", "wanted.digest", "wanted.copies", F.length("text").alias("size"), "text"
     )
@@ -132,9 +131,15 @@ def _search_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFr
     return map_groups(needed, "anchor", search, _REPEATS, shard_bytes)
 
 
-def _ranges() -> Column:
-    """Aggregate: a text's distinct ranges in order. They are fewer than its bytes."""
-    return F.sort_array(F.collect_set(F.array("start", "end")))
+def _merged(ranges: Column) -> Column:
+    """Join the ranges that touch. They are in the order of their starts and of their ends alike."""
+
+    def is_apart(before: Column, after: Column) -> Column:
+        return F.ifnull(before["end"] < after["start"], F.lit(True))
+
+    opening = F.filter(ranges, lambda own, n: is_apart(F.get(ranges, n - 1), own))
+    closing = F.filter(ranges, lambda own, n: is_apart(own, F.get(ranges, n + 1)))
+    return F.arrays_zip(opening["start"].alias("start"), closing["end"].alias("end"))
 
 
 def _segments(text: bytes, window: int, gram: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -187,17 +192,14 @@ def _search_shard(segments: pa.Table, window: int) -> pa.Table:
     return found.append_column("repeat_end", pa.array(ends - origins + window - 1))
 
 
-def _cut_all(texts: list[bytes], ranges: list[list[list[int]] | None]) -> list[tuple]:
-    return [_cut(text, own or []) for text, own in zip(texts, ranges)]
+def _inside(texts: list[bytes], starts: list[list[int]], ends: list[list[int]]) -> list[tuple]:
+    """The pieces of each text within its ranges."""
+    return [([text[a:b] for a, b in zip(*own)],) for text, *own in zip(texts, starts, ends)]
 
 
-def _cut(text: bytes, ranges: list[list[int]]) -> tuple[int, list[tuple[int, int]], bytes]:
-    """The length of a text, its sorted ``ranges`` merged where they touch, and what they leave."""
-    spans: list[tuple[int, int]] = []
-    for start, end in ranges:
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(end, spans[-1][1])
-        else:
-            spans.append((start, end))
-    gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
-    return len(text), spans, b"".join(text[before[1] : after[0]] for before, after in gaps)
+def _outside(texts: list[bytes], starts: list[list[int]], ends: list[list[int]]) -> list[tuple]:
+    """The length of each text, and what its sorted ranges leave of it."""
+    return [
+        (len(text), b"".join(text[a:b] for a, b in zip([0, *own_ends], [*own_starts, None])))
+        for text, own_starts, own_ends in zip(texts, starts, ends)
+    ]

@@ -87,6 +87,22 @@ def test_repeated_rows_repeat_each_other_whatever_their_ids(spark):
     assert found == {(1, b""): 2, (1, second.encode()): 1, (None, b""): 2}
 
 
+def test_a_row_that_is_repeated_many_times_reaches_the_shards_once(spark, as_if_huge):
+    def shard_rows(copies: int) -> int:
+        counts, search = [], substring_dedup._search_shards
+
+        def counting(segments, *arguments):
+            counts.append(segments.count())
+            return search(segments, *arguments)
+
+        with mock.patch.object(substring_dedup, "_search_shards", counting):
+            docs = documents(spark, [prose(1, 200)] * copies, ids=[7] * copies)
+            assert by_id(remove_repeated_substrings(docs), "kept") == [b""] * copies
+        return sum(counts)
+
+    assert shard_rows(500) == shard_rows(2)
+
+
 def test_the_query_matches_the_count_of_all_windows(spark, small_dir):
     texts = by_id(queries.read_table(spark, small_dir, "documents"), "text")
     sizes = [len(text.encode()) for text in texts]
