@@ -22,6 +22,9 @@ from ledgerflow.workspace import new_folder
 _ARCHIVE_NAME = "ledgerflow-code.zip"
 _SLICE_BYTES = 2 << 20
 
+# Batches are held several times over outside the JVM's heap, where Spark does not account for them.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def map_texts(
     docs: DataFrame,
@@ -36,7 +39,7 @@ def map_texts(
     ``also``, and returns one tuple per text. A list holds about 2 MB, or one longer text whole.
     No other column leaves the JVM.
     """
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
@@ -64,7 +67,7 @@ def map_groups(
     Unlike ``applyInArrow`` this costs nothing per group. The key is an integer that is never null,
     and the caller keeps every group small enough for one task.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, key, table_bytes):
@@ -78,7 +81,14 @@ def run_edges(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python over texts. Unless it has chosen a batch size, it gets one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need no install."""
     context = spark.sparkContext
     package = Path(ledgerflow.__file__).parent
