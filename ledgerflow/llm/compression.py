@@ -78,7 +78,8 @@ class CompressionClassifier:
         """
 
         def compute(texts: list[bytes]) -> list[tuple]:
-            advantages = _advantages(texts, self.dictionaries.savings(texts), self.typical_advantage)
+            savings = self.dictionaries.savings(texts)
+            advantages = _advantages(texts, savings, self.typical_advantage)
             return list(zip(advantages.tolist(), self.calibration(advantages).tolist()))
 
         return map_texts(docs, text_col, compute, "advantage double, score double")

@@ -2,8 +2,8 @@
 
 The Jaccard similarity of a short item and a long document is close to zero, so signatures of the
 two cannot be compared. Instead each item is sketched by its least shingle hashes (bottom-k
-MinHash), and the share of that sketch found among a document's hashes estimates containment (Broder,
-1997; Koslicki and Zabeti, 2019).
+MinHash), and the share of that sketch found among a document's hashes estimates containment
+(Broder, 1997; Koslicki and Zabeti, 2019).
 
 Items are partitioned by size, and each partition has its own sketch length: a little over twice the
 shingles that its largest item may lack. An item that meets the threshold therefore always shows in
@@ -60,8 +60,8 @@ def find_contamination(
 
     ``containment`` is ``n_shared``, the item's distinct shingles that occur anywhere in the
     document, over ``n_shingles``. Letter case and punctuation do not matter. An item of fewer words
-    than a shingle is one shingle; under ``MIN_QUOTED_WORDS`` it must be the whole document. Null and
-    wordless texts match nothing. Repeated documents repeat their matches, repeated items count
+    than a shingle is one shingle; under ``MIN_QUOTED_WORDS`` it must be the whole document. Null
+    and wordless texts match nothing. Repeated documents repeat their matches, repeated items count
     once, null ids are passed on and other columns are ignored.
 
     Documents are never shuffled. The items are broadcast in blocks of ``block_bytes``, and a

@@ -35,7 +35,7 @@ class Mix:
     schedule: DataFrame
 
     def shares(self) -> DataFrame:
-        """Per input row: id, ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
+        """Per row: id, ``size``, its source's ``source_size`` and ``target``, and ``taken``."""
         copies = self.schedule.groupBy("row").agg(F.count("*").alias("copies"))
         counted = self.queued.join(copies, "row", "left").fillna(0, "copies")
         taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -98,7 +98,7 @@ def _queue(source_col: str) -> Column:
 
 
 def _with_weights(sized: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
-    """Per ``queue``: ``source_size``, ``weight`` and the ``words_before`` it in the queues' order."""
+    """Per ``queue``: ``source_size``, ``weight`` and the ``words_before`` it in sorted order."""
     sources = sized.groupBy("queue").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one"))
     sources = with_running_totals(sources, ["queue"], ["source_size", "one"])
     if isinstance(weights, DataFrame):

@@ -7,25 +7,30 @@ def _words(text: str) -> frozenset[str]:
 
 # Common given names and surnames in English, French, German and Spanish text.
 GIVEN_NAMES = _words("""
-    ahmed alejandro alexander alice amanda ana andreas andrew anna anthony antonio barbara bob brian
-    camille carlos carmen charles charlotte christopher claire daniel david elena elizabeth emily
-    emma fatima francisco françois george hannah hans helen isabel isabelle jacques james jane javier
-    jean jennifer jessica john josé joseph juan julia jürgen karen kevin klaus laura linda lisa lucas
-    luis manuel margaret maria maría marie mark mary matthew michael michel miguel mohammed monika
-    nancy nathalie nicolas olivia pablo patricia paul pedro peter philippe pierre priya richard
-    robert sabine sandra sarah sophie stefan steven susan thomas ursula wei william wolfgang
+    ahmed alejandro alexander alice amanda ana andreas andrew anna anthony antonio barbara bob
+    brian camille carlos carmen charles charlotte christopher claire daniel david elena elizabeth
+    emily emma fatima francisco françois george hannah hans helen isabel isabelle jacques james
+    jane javier jean jennifer jessica john josé joseph juan julia jürgen karen kevin klaus laura
+    linda lisa lucas luis manuel margaret maria maría marie mark mary matthew michael michel
+    miguel mohammed monika nancy nathalie nicolas olivia pablo patricia paul pedro peter philippe
+    pierre priya richard robert sabine sandra sarah sophie stefan steven susan thomas ursula wei
+    william wolfgang
 """)
 SURNAMES = _words("""
     adams ali allen anderson baker bauer becker bernard brown campbell chen clark davis díaz doe
     dubois dupont durand evans fernández fischer garcia garcía gómez gonzalez gonzález harris
-    hernandez hernández hoffmann jackson johnson jones khan kim kumar laurent lee lefebvre leroy lewis
-    lopez lópez martin martinez martínez meyer miller moore moreau müller nguyen patel pérez roberts
-    robinson rodriguez rodríguez sánchez schmidt schneider schulz singh smith taylor thompson wagner
-    walker wang weber williams wilson wright zhang
+    hernandez hernández hoffmann jackson johnson jones khan kim kumar laurent lee lefebvre leroy
+    lewis lopez lópez martin martinez martínez meyer miller moore moreau müller nguyen patel pérez
+    roberts robinson rodriguez rodríguez sánchez schmidt schneider schulz singh smith taylor
+    thompson wagner walker wang weber williams wilson wright zhang
 """)
 
-STREET_TYPES = _words("ave avenue blvd boulevard court drive lane place rd road square st street way")
-TOP_LEVEL_DOMAINS = _words("at au be ca ch co com de edu es eu fr gov info io it mx net nl org uk us")
+STREET_TYPES = _words("""
+    ave avenue blvd boulevard court drive lane place rd road square st street way
+""")
+TOP_LEVEL_DOMAINS = _words("""
+    at au be ca ch co com de edu es eu fr gov info io it mx net nl org uk us
+""")
 IBAN_COUNTRIES = _words("at be ch de dk es fi fr gb ie it lu nl no pl pt se")
 
 # How the numbers of the large card networks and the keys of well-known services begin.
@@ -48,6 +53,6 @@ CUES = {
 
 # Words that announce a number or a name which belongs to a thing and not to a person.
 IMPERSONAL_CUES = _words("""
-    build checksum commit hash invoice isbn md5 order release revision section serial sha sha1 sha256
-    sku tracking version
+    build checksum commit hash invoice isbn md5 order release revision section serial sha sha1
+    sha256 sku tracking version
 """)

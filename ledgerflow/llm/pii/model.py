@@ -29,7 +29,7 @@ class SpanClassifier:
 
     @classmethod
     def fit(cls, counts: Mapping[Evidence, int]) -> "SpanClassifier":
-        """Fit on how often each piece of evidence occurs, with the votes' verdicts as soft labels."""
+        """Fit on the count of each piece of evidence, with the votes' verdict as a soft label."""
         evidence = sorted(counts)
         votes, occurrences = _votes(evidence), np.array([counts[seen] for seen in evidence], float)
         reliabilities = estimate_reliabilities(votes, occurrences)

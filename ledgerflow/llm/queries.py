@@ -84,7 +84,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"), layout_extractor(spark))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

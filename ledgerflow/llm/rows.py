@@ -1,4 +1,4 @@
-"""Handling rows of documents whose ids may be null or repeat and whose other columns are unknown."""
+"""Rows of documents whose ids may be null or repeat and whose other columns are unknown."""
 
 from collections.abc import Iterable
 

@@ -63,7 +63,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each near-duplicate group, with all its columns.
 
-    It is the row with the least id, null last. Rows that tie are decided by a hash, so reruns agree.
+    It is the row with the least id, null last. Ties are decided by a hash, so reruns agree.
     """
     leaders = _leaders(_fingerprints(docs, shingle_words, id_col, text_col), max_distance)
     kept = leaders.where("fingerprint = leader.fingerprint").select("leader.*").select(*KEY)

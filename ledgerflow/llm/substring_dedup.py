@@ -170,7 +170,7 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _search_shard(segments: pa.Table, window: int) -> pa.Table:
-    """Build one suffix array over these segments and return the ranges of their repeated windows."""
+    """Build one suffix array over these segments and return the ranges of repeated windows."""
     pieces = segments["text"].to_pylist()
     sizes = np.array([len(piece) + 1 for piece in pieces])
     separators = np.cumsum(sizes) - 1

@@ -38,17 +38,18 @@ class CountingTransducer:
     def __init__(self, model: bytes) -> None:
         """Raises ValueError unless the model is BPE with byte fallback and no normalisation."""
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        special_kinds = library.is_control, library.is_unknown, library.is_byte
         self._scores = {
             library.id_to_piece(piece).replace(SPACE_MARK, " "): library.get_score(piece)
             for piece in range(library.vocab_size())
-            if not (library.is_control(piece) or library.is_unknown(piece) or library.is_byte(piece))
+            if not any(is_special(piece) for is_special in special_kinds)
         }
-        self._unfinished = {piece[:length] for piece in self._scores for length in range(len(piece))}
+        self._unfinished = {piece[:end] for piece in self._scores for end in range(len(piece))}
         self._forget()
         probes = ["  Two\tspaces \n", "\N{LATIN SMALL LIGATURE FI}\U0010fffd", "<s>"]
         probes.append("".join(list(self._scores)[::97]))
         if self.count(probes) != [len(library.encode(probe)) for probe in probes]:
-            raise ValueError("Only BPE models with byte fallback and no normalisation are supported")
+            raise ValueError("The model must be BPE with byte fallback and no normalisation")
 
     def count(self, texts: list[str]) -> list[int]:
         """The number of tokens in each text."""
@@ -159,7 +160,7 @@ class CountingTransducer:
 
 
 def _chunk_starts(symbols: np.ndarray) -> np.ndarray:
-    """Evenly spaced cuts, each moved behind a nearby space, which mostly leads to the start state."""
+    """Even cuts, each moved behind a nearby space, which mostly leads to the start state."""
     even = np.arange(0, len(symbols), CHUNK_CHARACTERS)
     word_starts = np.append(np.flatnonzero(symbols == ord(" ")) + 1, len(symbols))
     moved = word_starts[word_starts.searchsorted(even)]

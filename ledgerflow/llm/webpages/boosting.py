@@ -7,6 +7,7 @@ import numpy as np
 from ledgerflow.llm.training import sigmoid
 
 _BINS = 32
+_LEARNING_RATE = 0.3
 _RIDGE = 5.0
 _FEATURE_SHARE = 0.5
 
@@ -21,7 +22,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5
     ) -> "BoostedTrees":
         """Newton boosting of the log loss. Each tree may use a random half of the features."""
         cuts = np.quantile(rows, np.arange(_BINS) / (_BINS - 1), axis=0, method="lower").T
@@ -43,7 +44,7 @@ class BoostedTrees:
                 goes_right = binned[feature[branch], np.arange(len(rows))] > last_bin[branch]
                 branch = 2 * branch + goes_right
             pull, weight = (np.bincount(branch, part, 1 << depth) for part in (gradient, curvature))
-            model.leaves[tree] = rate * pull / (weight + _RIDGE)
+            model.leaves[tree] = _LEARNING_RATE * pull / (weight + _RIDGE)
             log_odds += model.leaves[tree, branch]
         return model
 

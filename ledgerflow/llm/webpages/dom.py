@@ -18,7 +18,9 @@ HINTS = {
     "header": "branding hdr header logo masthead",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "notice": "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
+    "notice": (
+        "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay popup"
+    ),
     "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
     "comments": "comment comments discussion disqus replies reply respond responses",
@@ -29,7 +31,9 @@ _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for wor
 _ADVERT = _HINT_BITS["ad"]
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # What turns such a token into a compound, as in "mainnav" or "cookiebar".
-_AFFIX = re.compile("^(left|main|right|site|sub|top|user)|(area|bar|block|box|links|list|slot|wrap)$")
+_AFFIX = re.compile(
+    "^(left|main|right|site|sub|top|user)|(area|bar|block|box|links|list|slot|wrap)$"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Groups of HTML elements.

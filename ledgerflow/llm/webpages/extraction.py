@@ -19,7 +19,9 @@ _EXAMPLES = "examples array<struct<features: binary, is_main: boolean>>"
 _LAYOUT_PAGES = 1_500
 
 
-def fit_extractor(pages: DataFrame, max_nodes: int = 80_000, html_col: str = "html") -> BoostedTrees:
+def fit_extractor(
+    pages: DataFrame, max_nodes: int = 80_000, html_col: str = "html"
+) -> BoostedTrees:
     """Train on a repeatable sample of at most ``max_nodes`` nodes of labelled pages.
 
     In those, ``data-main="1"`` marks the main content and ``data-main="0"`` what interrupts it. A

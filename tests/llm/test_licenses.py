@@ -47,7 +47,8 @@ def test_the_filters_lose_no_block(spark, threshold):
     templates = [(f"label{n}", some_words(6, 14)) for n in range(15)]
     texts = [".\n".join(some_words(0, 30) for _ in range(4)) for _ in range(100)]
     expected = [plain_notices(text, templates, threshold) for text in texts]
-    assert by_id(scan_licenses(documents(spark, texts), templates, threshold), "notices") == expected
+    scanned = scan_licenses(documents(spark, texts), templates, threshold)
+    assert by_id(scanned, "notices") == expected
     assert any(expected)
 
 

@@ -106,7 +106,8 @@ def test_the_sample_keeps_its_bounds_and_skips_useless_labels(spark):
 def test_held_out_labels_do_not_reach_the_scores(spark, small_dir, tmp_path):
     scored = by_id(queries.quality_classifier(spark, small_dir), "held_out", "score", "predicted")
     held_out = [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in range(len(scored))]
-    assert [(h, p) for h, _, p in scored] == [(h, row[1] >= 0.7) for h, row in zip(held_out, scored)]
+    assert [row[0] for row in scored] == held_out
+    assert all(predicted == (score >= 0.7) for _, score, predicted in scored)
 
     docs, labels = (queries.read_table(spark, small_dir, name) for name in ("documents", "labels"))
     flipped = F.expr("if(crc32(binary(string(doc_id))) % 4 = 2, 1 - quality, quality)")

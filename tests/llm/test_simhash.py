@@ -71,7 +71,7 @@ def test_groups_follow_chains_of_near_copies(spark, as_if_huge):
 def test_a_dense_cloud_is_connected_exactly_by_few_pairs(spark, tmp_path, part_size):
     draw = random.Random(4)
     centres = [0, -1, *[draw.getrandbits(63)] * 6]
-    flips = [sum(1 << bit for bit in draw.sample(range(63), draw.randint(1, 5))) for _ in range(150)]
+    flips = [sum(1 << b for b in draw.sample(range(63), draw.randint(1, 5))) for _ in range(150)]
     prints = {centre ^ flip ^ draw.choice(flips[:9]) for centre in centres for flip in flips}
     distinct = materialize(spark.createDataFrame([(bits,) for bits in prints], "fingerprint long"))
 

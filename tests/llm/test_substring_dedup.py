@@ -47,7 +47,7 @@ def test_induced_sorting_agrees_with_sorting(motif, repeats, tail):
 
 
 def test_repeats_go_from_exactly_the_window_length(spark):
-    long_enough, too_short = ("".join(random.Random(n).choices("abcdefgh", k=n)) for n in (200, 199))
+    long_enough, too_short = ("".join(random.Random(n).choices("abcdefg", k=n)) for n in (200, 199))
     texts = [f"1{long_enough}2", f"3{long_enough}", f"4{too_short}5", f"6{too_short}7"]
     texts += [long_enough[:100], long_enough[100:], "z" * 200, "y" * 201]
     kept = by_id(remove_repeated_substrings(documents(spark, texts)), "kept")
