@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, mask and mix.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-holds the labelled documents and the benchmark. Null, empty and very long texts, null and repeated
-ids, extra columns and an empty table are all accepted; the operators say what becomes of each.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+which holds the labelled documents and the benchmark. Null, empty and very long texts, null and
+repeated ids, extra columns and empty tables are accepted; the operators say what becomes of each.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
