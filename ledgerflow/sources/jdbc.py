@@ -3,12 +3,14 @@
 Spark's writer commits each task on its own. A job that fails would leave part of its rows behind,
 and a task that is repeated after its executor was lost may commit them twice. Every write
 therefore goes to a staging table and is checked by its row count. A single transaction then moves
-the rows or, for a replacement, renames the table.
+the rows or, for a replacement, renames the table. Only an append to a table whose rows carry tags
+needs neither, as its tags tell which rows to take back.
 """
 
 import logging
 import os
 import re
+import secrets
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +28,7 @@ from ledgerflow.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 _WRITE_ATTEMPTS = 3
+_MAX_RANGES = 4096
 
 
 class RowCountError(RuntimeError):
@@ -78,7 +81,8 @@ class JdbcTable:
 
     With an integer ``split_column`` the table is read in ranges over several connections. With a
     ``batch_column`` each row carries its batch number and a retried batch replaces its own rows;
-    without one, a batch whose mark was not committed is appended a second time.
+    without one, a batch whose mark was not committed is appended a second time. Give a source table
+    one if its appends are too large for a single transaction.
     """
 
     spark: SparkSession
@@ -117,12 +121,17 @@ class JdbcTable:
             self.database.transact(self.spark, f"DROP TABLE {self.name}", rename)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, repeats included. If that fails, the table is as it was."""
-        self._create_if_missing(self.name, rows.schema)
+        """Add ``rows``, repeats included. If that fails, the table is as it was.
+
+        With a ``batch_column`` the rows appear range by range, and those of a process that is
+        killed half way stay until their tags, which are logged, are deleted.
+        """
+        self._create_if_missing(self.name, self._tagged(rows, SNAPSHOT_BATCH).schema)
         stored = self._reader().option("dbtable", self.name).load().schema
         # Any further column of the table takes its default.
         filled = StructType([column for column in stored if column.name in rows.columns])
-        self._insert(conformed(rows, filled))
+        add = self._insert_in_ranges if self.batch_column else self._insert
+        add(conformed(rows, filled))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, in place of an earlier attempt if batches are tagged."""
@@ -141,6 +150,36 @@ class JdbcTable:
             insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
             self.database.transact(self.spark, *first, insert, f"DROP TABLE {staging}")
 
+    def _insert_in_ranges(self, rows: DataFrame) -> None:
+        """Write each row once, tagged by its range, and repeat the ranges that come out wrong."""
+        name, tag = self.batch_column, self._quoted(self.batch_column)
+        # The tags lie in a random stretch far below all batch numbers.
+        first_tag = -(2 + secrets.randbits(40)) * _MAX_RANGES
+        is_own = f"{tag} BETWEEN {first_tag} AND {first_tag + _MAX_RANGES - 1}"
+        log.info("Appending to %s the rows with %s", self.name, is_own)
+        tags = F.lit(first_tag).cast("bigint") + F.spark_partition_id() % _MAX_RANGES
+        counts = f"SELECT {tag}, COUNT(*) AS stored FROM {self.name} WHERE {is_own} GROUP BY {tag}"
+
+        def take_back(condition: str) -> None:
+            self.database.transact(self.spark, f"DELETE FROM {self.name} WHERE {condition}")
+
+        with scratch_folder(self.spark) as scratch:
+            rows = materialize(self._storable(rows).withColumn(name, tags), scratch)
+            sent = dict(rows.groupBy(name).count().collect())
+            due = list(sent)
+            try:
+                for _ in range(_WRITE_ATTEMPTS):
+                    self._add(rows.where(rows[name].isin(due)))
+                    stored = dict(self._query(counts).collect())
+                    if not (due := [own for own in due if stored.get(own) != sent[own]]):
+                        return
+                    for own in due:
+                        take_back(f"{tag} = {own}")
+                raise RowCountError(f"{len(due)} ranges of {self.name} kept a wrong row count")
+            except BaseException:
+                take_back(is_own)
+                raise
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """A new table of ``rows`` for the block to use up; it is dropped if anything fails."""
@@ -159,11 +198,8 @@ class JdbcTable:
 
         The rows are computed once, by all executors, before a few connections carry them.
         """
-        if not self.database.holds_non_finite:
-            floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-            rows = rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
         with scratch_folder(self.spark) as scratch:
-            rows = materialize(rows, scratch)
+            rows = materialize(self._storable(rows), scratch)
             sent = rows.count()
             for _ in range(_WRITE_ATTEMPTS):
                 self._overwrite(rows, table)
@@ -173,6 +209,15 @@ class JdbcTable:
                 log.warning("%s holds %d rows after %d were sent", table, stored, sent)
         raise RowCountError(f"{table} had a wrong row count after {_WRITE_ATTEMPTS} attempts")
 
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        if self.database.holds_non_finite:
+            return rows
+        floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+        return rows.withColumns({name: F.when(is_finite(name), rows[name]) for name in floats})
+
+    def _add(self, rows: DataFrame) -> None:
+        self._writer(rows, self.name).mode("append").save()
+
     def _create_if_missing(self, table: str, schema: StructType) -> None:
         self._writer(no_rows(self.spark, schema), table).mode("ignore").save()
 

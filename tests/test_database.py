@@ -64,6 +64,22 @@ def test_rows_that_a_repeated_task_commits_twice_are_not_kept(spark, database):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_a_tagged_append_repeats_only_the_range_that_was_committed_twice(spark, database):
+    table = JdbcTable(spark, database, "numbers", batch_column="tag")
+    add, sent = JdbcTable._add, []
+
+    def unreliable(self, rows):
+        sent.append(rows.count())
+        add(self, rows if len(sent) == 2 else rows.union(rows.where("id = 0")))
+
+    with mock.patch.object(JdbcTable, "_add", unreliable):
+        table.append(spark.range(40, numPartitions=4))
+        with pytest.raises(RowCountError):
+            table.append(spark.range(40, numPartitions=4))
+    assert sent == [40, 10, 40, 10, 10]
+    assert_same_rows(table.read(), [(number,) for number in range(40)])
+
+
 def test_an_empty_table_can_be_read(spark, database):
     table = JdbcTable(spark, database, "txns", split_column="txn_id")
     table.replace(frame(spark, []))
