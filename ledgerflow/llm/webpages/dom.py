@@ -77,7 +77,22 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
-    return builder.nodes
+    return _unwrapped(builder.nodes)
+
+
+def _unwrapped(nodes: list[Node]) -> list[Node]:
+    """Leave out each nameless ``div`` around a single element, so that nesting casts no votes."""
+    children = Counter(node.parent for node in nodes[1:])
+    kept, new_numbers = [], []
+    for number, node in enumerate(nodes):
+        node.parent = new_numbers[node.parent] if number else 0
+        is_bare = node.tag == "div" and not node.hints
+        if is_bare and children[number] == 1 and nodes[number + 1].tag != TEXT:
+            new_numbers.append(node.parent)
+        else:
+            new_numbers.append(len(kept))
+            kept.append(node)
+    return kept
 
 
 @lru_cache(maxsize=4096)

@@ -16,7 +16,7 @@ from ledgerflow.llm.rows import column
 from ledgerflow.llm.words import decode
 
 _EXAMPLES = "examples array<struct<features: binary, is_main: boolean>>"
-_LAYOUT_PAGES = 1_500
+_LAYOUT_PAGES = 2_000
 
 
 def fit_extractor(

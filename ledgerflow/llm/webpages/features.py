@@ -78,6 +78,9 @@ class _Measures(_Forest):
         self.own_plain = own_prose * (self.clutter == 0)
         plain = self.sums(self.own_plain)
         self.plain_share = _ratio(plain, plain[self.root])
+        # Headings do not count here, as they also introduce comments and lists of links.
+        is_heading = np.isin(self.part, (_PART_OF["h1"], _PART_OF["h2"]))
+        self.body_density = _ratio(self.sums(self.own_plain * ~is_heading), self.chars)
 
     def markup(self) -> list[np.ndarray]:
         """The node's part, its attribute tokens, and what those of its ancestors suggest."""
@@ -100,6 +103,7 @@ class _Measures(_Forest):
             self.sums(self.is_text),
             self.headlines,
             self.link_density,
+            self.body_density,
             self.page_share,
             self.plain_share,
         ]
@@ -127,14 +131,14 @@ class _Measures(_Forest):
         """How the node compares with those beside it, and what they add up to."""
         group = self.parent[self.holder]
         count = np.bincount(self.parent, self.position != self.root, len(group))[group]
+        measures = self.link_density, self.body_density, self.plain_share, self.headlines
         kind = group * (len(_PARTS) + 1) + self.part + 1
         return [
             count,
             _ratio(np.bincount(kind, ~self.is_text)[kind], count),
             (self.holder - group) / self.size[group],
             _ratio(self.chars[self.holder] * count, self.chars[group]),
-            *(measure[group] for measure in (self.link_density, self.plain_share, self.headlines)),
-            *(measure[self.parent[group]] for measure in (self.link_density, self.plain_share)),
+            *(measure[above] for measure in measures for above in (group, self.parent[group])),
         ]
 
     def _innermost(self, is_marked: np.ndarray) -> np.ndarray:

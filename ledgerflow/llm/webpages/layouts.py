@@ -21,6 +21,7 @@ _SEMANTIC_TAGS = {
 # Classes of elements that wrap the article, some of which name parts that they only make room for.
 _WRAPPER_CLASSES = ("", "", "container", "wrapper", "page", "content", "has-sidebar", "no-ads")
 
+_GROUPINGS = ("<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>")
 _QUOTATIONS = (
     "<blockquote><p>{}</p></blockquote>",
     "<blockquote>{}</blockquote>",
@@ -64,6 +65,7 @@ class _Composer(random.Random):
         inserts = {self._subheading: 0.15, self._list: 0.08, self._quote: 0.08, self._table: 0.03}
         inserts |= {self._advert: 0.06, self._sidebar: 0.04} if self._named > 0.8 else {}
         inserts |= {self._form: 0.02 * self._named, self._notice: 0.02 * self._named}
+        grouping = self.choice(_GROUPINGS)
         richness = self.choice((0, 1, 2))
 
         def paragraph() -> str:
@@ -71,19 +73,22 @@ class _Composer(random.Random):
 
         def section() -> str:
             inner = self._some({self._subheading: 0.5}) + self._several(paragraph, 1, 4)
-            return f"<section>{inner}</section>{self._some(inserts, richness)}"
+            return grouping.format(inner) + self._some(inserts, richness)
 
         most = self.choice((1, 3, 6, 12, 20))
-        body = self._several(*((section, 1, 4) if self._chance(0.15) else (paragraph, 1, most)))
+        body = self._several(*((section, 1, 4) if self._chance(0.25) else (paragraph, 1, most)))
         if self._chance(0.3):
             body = self._part("content", body, _MAIN, may_be_semantic=False)
         if self._chance(0.1):
             body = self.choice((paragraph() + body, body + section()))
         headline = self.choices(("<h1>{}</h1>", "<h2>{}</h2>", ""), (8, 1, 1))[0]
-        headline = headline.format(self._sentences(self.randint(1, 14)))
+        title = self._sentences(self.randint(1, 14))
+        headline = headline.format(f"<a>{title}</a>" if self._chance(0.15) else title)
         if self._chance(0.2):
             headline = self._part("header", headline, _MAIN)
-        closing = {self._comments: 0.15, self._footer: 0.15} if self._named > 0.8 else {}
+        elif self._chance(0.1):
+            headline = grouping.format(headline)
+        closing = {self._comments: 0.25, self._footer: 0.15} if self._named > 0.8 else {}
         inner = headline + body + self._some(closing | {self._extras: 0.2})
         return self._part("content", inner, _MAIN)
 
@@ -109,7 +114,8 @@ class _Composer(random.Random):
         return self._part("extras", self._links(2))
 
     def _header(self) -> str:
-        name = self.choice(("<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>")).format(self._words(1, 4))
+        styles = "<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>"
+        name = self.choice(styles).format(self._words(1, 4))
         motto = f"<p>{self._prose(8)}</p>" if self._chance(0.4) else ""
         return self._part("header", name + motto + self._some({self._menu: 0.5}))
 
@@ -136,16 +142,19 @@ class _Composer(random.Random):
         return self._part("sidebar", self._some({self._subheading: 0.6}) + self.choice(fillings))
 
     def _comments(self) -> str:
-        scale, tag = self.choice((8, 25, 70)), self.choice(("div", "div", "li", "article"))
+        scale, tag = self.choice((8, 25, 70)), self.choice(("div", "div", "li", "article", ""))
         author = self.choice(("<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""))
         name = self.choice(("comment", "comment-body", "text", "")) * self._chance(self._named)
 
         def comment() -> str:
             inner = f"{author.format(self._words(1, 2))}<p>{self._prose(scale)}</p>"
-            return f'<{tag} class="{name}">{inner}</{tag}>'
+            return f'<{tag} class="{name}">{inner}</{tag}>' if tag else inner
 
         heading = self._some({self._subheading: 0.6})
-        return self._part("comments", heading + self._several(comment, 1, 6))
+        inner = heading + self._several(comment, 1, 6)
+        if tag and name.startswith("comment") and self._chance(0.4):
+            return f"<section{_NOT_MAIN}>{inner}</section>"
+        return self._part("comments", inner)
 
     def _part(
         self, role: str, inner: str, label: str = _NOT_MAIN, may_be_semantic: bool = True

@@ -55,6 +55,15 @@ LAYOUTS = {
     "compound names": """<div id="mainnav">{menu}</div><article class="tag-cookies"><h1>{title}</h1>
         {first}<div class="adbox">{note}</div>{rest}</article><div id="usercomments"><p>{talk}
         <p>{talk}<p>{talk}</div><div class="cookiebar">{note}</div>""",
+    "linked headline": """<nav>{menu}</nav><article><h1><a href="/">{title}</a></h1>{first}
+        <p class="advert">{note}</p>{rest}<section><h2>Comments</h2><article class="comment">
+        <p>{talk}</article></section></article>""",
+    "site name as h1": """<div id="header"><h1><a href="/">My blog</a></h1><p>{note}</p></div>
+        <div id="content"><h2>{title}</h2>{first}{rest}</div><div id="sidebar"><p>{talk}</div>""",
+    "wrapped blocks": """<nav>{menu}</nav><article><div><h1>{title}</h1></div><div><div>{first}
+        </div></div><div class="promo">{note}</div><div><div>{rest}</div></div></article>""",
+    "bare comments": """<main><article><h1>{title}</h1>{first}{rest}</article><div><h2>Comments</h2>
+        <p>{talk}</p><p>{talk}</p><p>{talk}</p></div></main>""",
     "no container": "<nav>{menu}</nav><h1>{title}</h1>{first}{rest}<footer>{note}</footer>",
     "sections": """<div role="navigation">{menu}</div><div role="main"><h1>{title}</h1>
         <section>{first}</section><aside>{note}</aside><section>{rest}</section></div>""",
