@@ -32,6 +32,9 @@ _BITS = 64
 _SEED = 42
 _VOTES_AT_ONCE = 1 << 15
 
+# Comparing a fingerprint with this many others costs about as much as shuffling it twice more.
+_USUAL_BUCKET_LIMIT = 16 * TILE_SIZE
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -156,11 +159,11 @@ def _bucket_masks(count: int, radius: int) -> list[int]:
     """Bit masks, under at least one of which any two fingerprints within ``radius`` are equal.
 
     Of ``radius + k`` blocks of bits, ``k`` must be free of differences. A greater ``k`` takes more
-    masks but makes smaller buckets, so it grows until ``count`` fingerprints fill a tile each.
+    masks but makes smaller buckets, so it grows with the ``count`` of fingerprints.
     """
     if not 0 <= radius < 16:
         raise ValueError("The bit distance must be from 0 to 15")
-    needed_bits = math.log2(max(1, count / TILE_SIZE))
+    needed_bits = math.log2(max(1, count / _USUAL_BUCKET_LIMIT))
     equal = next((k for k in (1, 2, 3) if _BITS * k / (radius + k) >= needed_bits), 4)
     edges = [_BITS * block // (radius + equal) for block in range(radius + equal + 1)]
     blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]

@@ -88,7 +88,7 @@ def test_tiles_with_distant_population_counts_are_skipped():
     assert len(list(simhash.close_pairs(both, both, 5))) == 4
 
 
-@pytest.mark.parametrize("count", [0, 10**6, 10**8, 10**10, 10**12])
+@pytest.mark.parametrize("count", [0, 10**6, 10**8, 10**10, 10**11, 10**12])
 @given(st.sets(st.integers(0, 63), max_size=4))
 def test_close_fingerprints_share_a_bucket_at_any_corpus_size(count, differing_bits):
     difference = sum(1 << bit for bit in differing_bits)
