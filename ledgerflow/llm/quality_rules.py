@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.batches import map_texts
 from ledgerflow.llm.rows import column
 from ledgerflow.llm.training import FOLDS, Calibration, Sample, sigmoid
-from ledgerflow.llm.words import GOLDEN, decode, window_hashes, windows, word_hashes
+from ledgerflow.llm.words import GOLDEN, decode, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
 _CHARACTER_GRAMS = (2, 4)
+_GRAMS_AT_ONCE = 1 << 16
 _SLOT_BITS = 18
 _SLOTS = 1 << _SLOT_BITS
 
@@ -133,7 +134,11 @@ def ngram_features(text: bytes) -> Features:
     characters = np.frombuffer(decode(text).encode("utf-32-le"), np.uint32)
     # Pairs are hashed by their difference, so every doubled word, seen or not, has the same slot.
     families = [_slots(words), _slots((words[1:] - words[:-1]) * GOLDEN)]
-    families += [_slots(window_hashes(characters, length)) for length in _CHARACTER_GRAMS]
+    families += [
+        _slots(window_hashes(characters[start : start + _GRAMS_AT_ONCE + length - 1], length))
+        for length in _CHARACTER_GRAMS
+        for start in range(0, len(characters), _GRAMS_AT_ONCE)
+    ]
     slots, counts = np.unique(np.concatenate(families), return_counts=True)
     return Features(slots, np.sqrt(counts / max(1, counts.sum()), dtype=np.float32))
 
@@ -143,12 +148,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    counts = Counter(windows(words, REPEAT_WINDOW))
-    if len(counts) > len(words) - REPEAT_WINDOW:
+    """Hashes find the windows that may repeat, and only those are compared word by word."""
+    hashes = window_hashes(word_hashes(words), REPEAT_WINDOW)
+    in_order = np.sort(hashes)
+    repeating = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeating):
         return 0
-    repeats = np.fromiter(map(counts.get, windows(words, REPEAT_WINDOW)), int) > 1
-    gaps = np.diff(np.flatnonzero(repeats))
-    return REPEAT_WINDOW + int(np.minimum(gaps, REPEAT_WINDOW).sum())
+    suspects = np.flatnonzero(np.isin(hashes, repeating)).tolist()
+    spelled = [b" ".join(words[start : start + REPEAT_WINDOW]) for start in suspects]
+    counts = Counter(spelled)
+    starts = [start for start, window in zip(suspects, spelled) if counts[window] > 1]
+    return int(np.minimum(np.diff([*starts, len(words)]), REPEAT_WINDOW).sum())
 
 
 def _margin(weights: np.ndarray, features: Features) -> float:

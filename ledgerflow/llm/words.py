@@ -15,14 +15,9 @@ def decode(text: bytes) -> str:
     return text.decode("utf-8", "replace")
 
 
-def windows(words: Sequence[bytes], length: int) -> Iterable[tuple[bytes, ...]]:
-    """Every run of ``length`` consecutive words, in order."""
-    return zip(*(islice(words, offset, None) for offset in range(length)))
-
-
 def shingles(words: Sequence[bytes], length: int) -> Iterable[tuple[bytes, ...]]:
-    """The windows of ``length`` words; fewer words are one shingle, and no words are none."""
-    return windows(words, min(length, len(words)))
+    """Every run of ``length`` words, in order; fewer words are one shingle, and none are none."""
+    return zip(*(islice(words, offset, None) for offset in range(min(length, len(words)))))
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
