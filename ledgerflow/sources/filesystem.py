@@ -42,6 +42,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return store.getFileStatus(location).getLen()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly within a folder."""
+    store, location = resolve(spark, folder)
+    return [status.getPath().getName() for status in store.listStatus(location)]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     store, location = resolve(spark, pattern)

@@ -20,7 +20,7 @@ _BOOKKEEPING = ("_SUCCESS", "*.crc", "*._COPYING_", "*.draft", ".DS_Store")
 
 def hidden_files(spark: SparkSession, path: str, recursive: bool = True) -> list[str]:
     """The hidden files at or below ``path``, without bookkeeping and those in hidden folders."""
-    found = filesystem.matching_files(spark, path) if _name(path).startswith(("_", ".")) else []
+    found = [file for file in filesystem.matching_files(spark, path) if _name(file)[0] in "_."]
     for depth in count():
         folders = path + "/[^_.]*" * depth
         if depth and not (recursive and filesystem.has_match(spark, f"{folders}/*")):

@@ -103,8 +103,8 @@ def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
         nothing = spark.range(0, numPartitions=1).withColumn("part", F.col("id")).write
         nothing.options(**{_MARK_SUCCESS: False, "partitionOverwriteMode": "static"})
         nothing.parquet(path, "overwrite", "part")
-        for entry in reversed(filesystem.matching(spark, f"{draft}/*")):
-            filesystem.move(spark, entry, f"{path}/{entry.rpartition('/')[2]}")
+        for name in sorted(filesystem.names_in(spark, draft), key=lambda name: name == "_SUCCESS"):
+            filesystem.move(spark, f"{draft}/{name}", f"{path}/{name}")
 
 
 @dataclass(frozen=True)

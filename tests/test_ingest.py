@@ -180,6 +180,7 @@ def test_hidden_files_are_read_and_bookkeeping_is_not(spark, inbox, table, by_po
         (inbox / name).write_text(delivery([txn_id]))
     ingest_csv(spark, str(inbox), table, by_position=by_position)
     assert values(table.read(), "txn_id") == [1, 2, 3, 4]
+    assert values(read_csv(spark, f"{inbox}/*.csv"), "txn_id") == [1, 2, 3]
     assert set(values(read_lines(spark, str(inbox / "_b é.csv")), "file_name")) == {"_b é.csv"}
 
 
