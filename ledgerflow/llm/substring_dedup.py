@@ -6,8 +6,9 @@ occurrences of a window to the same suffix array. Consecutive windows with one a
 together as a *segment*.
 
 Three steps keep the shards small and lose no repeat. A segment whose anchor occurs nowhere else
-stays out. Copies of a segment are sent once, with their number. And the segments of an anchor that
-is too common for one shard are treated as a corpus of their own, with longer grams.
+stays out. Copies of a segment are sent once, and only if a segment without copies shares their
+anchor. And the segments of an anchor that is too common for one shard are treated as a corpus of
+their own, with longer grams.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import map_groups, map_texts, run_edges
-from ledgerflow.llm.rows import KEY, column, row_key, store, utf8
+from ledgerflow.llm.rows import KEY, column, columns_except, row_key, store, utf8
 from ledgerflow.llm.suffix_array import permuted_common_prefixes, suffix_array
 from ledgerflow.llm.words import window_hashes
 from ledgerflow.operators.joins import look_up
@@ -71,21 +72,24 @@ def _repeats(
 ) -> DataFrame:
     """For the keyed texts that have any, the maximal ``spans`` that repeated windows cover."""
     occurrences = _shared_segments(texts, window, grams[0], scratch)
-    segments = store(_distinct_segments(occurrences, texts), scratch)
-    loads = segments.groupBy("anchor").agg(F.sum("size").alias("load"))
-    crowded = store(loads.where(F.col("load") > shard_bytes), scratch)
-
-    if len(grams) == 1 or crowded.isEmpty():
+    distinct = store(_distinct_segments(occurrences), scratch)
+    size, is_crowded = F.col("end") - F.col("start"), F.col("load") > shard_bytes
+    all_copied = F.bool_and(F.col("copies") > 1).alias("all_copied")
+    loads = distinct.groupBy("anchor").agg(F.sum(size).alias("load"), all_copied)
+    in_doubt = store(loads.where("NOT all_copied").drop("all_copied"), scratch)
+    segments = store(_with_bytes(look_up(distinct, in_doubt, "anchor"), texts), scratch)
+
+    if len(grams) == 1 or in_doubt.where(is_crowded).isEmpty():
         found = _search_shards(segments, window, shard_bytes)
     else:
-        marked = look_up(segments, crowded, "anchor", "left")
         # As a corpus, a segment with copies is two equal rows.
         twice_if_copied = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
-        corpus = marked.where("load IS NOT NULL").select(*_SEGMENT, "text", twice_if_copied)
+        corpus = segments.where(is_crowded).select(*_SEGMENT, "text", twice_if_copied)
         corpus = store(corpus.select(*_SEGMENT, "text").toDF(*KEY, "text"), scratch)
         deeper = store(_repeats(corpus, window, grams[1:], shard_bytes, scratch), scratch)
-        found = _search_shards(marked.where("load IS NULL"), window, shard_bytes)
+        found = _search_shards(segments.where(~is_crowded), window, shard_bytes)
         found = found.union(deeper.select(*KEY, F.inline("spans")))
+    found = found.union(distinct.where("copies > 1").select(*_SEGMENT, F.lit(0), size))
 
     placed = look_up(occurrences, store(found, scratch), _SEGMENT)
     covered = F.expr("struct(start + repeat_start AS start, start + repeat_end AS end)")
@@ -108,21 +112,20 @@ def _shared_segments(texts: DataFrame, window: int, gram: int, scratch: str) ->
         return store(look_up(segments.drop("sightings"), shared, "anchor"), scratch)
 
 
-def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each segment once, with its ``copies``, its ``size`` and its ``text``."""
+def _distinct_segments(occurrences: DataFrame) -> DataFrame:
+    """Each segment once, with its ``copies`` and the place of the first."""
     first = F.min(F.struct(*KEY, "start", "end")).alias("first")
-    wanted = (
-        occurrences.groupBy(*_SEGMENT)
-        .agg(F.count("*").alias("copies"), first)
-        .select(*_SEGMENT, "copies", "first.*")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "start", "end")).alias("wanted"))
-    )
+    counted = occurrences.groupBy(*_SEGMENT).agg(F.count("*").alias("copies"), first)
+    return counted.select(*_SEGMENT, "copies", "first.*")
+
+
+def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each segment its ``text``, in place of the key of the text that holds it."""
+    own = F.struct(*columns_except(segments, KEY))
+    wanted = segments.groupBy(*KEY).agg(F.collect_list(own).alias("wanted"))
     sources, places = texts.dropDuplicates(KEY).join(wanted, KEY), ["wanted.start", "wanted.end"]
     cut = map_texts(sources, "text", _inside, "text array<binary>", also=places)
-    return cut.select(F.inline(F.arrays_zip("wanted", "text"))).select(
-        "wanted.anchor", "wanted.digest", "wanted.copies", F.length("text").alias("size"), "text"
-    )
+    return cut.select(F.inline(F.arrays_zip("wanted", "text"))).select("wanted.*", "text")
 
 
 def _search_shards(segments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -170,7 +173,7 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _search_shard(segments: pa.Table, window: int) -> pa.Table:
-    """Build one suffix array over these segments and return the ranges of repeated windows."""
+    """Build one suffix array over these segments; return what repeats in those without copies."""
     pieces = segments["text"].to_pylist()
     sizes = np.array([len(piece) + 1 for piece in pieces])
     separators = np.cumsum(sizes) - 1
@@ -181,8 +184,9 @@ def _search_shard(segments: pa.Table, window: int) -> pa.Table:
 
     starts_window = np.repeat(separators, sizes) - np.arange(len(text) - 1) >= window
     matched = np.flatnonzero(starts_window & (common[:-1] >= window))
-    repeats = starts_window & np.repeat(segments["copies"].to_numpy() > 1, sizes)
+    repeats = np.zeros_like(starts_window)
     repeats[matched] = repeats[previous[matched]] = True
+    repeats &= np.repeat(segments["copies"].to_numpy() == 1, sizes)
 
     starts, ends = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
     owners = separators.searchsorted(starts)

@@ -87,8 +87,8 @@ def test_repeated_rows_repeat_each_other_whatever_their_ids(spark):
     assert found == {(1, b""): 2, (1, second.encode()): 1, (None, b""): 2}
 
 
-def test_a_row_that_is_repeated_many_times_reaches_the_shards_once(spark, as_if_huge):
-    def shard_rows(copies: int) -> int:
+def test_a_repeated_row_reaches_the_shards_once_and_only_beside_a_near_copy(spark, as_if_huge):
+    def shard_rows(texts: list[str]) -> int:
         counts, search = [], substring_dedup._search_shards
 
         def counting(segments, *arguments):
@@ -96,11 +96,14 @@ def test_a_row_that_is_repeated_many_times_reaches_the_shards_once(spark, as_if_
             return search(segments, *arguments)
 
         with mock.patch.object(substring_dedup, "_search_shards", counting):
-            docs = documents(spark, [prose(1, 200)] * copies, ids=[7] * copies)
-            assert by_id(remove_repeated_substrings(docs), "kept") == [b""] * copies
+            removed = remove_repeated_substrings(documents(spark, texts, ids=[7] * len(texts)))
+        assert Counter(by_id(removed, "kept")) == Counter(k for _, k in plain_removal(texts, 200))
         return sum(counts)
 
-    assert shard_rows(500) == shard_rows(2)
+    text = prose(1, 200)
+    edited = f"{text[:600]}#{text[600:]}"
+    assert shard_rows([text] * 500 + [edited]) == shard_rows([text] * 2 + [edited]) > 0
+    assert shard_rows([text] * 500) == 0
 
 
 def test_the_query_matches_the_count_of_all_windows(spark, small_dir):
