@@ -94,6 +94,12 @@ def move(spark: SparkSession, path: str, destination: str) -> None:
         raise OSError(f"Could not move {path} to {destination}")
 
 
+def remove_empty_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made and has emptied. Any content is an error."""
+    store, location = resolve(spark, folder)
+    store.delete(location, False)
+
+
 def visible_name(name: str, number: int = 0) -> str:
     """A name under which Spark reads a file, and which it still reports as ``name``."""
     return f"unhidden{number}={name}"

@@ -94,17 +94,28 @@ def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
     Spark's own overwrite empties a table before it computes the first new row.
     """
     with scratch_folder(spark, beside=path) as scratch:
-        draft = f"{scratch}/draft"
+        draft, finished = f"{scratch}/draft", f"{scratch}-finished"
         yield draft
         if not filesystem.exists(spark, path):
             filesystem.move(spark, draft, path)
             return
-        # Overwriting with no partitions leaves an empty folder, into which the files are renamed.
-        nothing = spark.range(0, numPartitions=1).withColumn("part", F.col("id")).write
-        nothing.options(**{_MARK_SUCCESS: False, "partitionOverwriteMode": "static"})
-        nothing.parquet(path, "overwrite", "part")
-        for name in sorted(filesystem.names_in(spark, draft), key=lambda name: name == "_SUCCESS"):
-            filesystem.move(spark, f"{draft}/{name}", f"{path}/{name}")
+        # Once the old rows are gone the new ones are all there is, so they must outlive a failure.
+        filesystem.move(spark, draft, finished)
+    try:
+        _switch(spark, path, finished)
+    except BaseException as error:
+        error.add_note(f"The new files that have not reached {path} are kept in {finished}")
+        raise
+    filesystem.remove_empty_folder(spark, finished)
+
+
+def _switch(spark: SparkSession, path: str, finished: str) -> None:
+    """Overwrite a table with no partitions, and rename the finished files into its empty folder."""
+    nothing = spark.range(0, numPartitions=1).withColumn("part", F.col("id")).write
+    nothing.options(**{_MARK_SUCCESS: False, "partitionOverwriteMode": "static"})
+    nothing.parquet(path, "overwrite", "part")
+    for name in sorted(filesystem.names_in(spark, finished), key=lambda name: name == "_SUCCESS"):
+        filesystem.move(spark, f"{finished}/{name}", f"{path}/{name}")
 
 
 @dataclass(frozen=True)

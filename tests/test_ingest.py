@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from ledgerflow.plans.file_ledger import LedgeredSource
 from ledgerflow.plans.ingest import APPEND, OVERWRITE, ingest_csv
 from ledgerflow.session import configured
+from ledgerflow.sources import filesystem
 from ledgerflow.sources.csv_files import HeaderError, first_rows, read_csv, read_lines
 from ledgerflow.sources.jdbc import JdbcTable
 from ledgerflow.sources.tables import BatchTable, ParquetTable, SchemaMismatchError
@@ -209,6 +210,31 @@ def test_a_failed_overwrite_leaves_the_table_and_no_litter(spark, inbox, any_tab
     assert set(tmp_path.iterdir()) == before
 
 
+def test_a_switch_that_fails_halfway_loses_no_new_row(spark, table, tmp_path):
+    table.replace(spark.range(-5, 0))
+    move = filesystem.move
+
+    def fail_on_the_second_file(spark, path, destination):
+        if "part-00001" in path:
+            raise Crash
+        move(spark, path, destination)
+
+    with mock.patch.object(filesystem, "move", fail_on_the_second_file):
+        with pytest.raises(Crash, match="are kept in"):
+            table.replace(spark.range(9, numPartitions=3))
+    [kept] = tmp_path.glob(".ledgerflow-*")
+    for file in kept.iterdir():
+        file.rename(f"{table.path}/{file.name}")
+    assert values(table.read(), "id") == list(range(9))
+
+
+def test_a_finished_switch_leaves_only_the_table(spark, table, tmp_path):
+    for rows in (5, 3):
+        table.replace(spark.range(rows))
+    assert table.read().count() == 3
+    assert [folder.name for folder in tmp_path.iterdir()] == ["source"]
+
+
 def test_a_file_sent_again_is_loaded_once_even_after_a_crash(spark, tmp_path):
     long_file = delivery(range(40))
     deliveries = {
