@@ -61,8 +61,19 @@ def look_up(
     key = [on] if isinstance(on, str) else list(on)
     if is_small(facts):
         return rows.join(F.broadcast(facts), key, how)
+    return spread_join(rows, facts, key, how, keys_from)
+
+
+def spread_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``look_up``, for ``facts`` of unknown size: it asks for no broadcast."""
     hot = _hot_hashes(rows if keys_from is None else keys_from, key)
-    return _salted_join(rows, facts, key, how, hot, [])
+    return _salted_join(rows, facts, list(key), how, hot, [])
 
 
 def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -100,8 +111,8 @@ def is_light(stored: DataFrame) -> bool:
 def _file_bytes(stored: DataFrame, up_to: int) -> int | None:
     """The size of the files behind a DataFrame; None if it has none or they exceed the limit."""
     total = None
-    for uri in stored.inputFiles():
-        total = (total or 0) + filesystem.file_size(stored.sparkSession, uri)
+    for size in filesystem.scanned_sizes(stored):
+        total = (total or 0) + size
         if total > up_to:
             return None
     return total
@@ -119,7 +130,8 @@ def _salted_join(
         # Unlike a random number, this is the same when a lost task is run again. The partition
         # number separates even rows that are equal in every column.
         ticket = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(spread))
-        rows = rows.withColumn("_salt", F.when(hashed.isin(dealt), ticket).otherwise(0))
+        salt = F.when(hashed.isin(dealt), ticket).otherwise(0) if dealt else F.lit(0)
+        rows = rows.withColumn("_salt", salt)
         last = F.when(hashed.isin(copied), spread - 1).otherwise(F.col("_salt"))
         return rows.withColumn("_salt", F.explode(F.sequence("_salt", last))) if copied else rows
 

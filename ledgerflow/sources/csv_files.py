@@ -6,7 +6,6 @@ that are empty, missing or unparsable become null, and blank lines give no row.
 
 import logging
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.csv_fields import header_names, is_blank, parsed_as
 from ledgerflow.operators.joins import look_up
 from ledgerflow.schemas import FILE_LINE, STRING, TRANSACTION, columns
-from ledgerflow.sources.filesystem import file_size, original_name, source_file_name
+from ledgerflow.sources.filesystem import scanned_files, source_file_name
 from ledgerflow.sources.hidden_files import readable_paths
 from ledgerflow.workspace import materialize, observed
 
@@ -25,7 +24,6 @@ log = logging.getLogger(__name__)
 _DIALECT = {"escape": '"', "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 _EXPECTED_HEADER = [name.lower() for name in TRANSACTION.names]
 
-_GUESSED_BYTES_PER_ROW = 128
 _SPLIT = ["_name", "_path", "_split_start"]
 
 
@@ -106,12 +104,7 @@ def file_digests(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.count("*").alias("lines"), F.format_string("%016x%016x", *placed).alias("digest")
     )
     # Spark plans no task for a file without bytes, but it does list it.
-    listed = pa.table({"file_path": pa.array(hashes.inputFiles(), pa.string())})
-    files = spark.createDataFrame(listed).select(
-        F.regexp_replace("file_path", "^file:/+", "file:/").alias("file_path"),
-        source_file_name(F.substring_index("file_path", "/", -1)).alias("file_name"),
-    )
-    return files.join(digests, "file_path", "left").fillna(0, "lines")
+    return scanned_files(text).join(digests, "file_path", "left").fillna(0, "lines")
 
 
 def first_rows(file_rows: DataFrame, row_cap: int) -> DataFrame:
@@ -172,15 +165,14 @@ def _layouts(lines: DataFrame, check_headers: bool) -> tuple[DataFrame, int]:
 
 def _leading_files(file_rows: DataFrame, wanted_rows: int) -> DataFrame:
     """Narrow a scan to a run of first files that holds enough rows."""
-    names = ((original_name(unquote(uri.rsplit("/", 1)[1])), uri) for uri in file_rows.inputFiles())
-    taken_bytes, wanted_bytes = 0, wanted_rows * _GUESSED_BYTES_PER_ROW
-    for name, uri in sorted(names)[:-1]:
-        taken_bytes += file_size(file_rows.sparkSession, uri)
-        if taken_bytes >= wanted_bytes:
-            leading = file_rows.where(source_file_name() <= name)
-            if leading.count() >= wanted_rows:
-                return leading
-            wanted_bytes = 4 * taken_bytes
+    names = scanned_files(file_rows).select("file_name")
+    taken, available = 1, names.count()
+    while taken < available:
+        last_name = names.orderBy("file_name").limit(taken).agg(F.max("file_name")).first()[0]
+        leading = file_rows.where(source_file_name() <= last_name)
+        if leading.count() >= wanted_rows:
+            return leading
+        taken *= 4
     return file_rows
 
 

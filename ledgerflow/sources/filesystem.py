@@ -2,11 +2,12 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # What is put before a name that Spark's readers would pass over.
@@ -36,10 +37,26 @@ def arrow_uri(qualified_path: str) -> str:
     return quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@")
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file that is named as in ``DataFrame.inputFiles``."""
-    store, location = resolve(spark, unquote(uri))
-    return store.getFileStatus(location).getLen()
+def scanned_files(rows: DataFrame) -> DataFrame:
+    """``file_path`` and ``file_name`` of every file behind a DataFrame, even one without bytes.
+
+    ``DataFrame.inputFiles`` would bring all names into Python, with a call to the JVM for each.
+    """
+    spark = rows.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).select(
+        F.regexp_replace("value", "^file:/+", "file:/").alias("file_path"),
+        source_file_name(F.substring_index("value", "/", -1)).alias("file_name"),
+    )
+
+
+def scanned_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes of each file behind a DataFrame. A file is looked at only when its turn comes."""
+    for uri in rows._jdf.inputFiles():
+        store, location = resolve(rows.sparkSession, unquote(uri))
+        yield store.getFileStatus(location).getLen()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -105,11 +122,6 @@ def visible_name(name: str, number: int = 0) -> str:
     return f"unhidden{number}={name}"
 
 
-def original_name(name: str) -> str:
-    """Undo ``visible_name``."""
-    return re.sub(_VISIBLE_PREFIX, "", name)
-
-
 def source_file_name(encoded: str | Column = "_metadata.file_name") -> Column:
     """The name of the file that a row is read from. Spark reports it percent-encoded."""
     name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
