@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import spread_join
 from ledgerflow.session import configured
 from ledgerflow.workspace import materialize
 
@@ -51,7 +52,7 @@ def fetch_rows(docs: DataFrame, wanted: DataFrame, id_col: str, *content_cols: s
     """One whole row of ``docs`` for each row of ``wanted``, with that row's further columns.
 
     ``wanted`` names rows by their ``row_key``. Rows that share a key are reduced to one before they
-    are shuffled, so that a row which is repeated millions of times burdens no task.
+    are shuffled, and the copies of a row that is wanted millions of times are made by many tasks.
     """
     extras = [name for name in wanted.columns if name not in KEY]
     whole_row = F.struct(*columns_except(docs, extras))
@@ -62,4 +63,4 @@ def fetch_rows(docs: DataFrame, wanted: DataFrame, id_col: str, *content_cols: s
         F.xxhash64(other_values.cast("string")).alias("tie_break"),
     )
     unique = unique.groupBy(*KEY).agg(F.min_by("whole_row", "tie_break").alias("whole_row"))
-    return unique.join(wanted, KEY).select("whole_row.*", *extras)
+    return spread_join(wanted, unique, KEY).select("whole_row.*", *extras)

@@ -13,6 +13,7 @@ from ledgerflow.llm.licenses import scan_licenses
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.pii.detection import find_personal_data, fit_span_classifier
 from ledgerflow.llm.quality_rules import NgramModel, assess_quality
+from ledgerflow.llm.rows import fetch_rows, row_key
 from ledgerflow.llm.simhash import near_duplicate_groups
 from ledgerflow.llm.substring_dedup import remove_repeated_substrings
 from ledgerflow.llm.tokens import count_tokens
@@ -106,3 +107,13 @@ def test_no_group_is_cut_by_a_batch_or_a_table(spark):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         counted = map_groups(rows, "key", sizes, "key long, count_all long", table_bytes=100)
         assert sorted(counted.collect()) == [(key, 2 * key + 1) for key in range(30)]
+
+
+def test_the_copies_of_a_much_repeated_row_are_fetched_by_many_tasks(spark, as_if_huge):
+    docs = spark.range(3000).selectExpr("greatest(id, 2000) AS doc_id", "'a' AS text", "id AS turn")
+    wanted = docs.select(*row_key("doc_id", "text"), "turn")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        fetched = fetch_rows(with_clashing_columns(docs.drop("turn")), wanted, "doc_id", "text")
+        per_task = fetched.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 1_000
+    assert sorted(fetched.select(*docs.columns).collect()) == docs.collect()
