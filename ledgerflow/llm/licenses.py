@@ -24,29 +24,36 @@ MIN_CONTAINMENT = 0.8
 # Names of licenses, which count wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Customary notices, and telling sentences from the licenses' own texts.
+# Customary notices, and telling sentences from the licenses' own texts. A block may lack a fifth of
+# a template, so one that is told from other licenses by a single word has at most four.
 TEMPLATES = (
     ("agpl", "GNU Affero"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "under the Apache License"),
+    ("apache", "www.apache.org/licenses"),
+    ("apache", "Licensed to the Apache Software Foundation (ASF)"),
     ("apache", "SPDX-License-Identifier: Apache"),
+    ("boost", "Boost Software License, Version"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification"),
+    ("bsd", "under the BSD License"),
     ("bsd", "SPDX-License-Identifier: BSD"),
     ("cc", "Creative Commons Attribution 4.0 International License"),
-    ("cc", "Licensed under CC BY 4.0"),
+    ("cc", "Licensed under CC BY"),
     ("cc-nc", "CC BY-NC"),
     ("cc-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-sa", "CC BY-SA"),
     ("cc-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("epl", "Eclipse Public License"),
+    ("gfdl", "GNU Free Documentation License"),
     ("gpl", "licensed under the GNU General Public License"),
-    ("gpl", "redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl", "the terms of the GNU General Public License"),
     ("gpl", "SPDX-License-Identifier: GPL"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software with or without fee"),
     ("lgpl", "GNU Lesser"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mit", "under the MIT License"),
     ("mit", "SPDX-License-Identifier: MIT"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mpl", "Mozilla Public License"),
     ("proprietary", "All rights reserved"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )

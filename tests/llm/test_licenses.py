@@ -73,6 +73,21 @@ def test_a_wrapped_notice_is_found_once_in_each_copy_of_its_row(spark):
     assert sorted(by_id(scanned, "notices.label")) == [[], ["bsd"], ["bsd"]]
 
 
+def test_notices_that_differ_only_in_the_name_get_their_own_labels(spark):
+    notices = {
+        "Licensed under the Apache License, Version 2.0": {"apache"},
+        "Licensed under the GNU General Public License, Version 2.0": {"gpl"},
+        "Licensed under the Mozilla Public License, Version 2.0": {"mpl"},
+        "Licensed under the Eclipse Public License, Version 2.0": {"epl"},
+        "This source code is subject to the terms of the GNU General Public License": {"gpl"},
+        "Redistribute it and/or modify it under the terms of the Mozilla Public License": {"mpl"},
+        "Licensed under CC BY-SA 3.0": {"cc", "cc-sa"},
+        "Taxis are licensed by the city under rule 4.0": set(),
+    }
+    labels = by_id(scan_licenses(documents(spark, notices)), "notices.label")
+    assert dict(zip(notices, map(set, labels))) == notices
+
+
 @pytest.mark.parametrize("wrong", [{"templates": [("none", "...")]}, {"min_containment": 0}])
 def test_senseless_arguments_are_refused(spark, wrong):
     with pytest.raises(ValueError):
