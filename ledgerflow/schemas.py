@@ -41,6 +41,9 @@ BALANCES = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest
 # A transaction with the number of the load that brought it. Later loads may bring it again.
 LOADED_TRANSACTION = columns(TRANSACTION, load_no=INT)
 
+# An investigator's verdict on a transaction, with the number of the load that brought it.
+LABEL_REVIEW = columns(txn_id=BIGINT, load_no=INT, isFraud=INT)
+
 SUMMARY = columns(
     type=STRING,
     amount_count=BIGINT,

@@ -7,6 +7,7 @@ from ledgerflow.sources.tables import ParquetTable
 
 TABLE_SCHEMAS = {
     "wallet_txns": schemas.LOADED_TRANSACTION,
+    "label_reviews": schemas.LABEL_REVIEW,
     "csv_lines": schemas.FILE_LINE,
     "csv_later_lines": schemas.FILE_LINE,
     "hwm_marks": schemas.MARK_COMMIT,

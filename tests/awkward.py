@@ -34,6 +34,7 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         "hwm_marks": _marks(),
         "run_events": _run_events(draw),
         "history_files": _history_files(),
+        "label_reviews": _label_reviews(random.Random(seed)),
     }
     for name, rows in tables.items():
         draw.shuffle(rows)
@@ -84,6 +85,15 @@ def _transactions(draw: random.Random) -> list[dict]:
     return rows
 
 
+def _label_reviews(draw: random.Random) -> list[dict]:
+    rows = []
+    for load_no in (-4, *_LOADS, 12):
+        for number in draw.sample(range(-20, 2020), 300):
+            review = {"txn_id": (number - 500) * 9001, "load_no": load_no}
+            rows += [review | {"isFraud": draw.choice([0, 0, 1, 1, None, 2])}] * draw.choice([1, 3])
+    return rows
+
+
 def _csv_lines() -> list[dict]:
     files = {
         "plain.csv": [
