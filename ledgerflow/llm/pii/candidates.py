@@ -1,5 +1,6 @@
 """The spans of a text that could be personal data, with the verdict of their format check."""
 
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -61,6 +62,15 @@ def _is_ip(span: str) -> bool:
     return all(len(part) == 3 and part <= "255" for part in parts)
 
 
+def _is_ipv6(span: str) -> bool:
+    """Short forms such as ``a::b`` are valid too, but are mostly program text."""
+    try:
+        ipaddress.IPv6Address(span)
+    except ValueError:
+        return False
+    return len(span.replace(":", " ").split()) >= 3 and len(_digits(span)) >= 4
+
+
 def _is_ssn(span: str) -> bool:
     area, group, serial = map(int, span.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -88,6 +98,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED_EMAIL = re.compile(
     r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)+"
 )
+_IPV6 = regex.compile(r"[0-9A-Fa-f]++(*SKIP)(?:::?[0-9A-Fa-f]++){2,}")
 _CARD_AMONG_DIGITS = re.compile(r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])")
 _SHORT_CARD = re.compile(r"(?<![0-9])[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{3,5}(?![0-9])")
 _LOCAL_PHONE = re.compile(
@@ -96,6 +107,7 @@ _LOCAL_PHONE = re.compile(
 _SSN = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?")
 _KEY = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}")
+_PASSWORD = regex.compile(r"""(?i:passw(?:or)?d)["']? ?[:=] ?["']?\K[^\s"',;&]{6,}""")
 _DATE = re.compile(r"[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}")
 _ADDRESS = re.compile(rf"[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}")
 _NAME = re.compile(rf"{_CAPITALISED}(?=( {_CAPITALISED}))")
@@ -106,12 +118,14 @@ _FINDERS = (
     _Finder("card", _CARD, _DIGITS, _passes_luhn, is_definite=True),
     _Finder("phone", _PHONE, "+", lambda span: 8 <= len(_digits(span)) <= 15, is_definite=True),
     _Finder("email", _SPELLED_EMAIL, "[(", lambda span: True),
+    _Finder("ip", _IPV6, ":", _is_ipv6),
     _Finder("card", _CARD_AMONG_DIGITS, _DIGITS, _passes_luhn),
     _Finder("card", _SHORT_CARD, _DIGITS, lambda span: _passes_luhn(span, 13, 15) and None),
     _Finder("phone", _LOCAL_PHONE, _DIGITS, lambda span: True),
     _Finder("ssn", _SSN, _DIGITS, _is_ssn),
     _Finder("iban", _IBAN, _DIGITS, _is_iban),
     _Finder("secret", _KEY, _DIGITS, _may_be_random),
+    _Finder("secret", _PASSWORD, ":=", lambda span: bool(_digits(span))),
     _Finder("birth_date", _DATE, _DIGITS),
     _Finder("address", _ADDRESS, _DIGITS),
     _Finder("name", _NAME, ""),
