@@ -48,6 +48,8 @@ _UNSEEN = frozenset("""
     title video
 """.split())
 _FRAME = frozenset({"html", "head", "body"})
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_WRAPPERS = frozenset("center div table td tr".split())
 
 # The elements whose end tag may be left out before each of these.
 _ENDS = {
@@ -81,12 +83,12 @@ def parse(html: str) -> list[Node]:
 
 
 def _unwrapped(nodes: list[Node]) -> list[Node]:
-    """Leave out each nameless ``div`` around a single element, so that nesting casts no votes."""
+    """Leave out each nameless wrapper around a single element, so that nesting casts no votes."""
     children = Counter(node.parent for node in nodes[1:])
     kept, new_numbers = [], []
     for number, node in enumerate(nodes):
         node.parent = new_numbers[node.parent] if number else 0
-        is_bare = node.tag == "div" and not node.hints
+        is_bare = node.tag in _WRAPPERS and not node.hints
         if is_bare and children[number] == 1 and nodes[number + 1].tag != TEXT:
             new_numbers.append(node.parent)
         else:
@@ -95,10 +97,13 @@ def _unwrapped(nodes: list[Node]) -> list[Node]:
     return kept
 
 
+def _tokens(names: str) -> list[str]:
+    return [token.lower() for token in _TOKEN.findall(names)]
+
+
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> int:
-    tokens = map(str.lower, _TOKEN.findall(names))
-    return sum({_HINT_BITS.get(t) or _HINT_BITS.get(_AFFIX.sub("", t), 0) for t in tokens})
+    return sum({_HINT_BITS.get(t) or _HINT_BITS.get(_AFFIX.sub("", t), 0) for t in _tokens(names)})
 
 
 class _TreeBuilder(HTMLParser):
@@ -110,6 +115,8 @@ class _TreeBuilder(HTMLParser):
         self._open_count: Counter[str] = Counter()
         self._run: list[str] = []
         self._run_link_chars = 0
+        # The elements whose id may be made from a heading: its words, and their hints without it.
+        self._anchors: dict[int, tuple[list[str], int]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in _FRAME:
@@ -119,8 +126,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _BLOCKS:
             self._end_implied(tag)
         given = {name: value or "" for name, value in attrs}
-        names = (given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        hints = _hints(" ".join((tag, *names)))
+        names = (given.get(name, "") for name in ("class", "role", "itemprop"))
+        other_hints = _hints(" ".join((tag, *names)))
+        hints = other_hints | _hints(given.get("id", ""))
         _, node, hidden = self._open[-1]
         hidden = hidden or tag in _UNSEEN or "hidden" in given
         hidden = hidden or bool(_HIDING_STYLE.search(given.get("style", "")))
@@ -130,6 +138,8 @@ class _TreeBuilder(HTMLParser):
             is_main = self.nodes[node].is_labelled_main if label is None else label == "1"
             self.nodes.append(Node(tag, node, hints, is_main))
             node = len(self.nodes) - 1
+            if hints != other_hints:
+                self._anchors[node] = _tokens(given["id"]), other_hints
         self._open.append((tag, node, hidden))
         self._open_count[tag] += 1
 
@@ -167,8 +177,16 @@ class _TreeBuilder(HTMLParser):
             parent = self._open[-1][1]
             is_main, link_chars = self.nodes[parent].is_labelled_main, self._run_link_chars
             self.nodes.append(Node(TEXT, parent, 0, is_main, text, min(link_chars, len(text))))
+            if self.nodes[parent].tag in _HEADINGS:
+                self._forget_anchor(parent, _tokens(text.lower()))
         self._run, self._run_link_chars = [], 0
 
+    def _forget_anchor(self, heading: int, words: list[str]) -> None:
+        """An id that spells a long heading, such as "the-file-menu", names a topic, not a part."""
+        for node in (heading, self.nodes[heading].parent):
+            if len(words) > 2 and node in self._anchors and self._anchors[node][0] == words:
+                self.nodes[node].hints = self._anchors[node][1]
+
     def _end_implied(self, tag: str) -> None:
         """Close the paragraph, list item or cell that a new block ends."""
         while not self._open[-1][2]:

@@ -118,7 +118,9 @@ class _Measures(_Forest):
 
         is_usable = (self.clutter == 0) & (self.plain_share > 0)
         is_content = self.hints & _CONTENT > 0
-        is_story = self._innermost((titles > 0) & (self.sums(self.own_plain * ~is_title) > 0))
+        # A title with only a motto or an abstract beside it is not yet the story.
+        has_body = (self.body_density > 0) & (self.plain_share > 0.1)
+        is_story = self._innermost((titles > 0) & has_body)
         is_bulk = self._innermost((self.plain_share > 0.8) & (self.sums(self.is_text) > 1))
         for is_landmark in (self.is_article, is_content, is_story, is_bulk, self._core()):
             is_landmark = is_landmark & is_usable

@@ -22,6 +22,11 @@ _SEMANTIC_TAGS = {
 _WRAPPER_CLASSES = ("", "", "container", "wrapper", "page", "content", "has-sidebar", "no-ads")
 
 _GROUPINGS = ("<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>")
+_LISTS = (
+    ("<ul>{}</ul>", "<li>{0}</li>"),
+    ("<ol>{}</ol>", "<li><p>{0}</p></li>"),
+    ("<dl>{}</dl>", "<dt>{1}</dt><dd><p>{0}</p></dd>"),
+)
 _QUOTATIONS = (
     "<blockquote><p>{}</p></blockquote>",
     "<blockquote>{}</blockquote>",
@@ -71,12 +76,15 @@ class _Composer(random.Random):
         def paragraph() -> str:
             return style.format(self._prose(scale)) + self._some(inserts, richness)
 
-        def section() -> str:
-            inner = self._some({self._subheading: 0.5}) + self._several(paragraph, 1, 4)
+        def section(levels: int = 0) -> str:
+            inner = self._some({self._subheading: 0.7}) + self._several(paragraph, 1, 4)
+            if levels:
+                inner += self._several(lambda: section(levels - 1), 0, self.choice((1, 3, 6)))
             return grouping.format(inner) + self._some(inserts, richness)
 
         most = self.choice((1, 3, 6, 12, 20))
-        body = self._several(*((section, 1, 4) if self._chance(0.25) else (paragraph, 1, most)))
+        outlines = (paragraph, 1, most), (section, 1, 4), (lambda: section(2), 2, 5)
+        body = self._several(*self.choices(outlines, (75, 20, 5))[0])
         if self._chance(0.3):
             body = self._part("content", body, _MAIN, may_be_semantic=False)
         if self._chance(0.1):
@@ -86,8 +94,8 @@ class _Composer(random.Random):
         headline = headline.format(f"<a>{title}</a>" if self._chance(0.15) else title)
         if self._chance(0.2):
             headline = self._part("header", headline, _MAIN)
-        elif self._chance(0.1):
-            headline = grouping.format(headline)
+        elif self._chance(0.15):
+            headline = grouping.format(headline + self._remark(15) * self._chance(0.4))
         closing = {self._comments: 0.25, self._footer: 0.15} if self._named > 0.8 else {}
         inner = headline + body + self._some(closing | {self._extras: 0.2})
         return self._part("content", inner, _MAIN)
@@ -96,10 +104,12 @@ class _Composer(random.Random):
         return "<h{0}>{1}</h{0}>".format(self.choice("223"), self._words(1, 8))
 
     def _list(self) -> str:
-        return f"<ul>{self._several(lambda: f'<li>{self._prose(7)}</li>', 2, 5)}</ul>"
+        (whole, item), scale = self.choice(_LISTS), self.choice((7, 7, 30))
+        items = self._several(lambda: item.format(self._prose(scale), self._words(1, 3)), 2, 5)
+        return whole.format(items)
 
     def _quote(self) -> str:
-        return self.choice(_QUOTATIONS).format(self._prose(15))
+        return self.choice(_QUOTATIONS).format(self._prose(self.choice((15, 15, 100))))
 
     def _table(self) -> str:
         def row() -> str:
@@ -116,7 +126,7 @@ class _Composer(random.Random):
     def _header(self) -> str:
         styles = "<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>"
         name = self.choice(styles).format(self._words(1, 4))
-        motto = f"<p>{self._prose(8)}</p>" if self._chance(0.4) else ""
+        motto = self.choices((f"<p>{self._prose(8)}</p>", self._subheading(), ""), (3, 2, 5))[0]
         return self._part("header", name + motto + self._some({self._menu: 0.5}))
 
     def _footer(self) -> str:

@@ -64,6 +64,9 @@ LAYOUTS = {
         </div></div><div class="promo">{note}</div><div><div>{rest}</div></div></article>""",
     "bare comments": """<main><article><h1>{title}</h1>{first}{rest}</article><div><h2>Comments</h2>
         <p>{talk}</p><p>{talk}</p><p>{talk}</p></div></main>""",
+    "nested tables": """<table><tr><td><img><td><h1>Site</h1><h2>Some motto</h2></table><table><tr>
+        <td><table><tr><td>{menu}</table><td><table><tr><td><table><tr><td><p>{title}</p>{first}
+        {rest}</table></table></table>""",
     "no container": "<nav>{menu}</nav><h1>{title}</h1>{first}{rest}<footer>{note}</footer>",
     "sections": """<div role="navigation">{menu}</div><div role="main"><h1>{title}</h1>
         <section>{first}</section><aside>{note}</aside><section>{rest}</section></div>""",
@@ -96,6 +99,19 @@ def test_the_story_alone_is_taken_from_each_layout(spark, name):
     assert extracted(spark, pages) == [" ".join(story.split()) for story in stories]
 
 
+def test_a_manual_keeps_its_nested_sections_whatever_they_are_about(spark):
+    def section(title: str, seed: int, inner: str = "") -> str:
+        body = "".join(f"<p>{prose(10 * seed + n, 40)}</p>" for n in range(2))
+        anchor = title.lower().replace(" ", "-")
+        return f'<section id="{anchor}"><h2>{title}</h2>{body}{inner}</section>'
+
+    topics = "The file menu", "Writing a comment", "Search and replace"
+    parts = "".join(section(topic, seed) for seed, topic in enumerate(topics))
+    manual = f"<div><h1>Manual</h1><p>{prose(99, 20)}</p></div>" + section("Usage", 5, parts) * 4
+    page = f'<div id="main-menu"><h2>Main menu</h2>{MENU}</div><div role="main">{manual}</div>'
+    assert extracted(spark, [page]) == [" ".join(visible(manual))]
+
+
 def test_held_out_layouts_are_extracted_almost_to_the_word(spark):
     pages = [labelled_page(seed) for seed in range(10**6, 10**6 + 300)]
     model, agreed, kept, wanted = layout_extractor(spark), 0, 0, 0
