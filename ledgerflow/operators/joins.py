@@ -5,6 +5,7 @@ check of its size. For a larger one a sketch finds the hot keys; their rows are
 tasks and each task gets a copy of their match.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -127,9 +128,10 @@ def _salted_join(
     spread, hashed = _spread(left), F.xxhash64(*key)
 
     def salted(rows: DataFrame, dealt: list[int], copied: list[int]) -> DataFrame:
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
         # Unlike a random number, this is the same when a lost task is run again. The partition
         # number separates even rows that are equal in every column.
-        ticket = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(spread))
+        ticket = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(spread))
         salt = F.when(hashed.isin(dealt), ticket).otherwise(0) if dealt else F.lit(0)
         rows = rows.withColumn("_salt", salt)
         last = F.when(hashed.isin(copied), spread - 1).otherwise(F.col("_salt"))

@@ -47,6 +47,12 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark, facts, hot_key):
         assert_same_rows(joined, rows.join(facts, "key", "left").collect())
 
 
+def test_rows_with_a_map_can_have_a_hot_key(spark, facts, as_if_huge):
+    rows = spark.range(100).selectExpr("7L AS key", "struct(map('turn', id) AS tags) AS details")
+    joined = joins.look_up(rows, facts, "key").select("details.tags.turn", "fact")
+    assert_same_rows(joined, [(turn, -7) for turn in range(100)])
+
+
 def test_long_names_count_at_their_length_however_well_they_compress(spark):
     names = materialize(spark.range(500).selectExpr("id || repeat('9', 4000) AS name"))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
