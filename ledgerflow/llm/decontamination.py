@@ -1,50 +1,25 @@
 """Finding benchmark items inside documents, by MinHash containment search.
 
-The Jaccard similarity of a short item and a long document is close to zero, so signatures of the
-two cannot be compared. Instead each item is sketched by its least shingle hashes (bottom-k
-MinHash), and the share of that sketch found among a document's hashes estimates containment
-(Broder, 1997; Koslicki and Zabeti, 2019).
-
-Items are partitioned by size, and each partition has its own sketch length: a little over twice the
-shingles that its largest item may lack. An item that meets the threshold therefore always shows in
-its sketch, and every candidate is then verified on the shingles themselves.
+``item_sketches`` explains the method. A small benchmark is broadcast as an index of its sketches,
+so that no document is shuffled. A larger one goes through ``sketch_join``, with the same results.
 """
 
-import math
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import map_texts
-from ledgerflow.llm.rows import column, store, utf8
-from ledgerflow.llm.words import decode, shingles, window_hashes, word_hashes
-from ledgerflow.operators.ordered import with_running_totals
+from ledgerflow.llm.item_sketches import SketchIndex
+from ledgerflow.llm.rows import column, utf8
+from ledgerflow.llm.sketch_join import join_items
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+BROADCAST_BYTES = 32 << 20
 
-# An item of fewer words, such as the answer "yes", would be found in countless innocent documents.
-MIN_QUOTED_WORDS = 3
-
-BLOCK_BYTES = 32 << 20
+# What an item costs in an index beside its text, however short that is.
+_ITEM_BYTES = 64
 
 _MATCHES = "matches array<struct<item_id: long, n_shingles: int, n_shared: int>>"
-_FILTER_BITS = 23
-
-_ASCII_PUNCTUATION_TO_SPACE = bytes(
-    code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
-)
-# The punctuation and spaces of Latin-1, of General Punctuation and of Chinese and Japanese.
-_OTHER_PUNCTUATION = re.compile(
-    "[\N{NO-BREAK SPACE}-\N{INVERTED QUESTION MARK}"
-    "\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}"
-    "\N{IDEOGRAPHIC SPACE}-\N{DITTO MARK}]"
-)
 
 
 def find_contamination(
@@ -52,7 +27,7 @@ def find_contamination(
     benchmark: DataFrame,
     min_containment: float = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -60,20 +35,19 @@ def find_contamination(
 
     ``containment`` is ``n_shared``, the item's distinct shingles that occur anywhere in the
     document, over ``n_shingles``. Letter case and punctuation do not matter. An item of fewer words
-    than a shingle is one shingle; under ``MIN_QUOTED_WORDS`` it must be the whole document. Null
-    and wordless texts match nothing. Repeated documents repeat their matches, repeated items count
+    than a shingle is one shingle; under three words it must be the whole document. Null and
+    wordless texts match nothing. Repeated documents repeat their matches, repeated items count
     once, null ids are passed on and other columns are ignored.
 
-    Documents are never shuffled. The items are broadcast in blocks of ``block_bytes``, and a
-    benchmark of several blocks takes a pass over the documents for each.
+    A benchmark of up to ``broadcast_bytes`` takes one pass over the documents, and one of any
+    greater size three or four.
     """
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
-    found = [
-        index.search(texts).select(F.col("id").alias(id_col), F.inline("matches"))
-        for index in _indexes(benchmark, min_containment, shingle_words, block_bytes)
-    ]
-    containment = F.col("n_shared") / F.col("n_shingles")
-    return reduce(DataFrame.union, found).withColumn("containment", containment)
+    found = _with_items(texts, benchmark, min_containment, shingle_words, broadcast_bytes)
+    containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
+    return found.where("n_shared IS NOT NULL").select(
+        F.col("id").alias(id_col), "item_id", "n_shingles", "n_shared", containment
+    )
 
 
 def drop_contaminated(
@@ -81,128 +55,31 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_containment: float = MIN_CONTAINMENT,
     shingle_words: int = SHINGLE_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds nothing, with their columns unchanged."""
-    clean = docs.select(F.struct("*").alias("whole_row"), column(text_col).alias("text"))
-    indexes = _indexes(benchmark, min_containment, shingle_words, block_bytes)
-    for block, index in enumerate(indexes):
-        # Storing between blocks keeps an executor from holding several indexes at once.
-        clean = index.search(store(clean) if block else clean).where(F.size("matches") == 0)
-    return clean.select("whole_row.*")
-
-
-def plain_words(text: bytes) -> list[bytes]:
-    """The words of a text without letter case or punctuation."""
-    folded = _OTHER_PUNCTUATION.sub(" ", decode(text).casefold())
-    return folded.encode().translate(_ASCII_PUNCTUATION_TO_SPACE).split()
-
-
-@dataclass(frozen=True)
-class SketchIndex:
-    """A block of items, and an inverted index of their MinHash sketches."""
-
-    item_ids: list[int | None]
-    texts: list[bytes]
-    min_containment: float
-    shingle_words: int
-    lengths: frozenset[int]
-    minima: np.ndarray
-    owners: np.ndarray
-    needed_hits: np.ndarray
-    may_be_minimum: np.ndarray
-
-    @classmethod
-    def build(
-        cls, item_ids: list[int | None], texts: list[bytes], threshold: float, shingle_words: int
-    ) -> "SketchIndex":
-        """Sketch each item at the length of its size partition."""
-        sketches, needed_hits, lengths = [], [], {shingle_words}
-        for words in map(plain_words, texts):
-            length = min(len(words), shingle_words)
-            if length >= MIN_QUOTED_WORDS:
-                lengths.add(length)
-            hashes = np.unique(window_hashes(word_hashes(words), length))
-            sketch = hashes[: _sketch_length(len(hashes), threshold)].copy()
-            sketches.append(sketch)
-            needed_hits.append(len(sketch) - _may_lack(len(hashes), threshold))
-        minima = np.concatenate([np.zeros(0, np.uint64), *sketches])
-        owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(s) for s in sketches])
-        order = minima.argsort()
-        may_be_minimum = np.zeros(1 << _FILTER_BITS, bool)
-        may_be_minimum[_low_bits(minima)] = True
-        postings = minima[order], owners[order], np.array(needed_hits), may_be_minimum
-        return cls(item_ids, texts, threshold, shingle_words, frozenset(lengths), *postings)
-
-    def search(self, texts: DataFrame) -> DataFrame:
-        """Add ``matches``, the items that each ``text`` contains."""
-        shared = texts.sparkSession.sparkContext.broadcast(self)
-
-        def compute(batch: list[bytes]) -> list[tuple]:
-            return [(list(shared.value.matches(text)),) for text in batch]
-
-        return map_texts(texts, "text", compute, _MATCHES)
-
-    def matches(self, text: bytes) -> Iterator[tuple[int | None, int, int]]:
-        """Id, shingles and shared shingles of each item that a text contains."""
-        words = plain_words(text)
-        candidates = self.candidates(words)
-        lengths = self._lengths_in(words) if candidates else ()
-        present = {shingle for length in lengths for shingle in shingles(words, length)}
-        for item in candidates:
-            wanted = set(shingles(plain_words(self.texts[item]), self.shingle_words))
-            if len(wanted - present) <= _may_lack(len(wanted), self.min_containment):
-                yield self.item_ids[item], len(wanted), len(wanted & present)
-
-    def candidates(self, words: Sequence[bytes]) -> list[int]:
-        """The items of whose sketch these words hold enough."""
-        singly = word_hashes(words)
-        hashes = np.concatenate([window_hashes(singly, n) for n in self._lengths_in(words)])
-        hashes = hashes[self.may_be_minimum[_low_bits(hashes)]]
-        if not len(hashes):
-            return []
-        hashes = np.unique(hashes)
-        ranges = zip(self.minima.searchsorted(hashes), self.minima.searchsorted(hashes, "right"))
-        hit_items = np.concatenate([self.owners[start:end] for start, end in ranges])
-        items, hits = np.unique(hit_items, return_counts=True)
-        return items[hits >= self.needed_hits[items]].tolist()
-
-    def _lengths_in(self, words: Sequence[bytes]) -> set[int]:
-        """The lengths of the shingles by which a document of these words can match an item."""
-        return {min(length, len(words)) for length in self.lengths}
-
-
-def _indexes(
-    benchmark: DataFrame, threshold: float, shingle_words: int, block_bytes: int
-) -> Iterator[SketchIndex]:
-    """At least one index; each holds ``block_bytes`` of items, and at most one item more."""
+    texts = docs.select(F.struct("*").alias("whole_row"), column(text_col).alias("text"))
+    found = _with_items(texts, benchmark, min_containment, shingle_words, broadcast_bytes)
+    return found.where("n_shared IS NULL").select("whole_row.*")
+
+
+def _with_items(
+    texts: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int, limit: int
+) -> DataFrame:
+    """Each row once per item that its ``text`` contains, or once with nulls if there is none."""
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("text")).distinct()
-    # An item also costs its id and some bookkeeping, however short it is.
-    items = items.withColumn("size", F.length("text") + 64)
-    total = items.agg(F.sum("size")).first()[0] or 0
-    blocks = [items]
-    if total > block_bytes:
-        items = store(with_running_totals(items, ["item_id", "text"], ["size"]))
-        number = F.expr(f"(running_size - 1) div {block_bytes}")
-        blocks = [items.where(number == n) for n in range(math.ceil(total / block_bytes))]
-    for block in blocks:
-        held = block.select("item_id", "text").toArrow().to_pydict()
-        yield SketchIndex.build(held["item_id"], held["text"], threshold, shingle_words)
-
-
-def _may_lack(size: int, threshold: float) -> int:
-    """How many of its shingles an item may lack and still count as contained."""
-    return size - math.ceil(round(threshold * size, 9))
-
+    if (items.agg(F.sum(F.length("text") + _ITEM_BYTES)).first()[0] or 0) > limit:
+        return join_items(texts, items, threshold, shingle_words)
 
-def _sketch_length(size: int, threshold: float) -> int:
-    """The sketch length of an item's partition; partitions end at the powers of two."""
-    largest_in_partition = 1 << max(0, size - 1).bit_length()
-    return 2 * _may_lack(largest_in_partition, threshold) + 2
+    held = items.toArrow().to_pydict()
+    index = SketchIndex.build(held["item_id"], held["text"], threshold, shingle_words)
+    shared = texts.sparkSession.sparkContext.broadcast(index)
 
+    def compute(batch: list[bytes]) -> list[tuple]:
+        return [(list(shared.value.matches(text)),) for text in batch]
 
-def _low_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64((1 << _FILTER_BITS) - 1)).view(np.int64)
+    searched = map_texts(texts, "text", compute, _MATCHES)
+    return searched.select(*texts.columns, F.inline_outer("matches"))

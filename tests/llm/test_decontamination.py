@@ -6,13 +6,13 @@ import re
 import pytest
 
 from ledgerflow.llm import queries
-from ledgerflow.llm.decontamination import (
-    SketchIndex,
-    drop_contaminated,
-    find_contamination,
-    plain_words,
-)
-from tests.llm.corpus import ODD_TEXTS, benchmark, by_id, documents, prose
+from ledgerflow.llm.decontamination import drop_contaminated, find_contamination
+from ledgerflow.llm.item_sketches import SketchIndex, plain_words
+from ledgerflow.llm.rows import store
+from ledgerflow.llm.sketch_join import rarest_minima
+from tests.llm.corpus import ODD_TEXTS, benchmark, by_id, documents, prose, with_clashing_columns
+
+either_way = pytest.mark.parametrize("limit", [0, 1 << 20], ids=["joined", "broadcast"])
 
 
 def shingle_set(text: str | None) -> set[tuple]:
@@ -34,8 +34,8 @@ def as_tuples(matches) -> list[tuple]:
     return sorted(map(tuple, matches.drop("containment").collect()))
 
 
-@pytest.mark.parametrize("block_bytes", [3_000, 1 << 20], ids=["several blocks", "one block"])
-def test_every_item_at_the_threshold_is_found_and_none_below_it(spark, block_bytes):
+@either_way
+def test_every_item_at_the_threshold_is_found_and_none_below_it(spark, limit):
     draw = random.Random(1)
     items = [prose(size, size) for size in (5, 6, 9, 12, 13, 14, 20, 21, 36, 37, 60, 200, 700)]
     texts = []
@@ -47,8 +47,8 @@ def test_every_item_at_the_threshold_is_found_and_none_below_it(spark, block_byt
 
     expected = plain_matches(texts, items)
     assert 100 < len(expected) < 250
-    assert as_tuples(find_contamination(docs, tests, block_bytes=block_bytes)) == expected
-    clean = by_id(drop_contaminated(docs, tests, block_bytes=block_bytes), "doc_id")
+    assert as_tuples(find_contamination(docs, tests, broadcast_bytes=limit)) == expected
+    clean = by_id(drop_contaminated(docs, tests, broadcast_bytes=limit), "doc_id")
     assert clean == sorted(set(range(300)) - {match[0] for match in expected})
 
 
@@ -61,11 +61,34 @@ def test_case_punctuation_and_distance_do_not_hide_an_item(spark):
     assert by_id(find_contamination(docs, benchmark(spark, [item])), "n_shared") == [56, 56, 52]
 
 
-def test_a_short_item_is_quoted_from_three_words_on(spark):
+@either_way
+def test_a_short_item_is_quoted_from_three_words_on(spark, limit):
     docs = documents(spark, [*ODD_TEXTS, "just two words among many more"])
     items = benchmark(spark, [None, "", "?!", "two words", "words among many", "among more many"])
-    assert as_tuples(find_contamination(docs, items.union(items))) == [(4, 3, 1, 1), (10, 4, 1, 1)]
-    assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
+    found = find_contamination(docs, items.union(items), broadcast_bytes=limit)
+    assert as_tuples(found) == [(4, 3, 1, 1), (10, 4, 1, 1)]
+    assert drop_contaminated(docs, items.limit(0), broadcast_bytes=limit).count() == docs.count()
+    assert drop_contaminated(docs.limit(0), items, broadcast_bytes=limit).collect() == []
+
+
+def test_the_join_takes_a_much_quoted_item_among_copies_and_odd_rows(spark, as_if_huge):
+    item, clean = prose(1, 30), [*ODD_TEXTS, prose(2, 50)] * 2
+    quoting = [prose(seed, 20) + item for seed in range(10, 70)] + [item] * 60
+    texts = quoting + clean
+    docs = store(with_clashing_columns(documents(spark, texts, ids=[None] * len(texts))))
+    items = benchmark(spark, [item, None]).selectExpr("bigint(NULL) AS item_id", "text")
+    found = find_contamination(docs, items, broadcast_bytes=0).collect()
+    assert found == [(None, None, 26, 26, 1.0)] * len(quoting)
+    kept = drop_contaminated(docs, items, broadcast_bytes=0)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(by_id(kept, "text"), key=repr) == sorted(clean, key=repr)
+
+
+def test_the_join_pairs_nothing_by_the_commonest_hashes_of_a_sketch(spark):
+    sketches = [(0, 3, [1, 2, 3, 4]), (1, 3, [1, 2, 8, 9]), (2, 1, [1])]
+    items = spark.createDataFrame(sketches, "item long, needed_hits int, minima array<long>")
+    holders = spark.createDataFrame([(1, 900), (2, 800), (3, 2), (4, 1)], "hash long, count long")
+    assert sorted(rarest_minima(items, store(holders)).collect()) == [(0, 3), (0, 4), (2, 1)]
 
 
 def test_a_shared_phrase_does_not_make_a_candidate():
