@@ -22,7 +22,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 6
     ) -> "BoostedTrees":
         """Newton boosting of the log loss. Each tree may use a random half of the features."""
         cuts = np.quantile(rows, np.arange(_BINS) / (_BINS - 1), axis=0, method="lower").T

@@ -3,37 +3,18 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
 
+from ledgerflow.llm.webpages.hints import BITS, caption_hints, element_hints, name_hints, tokens
+
 TEXT = "#text"
 
 # In a training page, this attribute is "1" on the main content and "0" on what interrupts it.
 LABEL_ATTRIBUTE = "data-main"
 
-# The tags, and the tokens in a class, id or role, that suggest each part of a page.
-HINTS = {
-    "content": "article articlebody blog body content entry main page post prose story text",
-    "menu": "breadcrumb breadcrumbs menu nav navigation pager pagination tabs toolbar topbar",
-    "header": "branding hdr header logo masthead",
-    "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "notice": (
-        "alert banner consent cookie cookies dialog disclaimer gdpr modal notice overlay popup"
-    ),
-    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
-    "form": "form login newsletter search signup subscribe",
-    "comments": "comment comments discussion disqus replies reply respond responses",
-    "extras": "byline share sharing social tags",
-}
+# A caption or a form field speaks for the element around it up to this many runs of text.
+_BOX_RUNS = 3
 
-_HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
-_ADVERT = _HINT_BITS["ad"]
-_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# What turns such a token into a compound, as in "mainnav" or "cookiebar".
-_AFFIX = re.compile(
-    "^(left|main|right|site|sub|top|user)|(area|bar|block|box|links|list|slot|wrap)$"
-)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Groups of HTML elements.
@@ -50,6 +31,8 @@ _UNSEEN = frozenset("""
 _FRAME = frozenset({"html", "head", "body"})
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WRAPPERS = frozenset("center div table td tr".split())
+_SECTIONS = frozenset("article body main section".split())
+_TEXT_FIELDS = frozenset("email password search tel text".split())
 
 # The elements whose end tag may be left out before each of these.
 _ENDS = {
@@ -79,9 +62,58 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
+    if builder.signs:
+        _spread_signs(builder.nodes, _without_chapters(builder.nodes, builder.signs))
     return _unwrapped(builder.nodes)
 
 
+def _without_chapters(nodes: list[Node], signs: dict[int, int]) -> dict[int, int]:
+    """Leave out each heading that another of its rank follows, as that names a topic."""
+
+    def series(node: Node) -> tuple[tuple, tuple]:
+        parent = nodes[node.parent]
+        return (node.tag, node.parent), (node.tag, parent.tag, parent.hints, parent.parent)
+
+    headings = (n for n, node in enumerate(nodes) if node.tag in _HEADINGS and n not in signs)
+    last = {key: number for number in headings for key in series(nodes[number])}
+    return {
+        number: hint
+        for number, hint in signs.items()
+        if all(last.get(key, 0) <= number for key in series(nodes[number]))
+    }
+
+
+def _spread_signs(nodes: list[Node], signs: dict[int, int]) -> None:
+    """Give the hint of each caption or form field to its element, and to the boxes that it opens.
+
+    What is named as content, or holds the headline, is no box. Only comments may run to any length,
+    and they need no box: they are whatever follows their heading.
+    """
+    runs = [int(node.tag == TEXT) for node in nodes]
+    has_headline = [node.tag == "h1" for node in nodes]
+    for number in range(len(nodes) - 1, 0, -1):
+        runs[nodes[number].parent] += runs[number]
+        has_headline[nodes[number].parent] |= has_headline[number]
+    comments = BITS["comments"]
+    thread_heads = {n for n in signs if signs[n] == comments and nodes[n].tag in _HEADINGS}
+    for box, hint in signs.items():
+        most_runs = runs[0] if box in thread_heads else _BOX_RUNS
+        while box and not has_headline[box] and not nodes[box].hints & (BITS["content"] | hint):
+            if runs[box] > most_runs:
+                break
+            nodes[box].hints |= hint
+            box = box - 1 if nodes[box].parent == box - 1 else 0
+
+    threads = set()
+    for number, node in enumerate(nodes):
+        if has_headline[number]:
+            threads.discard(node.parent)
+        elif node.parent in threads:
+            node.hints |= comments
+        elif number in thread_heads:
+            threads.add(node.parent)
+
+
 def _unwrapped(nodes: list[Node]) -> list[Node]:
     """Leave out each nameless wrapper around a single element, so that nesting casts no votes."""
     children = Counter(node.parent for node in nodes[1:])
@@ -97,19 +129,12 @@ def _unwrapped(nodes: list[Node]) -> list[Node]:
     return kept
 
 
-def _tokens(names: str) -> list[str]:
-    return [token.lower() for token in _TOKEN.findall(names)]
-
-
-@lru_cache(maxsize=4096)
-def _hints(names: str) -> int:
-    return sum({_HINT_BITS.get(t) or _HINT_BITS.get(_AFFIX.sub("", t), 0) for t in _tokens(names)})
-
-
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body", 0)]
+        # The elements that begin with a caption or hold a form field, with the hint of that.
+        self.signs: dict[int, int] = {}
         # Each open element: its tag, the node that takes its text, and whether that is hidden.
         self._open = [("body", 0, False)]
         self._open_count: Counter[str] = Counter()
@@ -119,31 +144,35 @@ class _TreeBuilder(HTMLParser):
         self._anchors: dict[int, tuple[list[str], int]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID or tag in _FRAME:
+        given = {name: value or "" for name, value in attrs}
+        is_bookmark = tag == "a" and "name" in given and "href" not in given
+        if tag in _VOID or tag in _FRAME or is_bookmark:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
+            elif tag == "input" and given.get("type") in _TEXT_FIELDS and not self._open[-1][2]:
+                self.signs[self._open[-1][1]] = BITS["form"]
             return
         if tag in _BLOCKS:
             self._end_implied(tag)
-        given = {name: value or "" for name, value in attrs}
-        names = (given.get(name, "") for name in ("class", "role", "itemprop"))
-        other_hints = _hints(" ".join((tag, *names)))
-        hints = other_hints | _hints(given.get("id", ""))
+        other_hints = element_hints(tag, given)
+        hints = other_hints | name_hints(given.get("id", ""))
         _, node, hidden = self._open[-1]
         hidden = hidden or tag in _UNSEEN or "hidden" in given
         hidden = hidden or bool(_HIDING_STYLE.search(given.get("style", "")))
-        if not hidden and (tag in _BLOCKS or hints & _ADVERT):
+        if not hidden and (tag in _BLOCKS or hints and self._stands_apart(tag, hints)):
             self._end_run()
             label = given.get(LABEL_ATTRIBUTE)
             is_main = self.nodes[node].is_labelled_main if label is None else label == "1"
             self.nodes.append(Node(tag, node, hints, is_main))
             node = len(self.nodes) - 1
             if hints != other_hints:
-                self._anchors[node] = _tokens(given["id"]), other_hints
+                self._anchors[node] = tokens(given["id"]), other_hints
         self._open.append((tag, node, hidden))
         self._open_count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in _HEADINGS and not self._open_count[tag]:
+            tag = next((other for other in sorted(_HEADINGS) if self._open_count[other]), tag)
         if not self._open_count[tag]:
             if tag in ("p", "br"):
                 self.handle_data(" ")
@@ -171,14 +200,25 @@ class _TreeBuilder(HTMLParser):
         super().close()
         self._end_run()
 
+    def _stands_apart(self, tag: str, hints: int) -> bool:
+        """Whether an inline or custom element is a part of the page, and not of a sentence."""
+        if hints & BITS["advert"]:
+            return True
+        holder = self.nodes[self._open[-1][1]].tag
+        is_between_blocks = holder in _SECTIONS and not (self._run and self._run[-1].strip())
+        return "-" in tag or (is_between_blocks and hints != BITS["content"])
+
     def _end_run(self) -> None:
         """Make a leaf of the text since the last block boundary, unless it is blank."""
         if text := " ".join("".join(self._run).split()):
             parent = self._open[-1][1]
             is_main, link_chars = self.nodes[parent].is_labelled_main, self._run_link_chars
+            is_caption = parent == len(self.nodes) - 1 and self.nodes[parent].tag not in _ENDS
+            if is_caption and not link_chars and (hint := caption_hints(text)):
+                self.signs[parent] = hint
             self.nodes.append(Node(TEXT, parent, 0, is_main, text, min(link_chars, len(text))))
             if self.nodes[parent].tag in _HEADINGS:
-                self._forget_anchor(parent, _tokens(text.lower()))
+                self._forget_anchor(parent, tokens(text.lower()))
         self._run, self._run_link_chars = [], 0
 
     def _forget_anchor(self, heading: int, words: list[str]) -> None:

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from ledgerflow.llm.webpages.dom import HINTS, TEXT, Node
+from ledgerflow.llm.webpages.dom import TEXT, Node
+from ledgerflow.llm.webpages.hints import BITS, HINTS
 
 # Tags that play the same part. A run of text takes the part of the element that holds it.
 _PARTS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl li dt dd", "table tr td th", "blockquote pre")
 _PART_OF = {tag: part for part, tags in enumerate(_PARTS) for tag in tags.split()}
 
-_CONTENT, _HEADER = (1 << list(HINTS).index(name) for name in ("content", "header"))
+_CONTENT, _HEADER = BITS["content"], BITS["header"]
 
 
 def node_features(pages: Sequence[list[Node]]) -> np.ndarray:
@@ -71,15 +72,17 @@ class _Measures(_Forest):
         self.link_density = _ratio(self.chars - prose, self.chars)
         self.page_share = _ratio(prose, prose[self.root])
 
+        is_heading = np.isin(self.part, (_PART_OF["h1"], _PART_OF["h2"]))
+        self.follows_story, self.is_sequel = self._beyond_story(own_prose, is_heading)
         # A hint on the article itself, or on what wraps it, only describes the layout or the topic.
-        is_layout = (self.headlines > 0) & ((self.page_share > 0.5) | self.is_article)
+        is_leading = (self.page_share > 0.5) | self.is_article
+        is_layout = (self.headlines > 0) & is_leading & ~self.follows_story
         is_layout |= (self.chars == self.chars[self.root]) & (prose > 0)
         self.clutter = self.inherited(np.where(is_layout, 0, self.hints & ~_CONTENT))
         self.own_plain = own_prose * (self.clutter == 0)
         plain = self.sums(self.own_plain)
         self.plain_share = _ratio(plain, plain[self.root])
         # Headings do not count here, as they also introduce comments and lists of links.
-        is_heading = np.isin(self.part, (_PART_OF["h1"], _PART_OF["h2"]))
         self.body_density = _ratio(self.sums(self.own_plain * ~is_heading), self.chars)
 
     def markup(self) -> list[np.ndarray]:
@@ -115,6 +118,7 @@ class _Measures(_Forest):
         titles = self.sums(is_title)
         order = (self.position - self.root) / self.size[self.root]
         columns = [self.depth, order, titles_so_far, titles[self.root] - titles_so_far]
+        columns += [self.is_sequel, self.follows_story & ~self.is_sequel]
 
         is_usable = (self.clutter == 0) & (self.plain_share > 0)
         is_content = self.hints & _CONTENT > 0
@@ -143,6 +147,22 @@ class _Measures(_Forest):
             *(measure[above] for measure in measures for above in (group, self.parent[group])),
         ]
 
+    def _beyond_story(self, own_prose: np.ndarray, is_heading: np.ndarray) -> list[np.ndarray]:
+        """Whether each node comes after the page's first story, and whether it continues that.
+
+        A story is content with a heading and a body, under no other hint. More content beside it is
+        its sequel.
+        """
+        unhinted = own_prose * (self.inherited(self.hints & ~_CONTENT) == 0)
+        has_both = (self.sums(unhinted * is_heading) > 0) & (self.sums(unhinted * ~is_heading) > 0)
+        is_content = self.hints == _CONTENT
+        stories = np.flatnonzero(self._innermost(has_both & is_content & (self.page_share > 0.03)))
+        first = np.full(len(self.nodes), len(self.nodes) - 1)
+        np.minimum.at(first, self.root[stories], stories)
+        story = first[self.root]
+        follows = self.position >= story + self.size[story]
+        return [follows, self.inherited(follows & is_content & (self.parent == self.parent[story]))]
+
     def _innermost(self, is_marked: np.ndarray) -> np.ndarray:
         return is_marked & (self.sums(is_marked) == 1)
 

@@ -7,7 +7,8 @@ a model has to learn from structure as well as from names.
 import random
 from collections.abc import Callable, Mapping
 
-from ledgerflow.llm.webpages.dom import HINTS, LABEL_ATTRIBUTE
+from ledgerflow.llm.webpages.dom import LABEL_ATTRIBUTE
+from ledgerflow.llm.webpages.hints import HINTS
 
 _SEMANTIC_TAGS = {
     "content": ("article", "article", "main"),
@@ -19,8 +20,12 @@ _SEMANTIC_TAGS = {
 }
 
 # Classes of elements that wrap the article, some of which name parts that they only make room for.
-_WRAPPER_CLASSES = ("", "", "container", "wrapper", "page", "content", "has-sidebar", "no-ads")
+_WRAPPER_CLASSES = ("", "", "container", "wrapper", "page", "content", "sidebar-left", "ads-on")
 
+_GRIDS = (
+    "{}<table><tr>{}</tr></table>{}",
+    "<table><tr><td>{}</td></tr><tr>{}</tr><tr><td>{}</td></tr></table>",
+)
 _GROUPINGS = ("<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>")
 _LISTS = (
     ("<ul>{}</ul>", "<li>{0}</li>"),
@@ -56,12 +61,13 @@ class _Composer(random.Random):
         beside = {self._sidebar: 0.5, self._comments: 0.4, self._form: 0.2, self._advert: 0.2}
         below = {self._footer: 0.9, self._notice: 0.2, self._menu: 0.2}
         columns = [self._some({self._sidebar: 0.2}), self._article(), self._some(beside)]
-        middle = "".join(columns)
-        if self._chance(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
+        top, middle, bottom = self._some(above), "".join(columns), self._some(below)
+        if self._chance(0.08 if self._named else 0.4):
+            cells = "".join(f"<td>{cell}</td>" for cell in columns)
+            top, middle, bottom = "", self.choice(_GRIDS).format(top, cells, bottom), ""
         elif self._chance(0.4 * self._semantic):
             middle = f"<main>{middle}</main>"
-        body = self._wrapped(self._some(above) + self._wrapped(middle) + self._some(below))
+        body = self._wrapped(top + self._wrapped(middle) + bottom)
         return self.choices((body, f"<form>{body}</form>", columns[1]), (88, 4, 8))[0]
 
     def _article(self) -> str:
@@ -97,8 +103,14 @@ class _Composer(random.Random):
         elif self._chance(0.15):
             headline = grouping.format(headline + self._remark(15) * self._chance(0.4))
         closing = {self._comments: 0.25, self._footer: 0.15} if self._named > 0.8 else {}
-        inner = headline + body + self._some(closing | {self._extras: 0.2})
-        return self._part("content", inner, _MAIN)
+        body += self._some(closing | {self._extras: 0.2})
+        if self._named > 0.8 and self._chance(0.1):
+            opening = self._part("content", headline + self._several(paragraph, 1, 3), _MAIN)
+            return opening + self._advert() + self._part("content", body, _MAIN)
+        if headline.startswith("<h1>") and self._named > 0.8 and self._chance(0.12):
+            above = headline.replace("<h1>", f"<h1{_MAIN}>") + self._links(2) * self._chance(0.4)
+            return above + self._part("content", body, _MAIN)
+        return self._part("content", headline + body, _MAIN)
 
     def _subheading(self) -> str:
         return "<h{0}>{1}</h{0}>".format(self.choice("223"), self._words(1, 8))
