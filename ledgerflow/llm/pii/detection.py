@@ -26,12 +26,16 @@ _SPANS = (
 def fit_span_classifier(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
     """Train on every candidate of every text.
 
-    Only the count of each distinct piece of evidence is collected. The numbers of kinds, labelers
-    and traits bound those to about 200,000, whatever the size of the corpus.
+    A piece of evidence counts once per text, so that no repetitive text outweighs the others. Only
+    the count of each distinct piece is collected. The numbers of kinds, labelers and traits bound
+    those to about 200,000, whatever the size of the corpus.
     """
 
+    def distinct_evidence(text: str) -> list[Evidence]:
+        return list({weigh(text, found) for found in find_candidates(text)})
+
     def compute(texts: list[bytes]) -> list[tuple]:
-        return [([weigh(t, found) for found in find_candidates(t)],) for t in map(decode, texts)]
+        return [(distinct_evidence(decode(text)),) for text in texts]
 
     texts = docs.select(column(text_col).alias("text"))
     evidence = map_texts(texts, "text", compute, _EVIDENCE).select(F.inline("evidence"))

@@ -52,8 +52,6 @@ def _part_of_longer_token(view: _View) -> int:
 
 def _known_beginning(view: _View) -> int:
     match view.kind:
-        case "name":
-            return int(view.span.split()[0] in lexicon.GIVEN_NAMES)
         case "card" if view.is_well_formed is not False:
             return 1 if view.span.startswith(lexicon.CARD_PREFIXES) else -1
         case "iban" if view.is_well_formed:
@@ -70,30 +68,43 @@ def _known_ending(view: _View) -> int:
             return int(not lexicon.TOP_LEVEL_DOMAINS.isdisjoint(last_word))
         case "address":
             return -1 if lexicon.STREET_TYPES.isdisjoint(last_word) else 1
-        case "name":
-            return int(not lexicon.SURNAMES.isdisjoint(last_word))
     return 0
 
 
+def _given_name(view: _View) -> int:
+    return int(view.kind == "name" and view.span.split()[0] in lexicon.GIVEN_NAMES)
+
+
+def _surname(view: _View) -> int:
+    return int(view.kind == "name" and view.span.split()[-1] in lexicon.SURNAMES)
+
+
 def _announced(view: _View) -> int:
     nearby = view.words_before[-2:] if view.kind == "name" else view.words_before
-    if not lexicon.CUES[view.kind].isdisjoint(nearby):
-        return 1
+    return int(not lexicon.CUES[view.kind].isdisjoint(nearby))
+
+
+def _unannounced(view: _View) -> int:
     # Most dates and most pairs of capitalised words are about nobody.
-    return -1 if view.kind in ("birth_date", "name") else 0
+    return -1 if view.kind in ("birth_date", "name") and not _announced(view) else 0
 
 
 def _impersonal(view: _View) -> int:
     return 0 if lexicon.IMPERSONAL_CUES.isdisjoint(view.words_before[-2:]) else -1
 
 
+# Each has one reliability. The name lists and the lack of a cue contradict each other all the time,
+# so they stand apart from the labelers that find keys, cards and addresses.
 LABELERS = {
     "regex_strict": lambda view: _format(view) if view.is_definite else 0,
     "regex_loose": lambda view: 0 if view.is_definite else _format(view),
     "regex_boundary": _part_of_longer_token,
     "gazetteer_beginning": _known_beginning,
     "gazetteer_ending": _known_ending,
+    "gazetteer_given_name": _given_name,
+    "gazetteer_surname": _surname,
     "context_cue": _announced,
+    "context_no_cue": _unannounced,
     "context_impersonal": _impersonal,
 }
 

@@ -33,7 +33,7 @@ class SpanClassifier:
         evidence = sorted(counts)
         votes, occurrences = _votes(evidence), np.array([counts[seen] for seen in evidence], float)
         reliabilities = estimate_reliabilities(votes, occurrences)
-        soft_labels = sigmoid(votes @ _log_odds(reliabilities))
+        soft_labels = sigmoid(_weighted_vote(votes, reliabilities))
         # Damped weights keep a rare kind of span from being drowned by a common one.
         weights = 1 + np.log(occurrences)
         features = _features(evidence, reliabilities)
@@ -69,10 +69,22 @@ def _votes(evidence: Sequence[Evidence]) -> np.ndarray:
     return np.array([seen.votes for seen in evidence], float).reshape(-1, len(LABELERS))
 
 
+def _weighted_vote(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
+    """The log odds that the votes give each span.
+
+    Labelers that meet mostly in disagreement wear each other down, however right they are
+    elsewhere. So that this does not overturn their votes on all other spans, each objector and
+    any majority of backers keep at least the odds of the prior.
+    """
+    learned, prior = _log_odds(reliabilities), _log_odds(_PRIOR_RELIABILITY)
+    weighted = (votes > 0) @ learned - (votes < 0) @ np.maximum(learned, prior)
+    return np.where(votes.sum(axis=1) > 0, np.maximum(weighted, prior), weighted)
+
+
 def _features(evidence: Sequence[Evidence], reliabilities: np.ndarray) -> np.ndarray:
     """The weighted vote, whether the span has any backer or objector, its kind and its traits."""
     votes = _votes(evidence)
     flags = [[*(seen.kind == kind for kind in KINDS), *seen.traits] for seen in evidence]
     flags = np.array(flags, float).reshape(-1, len(KINDS) + len(TRAITS))
-    weighted = votes @ _log_odds(reliabilities)
+    weighted = _weighted_vote(votes, reliabilities)
     return np.column_stack((weighted, (votes > 0).any(axis=1), (votes < 0).any(axis=1), flags))
