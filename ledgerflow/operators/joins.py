@@ -18,9 +18,14 @@ from ledgerflow.sources import filesystem
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 5_000
 
-# A Bloom filter has a 64-bit word per key up to this size, 64 MB with the words' numbers. It then
-# lets 1 stranger in 9,000 pass, and still only 1 in 200 with four times as many keys.
+# A Bloom filter has a 64-bit word per key up to the small size, 1 MB with the words' numbers. As it
+# is broadcast, it grows further only with the rows that it has to sift, up to 64 MB.
+SMALL_FILTER_WORDS = 1 << 16
 MAX_FILTER_WORDS = 1 << 22
+_SIFTED_ROWS_PER_WORD = 256
+
+# With a key per word 1 stranger in 9,000 passes, and with this many 1 in 30.
+_MAX_KEYS_PER_WORD = 8
 
 # Enough to catch any key with one row in a hundred. Milder skew is left to adaptive execution.
 _MAX_HOT_KEYS = 128
@@ -87,14 +92,20 @@ def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def may_match(stored: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
-    """The ``stored`` rows whose key is among those ``wanted``, and very few others.
+    """The ``stored`` rows whose key is among those ``wanted``, and some others.
 
     A Bloom filter of bounded size drops the rest as they are scanned, so that what is shuffled next
-    follows the size of ``wanted``. Rows that are cheap to shuffle anyway are all kept.
+    follows the size of ``wanted``. Rows that are cheap to shuffle anyway are all kept. If there are
+    too many keys for the filter, a shuffle of the bare keys first picks those that are stored.
     """
     if is_light(stored):
         return stored
-    words = min(max(wanted.count(), 1), MAX_FILTER_WORDS)
+    keys = max(wanted.count(), 1)
+    words = min(keys, MAX_FILTER_WORDS)
+    if words > SMALL_FILTER_WORDS:
+        words = min(words, max(stored.count() // _SIFTED_ROWS_PER_WORD, SMALL_FILTER_WORDS))
+    if keys > words * _MAX_KEYS_PER_WORD:
+        wanted = _shared_keys(stored, wanted, key)
     word, draw = F.pmod(F.xxhash64(*key), F.lit(words)), F.hash(*key)
     # A shift takes the low six bits of its distance.
     ones = [F.call_function("shiftleft", F.expr("1L"), F.shiftright(draw, 6 * n)) for n in range(4)]
@@ -109,6 +120,12 @@ def is_light(stored: DataFrame) -> bool:
     return _file_bytes(stored, up_to=broadcast_limit(stored.sparkSession)) is not None
 
 
+def _shared_keys(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that both sides have. Unlike a join, this collapses copies before the shuffle."""
+    sides = left.select(*key, F.lit(1).alias("_side")).union(right.select(*key, F.lit(2)))
+    return sides.groupBy(*key).agg(F.bit_or("_side").alias("_sides")).where("_sides = 3")
+
+
 def _file_bytes(stored: DataFrame, up_to: int) -> int | None:
     """The size of the files behind a DataFrame; None if it has none or they exceed the limit."""
     total = None

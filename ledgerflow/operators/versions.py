@@ -47,10 +47,10 @@ def rare_transactions(txns: DataFrame, *columns: str, where: Column) -> DataFram
 
 
 def possibly_repeated(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, the stored rows whose ``txn_id`` is surely not among ``rows``.
+    """Drop, as they are scanned, the stored rows whose ``txn_id`` is surely not among ``rows``.
 
-    Most arriving ids are above all stored ones. Only the others, the corrections and the late rows,
-    go into the filter, so it stays sharp even for a very large batch.
+    An id above all stored ones is new. Where ids ascend from load to load, that leaves only the
+    corrections and the late rows to look for; where they do not, it leaves the whole batch.
     """
     if is_light(earlier) or earlier.isEmpty():
         return earlier

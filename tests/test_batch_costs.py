@@ -1,9 +1,12 @@
 """What a batch shuffles must follow the batch, and not all that came before it."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.graph.rings import find_rings
+from ledgerflow.operators import joins
 from ledgerflow.plans.merges import CorrectedSummary
 from ledgerflow.schemas import LOADED_TRANSACTION
 from ledgerflow.session import configured
@@ -22,8 +25,8 @@ def without_broadcasts(spark):
         yield
 
 
-def shuffled_rows(spark, work) -> int:
-    """How many rows the stages that ``work`` starts write to shuffles, by Spark's own records."""
+def stages_of(spark, work) -> list:
+    """Spark's own records of the stages that ``work`` starts."""
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     work()
@@ -31,7 +34,17 @@ def shuffled_rows(spark, work) -> int:
     # Spark soon forgets the stages that it skipped.
     is_recorded = spark.sparkContext.statusTracker().getStageInfo
     stages = filter(is_recorded, range(first_stage, context.dagScheduler().nextStageId()))
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return [context.statusStore().lastStageAttempt(n) for n in stages]
+
+
+def shuffled_rows(spark, work) -> int:
+    """How many rows ``work`` writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
+def collected_bytes(spark, work) -> int:
+    """The most bytes that the tasks of one stage of ``work`` return, as they do for a broadcast."""
+    return max(stage.resultSize() for stage in stages_of(spark, work))
 
 
 def transfers(ids, load_no: int, fraud_below: int = 10**9):
@@ -70,3 +83,25 @@ def test_rings_shuffle_the_fraudulent_transfers_and_not_the_table(spark):
     tables = [materialize(transfers(spark.range(n), 1, fraud_below=50)) for n in HISTORY_SIZES]
     small, large = (shuffled_rows(spark, lambda: find_rings(txns).collect()) for txns in tables)
     assert 0 < large < 1.2 * small
+
+
+@pytest.fixture
+def interleaved_loads(spark):
+    """The even ids, then the odd ones and 100 replays: far more ids than a small filter holds."""
+    even, odd, replays = spark.range(0, 10**5, 2), spark.range(1, 10**5, 2), spark.range(0, 200, 2)
+    with mock.patch.object(joins, "SMALL_FILTER_WORDS", 1024):
+        yield transfers(even, 1), transfers(odd.union(replays), 2)
+
+
+def collected_by_last_load(job, loads) -> int:
+    """Deliver the loads one by one; ``collected_bytes`` of the last batch."""
+    for number, load in enumerate(loads):
+        load.write.parquet(f"{job.inbox}/{number}")
+        collected = collected_bytes(job.spark, job.catch_up)
+    return collected
+
+
+def test_scoring_does_not_collect_the_ids_of_a_large_load(spark, tmp_path, interleaved_loads):
+    job = FraudScoring(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    assert collected_by_last_load(job, interleaved_loads) < 300_000
+    assert job.result().count() == job.result().where("txn_id % 2 = 1").count() == 50_000

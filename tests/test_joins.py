@@ -77,6 +77,14 @@ def test_the_filter_keeps_every_match_and_shuffles_no_stranger(spark, facts, mos
     assert "BroadcastHashJoin" in executed_plan(kept)
 
 
+def test_too_many_keys_for_the_filter_lose_no_match_and_let_few_strangers_pass(spark):
+    key = "nullif(id, 0) AS key"
+    stored, wanted = spark.range(50_000).selectExpr(key), spark.range(-50_000, 100).selectExpr(key)
+    with mock.patch.object(joins, "MAX_FILTER_WORDS", 250):
+        kept = values(joins.may_match(stored, wanted.union(wanted), "key"), "key")
+    assert kept[:100] == [None, *range(1, 100)] and len(kept) < 200
+
+
 def test_no_rows_need_no_salt(spark, facts, as_if_huge):
     assert joins.look_up(spark.range(0).toDF("key"), facts, "key").isEmpty()
 
