@@ -105,3 +105,9 @@ def test_scoring_does_not_collect_the_ids_of_a_large_load(spark, tmp_path, inter
     job = FraudScoring(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
     assert collected_by_last_load(job, interleaved_loads) < 300_000
     assert job.result().count() == job.result().where("txn_id % 2 = 1").count() == 50_000
+
+
+def test_dropping_replays_does_not_collect_a_large_load(spark, tmp_path, interleaved_loads):
+    job = ReplayFilter(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    assert collected_by_last_load(job, interleaved_loads) < 300_000
+    assert dict(job.result().groupBy("load_no").count().collect()) == {1: 50_000, 2: 50_000}
