@@ -106,9 +106,10 @@ class CorrectedSummary:
         versions = load.select("txn_id", added).distinct().withColumn("load_no", F.lit(load_no))
         self._ledger.write_batch(versions, load_no)
         arrived = self._ledger.read_batch(load_no)
+        # Ids compress so well that Spark would take millions of them for a table to broadcast.
         replaced = (
             possibly_repeated(self._ledger.read(before=load_no), arrived)
-            .join(arrived, "txn_id", "left_semi")
+            .join(arrived.hint("merge"), "txn_id", "left_semi")
             .groupBy("txn_id")
             .agg(F.max_by("added", "load_no").alias("added"))
         )

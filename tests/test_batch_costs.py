@@ -111,3 +111,11 @@ def test_dropping_replays_does_not_collect_a_large_load(spark, tmp_path, interle
     job = ReplayFilter(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
     assert collected_by_last_load(job, interleaved_loads) < 300_000
     assert dict(job.result().groupBy("load_no").count().collect()) == {1: 50_000, 2: 50_000}
+
+
+def test_a_corrected_summary_does_not_broadcast_its_load(spark, tmp_path, interleaved_loads):
+    summary, (first, second) = CorrectedSummary(spark, str(tmp_path)), interleaved_loads
+    summary.merge(first.union(transfers(spark.range(-200_000, 0), 1)), 1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "512k"}):
+        assert collected_bytes(spark, lambda: summary.merge(second, 2)) < 200_000
+    assert summary.read().first().amount_count == 300_000
