@@ -47,8 +47,9 @@ def flow_ranks(
         payers = materialize(payers.withColumn("id", F.monotonically_increasing_id()), scratch)
         links = materialize(_links(edges, payers, damping), scratch)
         solved = payers.join(_solve(payers, links, damping, tolerance, scratch), "id")
+        solved = materialize(solved.select("payer", "paid", "score"), scratch)
 
-        paid_out = look_up(edges, solved.select("payer", "paid", "score"), "payer")
+        paid_out = look_up(edges, solved, "payer")
         inflow = paid_out.selectExpr("payee", "weight / paid * score AS flow")
         everyone = inflow.union(payers.selectExpr("payer", "0D")).groupBy("payee")
         scores = materialize(everyone.agg((1 + damping * F.sum("flow")).alias("score")))
@@ -57,18 +58,15 @@ def flow_ranks(
 
 
 def _links(edges: DataFrame, payers: DataFrame, damping: float) -> DataFrame:
-    """The edges between payers, by their numbers: ``id`` passes a ``share`` on to ``to_id``.
-
-    Every payer is also linked to itself, with no share, to take its own columns to the next hop.
-    """
-    to_payers = look_up(edges, payers.selectExpr("payer AS payee", "id AS to_id"), "payee")
-    links = look_up(to_payers, payers, "payer", keys_from=edges).select(
+    """The edges between payers, by their numbers: ``id`` passes a ``share`` on to ``to_id``."""
+    as_payees = payers.selectExpr("payer AS payee", "id AS to_id", "shards AS to_shards")
+    return look_up(look_up(edges, as_payees, "payee"), payers, "payer", keys_from=edges).select(
         "id",
         F.pmod(F.xxhash64("to_id"), "shards").alias("shard"),
         "to_id",
+        "to_shards",
         (F.col("weight") / F.col("paid") * damping).alias("share"),
     )
-    return links.union(payers.selectExpr("id", "0", "id", "0D"))
 
 
 def _solve(
@@ -76,14 +74,29 @@ def _solve(
 ) -> DataFrame:
     """The ``score`` of every payer's ``id``.
 
+    Only the relays are iterated: the payers that are paid, and themselves pay another payer. One
+    that nobody pays has a score of 1, and the others get theirs from one more hop.
+    """
+    senders = materialize(links.selectExpr("id AS to_id").distinct(), scratch)
+    to_relays = materialize(look_up(links, senders, "to_id"), scratch)
+    relays = materialize(_iterate(to_relays, damping, tolerance, scratch), scratch)
+    passed = look_up(links, relays, "id", "left").selectExpr("to_id", "share * coalesce(score, 1)")
+    parts = payers.selectExpr("id", "1D AS part").union(passed)
+    return parts.groupBy("id").agg(F.sum("part").alias("score"))
+
+
+def _iterate(links: DataFrame, damping: float, tolerance: float, scratch: str) -> DataFrame:
+    """The ``score`` of every ``id`` that one of ``links`` leads to.
+
     A sweep passes the residuals on for several hops. Plain iteration would keep the last of these
     states and, wherever money circles among a few accounts, gain only a factor of ``damping`` a
     hop. Reduced rank extrapolation (Sidi, 2008) takes the mix of the states with the least residual
     instead. It is used when it beats that factor, so the solver converges in either case.
     """
-    is_sharded = not payers.where("shards > 1").isEmpty()
+    is_sharded = not links.where("to_shards > 1").isEmpty()
     hops = [f"hop_{hop}" for hop in range(_HOPS_PER_SWEEP + 1)]
-    state = payers.selectExpr("id", "shards", "0D AS score", "1D AS hop_0")
+    inflow = links.groupBy("to_id", "to_shards").sum("share").toDF("id", "shards", "hop_0")
+    state = materialize(inflow.withColumn("score", F.lit(1.0)), scratch)
     least_norm = np.inf
     while True:
         swept = materialize(_sweep(state, links, hops, is_sharded), scratch)
@@ -112,20 +125,23 @@ def _sweep(state: DataFrame, links: DataFrame, hops: list[str], is_sharded: bool
     """Add to the state, whose residual is the first of ``hops``, the residual after each other.
 
     All hops are in one plan, so the links are shuffled once and each hop shuffles only its sums.
+    Those shuffles are read again to put the hops side by side, so no hop carries the earlier ones.
     """
     key = ["id", "shard"] if is_sharded else ["id"]
+    # Spark reuses a shuffle only if all its readers plan it alike, so the method is not left open.
+    links = links.hint("merge")
+    swept = moving = state
     for residual, onward in pairwise(hops):
-        own = [name for name in state.columns if name != "id"]
-        kept = [F.expr(f"max({name}) FILTER (WHERE to_id = id) AS {name}") for name in own]
         if is_sharded:
-            state = state.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        state = (
-            links.join(state, key)
-            .groupBy("to_id")
-            .agg(*kept, F.expr(f"sum(share * {residual}) AS {onward}"))
-            .withColumnRenamed("to_id", "id")
+            moving = moving.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        moving = (
+            links.join(moving, key)
+            .groupBy(["to_id", "to_shards"] if is_sharded else ["to_id"])
+            .agg(F.expr(f"sum(share * {residual}) AS {onward}"))
+            .withColumnsRenamed({"to_id": "id", "to_shards": "shards"})
         )
-    return state
+        swept = swept.join(moving.select("id", onward).hint("merge"), "id", "left")
+    return swept.withColumns({hop: F.zeroifnull(hop) for hop in hops[1:]})
 
 
 def _inner_products(rows: DataFrame, vectors: list[str]) -> np.ndarray:

@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.graph import flow_rank
 from ledgerflow.graph.rings import find_rings
 from ledgerflow.operators import joins
 from ledgerflow.plans.merges import CorrectedSummary
@@ -119,3 +120,17 @@ def test_a_corrected_summary_does_not_broadcast_its_load(spark, tmp_path, interl
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "512k"}):
         assert collected_bytes(spark, lambda: summary.merge(second, 2)) < 200_000
     assert summary.read().first().amount_count == 300_000
+
+
+def test_a_late_hop_of_a_rank_sweep_shuffles_no_more_than_an_early_one(spark):
+    payer, payee = F.expr("'C' || (txn_id % 2500)"), F.expr("'C' || pmod(hash(txn_id), 2500)")
+    payments = transfers(spark.range(10_000), 1).withColumns({"nameOrig": payer, "nameDest": payee})
+
+    def shuffled_bytes(hops: int) -> int:
+        with mock.patch.object(flow_rank, "_HOPS_PER_SWEEP", hops):
+            # So wide a tolerance is met by the first sweep.
+            stages = stages_of(spark, lambda: flow_rank.flow_ranks(payments, tolerance=1e9))
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    two, five, eight = map(shuffled_bytes, (2, 5, 8))
+    assert 0 < eight - five < 1.1 * (five - two)
