@@ -88,7 +88,8 @@ def pair_up(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
         return left.join(F.broadcast(right), list(key))
     hot_left = _hot_hashes(left, key)
     hot_right = [hashed for hashed in _hot_hashes(right, key) if hashed not in hot_left]
-    return _salted_join(left, right, list(key), "inner", hot_left, hot_right)
+    # Left to itself, Spark would broadcast a side by the size of its files, however it has grown.
+    return _salted_join(left, right.hint("merge"), list(key), "inner", hot_left, hot_right)
 
 
 def may_match(stored: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:

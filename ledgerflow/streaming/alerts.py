@@ -10,12 +10,12 @@ from ledgerflow.functions.values import (
     pass_through_account,
     wide_step,
 )
-from ledgerflow.operators.joins import look_up, may_match, pair_up
+from ledgerflow.operators.joins import is_light, look_up, may_match, pair_up
 from ledgerflow.operators.quality import keep_valid
 from ledgerflow.operators.versions import first_arrivals, possibly_repeated
 from ledgerflow.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from ledgerflow.streaming.job import StreamJob
-from ledgerflow.workspace import observed
+from ledgerflow.workspace import materialize, observed, scratch_folder
 
 _LISTING = columns(account=STRING, listed_load_no=INT)
 _HIT = columns(columns(txn_id=BIGINT), _LISTING, load_no=INT, amount=DOUBLE)
@@ -99,8 +99,11 @@ class CashoutAlerts(StreamJob):
 
         new = self._legs.read_batch(batch_id)
         old = earlier.where(F.col("step") >= steps.get["in_reach_from"])
-        old = may_match(old, new.dropna(), "account", "amount")
-        self.alerts.write_batch(self._completed_pairs(new, old), batch_id)
+        with scratch_folder(self.spark) as scratch:
+            if not is_light(old):
+                # Pairing reads these legs twice, and would build and send their filter each time.
+                old = materialize(may_match(old, new.dropna(), "account", "amount"), scratch)
+            self.alerts.write_batch(self._completed_pairs(new, old), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

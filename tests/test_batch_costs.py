@@ -122,6 +122,16 @@ def test_a_corrected_summary_does_not_broadcast_its_load(spark, tmp_path, interl
     assert summary.read().first().amount_count == 300_000
 
 
+def test_cashout_alerts_do_not_broadcast_the_legs_of_a_load(spark, tmp_path, interleaved_loads):
+    job = CashoutAlerts(spark, f"{tmp_path}/inbox", f"{tmp_path}/job")
+    paid_in, paid_on = interleaved_loads
+    loads = paid_in, paid_on.withColumn("type", F.lit("CASH_OUT"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2m"}):
+        assert collected_by_last_load(job, loads) < 300_000
+    alerts = job.result()
+    assert alerts.count() == alerts.where("cashout_id = transfer_id + 1").count() == 50_000
+
+
 def test_a_late_hop_of_a_rank_sweep_shuffles_no_more_than_an_early_one(spark):
     payer, payee = F.expr("'C' || (txn_id % 2500)"), F.expr("'C' || pmod(hash(txn_id), 2500)")
     payments = transfers(spark.range(10_000), 1).withColumns({"nameOrig": payer, "nameDest": payee})
